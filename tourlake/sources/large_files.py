@@ -1,0 +1,82 @@
+"""Cutting a very large CSV file into parts of whole records, in parallel.
+
+A quoted field may hold line feeds, so Spark's CSV reader must give each file to a single task.
+Plain lines, in contrast, can be read from any offset. Nearly every line is a whole record and is
+passed on without a shuffle. Only the lines of records that span several are brought together.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tourlake.functions.records import QUOTED_TEXT
+from tourlake.operators.windows import with_running_count
+from tourlake.sources.scratch import materialize, temporary_folder
+
+_QUOTE = r'(?<!\\)"'
+_ENDS_IN_OPEN_FIELD = rf'(?:\A|;)"{QUOTED_TEXT}\z'
+_STARTS_BY_CLOSING_FIELD = rf'\A{QUOTED_TEXT}"(?:;|\r?\z)'
+
+
+def write_record_parts(spark: SparkSession, source: str, target: str, skip_header: bool) -> None:
+    """Write the records of one file, bytes unchanged, as part files of the new folder ``target``."""
+    with temporary_folder(spark, "split") as work:
+        lines = _numbered_lines(spark, source, work)
+        ends = materialize(_record_ends(lines.where("unbalanced"), work), work)
+        between = F.sequence(F.col("record") + 1, F.col("line") - 1)
+        inner = materialize(
+            ends.where(F.col("line") > F.col("record") + 1).select(
+                "record", F.explode(between).alias("line")
+            ),
+            work,
+        )
+        pieces = ends.unionByName(lines.join(inner, "line").select(*ends.columns))
+        in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
+        joined = pieces.groupBy("record").agg(F.array_join(in_order, "\n").alias("value"))
+        single = lines.where(~F.col("unbalanced")).join(inner, "line", "left_anti")
+        records = single.select(F.col("line").alias("record"), "value").unionByName(joined)
+        records.where(F.col("record") > int(skip_header)).select("value").write.text(target)
+
+
+def _numbered_lines(spark: SparkSession, source: str, work: str) -> DataFrame:
+    """The file's lines, numbered from 1, and whether each has an odd number of quotes.
+
+    Ids are consecutive within a block of the file, so one offset per block turns them into line
+    numbers. They are stored because another scan might cut the file into other blocks.
+    """
+    value = F.col("value")
+    odd_quotes = value.contains('"') & (F.regexp_count(value, F.lit(_QUOTE)).bitwiseAND(1) == 1)
+    scanned = spark.read.text(source, lineSep="\n").select(
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
+        value,
+        odd_quotes.alias("unbalanced"),
+    )
+    lines = materialize(scanned, work)
+    blocks = lines.groupBy("file", "block").agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
+    offsets = with_running_count(blocks, ["file"], ["block"], "lines", "last_line", hot=()).select(
+        "block", (F.col("last_line") - F.col("last_id")).alias("offset")
+    )
+    return lines.join(materialize(offsets, work), "block").select(
+        "file", (F.col("id") + F.col("offset")).alias("line"), "value", "unbalanced"
+    )
+
+
+def _record_ends(unbalanced: DataFrame, work: str) -> DataFrame:
+    """Pair each line that opens a quoted field with the line that closes it.
+
+    ``record`` is the number of the pair's first line. Lines pair off within a run, in which each
+    could close what the one before could open. A stray quote ends the run, and so cannot shift the
+    pairs in the rest of the file.
+    """
+    cannot_open = (~F.col("value").rlike(_ENDS_IN_OPEN_FIELD)).cast("long")
+    cannot_close = (~F.col("value").rlike(_STARTS_BY_CLOSING_FIELD)).cast("long")
+    marked = unbalanced.withColumns({"breaks": cannot_open + cannot_close, "one": F.lit(1).cast("long")})
+    runs = with_running_count(materialize(marked, work), ["file"], ["line"], "breaks", "run")
+    runs = materialize(runs.withColumn("run", F.col("run") - cannot_open), work)
+    pairs = (
+        with_running_count(runs, ["run"], ["line"], "one", "place")
+        .groupBy("run", F.ceil(F.col("place") / 2))
+        .agg(F.min("line").alias("record"), F.collect_list(F.struct("line", "value")).alias("ends"))
+    )
+    return pairs.select("record", F.inline("ends"))
