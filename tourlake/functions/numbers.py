@@ -50,6 +50,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(column(value), F.lit(0))
 
 
+def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
+    """The value held between two bounds. Null gives the upper one."""
+    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
+
+
 def total_passengers(passengers: Column | str = PASSENGERS) -> Column:
     """Sum of passengers, of one type however often it has been summed before."""
     return F.sum(passengers).cast(PASSENGERS_TOTAL_TYPE)

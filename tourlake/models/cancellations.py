@@ -3,18 +3,19 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourlake.functions.months import utc_date, within_days
-from tourlake.functions.numbers import or_zero
+from tourlake.functions.numbers import clamp, or_zero
 from tourlake.names import BOOKING_ID, FARE, PRODUCT, TRAVEL_DAY
 from tourlake.operators.bookings import booking_outcomes
 from tourlake.sources.scratch import materialize
 
-_FEATURES = (FARE, PRODUCT, "lead", "lead_unknown")
+_LABELS = (FARE, PRODUCT)
+# A label needs this share of past bookings to get an effect, so a column has at most 100 of them.
+_MIN_LABEL_SHARE = 0.01
 _MAX_LEAD_WEEKS = 60
 
 
@@ -24,34 +25,48 @@ def predict_cancellations(
     """The ``risk`` of each booking made from ``score_from`` on, and whether it was ``cancelled``.
 
     The model learns from bookings made before ``train_before``. Their horizon must have passed by
-    ``score_from``, so that no outcome from the scored period reaches the model. Bookings with equal
-    features are counted first, which lets the optimizer iterate over few weighted rows.
+    ``score_from``, so that no outcome from the scored period reaches the model.
     """
     if train_before + timedelta(horizon_days) > score_from:
         raise ValueError("training outcomes would reach into the scored period")
     booked_on = utc_date("start")
-    weeks = F.floor(F.datediff(TRAVEL_DAY, booked_on) / 7)
     bookings = materialize(
-        booking_outcomes(events, FARE, PRODUCT, TRAVEL_DAY).select(
+        booking_outcomes(events, *_LABELS, TRAVEL_DAY).select(
             BOOKING_ID,
             booked_on.alias("booked_on"),
             within_days("start", "cancelled_at", horizon_days).eqNullSafe(True).alias("cancelled"),
-            F.trim(FARE).alias(FARE),
-            F.trim(PRODUCT).alias(PRODUCT),
-            (F.least(F.greatest(or_zero(weeks), F.lit(0)), F.lit(_MAX_LEAD_WEEKS)) / 26).alias("lead"),
-            weeks.isNull().cast("double").alias("lead_unknown"),
+            *(F.trim(name).alias(name) for name in _LABELS),
+            F.floor(F.datediff(TRAVEL_DAY, booked_on) / 7).alias("lead_weeks"),
         )
     )
-    past = bookings.where(F.col("booked_on") < train_before)
+    risk = _fit_risk(bookings.where(F.col("booked_on") < train_before))
     scored = bookings.where(F.col("booked_on") >= score_from)
-    total, cancelled = past.agg(F.count("*"), F.count_if("cancelled")).first()
+    return scored.select(BOOKING_ID, "cancelled", risk.alias("risk"))
+
+
+def _fit_risk(past: DataFrame) -> Column:
+    """The fitted model as a plain expression.
+
+    Bookings with equal features are counted first, so the optimizer iterates over few weighted rows.
+    """
+    cells = materialize(past.groupBy(*_LABELS, "lead_weeks", "cancelled").count())
+    label = F.col("cancelled").cast("double")
+    total, cancelled = cells.agg(or_zero(F.sum("count")), or_zero(F.sum(label * F.col("count")))).first()
     if cancelled in (0, total):
-        return scored.select(BOOKING_ID, "cancelled", F.lit((cancelled + 1) / (total + 2)).alias("risk"))
-
-    # Hashing gives unseen labels a place, and the penalty keeps rare ones near no effect.
-    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1 << 14)
-    cells = past.groupBy(*_FEATURES, F.col("cancelled").cast("double").alias("label")).count()
-    regression = LogisticRegression(weightCol="count", regParam=4 / total, standardization=False)
-    model = regression.fit(hasher.transform(cells))
-    risk = vector_to_array("probability")[1]
-    return model.transform(hasher.transform(scored)).select(BOOKING_ID, "cancelled", risk.alias("risk"))
+        return F.lit((cancelled + 1) / (total + 2))
+
+    common = (
+        cells.unpivot("count", list(_LABELS), "name", "value")
+        .groupBy("name", "value")
+        .agg(F.sum("count").alias("bookings"))
+        .where(F.col("bookings") >= _MIN_LABEL_SHARE * total)
+    )
+    features = [
+        clamp(or_zero("lead_weeks"), 0, _MAX_LEAD_WEEKS) / 26,
+        F.col("lead_weeks").isNull().cast("double"),
+        *(F.col(row.name).eqNullSafe(row.value).cast("double") for row in sorted(common.collect(), key=str)),
+    ]
+    training = cells.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"), "count")
+    model = LogisticRegression(weightCol="count", regParam=4 / total, standardization=False).fit(training)
+    log_odds = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), model.intercept)
+    return 1 / (1 + F.exp(-log_odds))

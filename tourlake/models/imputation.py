@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourlake.functions.months import day_month_serial, month_serial
-from tourlake.functions.numbers import or_zero, ratio
+from tourlake.functions.numbers import clamp, or_zero, ratio
 from tourlake.names import (
     AIRLINE,
     BOOKING_MONTH,
@@ -29,10 +29,6 @@ _MAX_PULL = 1.5
 _MAX_MONTHS_LATE = 24
 
 
-def _clamp(value: Column, low: Column | float, high: Column | float) -> Column:
-    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
-
-
 def impute_revenue(silver: DataFrame, train_before: date) -> DataFrame:
     """An ``estimate`` for each row with passengers whose revenue is null or was not learned from.
 
@@ -44,7 +40,7 @@ def impute_revenue(silver: DataFrame, train_before: date) -> DataFrame:
     delivered = day_month_serial(INGESTION_DATE)
     rows = silver.where(F.col(PASSENGERS) > 0).withColumns(
         {
-            "_time": _clamp(month_serial(BOOKING_MONTH), delivered - _MAX_MONTHS_LATE, delivered),
+            "_time": clamp(month_serial(BOOKING_MONTH), delivered - _MAX_MONTHS_LATE, delivered),
             "_season": F.pmod(month_serial(TRAVEL_MONTH), F.lit(12)),
         }
     )
@@ -64,7 +60,7 @@ def impute_revenue(silver: DataFrame, train_before: date) -> DataFrame:
     wanted = rows.where(~is_training)
     baseline = estimate = F.col(PASSENGERS) * F.lit(overall.per_passenger).cast("double")
     if overall.level is not None:
-        trend = overall.level + _clamp(overall.slope * (F.col("_time") - overall.time), -2.0, 2.0)
+        trend = overall.level + clamp(overall.slope * (F.col("_time") - overall.time), -2.0, 2.0)
         known = training.where(F.col("_target").isNotNull())
         wanted = _with_fit(known.withColumn("_fit", trend), wanted.withColumn("_fit", trend))
         estimate = F.col(PASSENGERS) * F.exp("_fit")
@@ -83,7 +79,7 @@ def _with_fit(training: DataFrame, wanted: DataFrame) -> DataFrame:
         joined = join_lookup(rows, effects, effects.columns[:-1], "left", probe)
         return joined.withColumn("_fit", F.col("_fit") + or_zero("_effect")).drop("_effect")
 
-    pull = _clamp(F.col("_target") - F.col("_fit"), -_MAX_PULL, _MAX_PULL)
+    pull = clamp(F.col("_target") - F.col("_fit"), -_MAX_PULL, _MAX_PULL)
     effect = (F.sum(pull) / (F.count("*") + _PRIOR_ROWS)).alias("_effect")
     fitted, estimated = training, wanted
     for factor in _FACTORS:

@@ -28,6 +28,17 @@ log = logging.getLogger(__name__)
 
 _FIELDS = "input_file string, field_names array<string>, field_values array<string>"
 
+# Adds ``stored``: the live files with their headers made fit to be column names.
+_STORED = f"""{sql.ARCHIVE},
+stored AS (
+    SELECT delivery_id, list_transform(headers, lambda name, i: CASE
+               WHEN name = '' THEN '_c' || (i - 1)
+               WHEN lower(name) IN ('ingestion_date', 'input_file', '_corrupt_record')
+                 OR list_position([lower(h) FOR h IN headers], lower(name)) < i THEN name || '_' || (i - 1)
+               ELSE name END) AS column_names
+    FROM files WHERE live
+)"""
+
 
 def _as_arrays(rows: DataFrame, delivery: Delivery, *extra: str) -> DataFrame:
     names = list(delivered_headers(rows))
@@ -50,9 +61,9 @@ def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(spark, run_each(spark, read, deliveries), f"{_FIELDS}, raw_record string")
 
 
-ALL_RECORDS_SQL = f"""{sql.ARCHIVE}
-SELECT input_file, headers AS field_names, field_values, if(good, NULL, text) AS raw_record
-FROM records WHERE live
+ALL_RECORDS_SQL = f"""{_STORED}
+SELECT input_file, column_names AS field_names, field_values, if(good, NULL, text) AS raw_record
+FROM records JOIN stored USING (delivery_id)
 """
 
 
@@ -137,8 +148,8 @@ def _renamed_rows(spark: SparkSession, data_dir: str, step: Callable[[DataFrame]
 
 
 def _renamed_rows_sql(names: str, accepted: str = "true") -> str:
-    return f"""{sql.ARCHIVE},
-snake AS (SELECT *, {sql.normalized('headers')} AS snake_names FROM files WHERE live),
+    return f"""{_STORED},
+snake AS (SELECT *, {sql.normalized('column_names')} AS snake_names FROM stored),
 renamed AS (SELECT delivery_id, snake_names, {names} AS field_names FROM snake)
 SELECT input_file, field_names, field_values FROM records JOIN renamed USING (delivery_id)
 WHERE good AND {accepted}
@@ -153,7 +164,7 @@ def rename_by_marker(spark: SparkSession, data_dir: str) -> DataFrame:
     return _renamed_rows(spark, data_dir, columns.rename_by_marker)
 
 
-MARKED_REVENUE_ROWS_SQL = _renamed_rows_sql("bronze_headers")
+MARKED_REVENUE_ROWS_SQL = _renamed_rows_sql(sql.with_revenue_name("column_names", *sql.MARKED_REVENUE))
 
 
 def resolve_garbled_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +173,7 @@ def resolve_garbled_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 GARBLED_REVENUE_ROWS_SQL = _renamed_rows_sql(
-    sql.with_revenue_name("headers", sql.HAS_UNIT, sql.LOOKS_LIKE_REVENUE),
+    sql.with_revenue_name("column_names", *sql.GARBLED_REVENUE),
     "list_contains(field_names, 'erloeswert_tsd_eur_raw')",
 )
 
@@ -183,5 +194,5 @@ def resolve_normalized_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NORMALIZED_REVENUE_ROWS_SQL = _renamed_rows_sql(
-    sql.with_revenue_name("snake_names", *sql.NORMALIZED_REVENUE_TESTS), _NO_NAME_TWICE
+    sql.with_revenue_name("snake_names", *sql.NORMALIZED_REVENUE), _NO_NAME_TWICE
 )

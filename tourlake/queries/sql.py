@@ -136,9 +136,13 @@ def with_revenue_name(headers: str, *tests: str) -> str:
         {headers}, lambda name, i: if(i = {first_header(headers, *tests)}, 'erloeswert_tsd_eur_raw', name)))"""
 
 
-HAS_UNIT = "contains(h, '(Tsd. EUR)')"
-LOOKS_LIKE_REVENUE = "regexp_matches(regexp_replace(lower(h), '[^a-z0-9]', '', 'g'), 'erl|umsatz')"
-NORMALIZED_REVENUE_TESTS = ("contains(h, 'tsd_eur')", "contains(h, 'erloeswert')")
+# Tests for the revenue header.
+MARKED_REVENUE = ("contains(h, '(Tsd. EUR)')", "contains(lower(h), 'erl')")
+GARBLED_REVENUE = (
+    "contains(h, '(Tsd. EUR)')",
+    "regexp_matches(regexp_replace(lower(h), '[^a-z0-9]', '', 'g'), 'erl|umsatz')",
+)
+NORMALIZED_REVENUE = ("contains(h, 'tsd_eur')", "contains(h, 'erloeswert')")
 
 # The archive as the tables ``files`` and ``records``, the latter without empty records.
 ARCHIVE = rf"""
@@ -164,7 +168,7 @@ WITH lines AS (
     SELECT deliveries.*, fields AS headers, regexp_extract(file_name, '^[A-Za-z]+') AS dataset,
            try_strptime(regexp_extract(file_name, '^[A-Za-z]+_((19|20)[0-9]{{6}})\.csv$', 1),
                         '%Y%m%d')::DATE AS ingestion_date,
-           {with_revenue_name('fields', HAS_UNIT, "contains(lower(h), 'erl')")} AS bronze_headers
+           {with_revenue_name('fields', *MARKED_REVENUE)} AS bronze_headers
     FROM deliveries LEFT JOIN (FROM split WHERE record_id IS NULL) USING (delivery_id)
 ), files AS MATERIALIZED (
     SELECT *, headers IS NOT NULL AND ingestion_date IS NOT NULL AS loadable,
