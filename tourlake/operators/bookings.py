@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourlake.names import BOOKING_ID, EVENT_ID, EVENT_TIME, EVENT_TYPE
-from tourlake.operators.joins import as_of_join
 from tourlake.operators.skew import hot_keys
+from tourlake.operators.windows import as_of_join
 
 
 def is_booked() -> Column:
@@ -40,4 +40,6 @@ def booking_outcomes(events: DataFrame, *features: str) -> DataFrame:
     cancellations = events.where(is_cancelled())
     timeline = cancellations.select(BOOKING_ID, backwards, F.col(EVENT_TIME).alias("cancelled_at"))
     hot = hot_keys(cancellations, [BOOKING_ID])
+    if hot:
+        timeline = timeline.distinct()
     return as_of_join(starts, timeline, [BOOKING_ID], "_backwards", hot).drop("_backwards")

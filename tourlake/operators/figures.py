@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tourlake.functions.keys import fingerprint
 from tourlake.functions.numbers import or_zero, total_passengers, total_revenue
 from tourlake.names import (
     BOOKING_MONTH,
@@ -18,6 +19,9 @@ from tourlake.names import (
     REVENUE,
     REVENUE_TOTAL_TYPE,
 )
+from tourlake.operators.joins import join_lookup
+from tourlake.operators.windows import group_window
+from tourlake.sources.scratch import materialize
 
 
 def figure_reports(silver: DataFrame) -> DataFrame:
@@ -36,7 +40,7 @@ def current_figures(silver: DataFrame) -> DataFrame:
 
 def figure_versions(silver: DataFrame) -> DataFrame:
     """Each different state of a figure, numbered, with the dates between which it held."""
-    by_date = Window.partitionBy(*FIGURE_KEY).orderBy(INGESTION_DATE)
+    by_date = group_window(*FIGURE_KEY).orderBy(INGESTION_DATE)
     state = F.struct(PASSENGERS, REVENUE)
     reports = figure_reports(silver).withColumn("_same", state.eqNullSafe(F.lag(state).over(by_date)))
     return reports.where(~F.col("_same")).select(
@@ -57,7 +61,7 @@ def figures_as_of(silver: DataFrame) -> DataFrame:
     """
     days = sorted(row[0] for row in silver.select(INGESTION_DATE).distinct().collect())
     value = or_zero(REVENUE)
-    before = F.lag(value).over(Window.partitionBy(*FIGURE_KEY).orderBy(INGESTION_DATE))
+    before = F.lag(value).over(group_window(*FIGURE_KEY).orderBy(INGESTION_DATE))
     changes = (
         figure_reports(silver)
         .withColumns({"is_new": before.isNull(), "change": value - or_zero(before)})
@@ -85,8 +89,15 @@ def figures_as_of(silver: DataFrame) -> DataFrame:
 def duplicate_keys(
     df: DataFrame, keys: Sequence[str] = FIGURE_KEY, measures: Sequence[str] = (PASSENGERS, REVENUE)
 ) -> DataFrame:
-    """The keys with more than one row: how often, in how many deliveries, and whether they agree."""
-    counted = df.groupBy(*keys).agg(
+    """The keys with more than one row: how often, in how many deliveries, and whether they agree.
+
+    Counting distinct values is dear and most keys occur once, so a count of key hashes first picks
+    out the rows that are worth it.
+    """
+    hashed = df.withColumn("_key", fingerprint(*keys))
+    repeated = materialize(hashed.groupBy("_key").count().where(F.col("count") > 1).select("_key"))
+    candidates = join_lookup(hashed, repeated, ["_key"], "left_semi")
+    counted = candidates.groupBy(*keys).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(INGESTION_DATE).alias("delivery_count"),
         F.count_distinct(F.struct(*measures)).alias("distinct_figures"),

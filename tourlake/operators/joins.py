@@ -1,12 +1,11 @@
-"""Joins that match nulls, withstand hot keys, and look back in time."""
+"""Joins that match nulls and withstand hot keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourlake.operators.skew import HotKeys, hot_keys, is_hot
-from tourlake.operators.windows import with_last_known
+from tourlake.operators.skew import hot_keys, is_hot
 from tourlake.session import fits_broadcast
 
 _SALT = "_salt"
@@ -51,23 +50,3 @@ def join_lookup(
 def enrich(df: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Add the columns of a lookup with unique keys. Every row stays, and null matches nothing."""
     return join_lookup(df, lookup.dropna(subset=list(on)), on, "left")
-
-
-def as_of_join(
-    rows: DataFrame,
-    timeline: DataFrame,
-    keys: Sequence[str],
-    on: str,
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Add to each row the last ``timeline`` entry of its key whose ``on`` is not after the row's.
-
-    Rows without such an entry get nulls, and null keys match nothing. Of entries with the same
-    ``on``, the greatest by the timeline's other columns wins. Both sides are sorted into one
-    sequence, so no row is ever paired with more than the one entry it receives.
-    """
-    details = [name for name in timeline.columns if name not in (*keys, on)]
-    entries = timeline.dropna(subset=[*keys, on]).select(*keys, on, F.struct(*details).alias("_entry"))
-    merged = rows.withColumn("_is_row", F.lit(True)).unionByName(entries, allowMissingColumns=True)
-    matched = with_last_known(merged, keys, [on, "_is_row", "_entry"], "_entry", "_match", hot)
-    return matched.where("_is_row").select(*rows.columns, "_match.*")

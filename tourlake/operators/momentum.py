@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourlake.functions.months import is_month, month_serial
@@ -24,7 +24,7 @@ from tourlake.names import (
 from tourlake.operators.columns import stamp_version
 from tourlake.operators.joins import join_lookup
 from tourlake.operators.skew import HotKeys, hot_keys, is_hot
-from tourlake.operators.windows import with_previous
+from tourlake.operators.windows import group_window, with_previous
 from tourlake.sources.scratch import materialize
 
 # The booking month orders a series. The other columns only settle ties, so that the result does
@@ -79,69 +79,60 @@ def previous_missing(df: DataFrame, keys: Sequence[str], order: Sequence[str], v
 
 
 def booking_momentum(
-    silver: DataFrame,
-    run_id: str,
-    latest_only: bool = False,
-    exact_ratio: bool = False,
-    hot: HotKeys | None = None,
+    silver: DataFrame, run_id: str, exact_ratio: bool = False, hot: HotKeys | None = None
 ) -> DataFrame:
-    """The month-over-month fact: each sales-channel row with its change in revenue.
+    """The month-over-month fact: each sales-channel row with its change in revenue, in one shuffle.
 
-    A series is a channel, product, airline and travel month. Without hot series this is one
-    shuffle. With ``latest_only``, a figure's earlier deliveries are left out first, so that a
-    restatement is not mistaken for a change.
+    A series is a channel, product, airline and travel month.
     """
-    if hot is None:
-        hot = hot_keys(silver, CHANNEL_SLICE)
-    rows = _latest_delivery_rows(silver, hot) if latest_only else silver
     order = [name for name in SERIES_ORDER if name in silver.columns]
-    changed = with_changes(rows, CHANNEL_SLICE, order, REVENUE, exact_ratio, hot)
+    changed = with_changes(silver, CHANNEL_SLICE, order, REVENUE, exact_ratio, hot)
     return stamp_version(changed, run_id).select(*FACT_COLUMNS)
 
 
-def _latest_delivery_rows(silver: DataFrame, hot: HotKeys) -> DataFrame:
-    """Each figure's rows of its latest delivery.
+def latest_momentum(silver: DataFrame, run_id: str) -> DataFrame:
+    """The fact from each figure's latest delivery, so that a restatement is not taken for a change.
 
-    Ordinary series are partitioned once, for this window and for the one that follows. A figure
-    in a hot series may be hot itself, so its latest date is aggregated and joined back.
+    Ordinary series are partitioned once, for the window that finds the latest date and for the one
+    that follows. A figure in a hot series may be hot itself, so its date is aggregated and joined.
     """
+
+    def from_latest(dated: DataFrame, hot: HotKeys) -> DataFrame:
+        rows = dated.where(F.col(INGESTION_DATE) == F.col("_latest")).drop("_latest")
+        return booking_momentum(rows, run_id, hot=hot)
+
+    hot = hot_keys(silver, CHANNEL_SLICE)
     latest = F.max(INGESTION_DATE)
-    crowded = is_hot(CHANNEL_SLICE, hot)
-    dated = (
-        silver.where(~crowded)
-        .repartition(*CHANNEL_SLICE)
-        .withColumn("_latest", latest.over(Window.partitionBy(*CHANNEL_SLICE, BOOKING_MONTH)))
-    )
-    if hot:
-        rows = silver.where(crowded)
-        dates = materialize(rows.groupBy(*FIGURE_KEY).agg(latest.alias("_latest")))
-        dated = dated.unionByName(join_lookup(rows, dates, FIGURE_KEY))
-    return dated.where(F.col(INGESTION_DATE) == F.col("_latest")).drop("_latest")
+    ordinary = silver.where(~is_hot(CHANNEL_SLICE, hot)).repartition(*CHANNEL_SLICE)
+    fact = from_latest(ordinary.withColumn("_latest", latest.over(group_window(*FIGURE_KEY))), hot={})
+    if not hot:
+        return fact
+    crowded = silver.where(is_hot(CHANNEL_SLICE, hot))
+    dates = materialize(crowded.groupBy(*FIGURE_KEY).agg(latest.alias("_latest")))
+    return fact.unionByName(from_latest(join_lookup(crowded, dates, FIGURE_KEY), hot))
 
 
 def calendar_momentum(silver: DataFrame) -> DataFrame:
     """Each figure's current revenue against that of exactly one calendar month before.
 
     Rows are summed per figure and delivery first. That leaves a series at most one row per month
-    and delivery, so a plain window is safe.
+    and delivery, so a plain window is safe. The last row of a month is its current one.
     """
+    series = group_window(*CHANNEL_SLICE).orderBy("_month", INGESTION_DATE)
+    month, revenue, previous = F.col("_month"), F.col("revenue"), F.col("previous_revenue")
     current = (
         silver.where(is_month(BOOKING_MONTH))
         .groupBy(*FIGURE_KEY, INGESTION_DATE)
         .agg(total_revenue().alias("revenue"))
-        .repartition(*CHANNEL_SLICE)
-        .groupBy(*FIGURE_KEY)
-        .agg(F.max_by("revenue", INGESTION_DATE).alias("revenue"))
         .withColumn("_month", month_serial(BOOKING_MONTH))
+        .withColumn("_restated", F.lead(month).over(series).eqNullSafe(month))
+        .where(~F.col("_restated"))
     )
-    series = Window.partitionBy(*CHANNEL_SLICE).orderBy("_month")
-    adjacent = F.lag("_month").over(series) == F.col("_month") - 1
-    compared = current.withColumn("previous_revenue", F.when(adjacent, F.lag("revenue").over(series)))
-    change = F.col("revenue") - F.col("previous_revenue")
-    return compared.drop("_month").withColumns(
+    month_before = F.when(F.lag(month).over(series) == month - 1, F.lag(revenue).over(series))
+    return current.select(*FIGURE_KEY, revenue, month_before.alias("previous_revenue")).withColumns(
         {
-            "mom_abs": change.try_cast(REVENUE_TOTAL_TYPE),
-            "mom_pct": ratio(change, "previous_revenue"),
-            MOM_PREV_MISSING: F.col("previous_revenue").isNull(),
+            "mom_abs": (revenue - previous).try_cast(REVENUE_TOTAL_TYPE),
+            "mom_pct": ratio(revenue - previous, previous),
+            MOM_PREV_MISSING: previous.isNull(),
         }
     )

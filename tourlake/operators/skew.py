@@ -1,49 +1,75 @@
-"""Finding the groups that are too large for one task.
+"""Finding the groups that are too large for one task, and keeping them out of one.
 
 What is found here only steers how work is partitioned. Results are the same for any answer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourlake.functions.keys import fingerprint
-from tourlake.session import estimated_bytes
+from tourlake.session import fits_one_task, shuffle_partitions
+from tourlake.sources.scratch import materialize
 
 HOT_GROUP_ROWS = "spark.tourlake.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 250_000
+DEFAULT_HOT_GROUP_ROWS = 100_000
 
 # A group beyond the largest 2,000 holds under 0.05% of the rows and takes the ordinary route.
 _MAX_HOT_GROUPS = 2_000
 _PROBES_PER_HOT_GROUP = 100
-_STORED_BYTES_PER_ROW = 16
+_COPIES_PER_BLOCK = 50_000
 
-HotKeys = Sequence[int]
+# The estimated rows of each hot group, by the fingerprint of its key.
+HotKeys = Mapping[int, int]
+
+
+def hot_group_rows(spark: SparkSession) -> int:
+    """The number of rows above which a group is spread over several tasks."""
+    return int(spark.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Fingerprints of the groups with more rows than ``spark.tourlake.hotGroupRows``.
+    """The groups with more rows than ``spark.tourlake.hotGroupRows``.
 
-    This costs one scan of the key columns and shuffles next to nothing. Input of a few megabytes
-    cannot overload a task, so it is not scanned at all.
+    This costs one scan of the key columns and shuffles next to nothing. Input that a single task
+    would read anyway is not scanned at all.
     """
-    limit = int(df.sparkSession.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
-    if estimated_bytes(df) <= limit * _STORED_BYTES_PER_ROW:
-        return ()
+    if fits_one_task(df):
+        return {}
+    limit = hot_group_rows(df.sparkSession)
     fraction = min(1.0, _PROBES_PER_HOT_GROUP / limit)
     largest = (
         df.select(*keys)
         .sample(fraction, seed=0)
-        .groupBy(fingerprint(*keys).alias("fingerprint"))
+        .groupBy(fingerprint(*keys))
         .count()
         .where(F.col("count") > limit * fraction)
         .orderBy(F.desc("count"))
         .limit(_MAX_HOT_GROUPS)
     )
-    return [row.fingerprint for row in largest.collect()]
+    return {key: round(probes / fraction) for key, probes in largest.collect()}
 
 
-def is_hot(keys: Sequence[str], hot: HotKeys) -> Column:
+def is_hot(keys: Sequence[str], hot: Collection[int]) -> Column:
     """True on the rows of the groups in ``hot``. Never null."""
     return fingerprint(*keys).isin(list(hot))
+
+
+def split_off_copies(df: DataFrame, copied: Collection[int]) -> tuple[DataFrame, DataFrame]:
+    """``df`` with just one of each row whose fingerprint is in ``copied``, and the other copies.
+
+    The copies are counted where they lie and made again in blocks, so they are never shuffled.
+    """
+    if not copied:
+        return df, df.limit(0)
+    is_copied = is_hot(df.columns, copied)
+    copies, start = F.col("_copies"), F.col("_start")
+    counted = materialize(df.where(is_copied).groupBy(*df.columns).agg(F.count("*").alias("_copies")))
+    others = (
+        counted.withColumn("_start", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_BLOCK))))
+        .repartition(shuffle_partitions(df.sparkSession), *df.columns, start)
+        .withColumn("_copy", F.explode(F.sequence(start, F.least(start + _COPIES_PER_BLOCK - 1, copies))))
+        .where(F.col("_copy") > 1)
+    )
+    return df.where(~is_copied).unionByName(counted.select(*df.columns)), others.select(*df.columns)

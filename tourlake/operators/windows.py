@@ -1,33 +1,37 @@
 """Ordered windows that stay exact and parallel when one group holds much of the table.
 
-Ordinary groups take a plain window. Hot groups are cut into consecutive chunks by range
-partitioning. Each chunk then gets one extra row at its start that sums up the chunks before it, so
-the same window function gives the same answer when it runs over the chunk alone.
+A window gives each group to one task. A hot group is therefore cut into consecutive chunks, at rows
+drawn from it, and each chunk is a window partition that is told what came before it. All rows, hot
+or not, take a single shuffle. A row's chunk follows from its values alone, so a retried task sends
+it where the lost one did.
 
 Order is ascending with nulls first, and null keys form a group like any other. Pass ``hot`` if the
-hot groups are known from a cheaper frame, or ``hot=()`` if no group can be large.
+hot groups are known from a cheaper frame, or ``hot={}`` if no group can be large.
 """
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tourlake.operators.skew import HotKeys, hot_keys, is_hot
+from tourlake.functions.keys import fingerprint
+from tourlake.operators.joins import null_safe_join
+from tourlake.operators.skew import HotKeys, hot_group_rows, hot_keys, is_hot, split_off_copies
 from tourlake.sources.scratch import materialize
 
-_CHUNK = "_chunk"
-_ORIGIN = "_origin"
-_CARRIED = "_carried"
+# Chunks vary in size, so on average they are kept well below the size of a hot group.
+_CHUNKS_PER_HOT_GROUP = 10
+# Bounds the broadcast. More hot rows make longer chunks, not more of them.
+_MAX_CUTS = 100_000
 
 
-class _Scan(NamedTuple):
-    """A window function, and how its state passes from chunk to chunk in the value column."""
+def group_window(*keys: str) -> WindowSpec:
+    """A window per group, for tables with very many groups.
 
-    on_rows: Callable[[WindowSpec], Column]
-    chunk_summary: Column
-    from_earlier_chunks: Callable[[WindowSpec], Column]
+    Spark sorts fastest when the first eight bytes of a key decide. Labels share their beginnings,
+    so a hash goes in front of them.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
 
 
 def with_previous(
@@ -38,11 +42,24 @@ def with_previous(
     name: str,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add ``name``, the ``value`` of the group's preceding row. Ties are ordered by ``value``."""
+    """Add ``name``, the ``value`` of the group's preceding row. Ties are ordered by ``value``.
+
+    The row before a chunk is the one at which it was cut, so chunks need nothing from each other.
+    A flood of exact copies cannot be cut, but all copies after the first follow their own value.
+    """
     order = list(dict.fromkeys([*order, value]))
-    previous = F.lag(value).over
-    scan = _Scan(previous, F.max(F.struct(*order))[value], previous)
-    return _scan_groups(df, keys, order, value, name, scan, hot)
+    hot = hot_keys(df, keys) if hot is None else hot
+    if not hot:
+        return df.withColumn(name, F.lag(value).over(group_window(*keys).orderBy(*order)))
+
+    cuts = _draw_cuts(df, keys, hot)
+    rows, copies = split_off_copies(df, _often_drawn(cuts))
+    previous = F.call_function("lag", F.col(value), F.lit(1), F.col("_cut")[value])
+    return (
+        _with_chunks(rows, keys, order, cuts)
+        .select(*df.columns, previous.over(group_window(*keys, "_chunk").orderBy(*order)).alias(name))
+        .unionByName(copies.withColumn(name, F.col(value)))
+    )
 
 
 def with_running_count(
@@ -54,13 +71,7 @@ def with_running_count(
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``name``, the sum of the whole numbers in ``value`` up to and including each row."""
-    total = F.sum(value)
-    scan = _Scan(
-        lambda rows: total.over(rows.rowsBetween(Window.unboundedPreceding, 0)),
-        total,
-        lambda chunks: total.over(chunks.rowsBetween(Window.unboundedPreceding, -1)),
-    )
-    return _scan_groups(df, keys, order, value, name, scan, hot)
+    return _accumulate(df, keys, order, value, name, F.sum(value), F.sum(value), hot)
 
 
 def with_last_known(
@@ -72,53 +83,96 @@ def with_last_known(
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add ``name``, the last non-null ``value`` up to and including each row."""
-    last = F.last(value, ignorenulls=True)
-    scan = _Scan(
-        lambda rows: last.over(rows.rowsBetween(Window.unboundedPreceding, 0)),
-        F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))),
-        lambda chunks: last.over(chunks.rowsBetween(Window.unboundedPreceding, -1)),
-    )
-    return _scan_groups(df, keys, order, value, name, scan, hot)
+    last_of_chunk = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
+    return _accumulate(df, keys, order, value, name, F.last(value, ignorenulls=True), last_of_chunk, hot)
+
 
+def as_of_join(
+    rows: DataFrame,
+    timeline: DataFrame,
+    keys: Sequence[str],
+    on: str,
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """Add to each row the last ``timeline`` entry of its key whose ``on`` is not after the row's.
 
-def _scan_groups(
+    Rows without such an entry get nulls, and null keys match nothing. Of entries with the same
+    ``on``, the greatest by the timeline's other columns wins. Both sides are sorted into one
+    sequence, so no row is ever paired with more than the one entry it receives.
+    """
+    details = [name for name in timeline.columns if name not in (*keys, on)]
+    entries = timeline.dropna(subset=[*keys, on]).select(*keys, on, F.struct(*details).alias("_entry"))
+    merged = rows.withColumn("_is_row", F.lit(True)).unionByName(entries, allowMissingColumns=True)
+    matched = with_last_known(merged, keys, [on, "_is_row", "_entry"], "_entry", "_match", hot)
+    return matched.where("_is_row").select(*rows.columns, "_match.*")
+
+
+def _accumulate(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     value: str,
     name: str,
-    scan: _Scan,
+    running: Column,
+    chunk_summary: Column,
     hot: HotKeys | None,
 ) -> DataFrame:
-    whole_group = scan.on_rows(Window.partitionBy(*keys).orderBy(*order))
-    if hot is None:
-        hot = hot_keys(df, keys)
+    """Add the aggregate ``running`` over each row and all before it.
+
+    Each chunk gets an extra row at its start that sums up the earlier chunks. Exact copies share a
+    chunk, so a frame that can hold a flood of them should be made distinct first.
+    """
+
+    def up_to(last: int, window: WindowSpec) -> Column:
+        return running.over(window.rowsBetween(Window.unboundedPreceding, last))
+
+    hot = hot_keys(df, keys) if hot is None else hot
     if not hot:
-        return df.withColumn(name, whole_group)
+        return df.withColumn(name, up_to(0, Window.partitionBy(*keys).orderBy(*order)))
 
-    crowded = is_hot(keys, hot)
-    chunks = _cut_into_chunks(df.where(crowded), keys, order)
+    chunks = _with_chunks(df, keys, order, _draw_cuts(df, keys, hot)).drop("_cut")
     carried = (
-        chunks.groupBy(*keys, _CHUNK)
-        .agg(scan.chunk_summary.alias(value))
-        .withColumn(value, scan.from_earlier_chunks(Window.partitionBy(*keys).orderBy(_CHUNK)))
-        .withColumn(_CARRIED, F.lit(True))
+        chunks.where(is_hot(keys, hot))
+        .groupBy(*keys, "_chunk")
+        .agg(chunk_summary.alias(value))
+        .withColumn(value, up_to(-1, Window.partitionBy(*keys).orderBy("_chunk")))
+        .withColumn("_carried", F.lit(True))
     )
-    one_chunk = Window.partitionBy(_CHUNK, *keys).orderBy(F.asc_nulls_last(_CARRIED), *order)
-    chunked = (
+    one_chunk = group_window(*keys, "_chunk").orderBy(F.asc_nulls_last("_carried"), *order)
+    return (
         chunks.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, scan.on_rows(one_chunk))
-        .where(F.col(_CARRIED).isNull())
-        .drop(_CHUNK, _CARRIED)
+        .withColumn(name, up_to(0, one_chunk))
+        .where(F.col("_carried").isNull())
+        .drop("_chunk", "_carried")
     )
-    return df.where(~crowded).withColumn(name, whole_group).unionByName(chunked)
 
 
-def _cut_into_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number the rows by range partition.
+def _draw_cuts(df: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Rows at which to cut the hot groups. They are stored, so that every use sees the same ones."""
+    wanted = _CHUNKS_PER_HOT_GROUP / hot_group_rows(df.sparkSession)
+    fraction = min(wanted, 0.5 * _MAX_CUTS / sum(hot.values()), 0.5)
+    drawn = df.where(is_hot(keys, hot)).sample(fraction, seed=0)
+    return materialize(drawn.limit(_MAX_CUTS))
 
-    The input partition ends the sort key, so even a run of exact copies is divided. The numbers
-    are stored because Spark would draw new range bounds for every further read.
-    """
-    ranged = df.withColumn(_ORIGIN, F.spark_partition_id()).repartitionByRange(*keys, *order, _ORIGIN)
-    return materialize(ranged.withColumn(_CHUNK, F.spark_partition_id()).drop(_ORIGIN))
+
+def _often_drawn(cuts: DataFrame) -> list[int]:
+    """Fingerprints of the rows whose exact copies would fill several chunks."""
+    draws = cuts.groupBy(fingerprint(*cuts.columns)).count()
+    return [row[0] for row in draws.where(F.col("count") >= _CHUNKS_PER_HOT_GROUP / 2).collect()]
+
+
+def _with_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame) -> DataFrame:
+    """Add ``_chunk``, the number of its group's cuts before a row, and ``_cut``, the last of them."""
+    others = [name for name in df.columns if name not in (*keys, *order)]
+    tie_break = fingerprint(*others) if others else F.lit(0)
+    position = F.struct(*order, tie_break.alias("_tie_break"))
+    per_group = cuts.groupBy(*keys).agg(F.sort_array(F.collect_set(position)).alias("_cuts"))
+    rows = null_safe_join(df, F.broadcast(per_group), keys, "left").withColumns(
+        {"_position": F.when(F.col("_cuts").isNotNull(), position), "_chunk": F.lit(0)}
+    )
+    chunk = F.col("_chunk")
+    # A binary search, with one projection per halving so that it stays in generated code.
+    for bit in reversed(range(cuts.count().bit_length())):
+        passed = F.get("_cuts", chunk + 2**bit - 1) < F.col("_position")
+        rows = rows.withColumn("_chunk", F.when(passed, chunk + 2**bit).otherwise(chunk))
+    return rows.select(*df.columns, chunk, F.get("_cuts", chunk - 1).alias("_cut"))

@@ -22,7 +22,7 @@ def compact(table: DataFrame, by: str, target: VersionedTable, rows_per_file: in
     files. The old files are not touched, and ``target`` switches to the new folder, which is
     returned, only once it is whole. So a stop at any point loses and doubles no row.
     """
-    files = with_running_count(data_files(table, by), [by], ["file"], "rows", "end", hot=())
+    files = with_running_count(data_files(table, by), [by], ["file"], "rows", "end", hot={})
     start = F.col("end") - F.col("rows")
     packing = files.select(by, "file", F.floor(start / rows_per_file).alias("pack"))
     with temporary_folder(table.sparkSession, "compact") as work:

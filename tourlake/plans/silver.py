@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Collection
 from datetime import date
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from tourlake.functions.headers import HeaderError
 from tourlake.names import INGESTION_DATE
 from tourlake.operators.columns import merge_by_name
 from tourlake.plans.feeds import Feed
-from tourlake.session import run_each
+from tourlake.session import run_together
 from tourlake.sources.lake import Lake, read_layouts
 from tourlake.sources.tables import append_partitions, empty_partitions, read_history, replace_partitions
 
@@ -61,9 +60,7 @@ def build_silver(
         bronze = bronze.where(F.col(INGESTION_DATE).isin(list(days)))
     silver = feed.clean(bronze)
     quality = feed.quality_metrics(bronze)
-    deliveries, _ = run_each(
-        spark, call, [quality.collect, lambda: write_silver(silver, lake, feed, overwrite)]
-    )
+    deliveries, _ = run_together(spark, quality.collect, lambda: write_silver(silver, lake, feed, overwrite))
     metrics = {day: dict(zip(quality.columns[1:], counts)) for day, *counts in sorted(deliveries)}
     if days is not None and overwrite:
         _empty_days(spark, lake, feed, set(days) - set(metrics))

@@ -1,7 +1,6 @@
 """The stored star schema of the sales channels, and dimensions that grow with each delivery."""
 
 from collections.abc import Sequence
-from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from tourlake.functions.keys import surrogate_key
 from tourlake.names import AIRLINE, BOOKING_MONTH, CHANNEL, INGESTION_DATE, PRODUCT, TRAVEL_MONTH
 from tourlake.operators.dimensions import MEMBER, MEMBER_KEY, Dimensions, broken_keys, star_schema
 from tourlake.operators.joins import null_safe_join
-from tourlake.session import run_each
+from tourlake.session import run_each, run_together
 from tourlake.sources.tables import read_history, replace_partitions, write_table
 from tourlake.sources.versions import VersionedTable
 
@@ -38,7 +37,7 @@ def publish_star(
         stored = run_each(spark, lambda name: write_table(tables[name], f"{folder}/dim_{name}"), tables)
         return dict(zip(tables, stored))
 
-    stored_fact, stored_tables = run_each(spark, call, [store_fact, store_dimensions])
+    stored_fact, stored_tables = run_together(spark, store_fact, store_dimensions)
     if broken := broken_keys(stored_fact, stored_tables, dimensions).first():
         raise ValueError(f"dimension {broken.dimension} has {broken.rows} rows for {broken[MEMBER_KEY]}")
     return stored_fact, stored_tables

@@ -45,8 +45,7 @@ REFRESHED_FACT_SQL = sql.fact(f"({HISTORY_WITH_FEED_DATES_SQL})", None, stored=T
 
 def momentum_latest_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact from each figure's latest delivery, so that restatements do not count as changes."""
-    history = read_input(spark, data_dir, "channel_history")
-    return momentum.booking_momentum(history, MANUAL_RUN, latest_only=True)
+    return momentum.latest_momentum(read_input(spark, data_dir, "channel_history"), MANUAL_RUN)
 
 
 _LATEST_ROWS = f"""(

@@ -1,5 +1,7 @@
 """Reports on single bookings and the agencies that sell them."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +29,9 @@ from tourlake.names import (
 )
 from tourlake.operators.bookings import booking_outcomes, distinct_events, is_booked
 from tourlake.operators.hierarchy import resolve_roots
-from tourlake.operators.joins import as_of_join, enrich
+from tourlake.operators.joins import enrich
 from tourlake.operators.skew import hot_keys
+from tourlake.operators.windows import as_of_join
 from tourlake.sources.scratch import materialize
 
 
@@ -95,7 +98,7 @@ def with_booking_source(events: DataFrame, agency_entries: DataFrame) -> DataFra
     timeline = agency_entries.select(
         AGENCY, F.col(HOLDS_FROM).alias("event_date"), ENTRY_ID, AGENCY_NAME, BOOKING_SOURCE
     )
-    hot = [*hot_keys(events, [AGENCY]), *hot_keys(agency_entries, [AGENCY])]
+    hot = Counter(hot_keys(events, [AGENCY])) + Counter(hot_keys(agency_entries, [AGENCY]))
     once = distinct_events(events, BOOKING_ID, day, AGENCY, REVENUE)
     return as_of_join(once, timeline, [AGENCY], "event_date", hot)
 

@@ -17,7 +17,8 @@ from tourlake.names import (
     ROUTE_OPERATOR,
 )
 from tourlake.operators.columns import conform_columns
-from tourlake.operators.joins import as_of_join, enrich, join_lookup
+from tourlake.operators.joins import enrich, join_lookup
+from tourlake.operators.windows import as_of_join
 
 # The rank of an estimated quantile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1_000
@@ -68,7 +69,7 @@ def revenue_in_local_currency(bronze: DataFrame, airports: DataFrame, rates: Dat
     quotes = rates.dropna().select("waehrung", F.col("kursdatum").alias("day"), "kursdatum", "kurs")
     months = join_lookup(totals, currencies, [DESTINATION]).withColumn("day", month_end)
     # A currency has at most one row per airport and month, so none can be hot.
-    priced = as_of_join(months, quotes, ["waehrung"], "day", hot=())
+    priced = as_of_join(months, quotes, ["waehrung"], "day", hot={})
     in_euros = F.col("waehrung") == "EUR"
     rate = F.when(in_euros, 1).otherwise(F.col("kurs")).cast(rates.schema["kurs"].dataType)
     return priced.select(

@@ -17,18 +17,20 @@ Result = TypeVar("Result")
 CONCURRENT_JOBS = 12
 
 
-def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
+def local_session(cores: int | str = "*", overrides: Mapping[str, Any] | None = None) -> SparkSession:
     """A session for one machine. On a cluster, ``spark-submit`` configures the session instead."""
-    return (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("tourlake")
-        .config("spark.driver.memory", memory)
-        .config("spark.sql.shuffle.partitions", 8 if cores == "*" else cores)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+    defaults = {
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.shuffle.partitions": 8 if cores == "*" else cores,
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.codegen.cache.maxEntries": 2_000,
+        "spark.python.sql.dataFrameDebugging.enabled": False,
+        "spark.ui.enabled": False,
+        "spark.ui.showConsoleProgress": False,
+    }
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("tourlake")
+    return builder.config(map={**defaults, **(overrides or {})}).getOrCreate()
 
 
 @contextmanager
@@ -59,6 +61,11 @@ def run_each(
     return [future.result() for future in futures]
 
 
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """``run_each`` for jobs that differ."""
+    return run_each(spark, lambda job: job(), jobs)
+
+
 def local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any] | tuple], schema: str) -> DataFrame:
     """A DataFrame of a few rows of run metadata, made without starting Python workers."""
     struct = StructType.fromDDL(schema)
@@ -66,11 +73,26 @@ def local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any] | tuple],
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
 
 
-def estimated_bytes(df: DataFrame) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def scan_task_bytes(spark: SparkSession) -> int:
+    """The bytes that one task of a file scan reads: ``spark.sql.files.maxPartitionBytes``."""
+    return spark._jconf.filesMaxPartitionBytes()
+
+
+def _estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate, which for stored tables rests on their files' sizes."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_one_task(df: DataFrame) -> bool:
+    """True if ``df`` is within ``spark.sql.files.openCostInBytes``, below which no scan is divided."""
+    return _estimated_bytes(df) <= df.sparkSession._jconf.filesOpenCostInBytes()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """True if ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()

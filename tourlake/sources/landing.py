@@ -29,7 +29,7 @@ from tourlake.functions.records import (
     split_header,
 )
 from tourlake.names import CORRUPT_RECORD, INGESTION_DATE, INPUT_FILE
-from tourlake.session import run_each
+from tourlake.session import run_each, scan_task_bytes
 from tourlake.sources import files
 from tourlake.sources.files import Entry
 from tourlake.sources.large_files import write_record_parts
@@ -156,7 +156,7 @@ def _can_be_cut(delivery: Delivery) -> bool:
 
 
 def _task_bytes(spark: SparkSession) -> int:
-    return 2 * spark._jconf.filesMaxPartitionBytes()
+    return 2 * scan_task_bytes(spark)
 
 
 def _cut_part(spark: SparkSession, part: Entry, has_header: bool, target: str) -> tuple[Entry, ...]:

@@ -54,7 +54,7 @@ def _numbered_lines(spark: SparkSession, source: str, work: str) -> DataFrame:
     )
     lines = materialize(scanned, work)
     blocks = lines.groupBy("file", "block").agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
-    offsets = with_running_count(blocks, ["file"], ["block"], "lines", "last_line", hot=()).select(
+    offsets = with_running_count(blocks, ["file"], ["block"], "lines", "last_line", hot={}).select(
         "block", (F.col("last_line") - F.col("last_id")).alias("offset")
     )
     return lines.join(materialize(offsets, work), "block").select(

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tourlake.operators.columns import merge_by_name
-from tourlake.session import estimated_bytes, run_each
+from tourlake.session import fits_one_task, run_each
 from tourlake.sources import files
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_SMALL_WRITE_BYTES = 16 << 20
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -49,7 +48,7 @@ def arrange(df: DataFrame, by: str, cluster: bool = False) -> DataFrame:
     to all cores. A large one is shuffled only with ``cluster``, which gathers each folder's rows
     into tasks of the advisory size: few files, and as many tasks for a hot folder as it needs.
     """
-    if estimated_bytes(df) <= _SMALL_WRITE_BYTES:
+    if fits_one_task(df):
         return df.repartition(df.sparkSession.sparkContext.defaultParallelism, by)
     return df.hint("rebalance", by) if cluster else df
 
