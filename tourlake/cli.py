@@ -74,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
     pick_up = command("pick-up", _pick_up)
     pick_up.add_argument("--progress", required=True, help="the folder that remembers what is loaded")
     gold = command("gold", _gold)
-    gold.add_argument("--changed-only", action="store_true", help="rewrite only months in which a row changes")
+    gold.add_argument("--changed-only", action="store_true", help="rewrite only the months that change")
     return parser
 
 

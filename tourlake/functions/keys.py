@@ -17,6 +17,6 @@ def fingerprint(*columns: Column | str) -> Column:
 
 
 def surrogate_key(member: Column | str) -> Column:
-    """A key that depends on the member alone, so a fact gets its keys without any join."""
+    """A 128-bit key that depends on the member alone, so a fact gets its keys without any join."""
     tagged = F.coalesce(F.concat(F.lit("="), column(member)), F.lit("null"))
-    return F.sha2(tagged, 256)
+    return F.substring(F.sha2(tagged, 256), 1, 32)

@@ -15,7 +15,7 @@ from tourlake.functions.text import column
 
 UTF_8 = "UTF-8"
 LATIN_1 = "ISO-8859-1"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 SEPARATOR = ";"
 
 FILE_NAME = rf"([A-Za-z]+)_({VALID_MONTH}[0-9]{{2}})\.csv"

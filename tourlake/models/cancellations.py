@@ -66,7 +66,7 @@ def _fit_risk(past: DataFrame) -> Column:
         F.col("lead_weeks").isNull().cast("double"),
         *(F.col(row.name).eqNullSafe(row.value).cast("double") for row in sorted(common.collect(), key=str)),
     ]
-    training = cells.select(array_to_vector(F.array(*features)).alias("features"), label.alias("label"), "count")
+    training = cells.withColumns({"features": array_to_vector(F.array(*features)), "label": label})
     model = LogisticRegression(weightCol="count", regParam=4 / total, standardization=False).fit(training)
-    log_odds = sum((feature * float(weight) for feature, weight in zip(features, model.coefficients)), model.intercept)
-    return 1 / (1 + F.exp(-log_odds))
+    effects = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return 1 / (1 + F.exp(-(model.intercept + sum(effects))))

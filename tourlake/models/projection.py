@@ -5,9 +5,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourlake.functions.months import month_serial
 from tourlake.functions.numbers import ratio, total_passengers
 from tourlake.names import BOOKING_MONTH, PASSENGERS, PRODUCT, TRAVEL_MONTH
+from tourlake.reports.channels import lead_months
 
 
 def project_passengers(silver: DataFrame, iterations: int = 20) -> DataFrame:
@@ -37,13 +37,12 @@ def project_passengers(silver: DataFrame, iterations: int = 20) -> DataFrame:
             }
         )
 
-    lead = month_serial(TRAVEL_MONTH) - month_serial(BOOKING_MONTH)
     fitted = f"{PRODUCT} string, {TRAVEL_MONTH} string, booked decimal(28,2), completion double"
     return (
         silver.where(F.col(PASSENGERS) > 0)
         .groupBy(PRODUCT, TRAVEL_MONTH, BOOKING_MONTH)
         .agg(total_passengers().alias("booked"))
-        .select(PRODUCT, TRAVEL_MONTH, lead.alias("lead"), "booked")
+        .select(PRODUCT, TRAVEL_MONTH, lead_months().alias("lead"), "booked")
         .where(F.col("lead") >= 0)
         .groupBy(PRODUCT)
         .applyInPandas(fit, fitted)

@@ -43,8 +43,8 @@ def cluster_seasons(profiles: DataFrame, types: int = 4) -> DataFrame:
         return points.select(*profiles.columns, F.lit(0).alias("season_type"))
     model = _best_of_several_starts(points, types)
     by_peak = np.argsort([center.argmax() for center in model.clusterCenters()], kind="stable")
-    numbers = F.lit(np.argsort(by_peak).tolist())
-    return model.transform(points).select(*profiles.columns, numbers[F.col("prediction")].alias("season_type"))
+    season_type = F.lit(np.argsort(by_peak).tolist())[F.col("prediction")]
+    return model.transform(points).select(*profiles.columns, season_type.alias("season_type"))
 
 
 def _best_of_several_starts(points: DataFrame, types: int) -> KMeansModel:

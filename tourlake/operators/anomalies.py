@@ -5,12 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tourlake.functions.numbers import ratio
 from tourlake.operators.columns import merge_by_name
 from tourlake.operators.joins import join_lookup
 from tourlake.sources.scratch import materialize
 
 # Keeps floating-point noise from removing a value that lies exactly on the limit.
 _SLACK = 1e-9
+# Ratios are compared on a log scale with this many steps per power of ten.
+_STEPS_PER_DECADE = 20
+_STEPS_OF_TOLERANCE = 3
 
 
 def _moments(value: Column) -> list[Column]:
@@ -76,3 +80,31 @@ def clip_outliers(
         (F.col("_total") - F.col("_rows")).alias("removed_rows"),
         *(F.col(f"_{name}").alias(name) for name in ("mean", "min", "max")),
     )
+
+
+def misplaced_decimals(
+    df: DataFrame, keys: Sequence[str], value: str, per: str, min_rows: int = 10
+) -> DataFrame:
+    """The rows whose ``value`` per unit is close to 10, 100, ... times its group's median, or a tenth.
+
+    ``places`` says how far the decimal mark would have to move to the left, and ``usual_ratio`` is
+    the median. It is taken over counts of log-scale steps, of which a group has a few hundred at
+    most. Groups under ``min_rows`` have no reliable median and give nothing.
+    """
+    step = F.rint(F.log10(ratio(value, per)) * _STEPS_PER_DECADE).cast("int")
+    rows = df.where((F.col(value) > 0) & (F.col(per) > 0)).withColumn("_step", step)
+    medians = (
+        rows.groupBy(*keys, "_step")
+        .count()
+        .groupBy(*keys)
+        .agg(F.percentile("_step", 0.5, F.col("count")).alias("_median"), F.sum("count").alias("_rows"))
+        .where(F.col("_rows") >= min_rows)
+    )
+    offset = F.col("_step") - F.col("_median")
+    places = F.rint(offset / _STEPS_PER_DECADE).cast("int")
+    usual_ratio = F.pow(10.0, F.col("_median") / _STEPS_PER_DECADE)
+    return (
+        join_lookup(rows, materialize(medians), keys)
+        .where((places != 0) & (F.abs(offset - places * _STEPS_PER_DECADE) <= _STEPS_OF_TOLERANCE))
+        .select(*df.columns, places.alias("places"), usual_ratio.alias("usual_ratio"))
+    )

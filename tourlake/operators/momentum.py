@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourlake.functions.months import is_month, month_serial
+from tourlake.functions.months import is_month, month_serial, month_text
 from tourlake.functions.numbers import ratio, total_revenue
 from tourlake.names import (
     BOOKING_MONTH,
@@ -136,3 +136,39 @@ def calendar_momentum(silver: DataFrame) -> DataFrame:
             MOM_PREV_MISSING: previous.isNull(),
         }
     )
+
+
+def series_gaps(silver: DataFrame) -> DataFrame:
+    """Each run of booking months that a series skips, across which the fact compares anyway."""
+    series = group_window(*CHANNEL_SLICE).orderBy("month")
+    month, following = F.col("month"), F.col("following")
+    return (
+        silver.select(*CHANNEL_SLICE, month_serial(BOOKING_MONTH).alias("month"))
+        .where(month.isNotNull())
+        .distinct()
+        .withColumn("following", F.lead(month).over(series))
+        .where(following > month + 1)
+        .select(
+            *CHANNEL_SLICE,
+            month_text(month + 1).alias("first_missing"),
+            month_text(following - 1).alias("last_missing"),
+            (following - month - 1).alias("missing_months"),
+        )
+    )
+
+
+def fact_changes(silver: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The fact rows that would come or go if ``arriving`` replaced its dates in ``silver``.
+
+    Each is listed with ``rows_before`` and ``rows_after``, so a changed row appears in both forms.
+    Only the series that gain or lose a row are computed.
+    """
+    days = [row[0] for row in arriving.select(INGESTION_DATE).distinct().collect()]
+    replaced = F.col(INGESTION_DATE).isin(days)
+    touched = arriving.unionByName(silver.where(replaced)).select(*CHANNEL_SLICE).distinct()
+    before = materialize(join_lookup(silver, materialize(touched), CHANNEL_SLICE, "left_semi"))
+    after = before.where(~replaced).unionByName(arriving)
+    both = booking_momentum(before, "before").unionByName(booking_momentum(after, "after"))
+    counts = [F.count_if(F.col(DATA_VERSION) == side).alias(f"rows_{side}") for side in ("before", "after")]
+    counted = both.groupBy(*both.drop(DATA_VERSION).columns).agg(*counts)
+    return counted.where(F.col("rows_before") != F.col("rows_after"))

@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tourlake.functions.numbers import or_zero
 from tourlake.functions.text import column, is_blank, matches
 from tourlake.operators.joins import join_lookup
 from tourlake.operators.quality import check_rules
 from tourlake.session import local_table
+from tourlake.sources.scratch import materialize, temporary_folder
 
 # A rule is suggested only if this share of past values obeys it.
 _SUPPORT = 0.95
@@ -60,13 +62,14 @@ class Rule:
 def suggest_rules(history: DataFrame, columns: Sequence[str], by: str) -> list[Rule]:
     """Learn rules for text and number columns from the deliveries that ``by`` tells apart."""
     text = [name for name in columns if isinstance(history.schema[name].dataType, StringType)]
-    summaries = [_summary(name, name in text).alias(name) for name in columns]
-    profile = history.agg(F.count("*").alias("_rows"), *summaries).first()
-    members = _regular_values(history, text, by, profile["_rows"])
+    with temporary_folder(history.sparkSession, "rules") as work:
+        counts = materialize(_count_values(history, columns, text, by), work)
+        summaries, members = _summarize(counts, text), _regular_values(counts, text, by)
     rules = [
         rule
         for name in columns
-        for rule in _candidates(name, name in text, profile[name], profile["_rows"], members[name])
+        if name in summaries
+        for rule in _candidates(name, name in text, summaries[name], members[name])
     ]
     if not rules:
         return []
@@ -109,40 +112,51 @@ def _two_digits(number: Column) -> Column:
     return F.when(number == 0, 0.0).otherwise(F.rint(number / unit) * unit)
 
 
-def _summary(name: str, is_text: bool) -> Column:
-    value = F.when(~is_blank(name), column(name)) if is_text else column(name).cast("double")
-    size = F.length(value) if is_text else _two_digits(value)
-    return F.struct(
-        F.count(value).alias("filled"),
-        F.count_if(matches(value, "[0-9]+") if is_text else F.lit(False)).alias("digits_only"),
-        F.percentile(size, _USUAL_QUANTILES).alias("usual"),
+def _count_values(history: DataFrame, columns: Sequence[str], text: Sequence[str], by: str) -> DataFrame:
+    """The ``rows`` per delivery, column and value, from which all candidate rules are learned."""
+    values = {
+        name: column(name) if name in text else _two_digits(column(name).cast("double")).cast("string")
+        for name in columns
+    }
+    cells = history.withColumns(values).unpivot([by], list(map(column, columns)), "column_name", "value")
+    return cells.groupBy(by, "column_name", "value").agg(F.count("*").alias("rows"))
+
+
+def _summarize(counts: DataFrame, text: Sequence[str]) -> dict[str, Row]:
+    """Per column: its rows, how many are filled or all digits, and its usual lengths or numbers."""
+    value, rows, filled = F.col("value"), F.col("rows"), ~is_blank("value")
+    size = F.when(F.col("column_name").isin(text), F.length(value)).otherwise(value.try_cast("double"))
+    summaries = counts.groupBy("column_name").agg(
+        F.sum(rows).alias("rows"),
+        or_zero(F.sum(F.when(filled, rows))).alias("filled"),
+        or_zero(F.sum(F.when(matches(value, "[0-9]+"), rows))).alias("digits_only"),
+        F.percentile(F.when(filled, size), _USUAL_QUANTILES, rows).alias("usual"),
     )
+    return {summary.column_name: summary for summary in summaries.collect()}
 
 
-def _regular_values(history: DataFrame, text: Sequence[str], by: str, rows: int) -> dict[str, dict]:
+def _regular_values(counts: DataFrame, text: Sequence[str], by: str) -> dict[str, dict]:
     """Per text column, the row count of each value that is frequent and keeps coming."""
-    members: dict[str, dict] = defaultdict(dict)
-    if not text:
-        return members
-    deliveries = history.select(by).distinct().count()
+    labels = counts.where(F.col("column_name").isin(text))
+    cells, deliveries = labels.agg(or_zero(F.sum("rows")), F.count_distinct(by)).first()
     regular = (
-        history.unpivot([by], list(text), "column_name", "value")
-        .where(~is_blank("value"))
+        labels.where(~is_blank("value"))
         .groupBy("column_name", "value")
-        .agg(F.count("*").alias("rows"), F.count_distinct(by).alias("deliveries"))
-        .where(F.col("rows") >= _MEMBER_ROWS * rows)
+        .agg(F.sum("rows").alias("rows"), F.count("*").alias("deliveries"))
+        .where(F.col("rows") * len(text) >= _MEMBER_ROWS * cells)
         .where(F.col("deliveries") >= _MEMBER_DELIVERIES * deliveries)
     )
+    members: dict[str, dict] = defaultdict(dict)
     for row in regular.collect():
         members[row.column_name][row.value] = row.rows
     return members
 
 
-def _candidates(name: str, is_text: bool, summary: Row, rows: int, members: dict) -> Iterator[Rule]:
+def _candidates(name: str, is_text: bool, summary: Row, members: dict) -> Iterator[Rule]:
     if not summary.filled:
         return
     low, high = summary.usual
-    if summary.filled >= _SUPPORT * rows:
+    if summary.filled >= _SUPPORT * summary.rows:
         yield Rule(name, "complete")
     if summary.digits_only >= _SUPPORT * summary.filled:
         yield Rule(name, "digits_only")

@@ -62,7 +62,7 @@ def with_previous(
     )
 
 
-def with_running_count(
+def with_running_total(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
@@ -70,7 +70,10 @@ def with_running_count(
     name: str,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add ``name``, the sum of the whole numbers in ``value`` up to and including each row."""
+    """Add ``name``, the sum of ``value`` up to and including each row.
+
+    ``value`` must be of a type that summing keeps: a bigint or a decimal of 38 digits.
+    """
     return _accumulate(df, keys, order, value, name, F.sum(value), F.sum(value), hot)
 
 

@@ -1,31 +1,49 @@
-"""Rewriting a table that many small loads have fragmented."""
+"""Rewriting a silver table that many small loads have fragmented."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tourlake.names import INGESTION_DATE
 from tourlake.operators.joins import join_lookup
-from tourlake.operators.windows import with_running_count
+from tourlake.plans.feeds import Feed
+from tourlake.plans.silver import read_silver, silver_path
+from tourlake.session import local_table, shuffle_partitions
+from tourlake.sources.lake import Lake
 from tourlake.sources.scratch import materialize, temporary_folder
-from tourlake.sources.versions import VersionedTable
+from tourlake.sources.tables import swap_partitions
 
 
-def data_files(table: DataFrame, by: str) -> DataFrame:
-    """The ``file`` and ``rows`` of each data file of a stored table, from the footers alone."""
-    files = table.select(by, F.col("_metadata.file_name").alias("file"))
-    return files.groupBy(by, "file").agg(F.count("*").alias("rows"))
+def _with_file(table: DataFrame) -> DataFrame:
+    return table.withColumn("file", F.col("_metadata.file_name"))
 
 
-def compact(table: DataFrame, by: str, target: VersionedTable, rows_per_file: int = 10_000_000) -> str:
-    """Publish a stored table anew, with its files packed into files of about ``rows_per_file``.
+def _plan_packs(table: DataFrame, rows_per_file: int) -> DataFrame:
+    """The ``pack`` into which each data file goes. The window holds one row per file of a date."""
+    files = _with_file(table).groupBy(INGESTION_DATE, "file").agg(F.count("*").alias("rows"))
+    rows_before = F.sum("rows").over(Window.partitionBy(INGESTION_DATE).orderBy("file")) - F.col("rows")
+    return files.select(INGESTION_DATE, "file", F.floor(rows_before / rows_per_file).alias("pack"))
 
-    A small partition becomes one file, and a hot one is written by as many tasks as it has new
-    files. The old files are not touched, and ``target`` switches to the new folder, which is
-    returned, only once it is whole. So a stop at any point loses and doubles no row.
+
+def compact_silver(spark: SparkSession, lake: Lake, feed: Feed, rows_per_file: int = 5_000_000) -> DataFrame:
+    """Pack each date's files into files of about ``rows_per_file``, and at most twice as many.
+
+    Dates that would gain nothing are neither read nor written, and a hot date is written by as many
+    tasks as it gets files. A stop at any point loses and doubles no row. Returns ``files_before``
+    and ``files_after`` for every date.
     """
-    files = with_running_count(data_files(table, by), [by], ["file"], "rows", "end", hot={})
-    start = F.col("end") - F.col("rows")
-    packing = files.select(by, "file", F.floor(start / rows_per_file).alias("pack"))
-    with temporary_folder(table.sparkSession, "compact") as work:
-        rows = table.withColumn("file", F.col("_metadata.file_name"))
-        packed = join_lookup(rows, materialize(packing, work), [by, "file"]).repartition(by, "pack")
-        return target.publish(packed.drop("file", "pack"), [by], maxRecordsPerFile=2 * rows_per_file)
+    table = read_silver(spark, lake, feed)
+    with temporary_folder(spark, "compact") as work:
+        packs = materialize(_plan_packs(table, rows_per_file), work)
+        dates = packs.groupBy(INGESTION_DATE).agg(F.count("*"), F.count_distinct("pack")).collect()
+        if fragmented := [day for day, files, needed in dates if needed < files]:
+            rows = _with_file(table).where(F.col(INGESTION_DATE).isin(fragmented))
+            packed = (
+                join_lookup(rows, packs, [INGESTION_DATE, "file"])
+                .select(*table.columns, "pack")
+                .repartition(shuffle_partitions(spark), INGESTION_DATE, "pack")
+            )
+            swap_partitions(packed.drop("pack"), silver_path(lake, feed), INGESTION_DATE, 2 * rows_per_file)
+
+    before = local_table(spark, (row[:2] for row in dates), "ingestion_date date, files_before bigint")
+    after = _with_file(read_silver(spark, lake, feed)).groupBy(INGESTION_DATE)
+    return before.join(after.agg(F.count_distinct("file").alias("files_after")), INGESTION_DATE)

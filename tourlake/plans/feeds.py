@@ -59,8 +59,15 @@ class Feed:
         months = (names.RAW_BOOKING_MONTH, names.RAW_TRAVEL_MONTH)
         return (*self.labels, *months, RAW_PASSENGERS, RAW_REVENUE)
 
+    @property
+    def bronze_schema(self) -> StructType:
+        """The source columns and their lineage."""
+        text = [StructField(name, StringType()) for name in (*self.bronze_columns, INPUT_FILE)]
+        return StructType([*text, StructField(INGESTION_DATE, DateType())])
+
     @property
     def silver_schema(self) -> StructType:
+        """The columns and types of the silver table."""
         measures = dict.fromkeys(_DECIMAL_MEASURES, DoubleType()) if self.floating else _DECIMAL_MEASURES
         types = {**measures, INGESTION_DATE: DateType()}
         return StructType(

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tourlake.names import BOOKING_MONTH, DATA_VERSION, INGESTION_DATE, TRAVEL_M
 from tourlake.operators.momentum import FACT_COLUMNS, booking_momentum
 from tourlake.operators.quality import fact_metrics
 from tourlake.plans.feeds import SALES_CHANNELS
-from tourlake.plans.silver import read_silver, write_silver
+from tourlake.plans.silver import empty_days, read_silver, write_silver
 from tourlake.sources import files
 from tourlake.sources.lake import Lake, stored_days
 from tourlake.sources.scratch import materialize, temporary_folder
@@ -149,3 +150,16 @@ def apply_deliveries(bronze: DataFrame, lake: Lake, run_id: str | None = None) -
     travel_months = travel_months_in(arriving.unionByName(leaving))
     write_silver(arriving, lake, SALES_CHANNELS)
     refresh_gold(spark, lake, run_id, travel_months)
+
+
+def withdraw_deliveries(
+    spark: SparkSession, lake: Lake, days: Collection[date], run_id: str | None = None
+) -> None:
+    """Take sales-channel deliveries that proved wrong out of silver and out of the fact.
+
+    The rows that followed theirs get new predecessors. Bronze stays, so they can be loaded again.
+    """
+    leaving = read_silver(spark, lake, SALES_CHANNELS).where(F.col(INGESTION_DATE).isin(list(days)))
+    travel_months = travel_months_in(leaving)
+    empty_days(spark, lake, SALES_CHANNELS, days)
+    refresh_gold(spark, lake, run_id, travel_months)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,13 @@ from tourlake.sources.tables import append_partitions, empty_partitions, read_hi
 log = logging.getLogger(__name__)
 
 
+class SilverLoad(NamedTuple):
+    """The quality counts of the days that were loaded, and the error of each day that was not."""
+
+    quality: dict[date, dict[str, int]]
+    failures: dict[date, HeaderError]
+
+
 def silver_path(lake: Lake, feed: Feed) -> str:
     """The folder of a feed's silver table."""
     return f"{lake.silver}/{feed.dataset}"
@@ -40,7 +48,8 @@ def silver_counts(spark: SparkSession, lake: Lake, feed: Feed, days: Collection[
     return dict.fromkeys(days, 0) | dict(stored.groupBy(INGESTION_DATE).count().collect())
 
 
-def _empty_days(spark: SparkSession, lake: Lake, feed: Feed, days: Collection[date]) -> None:
+def empty_days(spark: SparkSession, lake: Lake, feed: Feed, days: Collection[date]) -> None:
+    """Leave silver without rows for these days."""
     empty_partitions(spark, silver_path(lake, feed), INGESTION_DATE, map(str, days), feed.silver_schema)
 
 
@@ -61,9 +70,12 @@ def build_silver(
     silver = feed.clean(bronze)
     quality = feed.quality_metrics(bronze)
     deliveries, _ = run_together(spark, quality.collect, lambda: write_silver(silver, lake, feed, overwrite))
-    metrics = {day: dict(zip(quality.columns[1:], counts)) for day, *counts in sorted(deliveries)}
-    if days is not None and overwrite:
-        _empty_days(spark, lake, feed, set(days) - set(metrics))
+    names = quality.columns[1:]
+    metrics = {day: dict(zip(names, counts)) for day, *counts in sorted(deliveries)}
+    without_rows = set(days or ()) - set(metrics)
+    metrics |= {day: dict.fromkeys(names, 0) for day in without_rows}
+    if overwrite:
+        empty_days(spark, lake, feed, without_rows)
     for day, counts in metrics.items():
         log.info("silver %s %s: %s", feed.dataset, day, counts)
     return metrics
@@ -71,10 +83,10 @@ def build_silver(
 
 def load_silver(
     spark: SparkSession, lake: Lake, feed: Feed, days: Collection[date], overwrite: bool = True
-) -> dict[date, HeaderError]:
-    """Build silver for some days from stored bronze, and return the days whose headers failed.
+) -> SilverLoad:
+    """Build silver for some days from stored bronze.
 
-    A failed day stops no other. It has no silver rows afterwards, not even an earlier version's.
+    A day whose headers fail stops no other. It has no rows afterwards, not even an earlier version's.
     """
     usable, failures = [], {}
     for same_layout, rows in read_layouts(spark, lake.bronze, feed.dataset, days):
@@ -84,8 +96,9 @@ def load_silver(
             failures.update(dict.fromkeys(same_layout, error))
     for day, error in failures.items():
         log.error("silver %s %s failed: %s", feed.dataset, day, error)
+    quality = {}
     if usable:
-        build_silver(merge_by_name(usable), lake, feed, set(days) - set(failures), overwrite)
+        quality = build_silver(merge_by_name(usable), lake, feed, set(days) - set(failures), overwrite)
     if overwrite:
-        _empty_days(spark, lake, feed, failures)
-    return failures
+        empty_days(spark, lake, feed, failures)
+    return SilverLoad(quality, failures)

@@ -93,7 +93,8 @@ WITH RECURSIVE agencies AS (
     SELECT agenturnummer, agenturnummer AS top_office, 0 AS depth FROM agencies
     WHERE zentrale IS NULL OR zentrale NOT IN (SELECT agenturnummer FROM agencies)
     UNION ALL
-    SELECT a.agenturnummer, top_office, depth + 1 FROM agencies a JOIN chains c ON a.zentrale = c.agenturnummer
+    SELECT a.agenturnummer, top_office, depth + 1
+    FROM agencies a JOIN chains c ON a.zentrale = c.agenturnummer
 ), sales AS (
     SELECT agenturnummer, sum(erloeswert_tsd_eur) AS revenue FROM {_EVENTS} GROUP BY agenturnummer
 )

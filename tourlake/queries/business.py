@@ -42,7 +42,8 @@ SEASONALITY_SQL = f"""
 SELECT DISTINCT produkttyp, fluggesellschaft, month_of_year, count(*) OVER months AS years,
        avg(total) OVER months AS month_mean, avg(total) OVER series AS series_mean,
        {sql.quotient('month_mean', 'series_mean')} AS season_index
-FROM (SELECT produkttyp, fluggesellschaft, reisemonat[5:]::INT AS month_of_year, sum(erloeswert_tsd_eur) AS total
+FROM (SELECT produkttyp, fluggesellschaft, reisemonat[5:]::INT AS month_of_year,
+             sum(erloeswert_tsd_eur) AS total
       FROM channel_history WHERE {sql.valid_month('reisemonat')} AND erloeswert_tsd_eur IS NOT NULL
       GROUP BY produkttyp, fluggesellschaft, reisemonat)
 WINDOW series AS (PARTITION BY produkttyp, fluggesellschaft),
@@ -116,6 +117,51 @@ FROM totals a JOIN totals b
 """
 
 
+def channel_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few channels carry each year's revenue: cumulative shares and ABC classes."""
+    return channels.channel_concentration(read_input(spark, data_dir, "channel_history"))
+
+
+CHANNEL_CLASSES_SQL = f"""
+WITH channels AS (
+    SELECT buchungsmonat[:4]::INT AS booking_year, vertriebskanal,
+           sum(erloeswert_tsd_eur)::DECIMAL(28,3) AS revenue
+    FROM channel_history WHERE {sql.valid_month('buchungsmonat')} GROUP BY ALL HAVING revenue > 0
+)
+SELECT booking_year, vertriebskanal, revenue, {sql.quotient('revenue', 'total')} AS share,
+       {sql.quotient('so_far', 'total')} AS cumulative_share,
+       CASE WHEN so_far - revenue < 0.80 * total THEN 'A' WHEN so_far - revenue < 0.95 * total THEN 'B'
+            ELSE 'C' END AS abc_class
+FROM (SELECT *, sum(revenue) OVER (PARTITION BY booking_year) AS total,
+             sum(revenue) OVER (PARTITION BY booking_year ORDER BY revenue DESC, vertriebskanal NULLS FIRST)
+                 AS so_far
+      FROM channels)
+"""
+
+
+def booking_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months ahead passengers book, per product and travel month."""
+    return channels.booking_lead_times(read_input(spark, data_dir, "channel_history"))
+
+
+LEAD_TIMES_SQL = f"""
+WITH booked AS (
+    SELECT produkttyp, reisemonat, personenzahl::DECIMAL(28,2) AS people,
+           datediff('month', {sql.first_day('buchungsmonat')}, {sql.first_day('reisemonat')})::INT AS ahead
+    FROM channel_history
+    WHERE {sql.valid_month('buchungsmonat')} AND {sql.valid_month('reisemonat')} AND people > 0 AND ahead >= 0
+)
+SELECT produkttyp, reisemonat, sum(people)::DECIMAL(28,2) AS passengers,
+       {sql.quotient('sum(ahead * people)', 'sum(people)')} AS mean_lead,
+       min(ahead) FILTER (so_far >= 0.5 * total) AS median_lead,
+       min(ahead) FILTER (so_far >= 0.9 * total) AS p90_lead
+FROM (SELECT *, sum(people) OVER (PARTITION BY produkttyp, reisemonat) AS total,
+             sum(people) OVER (PARTITION BY produkttyp, reisemonat ORDER BY ahead) AS so_far
+      FROM booked)
+GROUP BY produkttyp, reisemonat
+"""
+
+
 def operator_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's rank per travel month, and its share of its group and of the market."""
     return tour_operators.market_shares(read_input(spark, data_dir, "operator_feed"))
@@ -134,7 +180,8 @@ WHERE {sql.valid_month('reisemonat')}
 
 def enrich_route_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every route figure with the countries and the region of its airports."""
-    return routes.with_regions(read_input(spark, data_dir, "route_feed"), read_input(spark, data_dir, "airports"))
+    airports = read_input(spark, data_dir, "airports")
+    return routes.with_regions(read_input(spark, data_dir, "route_feed"), airports)
 
 
 ROUTE_REGIONS_SQL = f"""
@@ -153,7 +200,8 @@ def convert_revenue_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOCAL_REVENUE_SQL = f"""
 WITH totals AS (
-    SELECT zielflughafen, buchungsmonate AS buchungsmonat, waehrung, sum(revenue)::DECIMAL(28,3) AS revenue_eur
+    SELECT zielflughafen, buchungsmonate AS buchungsmonat, waehrung,
+           sum(revenue)::DECIMAL(28,3) AS revenue_eur
     FROM {_ROUTES} JOIN airports ON flughafen = zielflughafen
     WHERE {sql.valid_month('buchungsmonate')} AND revenue IS NOT NULL GROUP BY ALL
 ), priced AS (
@@ -182,7 +230,8 @@ WITH totals AS (
     SELECT * REPLACE ((month + INTERVAL 1 MONTH)::DATE AS month) FROM totals
 ), changes AS (
     SELECT month, abflughafen, zielflughafen, coalesce(a.total, 0) AS revenue,
-           coalesce(b.total, 0) AS previous_revenue, (revenue - previous_revenue)::DECIMAL(28,3) AS revenue_change
+           coalesce(b.total, 0) AS previous_revenue,
+           (revenue - previous_revenue)::DECIMAL(28,3) AS revenue_change
     FROM totals a FULL JOIN shifted b USING (abflughafen, zielflughafen, month)
 )
 SELECT strftime(month, '%Y%m') AS buchungsmonat, if(revenue_change > 0, 'up', 'down') AS direction,
@@ -251,7 +300,8 @@ SELECT c.dataset, strftime(c.month, '%Y%m') AS delivery_month, count(d.month) AS
        count(*) FILTER ({sql.valid_month('booked')}
                         AND datediff('month', {sql.first_day('booked')}, c.month) >= 2) AS late_rows,
        row_count / nullif(avg(row_count) OVER (
-           PARTITION BY c.dataset ORDER BY c.month ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING), 0) AS volume_ratio
+           PARTITION BY c.dataset ORDER BY c.month ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING
+       ), 0) AS volume_ratio
 FROM calendar c LEFT JOIN delivered d ON c.dataset = d.dataset AND c.month = d.month
 GROUP BY c.dataset, c.month
 """

@@ -80,7 +80,8 @@ def read_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     texts = stack(spark, run_each(spark, read, deliveries), "input_file string, charset string, text string")
-    return quality.count_defects(texts, {"garbled_rows": F.col("text").contains("�")}, [INPUT_FILE, "charset"])
+    garbled = F.col("text").contains("\N{REPLACEMENT CHARACTER}")
+    return quality.count_defects(texts, {"garbled_rows": garbled}, [INPUT_FILE, "charset"])
 
 
 GARBLED_RECORD_COUNTS_SQL = f"""{sql.ARCHIVE}
@@ -97,12 +98,16 @@ def add_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     def read(delivery: Delivery) -> DataFrame:
         rows = columns.add_lineage(read_records(spark, delivery), delivery.day)
         values = F.array(*map(column, delivered_headers(rows))).alias("field_values")
-        return rows.select(values, INGESTION_DATE, F.regexp_extract(INPUT_FILE, f".*/({FILE_NAME})", 1).alias(INPUT_FILE))
+        file_name = F.regexp_extract(INPUT_FILE, f".*/({FILE_NAME})", 1).alias(INPUT_FILE)
+        return rows.select(values, INGESTION_DATE, file_name)
 
-    return stack(spark, run_each(spark, read, deliveries), "field_values array<string>, ingestion_date date, input_file string")
+    schema = "field_values array<string>, ingestion_date date, input_file string"
+    return stack(spark, run_each(spark, read, deliveries), schema)
 
 
-RECORDS_WITH_LINEAGE_SQL = f"{sql.ARCHIVE} SELECT field_values, ingestion_date, input_file FROM records WHERE live"
+RECORDS_WITH_LINEAGE_SQL = f"""{sql.ARCHIVE}
+SELECT field_values, ingestion_date, input_file FROM records WHERE live
+"""
 
 
 def split_corrupt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +131,8 @@ def write_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def set_aside(delivery: Delivery) -> None:
         records = columns.add_lineage(read_records(spark, delivery), delivery.day, delivery.name)
-        layers.write_quarantine(quality.split_corrupt(records)[1], lake.bronze, delivery.dataset, delivery.day)
+        _, malformed = quality.split_corrupt(records)
+        layers.write_quarantine(malformed, lake.bronze, delivery.dataset, delivery.day)
 
     run_each(spark, set_aside, deliveries)
     return read_quarantines(spark, lake).drop("field_names")

@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tourlake.names import INGESTION_DATE
 from tourlake.operators import momentum
-from tourlake.plans.gold import apply_deliveries, build_gold, read_fact
+from tourlake.operators.quality import quality_gate
+from tourlake.plans import gold
+from tourlake.plans.feeds import SALES_CHANNELS
 from tourlake.queries import sql
 from tourlake.queries.silver import HISTORY_WITH_FEED_DATES_SQL
 from tourlake.queries.staging import lake_with_history
 from tourlake.reports import tour_operators
+from tourlake.reports.channels import breaks_a_rule
 from tourlake.sources.inputs import read_input
 
 MANUAL_RUN = "manual-run"
@@ -23,7 +27,7 @@ BOOKING_MOMENTUM_SQL = sql.fact("channel_history", "'manual-run'")
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history as silver, build the fact from it, and return the fact as stored."""
-    return build_gold(spark, lake_with_history(spark, data_dir))
+    return gold.build_gold(spark, lake_with_history(spark, data_dir))
 
 
 STORED_FACT_SQL = sql.fact(
@@ -34,15 +38,49 @@ STORED_FACT_SQL = sql.fact(
 def refresh_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact from the history, apply the channel feed, and return the refreshed fact."""
     lake = lake_with_history(spark, data_dir)
-    build_gold(spark, lake)
-    apply_deliveries(read_input(spark, data_dir, "channel_feed"), lake)
-    return read_fact(spark, lake)
+    gold.build_gold(spark, lake)
+    gold.apply_deliveries(read_input(spark, data_dir, "channel_feed"), lake)
+    return gold.read_fact(spark, lake)
 
 
 # ``data_version`` is left out, as it tells which run last wrote a row.
 REFRESHED_FACT_SQL = sql.fact(f"({HISTORY_WITH_FEED_DATES_SQL})", None, stored=True)
 
 
+def preview_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fact rows that loading the channel feed would add or take away, without loading it."""
+    arriving = SALES_CHANNELS.clean(read_input(spark, data_dir, "channel_feed"))
+    return momentum.fact_changes(read_input(spark, data_dir, "channel_history"), arriving)
+
+
+FACT_CHANGES_SQL = f"""
+SELECT * EXCLUDE (data_version), count(*) FILTER (data_version = 'old') AS rows_before,
+       count(*) FILTER (data_version = 'new') AS rows_after
+FROM ({sql.fact('channel_history', "'old'")}
+      UNION ALL {sql.fact(f'({HISTORY_WITH_FEED_DATES_SQL})', "'new'")})
+GROUP BY ALL HAVING rows_before <> rows_after
+"""
+
+
+def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the stored deliveries in which over a fifth of the rows break a rule, and return the fact."""
+    lake = lake_with_history(spark, data_dir)
+    gold.build_gold(spark, lake)
+    verdicts = quality_gate(read_input(spark, data_dir, "channel_history"), breaks_a_rule(), [INGESTION_DATE])
+    rejected = [row[INGESTION_DATE] for row in verdicts.collect() if row.verdict == "reject"]
+    gold.withdraw_deliveries(spark, lake, rejected, run_id="withdrawal")
+    return gold.read_fact(spark, lake)
+
+
+_SOUND_DELIVERIES = f"""(
+    FROM channel_history WHERE ingestion_date IN (
+        SELECT ingestion_date FROM {sql.RULE_FLAGS} GROUP BY ingestion_date
+        HAVING count(*) >= 5 * count(*) FILTER (keys_filled OR text_length OR months_valid
+            OR travel_not_before_booking OR measures_filled OR passengers_not_negative)))"""
+# ``data_version`` is left out, as it tells which run last wrote a row.
+SOUND_DELIVERIES_FACT_SQL = sql.fact(_SOUND_DELIVERIES, None, stored=True)
+
+
 def momentum_latest_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact from each figure's latest delivery, so that restatements do not count as changes."""
     return momentum.latest_momentum(read_input(spark, data_dir, "channel_history"), MANUAL_RUN)
@@ -73,6 +111,22 @@ FROM figures a LEFT JOIN figures b
 """
 
 
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The booking months that a series skips, where a change spans more than one month."""
+    return momentum.series_gaps(read_input(spark, data_dir, "channel_history"))
+
+
+SERIES_GAPS_SQL = f"""
+SELECT {sql.CHANNEL_SERIES}, strftime(earlier + INTERVAL 1 MONTH, '%Y%m') AS first_missing,
+       strftime(later - INTERVAL 1 MONTH, '%Y%m') AS last_missing,
+       (datediff('month', earlier, later) - 1)::INT AS missing_months
+FROM (SELECT *, {sql.first_day('buchungsmonat')} AS later,
+             lag(later) OVER (PARTITION BY {sql.CHANNEL_SERIES} ORDER BY buchungsmonat) AS earlier
+      FROM channel_history WHERE {sql.valid_month('buchungsmonat')})
+WHERE missing_months > 0
+"""
+
+
 def operator_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """How revenue changes between booking months per tour-operator brand and travel month."""
     return tour_operators.operator_momentum(read_input(spark, data_dir, "operator_feed"))

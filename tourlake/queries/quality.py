@@ -1,25 +1,30 @@
 """Jobs that measure, gate and improve data quality."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tourlake.names import (
+    AIRLINE,
     BRAND,
     CHANNEL_LABELS,
     FIGURE_KEY,
     GROUP,
     INGESTION_DATE,
     PASSENGERS,
+    PRODUCT,
     RAW_BRAND,
     RAW_GROUP,
     REVENUE,
 )
 from tourlake.operators import anomalies, cleaning, figures, labels, quality
+from tourlake.operators.drift import distribution_drift
 from tourlake.operators.rules import apply_rules, suggest_rules
 from tourlake.plans.feeds import AIRPORT_ROUTES, SALES_CHANNELS
-from tourlake.plans.gates import gated_load
+from tourlake.plans.gates import gated_load, release_held
+from tourlake.plans.silver import read_silver
 from tourlake.queries import sql
 from tourlake.queries.staging import new_lake
-from tourlake.reports.channels import MAX_LABEL_LENGTH, normal_yield_ranges, silver_rules
+from tourlake.reports.channels import MAX_LABEL_LENGTH, lead_months, normal_yield_ranges, silver_rules
 from tourlake.sources.inputs import read_input
 from tourlake.sources.scratch import new_folder
 from tourlake.sources.tables import write_clustered, write_table
@@ -79,6 +84,21 @@ FROM route_feed GROUP BY ingestion_date
 """
 
 
+def release_held_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate the route deliveries, load the sound rows of the held ones too, and return silver."""
+    lake, holding = new_lake(spark), new_folder(spark, "holding")
+    verdicts = gated_load(read_input(spark, data_dir, "route_feed"), lake, AIRPORT_ROUTES, holding)
+    held = [row[INGESTION_DATE] for row in verdicts.where(F.col("verdict") == "hold").collect()]
+    release_held(spark, lake, AIRPORT_ROUTES, holding, held)
+    return read_silver(spark, lake, AIRPORT_ROUTES)
+
+
+_ADMITTED_ROUTES = f"""(
+    FROM route_feed JOIN ({GATE_VERDICTS_SQL}) USING (ingestion_date)
+    WHERE verdict = 'pass' OR verdict = 'hold' AND NOT {sql.BAD_ROUTE_ROW})"""
+RELEASED_ROUTES_SQL = f"FROM {sql.route_silver(_ADMITTED_ROUTES)}"
+
+
 def fill_and_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give missing labels and unreadable measures of the channel feed a default, and flag each."""
     defaults = {**dict.fromkeys(CHANNEL_LABELS, "UNKNOWN"), PASSENGERS: 0, REVENUE: 0}
@@ -104,9 +124,12 @@ FROM (SELECT *, {sql.blank('vertriebskanal')} AS vertriebskanal_filled,
 
 def limit_text_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut over-long group and brand names, and flag the rows affected."""
-    feed = read_input(spark, data_dir, "operator_feed").withColumnsRenamed({RAW_GROUP: GROUP, RAW_BRAND: BRAND})
-    limited = cleaning.limit_text_length(feed, dict.fromkeys((GROUP, BRAND), MAX_LABEL_LENGTH))
-    return limited.withColumnsRenamed({f"{GROUP}_length": "konzern_length", f"{BRAND}_length": "marke_length"})
+    return (
+        read_input(spark, data_dir, "operator_feed")
+        .withColumnsRenamed({RAW_GROUP: GROUP, RAW_BRAND: BRAND})
+        .transform(cleaning.limit_text_length, {GROUP: MAX_LABEL_LENGTH, BRAND: MAX_LABEL_LENGTH})
+        .withColumnsRenamed({f"{GROUP}_length": "konzern_length", f"{BRAND}_length": "marke_length"})
+    )
 
 
 SHORTENED_NAMES_SQL = """
@@ -153,26 +176,15 @@ FROM (SELECT *, sum(row_count) OVER (PARTITION BY column_name, cleaned) AS total
 
 def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many rows of each stored delivery fail each standing rule."""
-    checked = quality.check_rules(read_input(spark, data_dir, "channel_history"), silver_rules(), [INGESTION_DATE])
+    history = read_input(spark, data_dir, "channel_history")
+    checked = quality.check_rules(history, silver_rules(), [INGESTION_DATE])
     return checked.select(INGESTION_DATE, "rule_name", "row_count", "failed_rows", "failed_share", "passed")
 
 
 RULE_FAILURES_SQL = f"""
-WITH checked AS (
-    SELECT ingestion_date,
-           {sql.blank('vertriebskanal')} OR {sql.blank('produkttyp')} OR {sql.blank('fluggesellschaft')}
-               AS keys_filled,
-           length(vertriebskanal) > 60 OR length(produkttyp) > 60 OR length(fluggesellschaft) > 60
-               AS text_length,
-           NOT ({sql.valid_month('buchungsmonat')} AND {sql.valid_month('reisemonat')}) AS months_valid,
-           NOT months_valid AND reisemonat < buchungsmonat AS travel_not_before_booking,
-           personenzahl IS NULL OR erloeswert_tsd_eur IS NULL AS measures_filled,
-           personenzahl < 0 AS passengers_not_negative
-    FROM channel_history
-)
 SELECT ingestion_date, rule_name, count(*) AS row_count, count(*) FILTER (failed) AS failed_rows,
        failed_rows / row_count AS failed_share, failed_rows = 0 AS passed
-FROM checked UNPIVOT INCLUDE NULLS (failed FOR rule_name IN (* EXCLUDE (ingestion_date)))
+FROM {sql.RULE_FLAGS} UNPIVOT INCLUDE NULLS (failed FOR rule_name IN (* EXCLUDE (ingestion_date)))
 GROUP BY ingestion_date, rule_name
 """
 
@@ -181,7 +193,38 @@ def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn rules from the sales-channel history, and test each new delivery against each rule."""
     history = read_input(spark, data_dir, "channel_history")
     rules = suggest_rules(history, [*FIGURE_KEY, PASSENGERS, REVENUE], INGESTION_DATE)
-    return apply_rules(SALES_CHANNELS.clean(read_input(spark, data_dir, "channel_feed")), rules, INGESTION_DATE)
+    arriving = SALES_CHANNELS.clean(read_input(spark, data_dir, "channel_feed"))
+    return apply_rules(arriving, rules, INGESTION_DATE)
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each delivery's mix of products, airlines and lead times is from the past."""
+    features = {PRODUCT: F.col(PRODUCT), AIRLINE: F.col(AIRLINE), "lead_months": lead_months()}
+    return distribution_drift(read_input(spark, data_dir, "channel_history"), features, INGESTION_DATE)
+
+
+DELIVERY_DRIFT_SQL = f"""
+WITH features AS (
+    SELECT ingestion_date, produkttyp, fluggesellschaft,
+           if({sql.valid_month('buchungsmonat')} AND {sql.valid_month('reisemonat')},
+              datediff('month', {sql.first_day('buchungsmonat')}, {sql.first_day('reisemonat')})::VARCHAR,
+              NULL) AS lead_months
+    FROM channel_history
+), counts AS (
+    SELECT ingestion_date, feature, cell, count(*) AS n
+    FROM features UNPIVOT INCLUDE NULLS (cell FOR feature IN (* EXCLUDE (ingestion_date))) GROUP BY ALL
+), compared AS (
+    SELECT *, sum(n) OVER (PARTITION BY feature, ingestion_date) AS total,
+           sum(n) OVER (PARTITION BY feature ORDER BY ingestion_date) - total AS total_before,
+           sum(n) OVER (PARTITION BY feature, cell ORDER BY ingestion_date) - n AS n_before
+    FROM counts QUALIFY total_before > 0
+)
+SELECT ingestion_date, feature, total::BIGINT AS row_count,
+       1 - sum(least(n / total, n_before / total_before)) OVER delivery AS distance,
+       cell AS rising_value, n / total AS share, n_before / total_before AS usual_share
+FROM compared WINDOW delivery AS (PARTITION BY feature, ingestion_date)
+QUALIFY row_number() OVER (delivery ORDER BY n * total_before - n_before * total DESC, cell NULLS FIRST) = 1
+"""
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,3 +295,22 @@ SELECT produkttyp, fluggesellschaft, (count(DISTINCT n) - 1)::INT AS rounds, min
        min(high) AS max_yield
 FROM passes GROUP BY ALL
 """
+
+
+def misplaced_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows whose revenue per passenger is off by a power of ten, and by which."""
+    history = read_input(spark, data_dir, "channel_history")
+    return anomalies.misplaced_decimals(history, CHANNEL_LABELS, REVENUE, per=PASSENGERS)
+
+
+MISPLACED_DECIMALS_SQL = """
+WITH measured AS (
+    SELECT *, round(20 * log10(erloeswert_tsd_eur::DOUBLE / personenzahl::DOUBLE)) AS step,
+           quantile_cont(step, 0.5) OVER same AS usual
+    FROM channel_history WHERE erloeswert_tsd_eur > 0 AND personenzahl > 0
+    WINDOW same AS (PARTITION BY vertriebskanal, produkttyp, fluggesellschaft)
+    QUALIFY count(*) OVER same >= 10
+)
+SELECT * EXCLUDE (step, usual), round((step - usual) / 20)::INT AS places, pow(10, usual / 20) AS usual_ratio
+FROM measured WHERE places <> 0 AND abs(step - usual - 20 * places) <= 3
+"""

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tourlake.functions.numbers import total_passengers, total_revenue
 from tourlake.names import INGESTION_DATE
 from tourlake.operators.columns import merge_by_name
+from tourlake.plans import compaction
 from tourlake.plans.backfill import backfill, reconcile_backfill
-from tourlake.plans.compaction import compact, data_files
 from tourlake.plans.feeds import AIRPORT_ROUTES, FEEDS, SALES_CHANNELS, TOUR_OPERATORS, Feed
 from tourlake.plans.silver import build_silver, read_silver, write_silver
 from tourlake.queries import sql
-from tourlake.queries.staging import bronze_feeds, lake_with_history, new_lake, new_table
+from tourlake.queries.staging import bronze_feeds, lake_with_history, new_lake
 from tourlake.session import run_each
 from tourlake.sources.inputs import read_input
 
@@ -121,24 +121,22 @@ GROUP BY ingestion_date
 
 def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history in several small loads, compact it, and describe each date afterwards."""
-    lake, target = new_lake(spark), new_table(spark, "compacted")
-    history = read_input(spark, data_dir, "channel_history")
+    lake, history = new_lake(spark), read_input(spark, data_dir, "channel_history")
     load = F.width_bucket(F.hash(*history.columns), F.lit(-(2.0**31)), F.lit(2.0**31), _SMALL_LOADS)
     for number in range(1, _SMALL_LOADS + 1):
         write_silver(history.where(load == number), lake, SALES_CHANNELS, overwrite=False)
-    fragmented = read_silver(spark, lake, SALES_CHANNELS)
-    compact(fragmented, INGESTION_DATE, target)
-    compacted = target.read()
-    report = compacted.groupBy(INGESTION_DATE).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct(F.struct(*history.columns)).alias("distinct_rows"),
-        total_passengers().alias("passengers"),
-        total_revenue().alias("revenue"),
+    file_counts = compaction.compact_silver(spark, lake, SALES_CHANNELS)
+    contents = (
+        read_silver(spark, lake, SALES_CHANNELS)
+        .groupBy(INGESTION_DATE)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(F.struct(*history.columns)).alias("distinct_rows"),
+            total_passengers().alias("passengers"),
+            total_revenue().alias("revenue"),
+        )
     )
-    for name, table in (("files_before", fragmented), ("files_after", compacted)):
-        counts = data_files(table, INGESTION_DATE).groupBy(INGESTION_DATE).agg(F.count("*").alias(name))
-        report = report.join(counts, INGESTION_DATE)
-    return report
+    return contents.join(file_counts, INGESTION_DATE)
 
 
 # The numbers of files are left out, as they depend on how the loads were written.

@@ -58,6 +58,18 @@ BAD_ROUTE_ROW = (
     f" OR NOT {plain_number('erloeswert_tsd_eur_raw')})"
 )
 
+# The history with a flag for each standing rule that a row fails.
+RULE_FLAGS = f"""(
+    SELECT ingestion_date,
+           {blank('vertriebskanal')} OR {blank('produkttyp')} OR {blank('fluggesellschaft')} AS keys_filled,
+           length(vertriebskanal) > 60 OR length(produkttyp) > 60 OR length(fluggesellschaft) > 60
+               AS text_length,
+           NOT ({valid_month('buchungsmonat')} AND {valid_month('reisemonat')}) AS months_valid,
+           NOT months_valid AND reisemonat < buchungsmonat AS travel_not_before_booking,
+           personenzahl IS NULL OR erloeswert_tsd_eur IS NULL AS measures_filled,
+           personenzahl < 0 AS passengers_not_negative
+    FROM channel_history)"""
+
 
 def operator_silver(bronze: str = "operator_feed") -> str:
     """Tour-operator silver."""
@@ -133,7 +145,8 @@ def first_header(headers: str, *tests: str) -> str:
 def with_revenue_name(headers: str, *tests: str) -> str:
     """A list of headers in which the one that the tests find has the stable revenue name."""
     return f"""if(list_contains({headers}, 'erloeswert_tsd_eur_raw'), {headers}, list_transform(
-        {headers}, lambda name, i: if(i = {first_header(headers, *tests)}, 'erloeswert_tsd_eur_raw', name)))"""
+        {headers},
+        lambda name, i: if(i = {first_header(headers, *tests)}, 'erloeswert_tsd_eur_raw', name)))"""
 
 
 # Tests for the revenue header.
@@ -172,7 +185,8 @@ WITH lines AS (
     FROM deliveries LEFT JOIN (FROM split WHERE record_id IS NULL) USING (delivery_id)
 ), files AS MATERIALIZED (
     SELECT *, headers IS NOT NULL AND ingestion_date IS NOT NULL AS loadable,
-           loadable AND delivery_id = max(delivery_id) FILTER (loadable) OVER (PARTITION BY file_name) AS live,
+           loadable AND delivery_id = max(delivery_id) FILTER (loadable) OVER (PARTITION BY file_name)
+               AS live,
            {normalized('bronze_headers')} AS bronze_names
     FROM named
 ), records AS (

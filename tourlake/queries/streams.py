@@ -88,7 +88,8 @@ _NET_MEASURES = """coalesce(sum(personenzahl), 0)::DECIMAL(28,2) AS net_passenge
        coalesce(sum(erloeswert_tsd_eur), 0)::DECIMAL(28,3) AS net_revenue"""
 DAILY_BOOKINGS_SQL = f"""
 SELECT {sql.utc_day('event_time')} AS event_date, produkttyp, count(*) AS event_count,
-       count(*) FILTER (event_type = 'booked') AS booked, count(*) FILTER (event_type = 'cancelled') AS cancelled,
+       count(*) FILTER (event_type = 'booked') AS booked,
+       count(*) FILTER (event_type = 'cancelled') AS cancelled,
        count(*) FILTER (epoch_us(received_at) - epoch_us(event_time) > 86400000000) AS late_events,
        {_NET_MEASURES}
 FROM (SELECT DISTINCT * FROM booking_events) GROUP BY ALL

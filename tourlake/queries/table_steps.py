@@ -1,6 +1,7 @@
 """The single steps between bronze and gold, each run alone over a whole table."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,7 +64,7 @@ SNAPSHOT_SIZES_SQL = "SELECT ingestion_date, count(*) AS row_count FROM channel_
 def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sales-channel deliveries as bronze snapshots, and read each one back alone."""
     root, days = _store_snapshots(spark, data_dir)
-    snapshots = run_each(spark, lambda day: lake.read_snapshot(spark, root, SALES_CHANNELS.dataset, day), days)
+    snapshots = run_each(spark, partial(lake.read_snapshot, spark, root, SALES_CHANNELS.dataset), days)
     return tables.stack(spark, snapshots, SCHEMAS["channel_feed"])
 
 
@@ -80,7 +81,8 @@ CHANNEL_HISTORY_SQL = "FROM channel_history"
 
 def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bookings' monthly figures, which come in no order, in few files per booking month."""
-    figures, path = monthly_figures(read_input(spark, data_dir, "booking_events")), f"{new_lake(spark).gold}/figures"
+    figures = monthly_figures(read_input(spark, data_dir, "booking_events"))
+    path = f"{new_lake(spark).gold}/figures"
     tables.write_clustered(figures, path, "buchungsmonat")
     return tables.read_history(spark, path, figures.schema)
 
@@ -104,7 +106,8 @@ TRIMMED_ROUTES_SQL = "SELECT trim(COLUMNS(* EXCLUDE (ingestion_date)), ' '), ing
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operator feed under silver's names and in silver's order, still as text."""
-    return columns.conform_columns(read_input(spark, data_dir, "operator_feed"), TOUR_OPERATORS.silver_columns)
+    feed = read_input(spark, data_dir, "operator_feed")
+    return columns.conform_columns(feed, TOUR_OPERATORS.silver_columns)
 
 
 CONFORMED_OPERATORS_SQL = """
@@ -150,7 +153,8 @@ def parse_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DECIMAL_MEASURES_SQL = f"""
-SELECT * REPLACE ({sql.PASSENGERS} AS personenanzahl, {sql.REVENUE} AS erloeswert_tsd_eur_raw) FROM channel_feed
+SELECT * REPLACE ({sql.PASSENGERS} AS personenanzahl, {sql.REVENUE} AS erloeswert_tsd_eur_raw)
+FROM channel_feed
 """
 
 

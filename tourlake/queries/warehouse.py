@@ -115,7 +115,7 @@ def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _key(member: str) -> str:
-    return f"sha256(coalesce('=' || {member}, 'null'))"
+    return f"sha256(coalesce('=' || {member}, 'null'))[:32]"
 
 
 KEYED_HISTORY_SQL = f"""

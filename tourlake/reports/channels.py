@@ -26,7 +26,10 @@ from tourlake.names import (
     TRAVEL_MONTH,
 )
 from tourlake.operators.anomalies import clip_outliers
+from tourlake.operators.joins import join_lookup
 from tourlake.operators.quality import any_null
+from tourlake.operators.windows import with_running_total
+from tourlake.sources.scratch import materialize
 
 # The longest label that downstream systems accept, in code points.
 MAX_LABEL_LENGTH = 60
@@ -45,6 +48,16 @@ def silver_rules() -> Mapping[str, Column]:
     }
 
 
+def breaks_a_rule() -> Column:
+    """True on the rows that fail any of ``silver_rules``."""
+    return reduce(or_, silver_rules().values())
+
+
+def lead_months() -> Column:
+    """The months from booking to travel, or null unless both are valid."""
+    return month_serial(TRAVEL_MONTH) - month_serial(BOOKING_MONTH)
+
+
 def cancellation_trend(df: DataFrame, keys: Sequence[str], month: str, value: str) -> DataFrame:
     """Gross, cancelled and net revenue per valid month. Negative revenue is a cancellation."""
     amount = F.col(value)
@@ -171,3 +184,67 @@ def normal_yield_ranges(silver: DataFrame) -> DataFrame:
     return clip_outliers(yields, [PRODUCT, AIRLINE], "yield").withColumnsRenamed(
         {"passes": "rounds", "mean": "mean_yield", "min": "min_yield", "max": "max_yield"}
     )
+
+
+def channel_concentration(silver: DataFrame, class_a: int = 80, class_b: int = 95) -> DataFrame:
+    """Each year's channels by falling revenue, with their cumulative share and ABC class.
+
+    A channel is in class A if the larger ones have less than ``class_a`` percent together, and
+    likewise for B. Channels without positive net revenue are left out. A year holds every channel
+    there is, so its running total is one that can be split over tasks.
+    """
+    channels = materialize(
+        silver.where(is_month(BOOKING_MONTH))
+        .groupBy(year_of(BOOKING_MONTH).alias("booking_year"), CHANNEL)
+        .agg(F.sum(REVENUE).cast("decimal(38,3)").alias("revenue"))
+        .where(F.col("revenue") > 0)
+        .withColumn("falling", -F.col("revenue"))
+    )
+    years = channels.groupBy("booking_year").agg(total_revenue("revenue").alias("year_total"))
+    running = with_running_total(channels, ["booking_year"], ["falling", CHANNEL], "revenue", "so_far")
+    larger_ones, year_total = F.col("so_far") - F.col("revenue"), F.col("year_total")
+    abc_class = (
+        F.when(100 * larger_ones < class_a * year_total, "A")
+        .when(100 * larger_ones < class_b * year_total, "B")
+        .otherwise("C")
+    )
+    return join_lookup(running, materialize(years), ["booking_year"], probe=channels).select(
+        "booking_year",
+        CHANNEL,
+        F.col("revenue").cast(REVENUE_TOTAL_TYPE),
+        ratio("revenue", year_total).alias("share"),
+        ratio("so_far", year_total).alias("cumulative_share"),
+        abc_class.alias("abc_class"),
+    )
+
+
+def booking_lead_times(silver: DataFrame) -> DataFrame:
+    """How many months ahead passengers book each product and travel month: mean, median and p90.
+
+    A percentile is the shortest lead that, with all shorter ones, covers that share of the
+    passengers. It is exact, and read off a histogram with one row per lead.
+    """
+    lead, passengers = F.col("lead"), F.col("passengers")
+    histogram = (
+        silver.where(F.col(PASSENGERS) > 0)
+        .groupBy(PRODUCT, TRAVEL_MONTH, lead_months().alias("lead"))
+        .agg(total_passengers().alias("passengers"))
+        .where(lead >= 0)
+    )
+    travel_month = Window.partitionBy(PRODUCT, TRAVEL_MONTH)
+    covered = histogram.withColumns(
+        {
+            "so_far": F.sum(passengers).over(travel_month.orderBy(lead)),
+            "total": F.sum(passengers).over(travel_month),
+        }
+    )
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("so_far") >= percent * F.col("total"), lead))
+
+    return covered.groupBy(PRODUCT, TRAVEL_MONTH).agg(
+        total_passengers(passengers).alias("passengers"),
+        ratio(F.sum(lead * passengers), F.sum(passengers)).alias("mean_lead"),
+        percentile(50).alias("median_lead"),
+        percentile(90).alias("p90_lead"),
+    )

@@ -10,7 +10,7 @@ from tourlake.operators.cleaning import trim_strings
 from tourlake.operators.joins import join_lookup
 from tourlake.operators.momentum import with_changes
 from tourlake.operators.skew import hot_keys
-from tourlake.operators.windows import with_running_count
+from tourlake.operators.windows import with_running_total
 from tourlake.plans.feeds import TOUR_OPERATORS
 from tourlake.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ def market_shares(bronze: DataFrame) -> DataFrame:
     )
     ties = brands.groupBy(TRAVEL_MONTH, "revenue").count().withColumn("falling", -F.col("revenue"))
     hot_months = hot_keys(brands, [TRAVEL_MONTH])
-    ranks = with_running_count(ties, [TRAVEL_MONTH], ["falling"], "count", "last", hot_months).select(
+    ranks = with_running_total(ties, [TRAVEL_MONTH], ["falling"], "count", "last", hot_months).select(
         TRAVEL_MONTH, "revenue", (F.col("last") - F.col("count") + 1).alias("market_rank")
     )
     groups = brands.groupBy(TRAVEL_MONTH, GROUP).agg(F.sum("revenue").alias("group_total"))

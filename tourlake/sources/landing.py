@@ -219,7 +219,7 @@ def scan_csv(
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=CORRUPT_RECORD,
         # A backslash escapes a quote but not itself, so this names a character that never occurs.
-        charToEscapeQuoteEscaping="￿",
+        charToEscapeQuoteEscaping=chr(0xFFFF),
         **options,
     )
     if not crlf:

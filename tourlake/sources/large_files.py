@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourlake.functions.records import QUOTED_TEXT
-from tourlake.operators.windows import with_running_count
+from tourlake.operators.windows import with_running_total
 from tourlake.sources.scratch import materialize, temporary_folder
 
 _QUOTE = r'(?<!\\)"'
@@ -54,7 +54,7 @@ def _numbered_lines(spark: SparkSession, source: str, work: str) -> DataFrame:
     )
     lines = materialize(scanned, work)
     blocks = lines.groupBy("file", "block").agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
-    offsets = with_running_count(blocks, ["file"], ["block"], "lines", "last_line", hot={}).select(
+    offsets = with_running_total(blocks, ["file"], ["block"], "lines", "last_line", hot={}).select(
         "block", (F.col("last_line") - F.col("last_id")).alias("offset")
     )
     return lines.join(materialize(offsets, work), "block").select(
@@ -72,10 +72,10 @@ def _record_ends(unbalanced: DataFrame, work: str) -> DataFrame:
     cannot_open = (~F.col("value").rlike(_ENDS_IN_OPEN_FIELD)).cast("long")
     cannot_close = (~F.col("value").rlike(_STARTS_BY_CLOSING_FIELD)).cast("long")
     marked = unbalanced.withColumns({"breaks": cannot_open + cannot_close, "one": F.lit(1).cast("long")})
-    runs = with_running_count(materialize(marked, work), ["file"], ["line"], "breaks", "run")
+    runs = with_running_total(materialize(marked, work), ["file"], ["line"], "breaks", "run")
     runs = materialize(runs.withColumn("run", F.col("run") - cannot_open), work)
     pairs = (
-        with_running_count(runs, ["run"], ["line"], "one", "place")
+        with_running_total(runs, ["run"], ["line"], "one", "place")
         .groupBy("run", F.ceil(F.col("place") / 2))
         .agg(F.min("line").alias("record"), F.collect_list(F.struct("line", "value")).alias("ends"))
     )

@@ -1,4 +1,4 @@
-"""Parquet tables with one folder per value of a partition column."""
+"""Parquet tables with one folder per value of a partition column. Each has one writer at a time."""
 
 from collections.abc import Iterable
 
@@ -9,8 +9,13 @@ from pyspark.sql.types import StructType
 from tourlake.operators.columns import merge_by_name
 from tourlake.session import fits_one_task, run_each
 from tourlake.sources import files
+from tourlake.sources.scratch import new_folder
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Spark's readers skip names that start with an underscore.
+_INCOMING = "_incoming"
+_REPLACED = "_replaced"
+_READY = "_ready"
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -31,11 +36,13 @@ def read_history(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """
     if not files.exists(spark, path):
         return empty_table(spark, schema)
+    _finish_swap(spark, path)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def partition_folders(spark: SparkSession, path: str, by: str) -> dict[str | None, str]:
     """The folder of each stored value of the partition column, as its name spells the value."""
+    _finish_swap(spark, path)
     named = (entry for entry in files.list_folder(spark, path) if entry.name.startswith(f"{by}="))
     folders = {entry.name.partition("=")[2]: entry.path for entry in named}
     return {None if value == _NULL_FOLDER else value: folder for value, folder in folders.items()}
@@ -54,6 +61,7 @@ def arrange(df: DataFrame, by: str, cluster: bool = False) -> DataFrame:
 
 
 def _overwrite_folders(df: DataFrame, path: str, *levels: str) -> None:
+    _finish_swap(df.sparkSession, path)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*levels).parquet(path)
 
@@ -74,9 +82,38 @@ def write_clustered(df: DataFrame, path: str, by: str) -> None:
 
 def append_partitions(df: DataFrame, path: str, by: str) -> None:
     """Add rows to their partitions. No stored file is touched."""
+    _finish_swap(df.sparkSession, path)
     arrange(df, by).write.mode("append").partitionBy(by).parquet(path)
 
 
+def swap_partitions(df: DataFrame, path: str, by: str, rows_per_file: int) -> None:
+    """``replace_partitions`` for rows that exist nowhere but in the partitions that they replace.
+
+    The new folders are written in full before any is put in place, and the old ones are kept under
+    ``_replaced``. A stop during the write changes nothing. After a later stop, the next job that
+    opens the table completes the swap.
+    """
+    spark, incoming = df.sparkSession, f"{path}/{_INCOMING}"
+    _finish_swap(spark, path)
+    writer = df.write.options(partitionOverwriteMode="static", maxRecordsPerFile=rows_per_file)
+    writer.mode("overwrite").partitionBy(by).parquet(incoming)
+    files.write_file(spark, f"{incoming}/{_READY}")
+    _finish_swap(spark, path)
+
+
+def _finish_swap(spark: SparkSession, path: str) -> None:
+    incoming = f"{path}/{_INCOMING}"
+    if not files.exists(spark, f"{incoming}/{_READY}"):
+        return
+    replaced = new_folder(spark, "swap", f"{path}/{_REPLACED}")
+    for new in [entry for entry in files.list_folder(spark, incoming) if entry.is_folder]:
+        live = f"{path}/{new.name}"
+        if files.exists(spark, live):
+            files.rename(spark, live, f"{replaced}/{new.name}")
+        files.rename(spark, new.path, live)
+    files.rename(spark, f"{incoming}/{_READY}", f"{replaced}/{_READY}")
+
+
 def empty_partitions(
     spark: SparkSession, path: str, by: str, values: Iterable[str | None], schema: StructType
 ) -> None:

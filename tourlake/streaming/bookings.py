@@ -4,6 +4,10 @@ There is no watermark, because a copy or a late event must count right whenever
 batch emits only the rows that it changed, and storing those twice does no harm.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +22,19 @@ DAILY_KEY = ("event_date", PRODUCT)
 
 
 def _each_once(events: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of each event, once.
+
+    A stream sends every copy of an event to the one task that remembers its id, with no partial
+    aggregation on the way. So neighbouring copies are dropped before that shuffle.
+    """
+
+    def drop_neighbouring_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[EVENT_ID].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
     needed = events.select(EVENT_ID, EVENT_TYPE, EVENT_TIME, PASSENGERS, REVENUE, *columns)
-    return needed.dropDuplicates([EVENT_ID])
+    return needed.mapInArrow(drop_neighbouring_copies, needed.schema).dropDuplicates([EVENT_ID])
 
 
 def _net_measures() -> list[Column]:

@@ -37,5 +37,6 @@ def ingest_new_deliveries(
         .load(files.literal(landing))
     )
     below_landing = F.substr("path", F.lit(len(landing) + 2))
-    run_available(new_files.select(F.substring_index(below_landing, "/", 1).alias("name")), checkpoint, ingest)
+    names = new_files.select(F.substring_index(below_landing, "/", 1).alias("name"))
+    run_available(names, checkpoint, ingest)
     return loaded
