@@ -18,11 +18,16 @@ from tourlake.names import (
 
 # What the sender is asked to deliver: a sign, digits and one decimal mark, ending in a digit.
 PLAIN_NUMBER = r"[+-]?(?:[0-9]*+[.,])?[0-9]++"
+# Even ``try_cast`` stalls or fails on a decimal like ``1e-999999999``. Four digits give the same value.
+_HUGE_EXPONENT = r"[eE](?<sign>[+-]?)0*[1-9][0-9]{4,}"
 
 
 def to_number(text: Column | str, number_type: DataType) -> Column:
     """Read text whose decimal mark is a comma or a dot. There is no thousands separator."""
-    return F.replace(column(text), F.lit(","), F.lit(".")).try_cast(number_type)
+    text = column(text)
+    tamed = F.regexp_replace(text, _HUGE_EXPONENT, "e${sign}9999")
+    safe = F.when(text.contains("e") | text.contains("E"), tamed).otherwise(text)
+    return F.replace(safe, F.lit(","), F.lit(".")).try_cast(number_type)
 
 
 def read_passengers(text: Column | str = RAW_PASSENGERS) -> Column:

@@ -5,6 +5,7 @@ over it then holds at most one row per ingestion date.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ from tourlake.operators.windows import group_window
 from tourlake.sources.scratch import materialize
 
 
+def delivery_days(df: DataFrame) -> list[date]:
+    """The ingestion dates in ``df``, in order. The calendar bounds their number."""
+    return sorted(row[0] for row in df.select(INGESTION_DATE).distinct().collect())
+
+
 def figure_reports(silver: DataFrame) -> DataFrame:
     """Passengers and revenue summed per figure key and delivery."""
     return silver.groupBy(*FIGURE_KEY, INGESTION_DATE).agg(
@@ -59,7 +65,7 @@ def figures_as_of(silver: DataFrame) -> DataFrame:
     Each report is reduced to what it changed, and the changes are summed up over time. No figure
     is repeated per date. Only the monthly totals are, over the collected list of delivery dates.
     """
-    days = sorted(row[0] for row in silver.select(INGESTION_DATE).distinct().collect())
+    days = delivery_days(silver)
     value = or_zero(REVENUE)
     before = F.lag(value).over(group_window(*FIGURE_KEY).orderBy(INGESTION_DATE))
     changes = (

@@ -22,6 +22,7 @@ from tourlake.names import (
     REVENUE_TOTAL_TYPE,
 )
 from tourlake.operators.columns import stamp_version
+from tourlake.operators.figures import delivery_days
 from tourlake.operators.joins import join_lookup
 from tourlake.operators.skew import HotKeys, hot_keys, is_hot
 from tourlake.operators.windows import group_window, with_previous
@@ -163,8 +164,7 @@ def fact_changes(silver: DataFrame, arriving: DataFrame) -> DataFrame:
     Each is listed with ``rows_before`` and ``rows_after``, so a changed row appears in both forms.
     Only the series that gain or lose a row are computed.
     """
-    days = [row[0] for row in arriving.select(INGESTION_DATE).distinct().collect()]
-    replaced = F.col(INGESTION_DATE).isin(days)
+    replaced = F.col(INGESTION_DATE).isin(delivery_days(arriving))
     touched = arriving.unionByName(silver.where(replaced)).select(*CHANNEL_SLICE).distinct()
     before = materialize(join_lookup(silver, materialize(touched), CHANNEL_SLICE, "left_semi"))
     after = before.where(~replaced).unionByName(arriving)

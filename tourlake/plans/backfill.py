@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tourlake.names import INGESTION_DATE, REVENUE
 from tourlake.operators.columns import merge_by_name
+from tourlake.operators.figures import delivery_days
 from tourlake.plans.feeds import FEEDS
 from tourlake.plans.silver import read_silver, write_silver
 from tourlake.session import local_table, run_each
@@ -47,8 +48,7 @@ def backfill(
     done = {(row.dataset, row[INGESTION_DATE]) for row in read_ledger(spark, lake).collect()}
 
     def open_days(dataset: str) -> list[date]:
-        days = (row[0] for row in bronze[dataset].select(INGESTION_DATE).distinct().collect())
-        return sorted(day for day in days if (dataset, day) not in done)
+        return [day for day in delivery_days(bronze[dataset]) if (dataset, day) not in done]
 
     todo = dict(zip(bronze, run_each(spark, open_days, bronze)))
     if not any(todo.values()):

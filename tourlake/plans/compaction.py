@@ -24,6 +24,13 @@ def _plan_packs(table: DataFrame, rows_per_file: int) -> DataFrame:
     return files.select(INGESTION_DATE, "file", F.floor(rows_before / rows_per_file).alias("pack"))
 
 
+def _gather_packs(rows: DataFrame) -> DataFrame:
+    """Deal a date's packs out to consecutive tasks, where hashing would let them collide."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    task = F.pmod(F.hash(INGESTION_DATE) + F.col("pack"), F.lit(tasks)).cast("int")
+    return rows.drop("file").repartitionById(tasks, task).drop("pack")
+
+
 def compact_silver(spark: SparkSession, lake: Lake, feed: Feed, rows_per_file: int = 5_000_000) -> DataFrame:
     """Pack each date's files into files of about ``rows_per_file``, and at most twice as many.
 
@@ -37,12 +44,8 @@ def compact_silver(spark: SparkSession, lake: Lake, feed: Feed, rows_per_file: i
         dates = packs.groupBy(INGESTION_DATE).agg(F.count("*"), F.count_distinct("pack")).collect()
         if fragmented := [day for day, files, needed in dates if needed < files]:
             rows = _with_file(table).where(F.col(INGESTION_DATE).isin(fragmented))
-            packed = (
-                join_lookup(rows, packs, [INGESTION_DATE, "file"])
-                .select(*table.columns, "pack")
-                .repartition(shuffle_partitions(spark), INGESTION_DATE, "pack")
-            )
-            swap_partitions(packed.drop("pack"), silver_path(lake, feed), INGESTION_DATE, 2 * rows_per_file)
+            packed = _gather_packs(join_lookup(rows, packs, [INGESTION_DATE, "file"]))
+            swap_partitions(packed, silver_path(lake, feed), INGESTION_DATE, 2 * rows_per_file)
 
     before = local_table(spark, (row[:2] for row in dates), "ingestion_date date, files_before bigint")
     after = _with_file(read_silver(spark, lake, feed)).groupBy(INGESTION_DATE)

@@ -1,7 +1,8 @@
 """Silver to gold: the stored month-over-month fact, one folder per booking month."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,14 +11,15 @@ from pyspark.sql.types import StructType
 
 from tourlake.functions.keys import fingerprint
 from tourlake.functions.text import matches
-from tourlake.names import BOOKING_MONTH, DATA_VERSION, INGESTION_DATE, TRAVEL_MONTH
+from tourlake.names import BOOKING_MONTH, DATA_VERSION, INGESTION_DATE, INPUT_FILE, TRAVEL_MONTH
+from tourlake.operators.figures import delivery_days
 from tourlake.operators.momentum import FACT_COLUMNS, booking_momentum
 from tourlake.operators.quality import fact_metrics
 from tourlake.plans.feeds import SALES_CHANNELS
 from tourlake.plans.silver import empty_days, read_silver, write_silver
 from tourlake.sources import files
 from tourlake.sources.lake import Lake, stored_days
-from tourlake.sources.scratch import materialize, temporary_folder
+from tourlake.sources.scratch import materialize, new_folder, temporary_folder
 from tourlake.sources.tables import empty_partitions, read_history, write_clustered
 
 log = logging.getLogger(__name__)
@@ -26,7 +28,7 @@ log = logging.getLogger(__name__)
 # kept in this column, in a folder that all such months share.
 _UNFIT_MONTH = "buchungsmonat_text"
 _UNFIT_FOLDER = "other"
-_FIT_FOR_FOLDER = "[0-9A-Za-z]{1,32}"
+_FIT_FOR_FOLDER = "[0-9A-Za-z.-]{1,32}"
 _STORED_FACT = (
     "vertriebskanal string, produkttyp string, fluggesellschaft string, buchungsmonat string, "
     "reisemonat string, personenzahl decimal(18,2), erloeswert_tsd_eur decimal(18,3), "
@@ -56,10 +58,21 @@ def _read_stored(spark: SparkSession, lake: Lake) -> DataFrame:
     return read_history(spark, fact_path(lake), StructType.fromDDL(_STORED_FACT))
 
 
-def read_fact(spark: SparkSession, lake: Lake) -> DataFrame:
-    """The stored fact. An empty booking month reads as null, since both share one folder."""
-    month = F.coalesce(_UNFIT_MONTH, BOOKING_MONTH)
-    return _read_stored(spark, lake).withColumn(BOOKING_MONTH, month).select(*FACT_COLUMNS)
+def _is_one_of(name: str, months: Months) -> Column:
+    listed = F.col(name).isNotNull() & F.col(name).isin([month for month in months if month is not None])
+    return listed | F.col(name).isNull() if None in months else listed
+
+
+def read_fact(spark: SparkSession, lake: Lake, months: Months | None = None) -> DataFrame:
+    """The stored fact, or with ``months`` only the folders of those booking months.
+
+    An empty booking month reads as null, since both share one folder.
+    """
+    stored = _read_stored(spark, lake)
+    if months is not None:
+        stored = stored.where(_is_one_of(BOOKING_MONTH, {*months, _UNFIT_FOLDER}))
+    fact = stored.withColumn(BOOKING_MONTH, F.coalesce(_UNFIT_MONTH, BOOKING_MONTH)).select(*FACT_COLUMNS)
+    return fact if months is None else fact.where(_is_one_of(BOOKING_MONTH, months))
 
 
 def _latest_delivery(spark: SparkSession, lake: Lake) -> str:
@@ -80,12 +93,16 @@ def build_gold(spark: SparkSession, lake: Lake, run_id: str | None = None) -> Da
     return stored
 
 
-def _is_one_of(name: str, months: Months) -> Column:
-    listed = F.col(name).isNotNull() & F.col(name).isin([month for month in months if month is not None])
-    return listed | F.col(name).isNull() if None in months else listed
+def drop_superseded_months(spark: SparkSession, lake: Lake, file_names: Collection[str]) -> None:
+    """Empty the months that have survived a rebuild with rows from earlier versions of these files."""
+    stored = _read_stored(spark, lake)
+    held = _as_stored(read_silver(spark, lake, SALES_CHANNELS)).select(BOOKING_MONTH).distinct()
+    reached = stored.where(F.col(INPUT_FILE).isin(list(file_names))).select(BOOKING_MONTH).distinct()
+    superseded = {row[0] for row in reached.collect()} - {row[0] for row in held.collect()}
+    empty_partitions(spark, fact_path(lake), BOOKING_MONTH, superseded, stored.schema)
 
 
-def travel_months_in(rows: DataFrame) -> Months | None:
+def _travel_months_in(rows: DataFrame) -> Months | None:
     """The travel months that occur in ``rows``, or None, meaning all, if they are too many to list."""
     found = rows.select(TRAVEL_MONTH).distinct().limit(_MAX_LISTED_MONTHS + 1).collect()
     return [row[0] for row in found] if len(found) <= _MAX_LISTED_MONTHS else None
@@ -137,19 +154,37 @@ def _changed_months(old: DataFrame, new: DataFrame) -> dict[str | None, bool]:
     return dict(months.where("differs").drop("differs").collect())
 
 
+@contextmanager
+def changing_silver(moving: DataFrame, lake: Lake, run_id: str | None = None) -> Iterator[None]:
+    """Refresh the fact after a block in which the rows of ``moving`` enter or leave silver.
+
+    A marker stands for as long as the fact is behind silver. A run that finds one left by a crash
+    no longer knows which rows moved then, and so compares everything.
+    """
+    spark, behind = moving.sparkSession, f"{lake.gold}/_refreshes/due"
+    if files.exists(spark, behind):
+        travel_months = None
+    else:
+        travel_months = _travel_months_in(moving)
+        files.write_file(spark, behind)
+    yield
+    refresh_gold(spark, lake, run_id, travel_months)
+    files.rename(spark, behind, new_folder(spark, "done", f"{lake.gold}/_refreshes"))
+
+
+def _stored_rows(spark: SparkSession, lake: Lake, days: Collection[date]) -> DataFrame:
+    return read_silver(spark, lake, SALES_CHANNELS).where(F.col(INGESTION_DATE).isin(list(days)))
+
+
 def apply_deliveries(bronze: DataFrame, lake: Lake, run_id: str | None = None) -> None:
     """Replace the silver dates that ``bronze`` holds, and bring the fact up to date.
 
-    Rows that a redelivery takes away change their series just as new rows do, so the travel months
-    of both are refreshed.
+    Rows that a redelivery takes away change their series just as new rows do.
     """
-    spark = bronze.sparkSession
     arriving = SALES_CHANNELS.clean(bronze)
-    days = [row[0] for row in arriving.select(INGESTION_DATE).distinct().collect()]
-    leaving = read_silver(spark, lake, SALES_CHANNELS).where(F.col(INGESTION_DATE).isin(days))
-    travel_months = travel_months_in(arriving.unionByName(leaving))
-    write_silver(arriving, lake, SALES_CHANNELS)
-    refresh_gold(spark, lake, run_id, travel_months)
+    leaving = _stored_rows(bronze.sparkSession, lake, delivery_days(arriving))
+    with changing_silver(arriving.unionByName(leaving), lake, run_id):
+        write_silver(arriving, lake, SALES_CHANNELS)
 
 
 def withdraw_deliveries(
@@ -159,7 +194,5 @@ def withdraw_deliveries(
 
     The rows that followed theirs get new predecessors. Bronze stays, so they can be loaded again.
     """
-    leaving = read_silver(spark, lake, SALES_CHANNELS).where(F.col(INGESTION_DATE).isin(list(days)))
-    travel_months = travel_months_in(leaving)
-    empty_days(spark, lake, SALES_CHANNELS, days)
-    refresh_gold(spark, lake, run_id, travel_months)
+    with changing_silver(_stored_rows(spark, lake, days), lake, run_id):
+        empty_days(spark, lake, SALES_CHANNELS, days)

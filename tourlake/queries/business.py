@@ -277,7 +277,8 @@ SELECT buchungsmonat, reisemonat, max(revenue) FILTER (dataset = 'Reiseveranstal
        max(revenue) FILTER (dataset = 'Vertriebskanal') AS channel_revenue, count(*)::INT AS feeds_present,
        if(count(*) > 1, max(revenue) - min(revenue), NULL)::DECIMAL(28,3) AS spread,
        {sql.quotient('spread', 'max(abs(revenue))')} AS relative_spread
-FROM figures WHERE revenue IS NOT NULL AND {sql.valid_month('buchungsmonat')} AND {sql.valid_month('reisemonat')}
+FROM figures
+WHERE revenue IS NOT NULL AND {sql.valid_month('buchungsmonat')} AND {sql.valid_month('reisemonat')}
 GROUP BY buchungsmonat, reisemonat
 """
 

@@ -19,6 +19,7 @@ from tourlake.names import (
     REVENUE_TYPE,
 )
 from tourlake.operators import cleaning, columns, joins, momentum, quality
+from tourlake.operators.figures import delivery_days
 from tourlake.operators.momentum import SERIES_ORDER
 from tourlake.plans.feeds import AIRPORT_ROUTES, SALES_CHANNELS, TOUR_OPERATORS
 from tourlake.plans.silver import read_silver
@@ -41,7 +42,7 @@ def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store_snapshots(spark: SparkSession, data_dir: str) -> tuple[str, list[date]]:
     feed, root = read_input(spark, data_dir, "channel_feed"), new_lake(spark).bronze
-    days = [row[0] for row in feed.select(INGESTION_DATE).distinct().collect()]
+    days = delivery_days(feed)
 
     def store(day: date) -> None:
         lake.write_snapshot(feed.where(F.col(INGESTION_DATE) == day), root, SALES_CHANNELS.dataset, day)

@@ -216,14 +216,13 @@ def scan_csv(
         header=header,
         encoding=encoding,
         multiLine=True,
+        lineSep="\r\n" if crlf else "\n",
         mode="PERMISSIVE",
         columnNameOfCorruptRecord=CORRUPT_RECORD,
         # A backslash escapes a quote but not itself, so this names a character that never occurs.
         charToEscapeQuoteEscaping=chr(0xFFFF),
         **options,
     )
-    if not crlf:
-        reader = reader.option("lineSep", "\n")
     return reader.csv([files.literal(part.path) for part in parts], schema=schema)
 
 

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tourlake.names import INGESTION_DATE
 from tourlake.plans.feeds import SALES_CHANNELS
-from tourlake.plans.gold import refresh_gold, travel_months_in
+from tourlake.plans.gold import changing_silver
 from tourlake.plans.silver import silver_path
-from tourlake.sources import files
 from tourlake.sources.lake import Lake
 from tourlake.sources.tables import replace_partitions
 from tourlake.streaming.runs import run_available
@@ -20,16 +19,10 @@ def maintain_momentum(bronze: DataFrame, lake: Lake, checkpoint: str) -> None:
     therefore be the only writer of the lake's sales-channel silver. No row is too late: it
     changes its successor in whichever month that lies.
     """
-    spark = bronze.sparkSession
 
     def add_batch(silver: DataFrame, batch_id: int) -> None:
-        begun = f"{checkpoint}/begun/{batch_id}"
-        repeated = files.exists(spark, begun)
-        if not repeated:
-            files.write_file(spark, begun)
         batch = silver.withColumn("batch", F.lit(batch_id))
-        replace_partitions(batch, silver_path(lake, SALES_CHANNELS), INGESTION_DATE, "batch")
-        # A repeat may follow a crash in the middle of a rewrite, so it checks the whole fact.
-        refresh_gold(spark, lake, f"batch-{batch_id}", None if repeated else travel_months_in(silver))
+        with changing_silver(silver, lake, f"batch-{batch_id}"):
+            replace_partitions(batch, silver_path(lake, SALES_CHANNELS), INGESTION_DATE, "batch")
 
-    run_available(SALES_CHANNELS.clean(bronze), f"{checkpoint}/stream", add_batch)
+    run_available(SALES_CHANNELS.clean(bronze), checkpoint, add_batch)
