@@ -2,6 +2,8 @@
 
 import math
 from datetime import datetime
+from decimal import Decimal
+from fractions import Fraction
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -29,6 +31,8 @@ def _comparable(value):
         return tuple(map(_comparable, value))
     if isinstance(value, datetime):
         return round(value.timestamp() * 1e6)
+    if isinstance(value, Decimal):
+        return int(value) if value == int(value) else Fraction(value)
     return "NaN" if isinstance(value, float) and math.isnan(value) else value
 
 

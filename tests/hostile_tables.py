@@ -14,31 +14,56 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests.builders import CHANNEL_HEADER, OPERATOR_HEADER, ROUTE_HEADER
+from tourlake.functions.records import BYTE_ORDER_MARK
 from tourlake.sources.inputs import SCHEMAS
 
-MEASURE_HEADERS = "Buchungsmonate;Reisemonate;Personenanzahl;Erlöswert (Tsd. EUR)"
-CHANNEL_HEADER = f"Vertriebskanal;Produkttyp;Fluggesellschaft;{MEASURE_HEADERS}"
-OPERATOR_HEADER = f"Reiseveranstalter (Konzern-Ebene);Reiseveranstalter (Marken-Ebene);{MEASURE_HEADERS}"
-ROUTE_HEADER = f"Reiseveranstalter (X/Trad.);Abflughafen;Zielflughafen;{MEASURE_HEADERS}"
-
 ODD_LABELS = [
-    None, "", "  ", " Süd", "SÜD", "SÃ¼d", "Süd", "Süd\t", "Süd\xa0", "Straße", "STRASSE", "null",
-    "UNKNOWN", "�", "🌴", "🌴" * 61, "a;b", 'say "hi"', "two\nlines", "\nthree;\n\nlines;", "x" * 2100,
+    *(None, "", "  ", "null", "UNKNOWN", "Straße", "STRASSE"),
+    *(" Süd", "SÜD", "SÃ¼d", "Su\N{COMBINING DIAERESIS}d", "Süd\t", "Süd\N{NO-BREAK SPACE}"),
+    *("\N{REPLACEMENT CHARACTER}", "\N{PALM TREE}", "\N{PALM TREE}" * 61, "x" * 2100),
+    *("a;b", 'say "hi"', "two\nlines", "\nthree;\n\nlines;"),
 ]
 ODD_MONTHS = [
-    None, "", " ", " 202401", "202401\n", "202413", "000000", "189912", "190001", "209912", "2024",
-    "offen", "other", "a/b=%20", "März", "__HIVE_DEFAULT_PARTITION__", "9" * 400,
+    *(None, "", " ", " 202401", "202401\n", "202413", "000000", "189912", "190001", "209912", "2024"),
+    *("offen", "other", "a/b=%20", "März", "__HIVE_DEFAULT_PARTITION__", "9" * 400),
 ]
 ODD_NUMBERS = [
-    None, "", " ", "0", "-0,0", " 7, ", ",25", "+3", "2e1", "-2,5E-1", "\t4\n", "4\n", "1,0005", "-1,005",
-    "2.418,75", "3,5-", "k.A.", "NaN", "Infinity", "-", "1 000", "99999999999999999", "999999999999999,999",
-    "-999999999999999,999",
+    *(None, "", " ", "0", "-0,0", " 7, ", ",25", "+3", "2e1", "-2,5E-1", "\t4\n", "4\n", "1,0005", "-1,005"),
+    *("2.418,75", "3,5-", "k.A.", "NaN", "Infinity", "-", "1 000"),
+    *("99999999999999999", "999999999999999,999", "-999999999999999,999"),
+]
+ODD_FILE_NAMES = [
+    *("A_20260230.csv", "A_21000101.csv", "A_20260101.CSV", "A_20260101.csv\n", "Ä_20260101.csv"),
+    *("_a/../b*:.csv", "A_20260101.csv.gz", ""),
 ]
 MONTHS = [f"{year}{month:02d}" for year in (2022, 2023, 2024) for month in (1, 2, 12)]
 DAYS = [date(2023, 11, 9), date(2024, 1, 9), date(2024, 1, 31), date(2024, 9, 9), date(2025, 6, 30)]
 LATER_DAYS = [*DAYS[1::3], date(2025, 7, 1), date(2025, 9, 9)]
 AIRPORTS = ["AAA", "BBB", "CCC", "DDD", "EEE", "FFF"]
 
+CLASHING_HEADER = CHANNEL_HEADER + ";input_file;;NÄCHTE;Nächte;nächte"
+QUOTED_HEADER = BYTE_ORDER_MARK + '"x;\n\\"y";' + CHANNEL_HEADER + ";a.b;`c`"
+# Name, declared charset, true charset, header and number of records of each archived file.
+FILES = [
+    ("Vertriebskanal_20260109.csv", "UTF-8", "utf-8", CHANNEL_HEADER, 60),
+    ("Vertriebskanal_20260109.csv", "ISO-8859-1", "latin-1", CHANNEL_HEADER, 60),
+    ("Vertriebskanal_20260209.csv", "iso-8859-1", "latin-1", CLASHING_HEADER, 30),
+    ("Vertriebskanal_20260309.csv", None, "utf-8", QUOTED_HEADER, 30),
+    ("Vertriebskanal_20260409.csv", "UTF-8", "utf-8", CHANNEL_HEADER, 0),
+    ("Vertriebskanal_20260509.csv", "UTF-8", "utf-8", CHANNEL_HEADER + "; produkttyp", 10),
+    ("Reiseveranstalter_20260109.csv", "UTF-8", "utf-8", "Umsatz;" + OPERATOR_HEADER.upper(), 30),
+    ("Reiseveranstalter_20260209.csv", "UTF-8", "utf-8", OPERATOR_HEADER, 30),
+    ("Reiseveranstalter_20260209.csv", "UTF-8", "utf-8", " " + OPERATOR_HEADER, 30),
+    ("Airports_20260109.csv", "ISO-8859-1", "utf-8", ROUTE_HEADER + ";erloeswert_tsd_eur_raw", 40),
+    ("Airports_20260109.csv", "UTF-8", "utf-8", "", 5),
+    ("Airports_20260109.csv", "UTF-8", "utf-8", None, 5),
+    ("Agenturen_20260109.csv", "UTF-8", "utf-8", "AGENTURNAME;Agenturname; Agenturnummer", 20),
+    ("Agenturen_20260209.csv", "UTF-8", "utf-8", "_corrupt_record", 20),
+    ("Agenturen_20260309.csv", "UTF-8", "utf-8", "Agenturnummer;Agenturname", 0),
+    *((name, None, "latin-1", "a;b", 3) for name in ODD_FILE_NAMES),
+]
+
 
 class Generator:
     """Draws the tables from one seed."""
@@ -53,7 +78,7 @@ class Generator:
         return self.pick(["Nord", "Süd"], ODD_LABELS)
 
     def airport(self):
-        return self.pick(AIRPORTS, [None, "", " ", " AAA ", "aaa", "ZZZ", "AAA\t"])
+        return self.pick(AIRPORTS, [None, "", " ", " AAA ", "aaa", "ZZZ", "AAA\t"], 0.15)
 
     def month(self):
         return self.pick(MONTHS, ODD_MONTHS, 0.15)
@@ -68,6 +93,11 @@ class Generator:
     def raw_figure(self, *labels):
         return [*labels, self.month(), self.month(), self.number_text(), self.number_text()]
 
+    def numbered(self, rows):
+        """The rows with ids in front that are unique and in no order."""
+        ids = self.random.sample(range(-999, 10**12), len(rows))
+        return [[number, *row] for number, row in zip(ids, rows)]
+
     def with_lineage(self, rows, days):
         dated = [[*row, self.pick(["a.csv"], [" b.csv ", ""]), self.random.choice(days)] for row in rows]
         return dated + self.random.sample(dated, len(dated) // 10) + dated[:1] * 40
@@ -83,42 +113,55 @@ class Generator:
 
         rows = [[*key(), self.amount(), self.amount()] for _ in range(1500)]
         limit = Decimal("999999999999999.999")
-        rows += [["Big", "Big", "Big", month, "202401", Decimal(1), value] for month, value in zip(MONTHS, (limit, -limit))]
+        for month, revenue in zip(MONTHS, (limit, -limit)):
+            rows.append(["Big", "Big", "Big", month, "202401", Decimal(1), revenue])
         return self.with_lineage(rows, DAYS)
 
+    def event(self):
+        def some_days(*choices):
+            return timedelta(days=self.random.choice(choices), microseconds=self.pick([0], [1]))
+
+        at = datetime(2024, 12, 31, 23, 30, tzinfo=UTC) + some_days(-40, 0, 7, 30, 90, 91, 120)
+        return [
+            self.pick(range(200), [7]),
+            self.pick(["booked", "booked", "changed", "cancelled"], ["Booked", "", "cancelled "], 0.1),
+            at,
+            at + some_days(-1, 0, 1, 40),
+            self.pick(range(70), [None, 3]),
+            *(self.label() for _ in range(4)),
+            self.pick([date(2025, 7, 1), date(2025, 12, 31)], [None, date(2020, 2, 29)]),
+            self.amount(),
+            self.amount(),
+        ]
+
     def events(self):
-        rows = []
-        for event_id in self.random.sample(range(-50, 5000), 700):
-            start = datetime(2024, 12, 31, 23, 30, tzinfo=UTC)
-            at = start + timedelta(self.random.choice([-40, 0, 7, 30, 90, 91, 120]), 0, self.pick([0], [1]))
-            received = at + timedelta(self.random.choice([-1, 0, 1, 40]), 0, self.pick([0], [1]))
-            kind = self.pick(["booked", "booked", "changed", "cancelled"], ["Booked", "", "cancelled "], 0.1)
-            travel = self.pick([date(2025, 7, 1), date(2025, 12, 31)], [None, date(2020, 2, 29)])
-            labels = [self.label() for _ in range(4)]
-            booking, agency = self.pick(range(200), [7]), self.pick(range(70), [None, 3])
-            row = [event_id, booking, kind, at, received, agency, *labels, travel, self.amount(), self.amount()]
-            rows += [row] * self.pick([1], [2, 3])
-        return rows
+        events = self.numbered([self.event() for _ in range(700)])
+        return [event for event in events for _ in range(self.pick([1], [2, 3]))]
 
     def agencies(self):
+        def entry():
+            agency, head_office = self.pick(range(30), [None, 3]), self.pick(range(35), [None])
+            return [agency, self.label(), head_office, self.pick(["App"], [None, ""])]
+
         days = [date(2024, 1, 1), date(2024, 12, 31), date(2025, 1, 1), date(2025, 1, 7), date(2025, 4, 1)]
-        drawn = [
-            [self.pick(range(30), [None, 3]), self.label(), self.pick(range(35), [None]), self.pick(["App"], [None, ""])]
-            for _ in range(200)
-        ]
+        drawn = [entry() for _ in range(200)]
         unchanged = [[31, name, None, "App"] for name in self.random.choices(["A", " A", "B"], k=30)]
         chain = [[agency, "Chain", agency - 1 if agency > 40 else None, None] for agency in range(40, 65)]
-        entries = [[*entry, self.random.choice(days)] for entry in drawn + unchanged + chain]
-        return [[entry_id, *entry] for entry_id, entry in zip(self.random.sample(range(9999), len(entries)), entries)]
+        return self.numbered([[*entry, self.random.choice(days)] for entry in drawn + unchanged + chain])
+
+    def airports(self):
+        currencies = dict(zip([*AIRPORTS[:-1], ""], ["USD", "EUR", None, "XXX", "USD", "USD"]))
+        return [[code, f"{code} Field", "Land", self.label(), money] for code, money in currencies.items()]
 
     def rates(self):
         days = [date(2022, 1, 31), date(2022, 2, 1), date(2023, 12, 29), date(2024, 2, 29)]
         quotes = [Decimal("1.234567"), Decimal(30), Decimal(0)]
-        return [[currency, day, self.pick(quotes, [None])] for currency in ("USD", "usd", "EUR") for day in days]
+        return [[money, day, self.pick(quotes, [None])] for money in ("USD", "usd", "EUR") for day in days]
 
     def record(self, width):
-        fields = self.raw_figure(*(self.label() for _ in range(8)))[-self.pick([width], [width + 1, max(width - 1, 1), 1], 0.1):]
-        return ";".join(map(self.field, fields))
+        fields = self.raw_figure(*(self.label() for _ in range(9)))
+        count = self.pick([width], [width + 1, max(width - 1, 1), 1], 0.1)
+        return ";".join(map(self.field, fields[-count:]))
 
     def field(self, value):
         must_quote = any(character in (value or "") for character in ';"\n')
@@ -126,42 +169,20 @@ class Generator:
         return quoted if must_quote or self.random.random() < 0.1 else value or ""
 
     def archive(self):
-        """Name, declared charset, true charset, header and record count of each file."""
-        files = [
-            ("Vertriebskanal_20260109.csv", "UTF-8", "utf-8", CHANNEL_HEADER, 60),
-            ("Vertriebskanal_20260109.csv", "ISO-8859-1", "latin-1", CHANNEL_HEADER, 60),
-            ("Vertriebskanal_20260209.csv", "iso-8859-1", "latin-1", CHANNEL_HEADER + ";input_file;;NÄCHTE;Nächte;nächte", 30),
-            ("Vertriebskanal_20260309.csv", None, "utf-8", '﻿"x;\n\\"y";' + CHANNEL_HEADER + ";a.b;`c`", 30),
-            ("Vertriebskanal_20260409.csv", "UTF-8", "utf-8", CHANNEL_HEADER, 0),
-            ("Vertriebskanal_20260509.csv", "UTF-8", "utf-8", CHANNEL_HEADER + "; produkttyp", 10),
-            ("Reiseveranstalter_20260109.csv", "UTF-8", "utf-8", "Umsatz;" + OPERATOR_HEADER.upper(), 30),
-            ("Reiseveranstalter_20260209.csv", "UTF-8", "utf-8", OPERATOR_HEADER, 30),
-            ("Reiseveranstalter_20260209.csv", "UTF-8", "utf-8", " " + OPERATOR_HEADER, 30),
-            ("Airports_20260109.csv", "ISO-8859-1", "utf-8", ROUTE_HEADER + ";erloeswert_tsd_eur_raw", 40),
-            ("Airports_20260109.csv", "UTF-8", "utf-8", "", 5),
-            ("Airports_20260109.csv", "UTF-8", "utf-8", None, 5),
-            ("Agenturen_20260109.csv", "UTF-8", "utf-8", "AGENTURNAME;Agenturname; Agenturnummer", 20),
-            ("Agenturen_20260209.csv", "UTF-8", "utf-8", "_corrupt_record", 20),
-            ("Agenturen_20260309.csv", "UTF-8", "utf-8", "Agenturnummer;Agenturname", 0),
-            *((name, None, "latin-1", "a;b", 3) for name in (
-                "A_20260230.csv", "A_21000101.csv", "A_20260101.CSV", "A_20260101.csv\n", "Ä_20260101.csv",
-                "_a/../b*:.csv", "A_20260101.csv.gz", "",
-            )),
-        ]
+        arrived = datetime(2026, 2, 9, 23, 59, tzinfo=UTC)
         deliveries, records = [], [(999, b"in;no;file")]
-        for delivery_id, (name, declared, charset, header, count) in enumerate(files, -2):
+        for delivery_id, (name, declared, charset, header, count) in enumerate(FILES, -2):
             header_bytes = None if header is None else header.encode(charset)
-            deliveries.append([delivery_id, name, datetime(2026, 2, 9, 23, 59, tzinfo=UTC), declared, header_bytes])
-            width = (header or "").replace("x;", "").count(";") + 1
+            deliveries.append([delivery_id, name, arrived, declared, header_bytes])
+            header_again = (header or "").removeprefix(BYTE_ORDER_MARK)
+            width = header_again.replace("x;", "").count(";") + 1
             texts = [self.record(width) for _ in range(count)]
-            texts += ["", "", " ", header or "", *texts[:3]] if count else []
-            records += [(delivery_id, text.removeprefix("﻿").encode(charset, "replace")) for text in texts]
-        record_ids = self.random.sample(range(-999, 10**12), len(records))
-        return deliveries, [[record_id, *record] for record_id, record in zip(record_ids, records)]
+            texts += ["", "", " ", header_again, *texts[:3]] if count else []
+            records += [(delivery_id, text.encode(charset, "replace")) for text in texts]
+        return deliveries, self.numbered(records)
 
     def tables(self) -> dict[str, list]:
         deliveries, records = self.archive()
-        currencies = ["USD", "EUR", None, "XXX", "USD"]
         return {
             "deliveries": deliveries,
             "delivery_records": records,
@@ -171,8 +192,7 @@ class Generator:
             "channel_history": self.history(),
             "booking_events": self.events(),
             "agency_feed": self.agencies(),
-            "airports": [[code, f"{code} Field", "Land", self.label(), currency] for code, currency in zip(AIRPORTS, currencies)]
-            + [["", "Nameless", "Land", None, "USD"]],
+            "airports": self.airports(),
             "fx_rates": self.rates(),
         }
 
@@ -182,5 +202,5 @@ def write_tables(folder: Path, tables: dict[str, list]) -> str:
     for name, ddl in SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(ddl))
         rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet", row_group_size=200)
     return str(folder)
