@@ -21,8 +21,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # No result may depend on the session's time zone, so this one is far from UTC.
             "spark.sql.session.timeZone": "Pacific/Auckland",
-            # Tiny jobs end before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # The tests write thousands of tiny files, which need no checksum file each.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,5 +1,6 @@
 """Reading landed CSV files. Their broken records and garbled text are made up for the tests."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -37,8 +38,21 @@ def test_records_are_text_and_malformed_ones_keep_their_raw_form(spark, lake, li
     )
 
 
+def test_random_fields_make_the_round_trip(spark, lake):
+    draw, quote = random.Random(1), Generator(seed=1).field
+    characters = "a1 #'\\\t\r\0\x1a\x85ä;;\n\"\"\N{LINE SEPARATOR}\N{PALM TREE}" + BYTE_ORDER_MARK
+
+    def value() -> str | None:
+        # The format has no way to end a quoted field in a backslash.
+        return "".join(draw.choices(characters, k=draw.randrange(7))).rstrip("\\") or None
+
+    rows = [(value(), value(), value()) for _ in range(20_000)]
+    land(lake, NAME, "k;v;w", *(";".join(map(quote, row)) for row in rows))
+    assert_rows(read(spark, lake), [(*row, None) for row in rows])
+
+
 def test_a_long_malformed_record_is_kept_whole(spark, lake):
-    record = f' {"x" * 50_000};"{"y" * 50_000}\n"; '
+    record = f' {"x;" * 50_000}"{"y" * 1_500_000}\n"; '
     land(lake, NAME, "k;v", "", record)
     assert read(spark, lake).first()["_corrupt_record"] == record
 

@@ -145,3 +145,11 @@ def test_commands_fail_on_a_missing_or_unusable_delivery(command, lake):
     land(lake, "Airports_20250109.csv", "Ort", "Köln")
     status, [line] = command("run-all")
     assert (status, line["status"]) == (1, "failed")
+
+
+def test_new_files_are_picked_up_once_and_can_be_withdrawn(command, two_months, tmp_path):
+    pick_up = ("pick-up", "--progress", str(tmp_path / "progress"))
+    status, lines = command(*pick_up)
+    assert (status, [line["last_layer"] for line in lines]) == (0, ["gold", "gold"])
+    assert command(*pick_up) == (0, [])
+    assert command("withdraw", "--ingestion-date", "2025-01-09") == (0, [{"gold_rows": 1}])

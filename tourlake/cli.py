@@ -1,9 +1,9 @@
-"""The commands that a scheduler runs against a lake. Each prints one JSON line per delivery."""
+"""The commands that a scheduler runs against a lake. Each prints its report as JSON lines."""
 
 import argparse
 import json
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, fields, replace
 from datetime import date
 
@@ -11,10 +11,12 @@ from pyspark.sql import SparkSession
 
 from tourlake.functions.records import UTF_8
 from tourlake.plans.audit import audit_deliveries
-from tourlake.plans.gold import build_gold, read_fact, refresh_gold
+from tourlake.plans.compaction import compact_silver
+from tourlake.plans.feeds import FEEDS
+from tourlake.plans.gold import build_gold, read_fact, refresh_gold, withdraw_deliveries
 from tourlake.plans.runner import run_delivery, run_landing
 from tourlake.sources.lake import Lake
-from tourlake.streaming.landing import ingest_new_deliveries
+from tourlake.streaming.landing import run_new_deliveries
 
 _LAYERS = [field.name for field in fields(Lake)]
 
@@ -38,9 +40,8 @@ def _audit(spark: SparkSession, lake: Lake, options: argparse.Namespace) -> Iter
 
 
 def _pick_up(spark: SparkSession, lake: Lake, options: argparse.Namespace) -> Iterable[dict]:
-    """Load into bronze the deliveries that have landed since the last pick-up."""
-    loaded = ingest_new_deliveries(spark, lake, options.progress, options.encoding)
-    return ({"file_name": name} for name in loaded)
+    """Run the deliveries that have landed since the last pick-up."""
+    return map(asdict, run_new_deliveries(spark, lake, options.progress, options.encoding))
 
 
 def _gold(spark: SparkSession, lake: Lake, options: argparse.Namespace) -> Iterable[dict]:
@@ -50,6 +51,17 @@ def _gold(spark: SparkSession, lake: Lake, options: argparse.Namespace) -> Itera
     return [{"gold_rows": read_fact(spark, lake).count()}]
 
 
+def _withdraw(spark: SparkSession, lake: Lake, options: argparse.Namespace) -> Iterable[dict]:
+    """Take sales-channel deliveries out of silver and out of the fact."""
+    withdraw_deliveries(spark, lake, options.ingestion_date)
+    return [{"gold_rows": read_fact(spark, lake).count()}]
+
+
+def _compact(spark: SparkSession, lake: Lake, options: argparse.Namespace) -> Iterable[dict]:
+    """Rewrite the fragmented dates of a silver table into few files."""
+    return (row.asDict() for row in compact_silver(spark, lake, FEEDS[options.dataset]).collect())
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--root", help="the folder that holds landing, bronze, silver and gold")
@@ -60,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tourlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, job) -> argparse.ArgumentParser:
+    def command(name: str, job: Callable) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=[common], help=job.__doc__, description=job.__doc__)
         subparser.set_defaults(job=job)
         return subparser
@@ -75,6 +87,10 @@ def _parser() -> argparse.ArgumentParser:
     pick_up.add_argument("--progress", required=True, help="the folder that remembers what is loaded")
     gold = command("gold", _gold)
     gold.add_argument("--changed-only", action="store_true", help="rewrite only the months that change")
+    withdraw = command("withdraw", _withdraw)
+    withdraw.add_argument("--ingestion-date", required=True, type=date.fromisoformat, nargs="+")
+    compact = command("compact", _compact)
+    compact.add_argument("--dataset", required=True, choices=FEEDS)
     return parser
 
 

@@ -71,8 +71,10 @@ def decode(raw: Column | str, charset: Column | str) -> Column:
 
 
 def field_count(record: Column | str) -> Column:
-    """The number of fields in a record."""
-    return F.regexp_count(F.concat(record, F.lit(SEPARATOR)), F.lit(_FIELD))
+    """The number of fields in a record. Only the few records with quotes need parsing."""
+    parsed = F.regexp_count(F.concat(record, F.lit(SEPARATOR)), F.lit(_FIELD))
+    separators = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(SEPARATOR)))
+    return F.when(column(record).contains('"'), parsed).otherwise(separators + 1)
 
 
 def split_fields(record: Column | str) -> Column:

@@ -61,25 +61,31 @@ def _shape(value: Column) -> Column:
     )
 
 
+def _without_amount(value: Column) -> Column:
+    """Amounts hardly ever repeat, so they are counted by their form: ``12,34`` as ``99,99``."""
+    is_amount = value.contains(",") | value.contains(".")
+    return F.when(is_amount, F.translate(value, "012345678", "9" * 9)).otherwise(F.coalesce(value, F.lit("")))
+
+
 def _score_fields(records: DataFrame, good: DataFrame) -> DataFrame:
     """The log likelihood of each field in its own column, and in the one it would move to."""
-    column = [INPUT_FILE, "column"]
+    column, value = [INPUT_FILE, "column"], F.col("value")
     seen = materialize(
         good.select(INPUT_FILE, F.posexplode("field_values").alias("column", "value"))
-        .fillna({"value": ""})
-        .groupBy(*column, "value")
+        .groupBy(*column, _without_amount(value).alias("value"))
         .agg(F.count("*").alias("times"))
+        .withColumn("shape", _shape(value))
     )
-    shapes = seen.groupBy(*column, _shape(F.col("value")).alias("shape")).agg(F.count("*").alias("alike"))
-    fields = materialize(
+    shapes = seen.groupBy(*column, "shape").agg(F.count("*").alias("alike"))
+    fields = (
         records.select("*", F.posexplode("fields").alias("place", "value"))
+        .withColumns({"value": _without_amount(value), "shape": _shape(value)})
         .withColumn("moved", F.explode(F.lit([False, True])))
         .withColumn("column", F.col("place") + F.col("moved").cast("int") * F.col("lacking"))
-        .withColumn("shape", _shape(F.col("value")))
     )
-    fields = join_lookup(fields, materialize(shapes), [*column, "shape"], "left")
-    fields = join_lookup(fields, seen, [*column, "value"], "left")
-    return fields.withColumn("score", F.log(or_zero("times") + _UNSEEN * (or_zero("alike") + _UNSEEN)))
+    known = join_lookup(fields, shapes, [*column, "shape"], "left")
+    known = join_lookup(known, seen.drop("shape"), [*column, "value"], "left", probe=fields)
+    return known.withColumn("score", F.log(or_zero("times") + _UNSEEN * (or_zero("alike") + _UNSEEN)))
 
 
 def _readings() -> Column:

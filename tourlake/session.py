@@ -1,5 +1,6 @@
 """Starting a session and getting the most out of one."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -78,9 +79,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _bytes_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as ``10MB`` or ``4194304b`` as a number."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def scan_task_bytes(spark: SparkSession) -> int:
-    """The bytes that one task of a file scan reads: ``spark.sql.files.maxPartitionBytes``."""
-    return spark._jconf.filesMaxPartitionBytes()
+    """The bytes that one task of a file scan reads."""
+    return _bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
 
 
 def _estimated_bytes(df: DataFrame) -> int:
@@ -89,10 +96,10 @@ def _estimated_bytes(df: DataFrame) -> int:
 
 
 def fits_one_task(df: DataFrame) -> bool:
-    """True if ``df`` is within ``spark.sql.files.openCostInBytes``, below which no scan is divided."""
-    return _estimated_bytes(df) <= df.sparkSession._jconf.filesOpenCostInBytes()
+    """True if ``df`` is below the size at which Spark starts to divide a scan."""
+    return _estimated_bytes(df) <= _bytes_setting(df.sparkSession, "spark.sql.files.openCostInBytes")
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """True if ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return _estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """True if ``df`` is within the session's broadcast limit."""
+    return _estimated_bytes(df) <= _bytes_setting(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold")

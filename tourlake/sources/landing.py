@@ -42,6 +42,8 @@ Encodings = str | Mapping[str, str] | None
 
 _HEADER_METADATA = "delivered_header"
 _HEADER_READ_SIZES = (4_096, 1_048_576)
+# A record with more fields than this fails its whole file instead of counting as malformed.
+_MAX_FIELDS = 500_000
 
 
 @dataclass(frozen=True)
@@ -218,8 +220,9 @@ def scan_csv(
         multiLine=True,
         lineSep="\r\n" if crlf else "\n",
         mode="PERMISSIVE",
+        maxColumns=_MAX_FIELDS,
         columnNameOfCorruptRecord=CORRUPT_RECORD,
-        # A backslash escapes a quote but not itself, so this names a character that never occurs.
+        # A backslash escapes a quote but not itself, so this names a Unicode non-character.
         charToEscapeQuoteEscaping=chr(0xFFFF),
         **options,
     )

@@ -1,12 +1,15 @@
 """Picking up CSV deliveries as they land."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourlake.plans.bronze import ingest_deliveries
+from tourlake.plans.runner import Run, run_deliveries
 from tourlake.sources import files
 from tourlake.sources.lake import Lake
-from tourlake.sources.landing import Encodings, loadable, open_deliveries
+from tourlake.sources.landing import Delivery, Encodings, loadable, open_deliveries
 from tourlake.streaming.runs import ANY_FILE_AGE, run_available
 
 _FILES_PER_BATCH = 10_000
@@ -15,20 +18,47 @@ _FILES_PER_BATCH = 10_000
 def ingest_new_deliveries(
     spark: SparkSession, lake: Lake, checkpoint: str, encodings: Encodings = None
 ) -> list[str]:
-    """Load the deliveries that have landed since the last run into bronze, and return their names.
+    """Load the deliveries that have landed since the last run into bronze, and return their names."""
+    loaded: list[str] = []
+
+    def ingest(deliveries: Sequence[Delivery]) -> None:
+        ingest_deliveries(spark, lake, deliveries)
+        loaded.extend(delivery.name for delivery in deliveries)
+
+    _watch(spark, lake, checkpoint, encodings, ingest)
+    return loaded
+
+
+def run_new_deliveries(
+    spark: SparkSession, lake: Lake, checkpoint: str, encodings: Encodings = None
+) -> list[Run]:
+    """Take the deliveries that have landed since the last run through all their layers.
+
+    One that fails is reported and not tried again, so that it cannot hold up those after it.
+    """
+    runs: list[Run] = []
+    _watch(spark, lake, checkpoint, encodings, lambda new: runs.extend(run_deliveries(spark, lake, new)))
+    return runs
+
+
+def _watch(
+    spark: SparkSession,
+    lake: Lake,
+    checkpoint: str,
+    encodings: Encodings,
+    load: Callable[[Sequence[Delivery]], None],
+) -> None:
+    """Hand the deliveries that ``checkpoint`` has not seen to ``load``, a batch at a time.
 
-    The stream carries file names only, as every file has headers of its own. Ingesting replaces a
-    delivery's folder, so a batch that is repeated after a crash doubles nothing. A file must appear
+    The stream carries file names only, as every file has headers of its own. Loading replaces a
+    delivery's folders, so a batch that is repeated after a crash doubles nothing. A file must appear
     whole, by a rename. A correction under a known name is not new, and needs a batch run.
     """
     landing = files.describe(spark, lake.landing).path
-    loaded: list[str] = []
 
-    def ingest(batch: DataFrame, _batch_id: int) -> None:
-        paths = sorted(f"{landing}/{row.name}" for row in batch.distinct().collect())
-        deliveries = loadable(open_deliveries(spark, paths, encodings))
-        ingest_deliveries(spark, lake, deliveries)
-        loaded.extend(delivery.name for delivery in deliveries)
+    def load_batch(names: DataFrame, _batch_id: int) -> None:
+        paths = sorted(f"{landing}/{row.name}" for row in names.distinct().collect())
+        load(loadable(open_deliveries(spark, paths, encodings)))
 
     new_files = (
         spark.readStream.format("binaryFile")
@@ -38,5 +68,4 @@ def ingest_new_deliveries(
     )
     below_landing = F.substr("path", F.lit(len(landing) + 2))
     names = new_files.select(F.substring_index(below_landing, "/", 1).alias("name"))
-    run_available(names, checkpoint, ingest)
-    return loaded
+    run_available(names, checkpoint, load_batch)
