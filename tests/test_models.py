@@ -40,12 +40,13 @@ def test_the_forecast_beats_the_mean(spark, samples, size, bound):
     assert relative_error(rows.dropna(), "actual", "forecast") < bound
 
 
-def test_the_forecast_continues_a_clean_trend_and_season(spark):
+@pytest.mark.parametrize("freak", [None, 1_000_000])
+def test_the_forecast_continues_trend_and_season_despite_a_freak_month(spark, freak):
     def revenue(step):
         return (100 + 2 * step) * (3 if step % 12 == 6 else 1)
 
     months = [figure(f"{2021 + step // 12}{step % 12 + 1:02d}", revenue(step)) for step in range(48)]
-    odd = [figure("offen", 9), figure(None, 9), figure("202301", None)]
+    odd = [figure("offen", 9), figure(None, 9), figure("202301", freak)]
     rows = forecast_revenue(silver_rows(spark, *months, *odd), "202312").toPandas()
     assert list(rows.forecast) == pytest.approx(list(rows.actual.astype(float)), rel=0.01)
     assert len(rows) == 12

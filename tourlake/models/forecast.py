@@ -1,11 +1,11 @@
 """Forecasting each airline's monthly revenue as its share of a seasonal, trending market."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourlake.functions.months import month_serial, month_text, serial_of
-from tourlake.functions.numbers import or_zero, ratio, total_revenue
+from tourlake.functions.numbers import clamp, or_zero, ratio, total_revenue
 from tourlake.names import AIRLINE, BOOKING_MONTH
 from tourlake.operators.joins import join_lookup
 from tourlake.session import local_table
@@ -13,6 +13,9 @@ from tourlake.sources.scratch import materialize
 
 # A month counts this much less than the one after it, so that stray old months bend no trend.
 _DECAY = 0.98
+# A month that misses the fit by more than this many median errors loses weight.
+_USUAL_ERRORS = 3
+_ITERATIONS = 100
 
 
 def forecast_revenue(
@@ -22,66 +25,84 @@ def forecast_revenue(
 
     A single airline's months are too noisy to learn twelve seasonal factors from, so trend and
     season are fitted on the whole market, which is one collected number per month. An airline
-    with at least ``min_months`` totals gets its share of that, and keeps the drift of its share as
-    far as it stands out from the noise. ``baseline`` is the mean of its known totals.
+    with at least ``min_months`` totals gets its share of that. ``baseline`` is the mean of its
+    known totals.
     """
-    now = serial_of(last_known_month)
+    now, step = serial_of(last_known_month), F.col("step")
     totals = materialize(
         silver.groupBy(AIRLINE, BOOKING_MONTH)
         .agg(total_revenue().alias("actual"))
         .select(AIRLINE, (month_serial(BOOKING_MONTH) - now).alias("step"), "actual")
         .dropna()
     )
-    step = F.col("step")
     known = totals.where(step <= 0)
-    market = _fit_market(dict(known.groupBy("step").agg(F.sum("actual")).collect()), horizon)
-    levels = local_table(
-        silver.sparkSession,
-        ({"step": at, "market": level} for at, level in market.items()),
-        "step int, market double",
-    )
-    share = ratio("actual", "market")
-    explained = F.regr_r2(share, step)
-    noise_to_signal = ratio(1 - explained, explained * (F.count(share) - 2))
-    trust = F.greatest(F.lit(0.0), 1 - 4 * noise_to_signal)
-    airlines = (
-        join_lookup(known, levels, ["step"])
-        .groupBy(AIRLINE)
-        .agg(
-            F.count("*").alias("months"),
-            ratio(F.sum("actual"), F.count("*")).alias("baseline"),
-            ratio(F.sum("actual"), F.sum("market")).alias("share"),
-            F.avg(step).alias("middle"),
-            or_zero(F.regr_slope(share, step) * trust).alias("drift"),
-        )
-        .where(F.col("months") >= min_months)
-    )
-    coming = F.lit([market[at] for at in range(1, horizon + 1)])
-    expected = F.element_at(coming, step) * (F.col("share") + F.col("drift") * (step - F.col("middle")))
+    fitted = _fit_market(dict(known.groupBy("step").agg(F.sum("actual")).collect()), horizon)
+    market = local_table(silver.sparkSession, fitted.items(), "step int, market double")
+    airlines = _fit_shares(join_lookup(known, market, ["step"])).where(F.col("months") >= min_months)
+
+    coming = airlines.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    share = F.col("share") + F.col("drift") * (step - F.col("middle"))
     return (
-        airlines.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        join_lookup(coming, market, ["step"])
         .join(totals, [AIRLINE, "step"], "left")
         .select(
             AIRLINE,
             month_text(step + now).alias(BOOKING_MONTH),
             "actual",
             "baseline",
-            F.coalesce(expected, "baseline").alias("forecast"),
+            F.coalesce(share * F.col("market"), "baseline").alias("forecast"),
         )
     )
 
 
-def _fit_market(totals: dict[int, float], horizon: int, iterations: int = 20) -> dict[int, float]:
-    """Fit a straight trend times twelve seasonal factors, for the known and the coming steps."""
-    steps = np.array(sorted(totals), dtype=int)
-    revenue = np.array([totals[at] for at in steps], dtype=float)
-    weight, month = _DECAY ** -steps.astype(float), steps % 12
-    season, level, slope = np.ones(12), 0.0, 0.0
-    for _ in range(iterations if totals else 0):
-        scale = np.sqrt(weight) * season[month]
-        design = np.column_stack([scale, scale * steps])
-        level, slope = np.linalg.lstsq(design, np.sqrt(weight) * revenue)[0]
+def _fit_market(totals: dict[int, float], horizon: int) -> dict[int, float]:
+    """Fit a straight trend times twelve seasonal factors, for the known and the coming steps.
+
+    Trend and season are fitted in turns, with Huber weights so that one freak month bends neither.
+    """
+    if not totals:
+        return {}
+    steps = np.array(sorted(totals))
+    revenue = np.array([totals[step] for step in steps], dtype=float)
+    month, recency = steps % 12, _DECAY ** -steps.astype(float)
+    season, fit = np.ones(12), np.median(revenue)
+    for _ in range(_ITERATIONS):
+        error = np.abs(revenue - fit)
+        weight = recency / np.maximum(error, _USUAL_ERRORS * np.median(error) + 1e-9)
+        root = np.sqrt(weight)
+        design = np.column_stack([season[month], season[month] * steps])
+        level, slope = np.linalg.lstsq(design * root[:, None], revenue * root)[0]
         trend = level + slope * steps
         spread = np.bincount(month, weight * trend**2, 12)
         np.divide(np.bincount(month, weight * trend * revenue, 12), spread, out=season, where=spread > 0)
-    return {at: float((level + slope * at) * season[at % 12]) for at in [*totals, *range(1, horizon + 1)]}
+        fit = trend * season[month]
+    wanted = [*totals, *range(1, horizon + 1)]
+    return {step: float((level + slope * step) * season[step % 12]) for step in wanted}
+
+
+def _fit_shares(known: DataFrame) -> DataFrame:
+    """Each airline's ``share`` of the market at its ``middle`` month, and its ``drift`` per month.
+
+    Shares far outside the airline's quartiles are pulled in first. Drift is kept only as far as it
+    stands out from the noise. The window holds one row per month.
+    """
+    observed = ratio("actual", "market")
+    quartiles = F.percentile(observed, [0.25, 0.75]).over(Window.partitionBy(AIRLINE))
+    low, high = F.col("quartiles")[0], F.col("quartiles")[1]
+    margin = (high - low) / 2
+
+    explained = F.regr_r2("tamed", "step")
+    noise_to_signal = ratio(1 - explained, explained * (F.count("*") - 2))
+    trust = F.greatest(F.lit(0.0), 1 - 4 * noise_to_signal)
+    return (
+        known.withColumn("quartiles", quartiles)
+        .withColumn("tamed", clamp(observed, low - margin, high + margin))
+        .groupBy(AIRLINE)
+        .agg(
+            F.count("*").alias("months"),
+            ratio(F.sum("actual"), F.count("*")).alias("baseline"),
+            F.avg("tamed").alias("share"),
+            F.avg("step").alias("middle"),
+            or_zero(F.regr_slope("tamed", "step") * trust).alias("drift"),
+        )
+    )

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tourlake.operators.skew import hot_keys, is_hot
 from tourlake.session import fits_broadcast
@@ -15,9 +16,15 @@ _SALTS = 1_024
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which null keys match each other. The left keys are kept."""
+    """An inner or left join in which null keys match each other. The left keys are kept.
+
+    Keys of several labels are slow to sort, so their hash is compared first.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    labels = [key for key in keys if left.schema[key].dataType == right.schema[key].dataType == StringType()]
+    if len(labels) > 2:
+        equal.insert(0, F.xxhash64(*labels) == F.xxhash64(*(renamed[label] for label in labels)))
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 

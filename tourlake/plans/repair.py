@@ -12,14 +12,15 @@ from tourlake.plans.bronze import read_bronze, read_quarantines
 from tourlake.plans.feeds import FEEDS, Feed
 from tourlake.plans.silver import load_silver
 from tourlake.session import run_each
-from tourlake.sources.lake import Lake, read_snapshot, write_snapshot
-from tourlake.sources.landing import delivered_headers
+from tourlake.sources.lake import Lake, snapshot_folder
 from tourlake.sources.scratch import materialize
+from tourlake.sources.tables import read_schema
 
 log = logging.getLogger(__name__)
 
 # Appended to the file name of a replayed row, so that it can be told from a delivered one.
 REPAIRED = "#repaired"
+_LINEAGE = (INGESTION_DATE, INPUT_FILE)
 
 
 def repair_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -57,11 +58,9 @@ def _deliveries_in(rows: DataFrame) -> list[Row]:
 def _append(rows: DataFrame, lake: Lake, delivery: Row) -> None:
     """Add one delivery's recovered rows to its bronze folder, under that folder's own columns."""
     dataset, day, source = delivery
-    snapshot = read_snapshot(rows.sparkSession, lake.bronze, dataset, day)
-    fields = [
-        F.col("field_values")[place].alias(name, metadata=snapshot.schema[name].metadata)
-        for place, name in enumerate(delivered_headers(snapshot))
-    ]
-    own = rows.where(F.col(INPUT_FILE) == source).select(*fields, INGESTION_DATE, INPUT_FILE)
-    write_snapshot(own, lake.bronze, dataset, day, mode="append")
+    folder = snapshot_folder(lake.bronze, dataset, day)
+    names = [name for name in read_schema(rows.sparkSession, folder).names if name not in _LINEAGE]
+    fields = [F.get("field_values", place) for place in range(len(names))]
+    own = rows.where(F.col(INPUT_FILE) == source).select(*fields, *_LINEAGE).toDF(*names, *_LINEAGE)
+    own.write.mode("append").parquet(folder)
     log.info("replayed %s", source)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tourlake.names import CORRUPT_RECORD, INGESTION_DATE, INPUT_FILE
 from tourlake.session import run_each
-from tourlake.sources.tables import empty_table, partition_folders
+from tourlake.sources.tables import empty_table, partition_folders, read_schema, write_schema
 
 
 @dataclass(frozen=True)
@@ -39,14 +39,17 @@ def quarantine_folder(root: str, dataset: str, day: date) -> str:
     return f"{root}/{dataset}/_errors/{INGESTION_DATE}={day}"
 
 
-def write_snapshot(df: DataFrame, root: str, dataset: str, day: date, mode: str = "overwrite") -> None:
+def write_snapshot(df: DataFrame, root: str, dataset: str, day: date) -> None:
     """Store one delivery's rows as Parquet, in place of any earlier version of that day."""
-    df.write.mode(mode).parquet(snapshot_folder(root, dataset, day))
+    folder = snapshot_folder(root, dataset, day)
+    df.write.mode("overwrite").parquet(folder)
+    write_schema(df, folder)
 
 
 def read_snapshot(spark: SparkSession, root: str, dataset: str, day: date) -> DataFrame:
     """One delivery's rows under its own columns. No other folder is listed."""
-    return spark.read.parquet(snapshot_folder(root, dataset, day))
+    folder = snapshot_folder(root, dataset, day)
+    return spark.read.schema(read_schema(spark, folder)).parquet(folder)
 
 
 def stored_days(spark: SparkSession, root: str, dataset: str) -> list[date]:
@@ -59,7 +62,7 @@ def read_layouts(
 ) -> list[tuple[list[date], DataFrame]]:
     """A dataset's snapshots as one scan per set of columns, each with the days that it covers."""
     days = stored_days(spark, root, dataset) if days is None else list(days)
-    schemas = run_each(spark, lambda day: read_snapshot(spark, root, dataset, day).schema, days)
+    schemas = run_each(spark, lambda day: read_schema(spark, snapshot_folder(root, dataset, day)), days)
     layouts: dict[StructType, list[date]] = defaultdict(list)
     for day, schema in zip(days, schemas):
         layouts[schema].append(day)

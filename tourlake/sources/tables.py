@@ -1,5 +1,6 @@
 """Parquet tables with one folder per value of a partition column. Each has one writer at a time."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _INCOMING = "_incoming"
 _REPLACED = "_replaced"
 _READY = "_ready"
+_SCHEMA = "_schema.json"
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -29,6 +31,20 @@ def stack(spark: SparkSession, frames: Iterable[DataFrame], schema: str) -> Data
     return merge_by_name([empty_table(spark, StructType.fromDDL(schema)), *frames])
 
 
+def write_schema(df: DataFrame, folder: str) -> None:
+    """Keep the schema beside the files in ``folder``, so that no job is needed to find it."""
+    files.write_file(df.sparkSession, f"{folder}/{_SCHEMA}", df.schema.json().encode())
+
+
+def read_schema(spark: SparkSession, folder: str) -> StructType:
+    """The schema that ``write_schema`` has kept, or else that of the Parquet files."""
+    try:
+        kept = files.describe(spark, f"{folder}/{_SCHEMA}")
+    except FileNotFoundError:
+        return spark.read.parquet(folder).schema
+    return StructType.fromJson(json.loads(files.read_start(spark, kept.path, kept.size)))
+
+
 def read_history(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All partitions of a table, which is empty if nothing has been written yet.
 

@@ -1,18 +1,16 @@
 """Tables that change all at once or not at all, on plain Parquet."""
 
-import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tourlake.operators.columns import merge_by_name
 from tourlake.operators.joins import null_safe_join
 from tourlake.sources import files
-from tourlake.sources.tables import read_history
+from tourlake.sources.tables import read_schema, write_schema
 
 _FULL = "full"
 _CHANGES = "changes"
@@ -47,16 +45,16 @@ class VersionedTable:
             changes = changes.withColumn("_newest", newest).where(F.col("_age") == F.col("_newest"))
         return untouched.unionByName(changes.select(*base.columns))
 
-    def publish(self, df: DataFrame, partition_by: Sequence[str] = (), **options: int | str) -> str:
-        """Replace the whole table, and return the folder of the new version."""
-        return self._write_version(df, _FULL, partition_by, options)
+    def publish(self, df: DataFrame) -> None:
+        """Replace the whole table."""
+        self._write_version(df, _FULL)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace all rows of known ones, writing only ``rows``.
 
         Every ``fold_after`` upserts the table is written out in full, which keeps reads cheap.
         """
-        self._write_version(rows, _CHANGES if self.exists() else _FULL, (), {})
+        self._write_version(rows, _CHANGES if self.exists() else _FULL)
         if len(self._current()) > self.fold_after:
             self.publish(self.read())
 
@@ -71,14 +69,12 @@ class VersionedTable:
         return versions[last_full:]
 
     def _read_version(self, version: str) -> DataFrame:
-        schema_file = files.describe(self.spark, f"{self.path}/{version}/_schema.json")
-        schema = json.loads(files.read_start(self.spark, schema_file.path, schema_file.size))
-        return read_history(self.spark, f"{self.path}/{version}", StructType.fromJson(schema))
+        folder = f"{self.path}/{version}"
+        return self.spark.read.schema(read_schema(self.spark, folder)).parquet(folder)
 
-    def _write_version(self, df: DataFrame, kind: str, partition_by: Sequence[str], options: dict) -> str:
+    def _write_version(self, df: DataFrame, kind: str) -> None:
         version = f"{len(self._published()):010d}-{uuid.uuid4().hex}-{kind}"
         folder = f"{self.path}/{version}"
-        df.write.options(**options).partitionBy(*partition_by).parquet(folder)
-        files.write_file(self.spark, f"{folder}/_schema.json", df.schema.json().encode())
+        df.write.parquet(folder)
+        write_schema(df, folder)
         files.write_file(self.spark, f"{self.path}/_published/{version}")
-        return folder
