@@ -1,7 +1,10 @@
 """Every job against the SQL that states its result."""
 
+import re
+
 import pytest
 
+from tests.builders import plan_of
 from tests.compare import assert_matches_sql
 from tests.hostile_tables import write_tables
 from tourlake.queries import (
@@ -183,6 +186,7 @@ def name_of(job) -> str:
 
 def check(spark, job, data_dir: str) -> None:
     result = job(spark, data_dir).drop(*NOT_IN_SQL.get(job, []))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     assert_matches_sql(result, (JOBS | STEPS)[job], data_dir)
 
 

@@ -1,5 +1,7 @@
 """Versioned tables, and the figures, dimensions and sketches that are kept in them."""
 
+from pathlib import Path
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -29,12 +31,17 @@ def pairs(spark, *rows):
     return local_table(spark, rows, "key string, value int")
 
 
-def test_upserts_replace_their_keys_before_and_after_folding(spark, table_keyed_by):
-    table, expected = table_keyed_by("key", fold_after=3), {}
-    for value, key in enumerate(["a", None, None, "b", "a", "a"]):
+def test_upserts_replace_their_keys_however_they_are_folded(spark, table_keyed_by):
+    table, expected, folders_read = table_keyed_by("key", fold_after=3), {}, []
+    for value, key in enumerate(["a", None, None, "b", "a", "a", "c", None, "b", "c"]):
         table.upsert(pairs(spark, (key, value)))
         expected[key] = value
         assert_rows(table.read(), list(expected.items()))
+        folders_read.append(len({Path(path).parent for path in table.read().inputFiles()}))
+    assert folders_read == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+
+    table.publish(pairs(spark, ("z", 0)))
+    assert_rows(table.read(), [("z", 0)])
 
 
 def test_a_write_that_stops_midway_is_never_seen(spark, table_keyed_by, monkeypatch):

@@ -83,11 +83,10 @@ def revenue_in_local_currency(bronze: DataFrame, airports: DataFrame, rates: Dat
     )
 
 
-def top_movers(bronze: DataFrame, places: int = 10) -> DataFrame:
-    """The routes that gained and lost most revenue against the calendar month before.
+def _with_month_before(bronze: DataFrame) -> DataFrame:
+    """Each route's ``revenue`` in a ``month`` and its ``previous_revenue``, null where it has none.
 
     Each total is also placed in the following month, so a route that vanished is compared too.
-    Spark cuts every partition down to ``places`` rows per list before the ranking shuffle.
     """
     totals = (
         route_figures(bronze)
@@ -97,7 +96,7 @@ def top_movers(bronze: DataFrame, places: int = 10) -> DataFrame:
         .dropna()
     )
     later = F.col("later")
-    pairs = (
+    return (
         totals.withColumn("later", F.explode(F.lit([0, 1])))
         .groupBy(ORIGIN, DESTINATION, (F.col("month") + later).alias("month"))
         .agg(
@@ -105,6 +104,14 @@ def top_movers(bronze: DataFrame, places: int = 10) -> DataFrame:
             F.max(F.when(later == 1, F.col("total"))).alias("previous_revenue"),
         )
     )
+
+
+def top_movers(bronze: DataFrame, places: int = 10) -> DataFrame:
+    """The routes that gained and lost most revenue against the calendar month before.
+
+    Spark cuts every partition down to ``places`` rows per list before the ranking shuffle.
+    """
+    pairs = _with_month_before(bronze)
     # At most one row per valid month, which is 2,400.
     comparable = pairs.groupBy("month").agg(F.max("revenue"), F.max("previous_revenue")).dropna()
     change = F.col("revenue_change")

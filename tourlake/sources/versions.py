@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,8 +13,26 @@ from tourlake.operators.joins import null_safe_join
 from tourlake.sources import files
 from tourlake.sources.tables import read_schema, write_schema
 
-_FULL = "full"
-_CHANGES = "changes"
+
+class _Version(NamedTuple):
+    """One write, which stands for all versions from ``since`` on. A whole table has ``since`` 0."""
+
+    number: int
+    since: int
+    attempt: str
+
+    @classmethod
+    def parse(cls, name: str) -> "_Version":
+        number, since, attempt = name.split("-")
+        return cls(int(number), int(since), attempt)
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:010d}-{self.since:010d}-{self.attempt}"
+
+    @property
+    def span(self) -> int:
+        return self.number - self.since
 
 
 @dataclass(frozen=True)
@@ -27,54 +46,64 @@ class VersionedTable:
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
-    fold_after: int = 16
+    fold_after: int = 8
+
+    def __post_init__(self) -> None:
+        if self.fold_after < 2:
+            raise ValueError("it takes at least two upserts to fold")
 
     def exists(self) -> bool:
         """True once a first version has been published."""
-        return bool(self._published())
+        return bool(self._current())
 
     def read(self) -> DataFrame:
-        """The last full version, in which each later upsert has replaced the rows of its keys."""
-        base, *upserts = map(self._read_version, self._current())
-        if not upserts:
-            return base
-        changes = merge_by_name(df.withColumn("_age", F.lit(-age)) for age, df in enumerate(upserts))
-        untouched = null_safe_join(base, changes.select(*self.keys), self.keys, "left_anti")
-        if len(upserts) > 1:
-            newest = F.min("_age").over(Window.partitionBy(*self.keys))
-            changes = changes.withColumn("_newest", newest).where(F.col("_age") == F.col("_newest"))
-        return untouched.unionByName(changes.select(*base.columns))
+        """The table as of its last complete write."""
+        versions = self._current()
+        if not versions:
+            raise FileNotFoundError(f"no version of {self.path} has been published")
+        return self._combine(versions)
 
     def publish(self, df: DataFrame) -> None:
         """Replace the whole table."""
-        self._write_version(df, _FULL)
+        self._write(df, since=0)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert new keys and replace all rows of known ones, writing only ``rows``.
 
-        Every ``fold_after`` upserts the table is written out in full, which keeps reads cheap.
+        To keep reads cheap, ``fold_after`` upserts are folded into one, as many of those into one
+        again, and so on. Over n upserts a row is thus rewritten about log n times.
         """
-        self._write_version(rows, _CHANGES if self.exists() else _FULL)
-        if len(self._current()) > self.fold_after:
-            self.publish(self.read())
-
-    def _published(self) -> list[str]:
-        return [marker.name for marker in files.list_folder(self.spark, f"{self.path}/_published")]
-
-    def _current(self) -> list[str]:
-        versions = self._published()
-        if not versions:
-            raise FileNotFoundError(f"no version of {self.path} has been published")
-        last_full = max(place for place, version in enumerate(versions) if version.endswith(_FULL))
-        return versions[last_full:]
-
-    def _read_version(self, version: str) -> DataFrame:
-        folder = f"{self.path}/{version}"
-        return self.spark.read.schema(read_schema(self.spark, folder)).parquet(folder)
+        self._write(rows)
+        newest = self._current()[-self.fold_after :]
+        while len(newest) == self.fold_after and newest[0].span == newest[-1].span:
+            self._write(self._combine(newest), since=newest[0].since)
+            newest = self._current()[-self.fold_after :]
+
+    def _current(self) -> list[_Version]:
+        """The published versions for which no later one stands, oldest first."""
+        current: list[_Version] = []
+        for marker in files.list_folder(self.spark, f"{self.path}/_published"):
+            version = _Version.parse(marker.name)
+            current = [*(earlier for earlier in current if earlier.number < version.since), version]
+        return current
+
+    def _combine(self, versions: Sequence[_Version]) -> DataFrame:
+        """The rows of the first version, in which each later one has replaced those of its keys."""
+        folders = [f"{self.path}/{version.name}" for version in versions]
+        base, *upserts = (self.spark.read.schema(read_schema(self.spark, at)).parquet(at) for at in folders)
+        if not upserts:
+            return base
+        changes = merge_by_name(df.withColumn("_turn", F.lit(turn)) for turn, df in enumerate(upserts))
+        untouched = null_safe_join(base, changes.select(*self.keys), self.keys, "left_anti")
+        if len(upserts) > 1:
+            last_turn = F.max("_turn").over(Window.partitionBy(*self.keys))
+            changes = changes.withColumn("_last", last_turn).where(F.col("_turn") == F.col("_last"))
+        return untouched.unionByName(changes.select(*base.columns))
 
-    def _write_version(self, df: DataFrame, kind: str) -> None:
-        version = f"{len(self._published()):010d}-{uuid.uuid4().hex}-{kind}"
-        folder = f"{self.path}/{version}"
+    def _write(self, df: DataFrame, since: int | None = None) -> None:
+        number = max((version.number + 1 for version in self._current()), default=0)
+        version = _Version(number, number if since is None else since, uuid.uuid4().hex)
+        folder = f"{self.path}/{version.name}"
         df.write.parquet(folder)
         write_schema(df, folder)
-        files.write_file(self.spark, f"{self.path}/_published/{version}")
+        files.write_file(self.spark, f"{self.path}/_published/{version.name}")
