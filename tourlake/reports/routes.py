@@ -139,13 +139,17 @@ def top_movers(bronze: DataFrame, places: int = 10) -> DataFrame:
 
 def yield_quantiles(bronze: DataFrame) -> DataFrame:
     """Each destination's usual revenue per passenger, from sketches that merge across tasks."""
-    quantiles = F.percentile_approx(ratio("revenue", "passengers"), [0.05, 0.5, 0.95], _QUANTILE_ACCURACY)
+    # As a filter, this would be pushed below the projection, and both numbers be parsed twice.
+    usable = (F.col("passengers") > 0) & (F.col("revenue") > 0)
+    quantiles = F.percentile_approx("yield", [0.05, 0.5, 0.95], _QUANTILE_ACCURACY)
     return (
         route_figures(bronze)
-        .where(F.col(DESTINATION).isNotNull() & (F.col("passengers") > 0) & (F.col("revenue") > 0))
+        .where(F.col(DESTINATION).isNotNull())
+        .select(DESTINATION, F.when(usable, ratio("revenue", "passengers")).alias("yield"))
         .groupBy(DESTINATION)
         .agg(
-            F.count("*").alias("row_count"),
+            F.count("yield").alias("row_count"),
             *(quantiles[place].alias(name) for place, name in enumerate(("p05", "p50", "p95"))),
         )
+        .where(F.col("row_count") > 0)
     )
