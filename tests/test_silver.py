@@ -120,7 +120,9 @@ def test_a_stop_during_compaction_loses_and_doubles_no_row(spark, fragmented, mo
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
         patched.setattr(files, step, die_in_time)
         compact_silver(spark, fragmented, SALES_CHANNELS)
+    left_behind = data_files(fragmented.silver)
     assert_rows(stored(spark, fragmented), rows)
+    assert data_files(fragmented.silver) == left_behind, "reading must not move any file"
 
     later = silver_rows(spark, figure("202502", 9, MAR), figure("202503", 9, APR))
     write_silver(later, fragmented, SALES_CHANNELS, overwrite=False)

@@ -10,7 +10,7 @@ from tourlake.plans.silver import read_silver, silver_path
 from tourlake.session import local_table, shuffle_partitions
 from tourlake.sources.lake import Lake
 from tourlake.sources.scratch import materialize, temporary_folder
-from tourlake.sources.tables import swap_partitions
+from tourlake.sources.tables import finish_swap, swap_partitions
 
 
 def _with_file(table: DataFrame) -> DataFrame:
@@ -38,6 +38,7 @@ def compact_silver(spark: SparkSession, lake: Lake, feed: Feed, rows_per_file: i
     tasks as it gets files. A stop at any point loses and doubles no row. Returns ``files_before``
     and ``files_after`` for every date.
     """
+    finish_swap(spark, silver_path(lake, feed))
     table = read_silver(spark, lake, feed)
     with temporary_folder(spark, "compact") as work:
         packs = materialize(_plan_packs(table, rows_per_file), work)

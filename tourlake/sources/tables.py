@@ -52,14 +52,17 @@ def read_history(spark: SparkSession, path: str, schema: StructType) -> DataFram
     """
     if not files.exists(spark, path):
         return empty_table(spark, schema)
-    _finish_swap(spark, path)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    table = spark.read.schema(schema).parquet(path)
+    for folder in _caught_in_swap(spark, path):
+        waiting = spark.read.schema(schema).option("basePath", f"{path}/{_INCOMING}").parquet(folder.path)
+        table = table.unionByName(waiting)
+    return table.select(*schema.names)
 
 
 def partition_folders(spark: SparkSession, path: str, by: str) -> dict[str | None, str]:
     """The folder of each stored value of the partition column, as its name spells the value."""
-    _finish_swap(spark, path)
-    named = (entry for entry in files.list_folder(spark, path) if entry.name.startswith(f"{by}="))
+    entries = [*files.list_folder(spark, path), *_caught_in_swap(spark, path)]
+    named = (entry for entry in entries if entry.name.startswith(f"{by}="))
     folders = {entry.name.partition("=")[2]: entry.path for entry in named}
     return {None if value == _NULL_FOLDER else value: folder for value, folder in folders.items()}
 
@@ -77,7 +80,7 @@ def arrange(df: DataFrame, by: str, cluster: bool = False) -> DataFrame:
 
 
 def _overwrite_folders(df: DataFrame, path: str, *levels: str) -> None:
-    _finish_swap(df.sparkSession, path)
+    finish_swap(df.sparkSession, path)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*levels).parquet(path)
 
@@ -98,7 +101,7 @@ def write_clustered(df: DataFrame, path: str, by: str) -> None:
 
 def append_partitions(df: DataFrame, path: str, by: str) -> None:
     """Add rows to their partitions. No stored file is touched."""
-    _finish_swap(df.sparkSession, path)
+    finish_swap(df.sparkSession, path)
     arrange(df, by).write.mode("append").partitionBy(by).parquet(path)
 
 
@@ -106,28 +109,43 @@ def swap_partitions(df: DataFrame, path: str, by: str, rows_per_file: int) -> No
     """``replace_partitions`` for rows that exist nowhere but in the partitions that they replace.
 
     The new folders are written in full before any is put in place, and the old ones are kept under
-    ``_replaced``. A stop during the write changes nothing. After a later stop, the next job that
-    opens the table completes the swap.
+    ``_replaced``. A stop during the write changes nothing. After a later stop, ``read_history``
+    still finds every row, and the next writer completes the swap.
     """
     spark, incoming = df.sparkSession, f"{path}/{_INCOMING}"
-    _finish_swap(spark, path)
+    finish_swap(spark, path)
     writer = df.write.options(partitionOverwriteMode="static", maxRecordsPerFile=rows_per_file)
     writer.mode("overwrite").partitionBy(by).parquet(incoming)
     files.write_file(spark, f"{incoming}/{_READY}")
-    _finish_swap(spark, path)
+    finish_swap(spark, path)
 
 
-def _finish_swap(spark: SparkSession, path: str) -> None:
-    incoming = f"{path}/{_INCOMING}"
-    if not files.exists(spark, f"{incoming}/{_READY}"):
+def _swap_is_under_way(spark: SparkSession, path: str) -> bool:
+    return files.exists(spark, f"{path}/{_INCOMING}/{_READY}")
+
+
+def _incoming_folders(spark: SparkSession, path: str) -> list[files.Entry]:
+    return [entry for entry in files.list_folder(spark, f"{path}/{_INCOMING}") if entry.is_folder]
+
+
+def _caught_in_swap(spark: SparkSession, path: str) -> list[files.Entry]:
+    """The new folder, if any, whose old one has been moved away but which is not yet in place."""
+    if not _swap_is_under_way(spark, path):
+        return []
+    return [new for new in _incoming_folders(spark, path) if not files.exists(spark, f"{path}/{new.name}")]
+
+
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Put in place the folders that ``swap_partitions`` has written. Only the writer may do so."""
+    if not _swap_is_under_way(spark, path):
         return
     replaced = new_folder(spark, "swap", f"{path}/{_REPLACED}")
-    for new in [entry for entry in files.list_folder(spark, incoming) if entry.is_folder]:
+    for new in _incoming_folders(spark, path):
         live = f"{path}/{new.name}"
         if files.exists(spark, live):
             files.rename(spark, live, f"{replaced}/{new.name}")
         files.rename(spark, new.path, live)
-    files.rename(spark, f"{incoming}/{_READY}", f"{replaced}/{_READY}")
+    files.rename(spark, f"{path}/{_INCOMING}/{_READY}", f"{replaced}/{_READY}")
 
 
 def empty_partitions(
@@ -137,6 +155,7 @@ def empty_partitions(
     wanted = set(values)
     if not wanted:
         return
+    finish_swap(spark, path)
     nothing = empty_table(spark, schema).drop(by)
     stored = [folder for value, folder in partition_folders(spark, path, by).items() if value in wanted]
     run_each(spark, lambda folder: nothing.write.mode("overwrite").parquet(folder), stored)
