@@ -38,7 +38,7 @@ def repair_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
     recovered = outcomes.where(F.col("field_values").isNotNull()).select(
         "dataset", INGESTION_DATE, F.concat(INPUT_FILE, F.lit(REPAIRED)).alias(INPUT_FILE), "field_values"
     )
-    lacking = recovered.exceptAll(bronze.where(replayed).select(*recovered.columns))
+    lacking = _not_yet_replayed(recovered, bronze.where(replayed).select(*recovered.columns))
     lacking = materialize(lacking.hint("rebalance", INPUT_FILE).sortWithinPartitions(INPUT_FILE))
     run_each(spark, lambda delivery: _append(lacking, lake, delivery), _deliveries_in(lacking))
 
@@ -55,6 +55,12 @@ def _deliveries_in(rows: DataFrame) -> list[Row]:
     return rows.select("dataset", INGESTION_DATE, INPUT_FILE).distinct().collect()
 
 
+def _not_yet_replayed(recovered: DataFrame, replayed: DataFrame) -> DataFrame:
+    """Subtracting makes all copies of a row in one task, so it is done only where it has to be."""
+    begun = F.col(INPUT_FILE).isin([delivery[INPUT_FILE] for delivery in _deliveries_in(replayed)])
+    return recovered.where(~begun).unionByName(recovered.where(begun).exceptAll(replayed))
+
+
 def _append(rows: DataFrame, lake: Lake, delivery: Row) -> None:
     """Add one delivery's recovered rows to its bronze folder, under that folder's own columns."""
     dataset, day, source = delivery
