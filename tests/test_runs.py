@@ -78,6 +78,14 @@ def test_a_correction_without_records_empties_its_date_and_no_other(spark, two_m
     assert data_files(snapshot_folder(two_months.bronze, "Vertriebskanal", FEB)) == february
 
 
+def test_a_correction_that_fails_leaves_nothing_of_the_earlier_version(spark, two_months):
+    run_landing(spark, two_months)
+    land(two_months, "Vertriebskanal_20250109.csv", "Vertriebskanal", "Web")
+    run = run_delivery(spark, two_months, "Vertriebskanal", JAN)
+    assert (run.status, run.last_layer) == ("failed", "bronze")
+    assert_rows(read_fact(spark, two_months).select(BOOKING_MONTH, MOM_ABS), [("202501", None)])
+
+
 def test_an_empty_file_is_skipped_and_changes_nothing(spark, lake, caplog):
     land(lake, "Orte_20250109.csv", "Ort", "Köln")
     run_delivery(spark, lake, "Orte", JAN)
