@@ -1,11 +1,26 @@
 """Aligning word sequences by furthest-reaching diagonals, at a cost that grows with their differences."""
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
-# In an extension, an edit takes back as much as this many matching words have earned.
-_EDIT_PENALTY = 3
+from tourlake.llm.chaining import Match
+
+# An alignment has at most one edit in so many words, which is an identity of 0.8 or more.
+WORDS_PER_EDIT = 5
+# More edits than these between two matches mean that the texts have parted there.
+_MAX_GAP_EDITS = 8
 # An extension is given up once it has fallen this far below its best score.
-_MAX_DROP = 4 * _EDIT_PENALTY
+_MAX_DROP = 3 * WORDS_PER_EDIT
+
+
+class Alignment(NamedTuple):
+    """``words[start:end]`` is ``source[source_start:source_end]`` after at most ``edits`` edits."""
+
+    start: int
+    end: int
+    source_start: int
+    source_end: int
+    edits: int
 
 
 def _wavefronts(left: Sequence, right: Sequence) -> Iterator[dict[int, int]]:
@@ -45,9 +60,36 @@ def extend(left: Sequence, right: Sequence) -> tuple[int, int, int]:
     best_score, best = 0, (0, 0, 0)
     for edits, front in enumerate(_wavefronts(left, right)):
         for diagonal, reach in list(front.items()):
-            score = min(reach, reach + diagonal) - edits * _EDIT_PENALTY
+            score = min(reach, reach + diagonal) - edits * WORDS_PER_EDIT
             if score > best_score:
                 best_score, best = score, (reach, reach + diagonal, edits)
             elif score <= best_score - _MAX_DROP:
                 del front[diagonal]
     return best
+
+
+def _bridged(words: Sequence, source: Sequence, chain: Sequence[Match]) -> Iterator[Alignment]:
+    """Check each match against the words themselves, and join matches across the gaps that align."""
+    piece = None
+    for match in chain:
+        if words[match.at : match.end] != source[match.source_at : match.source_end]:
+            continue
+        if piece:
+            bound = min(_MAX_GAP_EDITS, (match.end - piece.start) // WORDS_PER_EDIT - piece.edits)
+            edits = edit_distance(words[piece.end : match.at], source[piece.source_end : match.source_at], bound)
+            if edits <= bound:
+                piece = piece._replace(end=match.end, source_end=match.source_end, edits=piece.edits + edits)
+                continue
+            yield piece
+        piece = Alignment(match.at, match.end, match.source_at, match.source_end, 0)
+    if piece:
+        yield piece
+
+
+def align_chain(words: Sequence, source: Sequence, chain: Sequence[Match]) -> Iterator[Alignment]:
+    """The stretches of a chain that align, each extended in both directions as far as that pays."""
+    for start, end, source_start, source_end, edits in _bridged(words, source, chain):
+        back, source_back, back_edits = extend(words[:start][::-1], source[:source_start][::-1])
+        on, source_on, on_edits = extend(words[end:], source[source_end:])
+        edits += back_edits + on_edits
+        yield Alignment(start - back, end + on, source_start - source_back, source_end + source_on, edits)

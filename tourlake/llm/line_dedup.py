@@ -163,8 +163,10 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6) -> D
         return stored(repeats.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("line")).alias("repeated")))
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6) -> DataFrame:
-    """``docs`` with repeated lines taken out of ``text``, and their numbers from 0 as ``removed_lines``.
+def drop_repeated_lines(
+    docs: DataFrame, max_edits: int = 1, min_words: int = 6, report_as: str | None = "removed_lines"
+) -> DataFrame:
+    """``docs`` with repeated lines taken out of ``text``, and their numbers from 0 in a column ``report_as``.
 
     A line goes if an earlier one, in this or another document, is equal to it. It also goes if both have
     ``min_words`` words or more and differ by at most ``max_edits`` inserted, deleted or replaced words.
@@ -172,7 +174,7 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6)
     ordered by ``doc_id``, null last, and then by position. A line has about ``(2 * words) ** max_edits``
     variants, so a bound above 1 suits only short lines.
 
-    Every row stays, with all its other columns; one named ``removed_lines`` is replaced. Blank lines stay,
+    Every row stays, with all its other columns; one named like the report is replaced. Blank lines stay,
     a null text stays null, and a text that loses all lines becomes empty. Long lines count whole. Rows
     that repeat both id and text all get the same result; different texts under one id are ordered by a
     hash. An empty table gives no rows.
@@ -186,8 +188,5 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6)
 
     # As the one element of an array, the lines are split once and not once for each number.
     shortened = F.transform(F.array(F.split(text, "\n")), without_repeats)[0]
-    return unpacked(
-        found,
-        text=F.when(repeated.isNull(), text).otherwise(shortened),
-        removed_lines=F.coalesce(repeated, F.array().cast("array<int>")),
-    )
+    report = {report_as: F.coalesce(repeated, F.array().cast("array<int>"))} if report_as else {}
+    return unpacked(found, text=F.when(repeated.isNull(), text).otherwise(shortened), **report)

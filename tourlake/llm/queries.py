@@ -1,11 +1,16 @@
 """Every corpus operator, ready to run as ``job(spark, data_dir)`` over ``<data_dir>/<table>.parquet``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tourlake.llm.decontamination import find_leaks
+from tourlake.llm.language_id import identify_languages, train_text_model
 from tourlake.llm.line_dedup import drop_repeated_lines
 from tourlake.llm.packing import pack_documents
+from tourlake.llm.quality_classifier import score_documents, train_quality_model
+from tourlake.llm.quality_rules import POLICIES, ablations, apply_policy, build_ledger, read_ledger, write_ledger
 from tourlake.llm.simhash import simhash_components
+from tourlake.llm.substring_dedup import drop_repeated_passages
 from tourlake.llm.token_files import read_token_store, write_token_store
 from tourlake.llm.tokenizing import default_tokenizer
 from tourlake.sources.scratch import new_folder
@@ -19,6 +24,57 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """True for the third of the documents whose labels no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def _stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = new_folder(spark, "ledger")
+    write_ledger(build_ledger(read_table(spark, data_dir, "documents")), path)
+    return read_ledger(spark, path)
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's measurements, and its verdicts under the first and under the current policy."""
+    verdicts = apply_policy(_stored_ledger(spark, data_dir))
+    verdicts = verdicts.withColumn("base_failed", ~POLICIES[1].keeps(F.col("failure_bits")))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return verdicts.select(*first, *(name for name in verdicts.columns if name not in first))
+
+
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents and words each rule of the current policy alone keeps out."""
+    return ablations(_stored_ledger(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it holds and where."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, from a model that has not seen the held-out labels."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = score_documents(documents, train_quality_model(documents, training_labels(spark, data_dir)))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's language, with the text likelihoods learned from all documents."""
+    model = train_text_model(read_table(spark, data_dir, "documents"))
+    return identify_languages(read_table(spark, data_dir, "pages"), model)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier document has too."""
+    return drop_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 1,024 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), default_tokenizer(PACKING_TOKENIZER))

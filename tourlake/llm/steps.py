@@ -44,6 +44,11 @@ def document_key() -> list[Column]:
     return [F.coalesce(doc_id, F.lit(_LAST_ID)).alias("doc"), edition.alias("edition")]
 
 
+def doc_id_of(doc: Column) -> Column:
+    """The ``doc_id`` behind the key column ``doc``."""
+    return F.nullif(doc, F.lit(_LAST_ID))
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The ``DOCUMENT`` columns and a text that is never null."""
     return docs.select(*document_key(), text_or_empty("text").alias("text"))
