@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourlake.llm.steps import look_up, stored
+from tourlake.llm.steps import look_up_few, stored
 
 # What chat data sets call the three usual roles.
 ROLE_NAMES = {
@@ -157,7 +157,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     they are. Other fields and columns are ignored, and an empty table gives no rows.
     """
     catalog = schema_catalog(records, layouts).where(F.col("layout").isNotNull()).select("fingerprint", "layout")
-    matched = look_up(fingerprint_schemas(records, layouts).drop("paths"), stored(catalog), "fingerprint", "left")
+    matched = look_up_few(fingerprint_schemas(records, layouts).drop("paths"), stored(catalog), "fingerprint", "left")
     mapped = (
         F.when(F.col("layout") == layout.name, F.concat(*(part.turns(F.col("parsed")) for part in layout.parts)))
         for layout in layouts

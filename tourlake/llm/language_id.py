@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourlake.llm.arrays import LETTER, flat_bytes, reduce_runs
-from tourlake.llm.steps import look_up, stored, workspace
+from tourlake.llm.steps import look_up, look_up_few, stored, workspace
 from tourlake.llm.tasks import Batches, map_batches, map_texts, sliced, text_or_empty
 from tourlake.llm.web_pages import declared_language, domain_of, host_of, suffix_of, visible_text
 
@@ -189,9 +189,9 @@ def identify_languages(pages: DataFrame, model: TextModel, strength: float = 5.0
 
     with workspace(pages.sparkSession, "language-id") as store:
         rows = evidence = store(_evidence(pages, model))
-        for level in ("host", "domain", "suffix", "declared"):
+        for level, join in dict(host=look_up, domain=look_up, suffix=look_up_few, declared=look_up_few).items():
             totals = evidence.where(F.col(level).isNotNull()).groupBy(level).agg(tally.alias(f"{level}_votes"))
-            rows = look_up(rows, store(totals), level, "left")
+            rows = join(rows, store(totals), level, "left")
         overall = dict(evidence.groupBy(F.col("declared").isNotNull()).agg(tally).collect())
         declaring, silent = (np.array(overall.get(key, [0.0] * len(model.languages))) for key in (True, False))
         rows = rows.withColumns({"all_votes": F.lit((declaring + silent).tolist()), "declaring_votes": F.lit(declaring.tolist())})

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tourlake.llm.components import FOREST, connected_components, spanning_stars
-from tourlake.llm.steps import DOCUMENT, document_key, look_up, stored, unpacked, with_findings, workspace
+from tourlake.llm.steps import DOCUMENT, document_key, look_up, look_up_few, stored, unpacked, with_findings, workspace
 from tourlake.llm.tasks import Batches, map_batches, map_texts, whole_groups
 
 BITS = 64
@@ -88,7 +88,7 @@ def _tiles(cells: DataFrame, tile_rows: int, store) -> DataFrame:
     """
     blocks = F.ceil(F.count("*") / tile_rows).alias("blocks")
     crowded = store(cells.groupBy("cell").agg(blocks).where(F.col("blocks") > 2))
-    spread = look_up(cells, crowded, "cell", "left").select(
+    spread = look_up_few(cells, crowded, "cell", "left").select(
         "*",
         F.pmod(F.xxhash64("fingerprint"), "blocks").alias("own"),
         F.explode_outer(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),

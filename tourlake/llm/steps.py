@@ -57,10 +57,16 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str] | str, how: str = "inner") -> DataFrame:
     """Join many or wide rows to a stored table with one narrow row per key, without sorting them.
 
-    The table is broadcast only within the session's limit. Otherwise both sides are shuffled
-    straight into the join, which is the shape in which adaptive execution splits a hot key.
+    The table grows with the corpus, and is many times its compressed size in memory, so it is never
+    broadcast. Both sides are shuffled straight into the join, which is the shape in which adaptive
+    execution splits a hot key over many tasks.
     """
-    return rows.join(table.hint("broadcast" if fits_broadcast(table) else "shuffle_hash"), on, how)
+    return rows.join(table.hint("shuffle_hash"), on, how)
+
+
+def look_up_few(rows: DataFrame, table: DataFrame, on: Sequence[str] | str, how: str = "inner") -> DataFrame:
+    """``look_up`` in a stored table of few keys, which is broadcast if it is within the session's limit."""
+    return rows.join(F.broadcast(table), on, how) if fits_broadcast(table) else look_up(rows, table, on, how)
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:

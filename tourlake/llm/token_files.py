@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tourlake.llm.steps import look_up, workspace
+from tourlake.llm.steps import look_up, look_up_few, workspace
 from tourlake.llm.tasks import Batches, map_batches, sliced, text_or_empty
 from tourlake.llm.tokenizing import ENCODE_BYTES, ID, encoder_for, share_tokenizer
 from tourlake.sources import files
@@ -135,7 +135,7 @@ def _document_index(written: DataFrame, block_ids: int, store) -> DataFrame:
     before = F.sum("n_ids").over(Window.orderBy("shard")) - F.col("n_ids")
     offsets = store(totals.select("shard", before.alias("before")))
     start = F.col("start")
-    return look_up(written.select("shard", F.inline("documents")), offsets, "shard").select(
+    return look_up_few(written.select("shard", F.inline("documents")), offsets, "shard").select(
         "doc_id",
         (F.col("before") + start).alias("start"),
         "n_tokens",
