@@ -39,10 +39,10 @@ class Network:
         return sigmoid(self.logits(features) / self.temperature)
 
 
-def _fit(features: np.ndarray, labels: np.ndarray, seed: int) -> Network:
+def _fit(features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float, seed: int) -> Network:
     """Minimise the cross-entropy with Adam, at a rate that falls to zero."""
     random = np.random.default_rng(seed)
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
+    centre, scale = features.mean(axis=0), (features.std(axis=0) + 1e-3) / emphasis
     inputs = (features - centre) / scale
     weights = [
         random.normal(0, inputs.shape[1] ** -0.5, (inputs.shape[1], _HIDDEN_UNITS)),
@@ -80,13 +80,19 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return min(_TEMPERATURES, key=lambda t: np.sum(np.logaddexp(0, logits / t) - targets * logits / t)).item()
 
 
-def train_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Network:
-    """Fit on all rows. The temperature comes from each row's logit in a fit that left the row out."""
-    network = _fit(features, labels, seed)
+def train_network(
+    features: np.ndarray, labels: np.ndarray, emphasis: np.ndarray | float = 1.0, seed: int = 0
+) -> Network:
+    """Fit on all rows, with each feature scaled to the spread that ``emphasis`` gives it.
+
+    The temperature comes from each row's logit in a fit that left the row out.
+    """
+    network = _fit(features, labels, emphasis, seed)
     if len(labels) < _FOLDS:
         return network
     folds, logits = np.arange(len(labels)) % _FOLDS, np.zeros(len(labels))
     for fold in range(_FOLDS):
         left_out = folds == fold
-        logits[left_out] = _fit(features[~left_out], labels[~left_out], seed).logits(features[left_out])
+        without = _fit(features[~left_out], labels[~left_out], emphasis, seed)
+        logits[left_out] = without.logits(features[left_out])
     return replace(network, temperature=best_temperature(logits, labels))

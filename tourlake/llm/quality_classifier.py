@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tourlake.llm.network import Network, train_network
 from tourlake.llm.steps import DOCUMENT, document_key, keyed_texts, workspace
 from tourlake.llm.tasks import map_texts
-from tourlake.llm.word_vectors import FEATURES, learn_word_vectors, pool
+from tourlake.llm.word_vectors import FEATURE_WEIGHTS, FEATURES, learn_word_vectors, pool
 
 MAX_TRAINING_ROWS = 30_000
 
@@ -57,7 +57,7 @@ def train_quality_model(
     if not len(rows):
         return QualityModel(vectors, None)
     matrix = rows["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
-    return QualityModel(vectors, train_network(matrix, rows["quality"].to_numpy(), seed))
+    return QualityModel(vectors, train_network(matrix, rows["quality"].to_numpy(), FEATURE_WEIGHTS, seed))
 
 
 def score_documents(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

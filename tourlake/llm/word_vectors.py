@@ -18,6 +18,8 @@ from tourlake.llm.tasks import Batches, map_batches, sliced, text_or_empty
 DIMENSIONS = 64
 # The mean vector, the spread around it, three measures of how alike neighbours are, and the length.
 FEATURES = DIMENSIONS + 5
+# At full weight, the many dimensions of the mean let a network learn few labelled rows by heart.
+FEATURE_WEIGHTS = np.where(np.arange(FEATURES) < DIMENSIONS, 0.25, 1.0)
 
 # The entries of an index vector. Each takes its place from one byte of the word's hash.
 _INDEX_ENTRIES = (1, 1, -1, -1)
