@@ -107,6 +107,24 @@ def test_a_third_of_the_rows_in_one_group_are_spread_over_tasks(spark, hot_value
         assert largest_task_share(spread) < 0.2 < largest_task_share(gathered)
 
 
+def test_thousands_of_hot_groups_are_all_cut(spark):
+    numbers = spark.range(2_500 * 100, numPartitions=4)
+    rows = materialize(numbers.selectExpr("id % 2500 AS key", "id AS value"))
+    result = windows.with_previous(rows, ["key"], ["value"], "value", "previous")
+    assert result.where("previous <=> if(value < 2500, NULL, value - 2500)").count() == rows.count()
+    chunks = windows._with_chunks(rows, ["key"], ["value"], windows._draw_cuts(rows, ["key"], None))
+    assert chunks.groupBy("key", "_chunk").count().agg(F.max("count")).first()[0] <= 30
+
+
+def test_the_cuts_are_thinned_to_their_bound_in_bytes(spark, monkeypatch):
+    monkeypatch.setattr(windows, "MAX_CUT_BYTES", 1_000)
+    rows = skewed_rows(6)
+    df = local_table(spark, rows, SCHEMA)
+    cuts = windows._draw_cuts(df, ["key"], None).rows
+    assert 0 < cuts.selectExpr("sum(length(to_json(struct(*))))").first()[0] <= 1_000
+    assert_rows(windows.with_previous(df, ["key"], ["step"], "value", "answer"), brute_force(rows, previous))
+
+
 def test_as_of_join_takes_the_last_entry_that_is_not_later(spark):
     rows = [(key, number) for key, _, _, number in skewed_rows(4)]
     entries = [(key, step // 10 * 10, number) for key, step, _, number in skewed_rows(5) if step]

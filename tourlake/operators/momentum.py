@@ -24,7 +24,7 @@ from tourlake.names import (
 from tourlake.operators.columns import stamp_version
 from tourlake.operators.figures import delivery_days
 from tourlake.operators.joins import join_lookup
-from tourlake.operators.skew import HotKeys, hot_keys, is_hot
+from tourlake.operators.skew import HotKeys, hot_keys
 from tourlake.operators.windows import group_window, with_previous
 from tourlake.sources.scratch import materialize
 
@@ -94,8 +94,8 @@ def booking_momentum(
 def latest_momentum(silver: DataFrame, run_id: str) -> DataFrame:
     """The fact from each figure's latest delivery, so that a restatement is not taken for a change.
 
-    Ordinary series are partitioned once, for the window that finds the latest date and for the one
-    that follows. A figure in a hot series may be hot itself, so its date is aggregated and joined.
+    Without hot series, rows are partitioned once, for the window that finds the latest date and for the
+    one that follows. A figure in a hot series may be hot itself, so dates are then aggregated and joined.
     """
 
     def from_latest(dated: DataFrame, hot: HotKeys) -> DataFrame:
@@ -104,13 +104,12 @@ def latest_momentum(silver: DataFrame, run_id: str) -> DataFrame:
 
     hot = hot_keys(silver, CHANNEL_SLICE)
     latest = F.max(INGESTION_DATE)
-    ordinary = silver.where(~is_hot(CHANNEL_SLICE, hot)).repartition(*CHANNEL_SLICE)
-    fact = from_latest(ordinary.withColumn("_latest", latest.over(group_window(*FIGURE_KEY))), hot={})
     if not hot:
-        return fact
-    crowded = silver.where(is_hot(CHANNEL_SLICE, hot))
-    dates = materialize(crowded.groupBy(*FIGURE_KEY).agg(latest.alias("_latest")))
-    return fact.unionByName(from_latest(join_lookup(crowded, dates, FIGURE_KEY), hot))
+        by_series = silver.repartition(*CHANNEL_SLICE)
+        dated = by_series.withColumn("_latest", latest.over(group_window(*FIGURE_KEY)))
+        return from_latest(dated, hot)
+    dates = materialize(silver.groupBy(*FIGURE_KEY).agg(latest.alias("_latest")))
+    return from_latest(join_lookup(silver, dates, FIGURE_KEY), hot)
 
 
 def calendar_momentum(silver: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from tourlake.sources.scratch import materialize
 HOT_GROUP_ROWS = "spark.tourlake.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 
-# A group beyond the largest 2,000 holds under 0.05% of the rows and takes the ordinary route.
+# Joins salt this many groups at most, and adaptive execution splits those beyond. Windows cut every
+# hot group, listed or not.
 _MAX_HOT_GROUPS = 2_000
 _PROBES_PER_HOT_GROUP = 100
 _COPIES_PER_BLOCK = 50_000

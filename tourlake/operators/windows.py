@@ -5,24 +5,34 @@ drawn from it, and each chunk is a window partition that is told what came befor
 or not, take a single shuffle. A row's chunk follows from its values alone, so a retried task sends
 it where the lost one did.
 
-Order is ascending with nulls first, and null keys form a group like any other. Pass ``hot`` if the
-hot groups are known from a cheaper frame, or ``hot={}`` if no group can be large.
+Order is ascending with nulls first, and null keys form a group like any other. Pass the ``hot_keys`` of
+a cheaper frame as ``hot``, or ``hot={}`` if no group can be large: without any, no rows are drawn.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tourlake.functions.keys import fingerprint
 from tourlake.operators.joins import null_safe_join
-from tourlake.operators.skew import HotKeys, hot_group_rows, hot_keys, is_hot, split_off_copies
-from tourlake.sources.scratch import materialize
+from tourlake.operators.skew import HotKeys, hot_group_rows, split_off_copies
+from tourlake.session import fits_one_task
+from tourlake.sources.scratch import materialize, temporary_folder
 
 # Chunks vary in size, so on average they are kept well below the size of a hot group.
 _CHUNKS_PER_HOT_GROUP = 10
 # Bounds the broadcast. More hot rows make longer chunks, not more of them.
-_MAX_CUTS = 100_000
+MAX_CUT_BYTES = 32 << 20
+
+
+class _Cuts(NamedTuple):
+    """Stored rows at which to cut, their number, and fingerprints of those with a flood of exact copies."""
+
+    rows: DataFrame
+    count: int
+    copied: list[int]
 
 
 def group_window(*keys: str) -> WindowSpec:
@@ -48,12 +58,11 @@ def with_previous(
     A flood of exact copies cannot be cut, but all copies after the first follow their own value.
     """
     order = list(dict.fromkeys([*order, value]))
-    hot = hot_keys(df, keys) if hot is None else hot
-    if not hot:
+    cuts = _draw_cuts(df, keys, hot)
+    if not cuts:
         return df.withColumn(name, F.lag(value).over(group_window(*keys).orderBy(*order)))
 
-    cuts = _draw_cuts(df, keys, hot)
-    rows, copies = split_off_copies(df, _often_drawn(cuts))
+    rows, copies = split_off_copies(df, cuts.copied)
     previous = F.call_function("lag", F.col(value), F.lit(1), F.col("_cut")[value])
     return (
         _with_chunks(rows, keys, order, cuts)
@@ -129,13 +138,13 @@ def _accumulate(
     def up_to(last: int, window: WindowSpec) -> Column:
         return running.over(window.rowsBetween(Window.unboundedPreceding, last))
 
-    hot = hot_keys(df, keys) if hot is None else hot
-    if not hot:
+    cuts = _draw_cuts(df, keys, hot)
+    if not cuts:
         return df.withColumn(name, up_to(0, Window.partitionBy(*keys).orderBy(*order)))
 
-    chunks = _with_chunks(df, keys, order, _draw_cuts(df, keys, hot)).drop("_cut")
+    chunks = _with_chunks(df, keys, order, cuts).drop("_cut")
     carried = (
-        chunks.where(is_hot(keys, hot))
+        chunks.where("_is_cut")
         .groupBy(*keys, "_chunk")
         .agg(chunk_summary.alias(value))
         .withColumn(value, up_to(-1, Window.partitionBy(*keys).orderBy("_chunk")))
@@ -146,36 +155,50 @@ def _accumulate(
         chunks.unionByName(carried, allowMissingColumns=True)
         .withColumn(name, up_to(0, one_chunk))
         .where(F.col("_carried").isNull())
-        .drop("_chunk", "_carried")
+        .drop("_chunk", "_is_cut", "_carried")
     )
 
 
-def _draw_cuts(df: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Rows at which to cut the hot groups. They are stored, so that every use sees the same ones."""
-    wanted = _CHUNKS_PER_HOT_GROUP / hot_group_rows(df.sparkSession)
-    fraction = min(wanted, 0.5 * _MAX_CUTS / sum(hot.values()), 0.5)
-    drawn = df.where(is_hot(keys, hot)).sample(fraction, seed=0)
-    return materialize(drawn.limit(_MAX_CUTS))
-
-
-def _often_drawn(cuts: DataFrame) -> list[int]:
-    """Fingerprints of the rows whose exact copies would fill several chunks."""
-    draws = cuts.groupBy(fingerprint(*cuts.columns)).count()
-    return [row[0] for row in draws.where(F.col("count") >= _CHUNKS_PER_HOT_GROUP / 2).collect()]
+def _draw_cuts(df: DataFrame, keys: Sequence[str], hot: HotKeys | None) -> _Cuts | None:
+    """Rows at which to cut the hot groups, however many there are. One sample gives groups and rows.
 
-
-def _with_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame) -> DataFrame:
-    """Add ``_chunk``, the number of its group's cuts before a row, and ``_cut``, the last of them."""
+    The rows are stored, so that every use sees the same ones, and thinned until they are small enough.
+    """
+    may_be_hot = not fits_one_task(df) if hot is None else bool(hot)
+    if not may_be_hot:
+        return None
+    spark = df.sparkSession
+    fraction = min(_CHUNKS_PER_HOT_GROUP / hot_group_rows(spark), 0.5)
+    often = F.col("count") >= _CHUNKS_PER_HOT_GROUP / 2
+    with temporary_folder(spark, "sample") as work:
+        drawn = materialize(df.sample(fraction, seed=0), work)
+        crowded = drawn.groupBy(*keys).count().where(often)
+        rows = materialize(null_safe_join(drawn, crowded, keys, "left_semi"))
+    # As JSON, with its field names, a row is larger than in memory.
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))
+    while True:
+        alike = rows.groupBy(fingerprint(*rows.columns).alias("row"))
+        draws = alike.agg(F.count("*").alias("count"), size.alias("size"))
+        flooding = F.collect_list(F.when(often, F.col("row")))
+        count, total, copied = draws.agg(F.sum("count"), F.sum("size"), flooding).first()
+        if not count or total <= MAX_CUT_BYTES:
+            return _Cuts(rows, count, copied) if count else None
+        rows = materialize(rows.sample(0.9 * MAX_CUT_BYTES / total, seed=count))
+
+
+def _with_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: _Cuts) -> DataFrame:
+    """Add ``_chunk``, the number of its group's cuts before a row, the last ``_cut``, and ``_is_cut``."""
     others = [name for name in df.columns if name not in (*keys, *order)]
     tie_break = fingerprint(*others) if others else F.lit(0)
     position = F.struct(*order, tie_break.alias("_tie_break"))
-    per_group = cuts.groupBy(*keys).agg(F.sort_array(F.collect_set(position)).alias("_cuts"))
+    per_group = cuts.rows.groupBy(*keys).agg(F.sort_array(F.collect_set(position)).alias("_cuts"))
     rows = null_safe_join(df, F.broadcast(per_group), keys, "left").withColumns(
         {"_position": F.when(F.col("_cuts").isNotNull(), position), "_chunk": F.lit(0)}
     )
     chunk = F.col("_chunk")
     # A binary search, with one projection per halving so that it stays in generated code.
-    for bit in reversed(range(cuts.count().bit_length())):
+    for bit in reversed(range(cuts.count.bit_length())):
         passed = F.get("_cuts", chunk + 2**bit - 1) < F.col("_position")
         rows = rows.withColumn("_chunk", F.when(passed, chunk + 2**bit).otherwise(chunk))
-    return rows.select(*df.columns, chunk, F.get("_cuts", chunk - 1).alias("_cut"))
+    last_cut, is_cut = F.get("_cuts", chunk - 1), F.col("_cuts").isNotNull()
+    return rows.select(*df.columns, chunk, last_cut.alias("_cut"), is_cut.alias("_is_cut"))
