@@ -1,5 +1,6 @@
 """Building and refreshing the stored fact."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -100,3 +101,25 @@ def test_running_again_completes_a_refresh_that_never_began(spark, built, monkey
     assert_rows(
         changes(spark, built), [("202401", None, "first"), ("202404", 60, "again"), ("202405", None, "again")]
     )
+
+
+def test_a_withdrawn_date_is_never_the_version(spark, built):
+    gold.withdraw_deliveries(spark, built, [MAR])
+    assert_rows(gold.build_gold(spark, built).select(DATA_VERSION).distinct(), [("2025-02-09",)])
+
+
+def test_a_refresh_reads_no_older_month_and_computes_no_other_series(spark, built, monkeypatch):
+    gold.apply_deliveries(bronze_rows(spark, figure("202404", 1, APR, channel="Laden")), built)
+    # Opening a file that is spoilt like this would fail the refresh.
+    for path, _ in files_of(built, "202401") | files_of(built, "202403"):
+        path.write_bytes(b"no Parquet")
+    computed, compute = [], gold.booking_momentum
+
+    def counting(silver, run_id):
+        computed.append(silver.count())
+        return compute(silver, run_id)
+
+    monkeypatch.setattr(gold, "booking_momentum", counting)
+    gold.apply_deliveries(bronze_rows(spark, figure("202405", 75, date(2025, 5, 9))), built)
+    assert computed == [4]
+    assert_rows(gold.read_fact(spark, built, ["202404", "202405"]).select(MOM_ABS), [(None,), (40,), (5,)])

@@ -5,11 +5,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import FEB, JAN, data_files, land
+from tests.builders import CHANNEL_HEADER, FEB, JAN, MAR, bronze_rows, data_files, figure, land
 from tests.compare import assert_matches_sql, assert_rows
 from tourlake.names import BOOKING_ID, DATA_VERSION
+from tourlake.operators.momentum import booking_momentum
 from tourlake.plans import gold
 from tourlake.plans.bronze import stored_counts
+from tourlake.plans.compaction import compact_silver
+from tourlake.plans.feeds import SALES_CHANNELS
+from tourlake.plans.runner import run_delivery
+from tourlake.plans.silver import read_silver
 from tourlake.queries import streams
 from tourlake.session import local_table
 from tourlake.sources.inputs import SCHEMAS, read_input
@@ -89,6 +94,24 @@ def test_the_fact_is_right_in_any_order_and_across_a_crash(
     assert_matches_sql(gold.read_fact(spark, lake).drop(DATA_VERSION), streams.FEED_MOMENTUM_SQL, hostile_dir)
 
 
+def test_a_stream_shares_its_table_with_other_writers(spark, lake, progress, arrive, crash_after):
+    def stream(month, revenue):
+        rows = bronze_rows(spark, figure(month, revenue, JAN), figure(month, revenue + 1, FEB))
+        maintain_momentum(arrive(rows), lake, progress)
+
+    stream("202401", 10)
+    crash_after(gold, "refresh_gold", lambda: stream("202404", 40))
+    assert_rows(compact_silver(spark, lake, SALES_CHANNELS), [(JAN, 2, 1), (FEB, 2, 1)])
+    land(lake, "Vertriebskanal_20250309.csv", CHANNEL_HEADER, "Web;Paket;Air;202402;202507;1;20")
+    assert run_delivery(spark, lake, "Vertriebskanal", MAR).gold_rows == 1
+    stream("202403", 30)
+
+    silver = read_silver(spark, lake, SALES_CHANNELS)
+    assert silver.count() == 7
+    rebuilt = booking_momentum(silver, "rebuilt")
+    assert_rows(gold.read_fact(spark, lake).drop(DATA_VERSION), rebuilt.drop(DATA_VERSION))
+
+
 def test_later_rows_soften_and_then_clear_an_alert(spark, tmp_path, progress, arrive):
     alerts = VersionedTable(spark, str(tmp_path / "alerts"))
     for revenue, count, expected in [(None, 1, [("reject",)]), ("2", 9, [("hold",)]), ("2", 10, [])]:

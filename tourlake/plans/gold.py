@@ -11,10 +11,20 @@ from pyspark.sql.types import StructType
 
 from tourlake.functions.keys import fingerprint
 from tourlake.functions.text import matches
-from tourlake.names import BOOKING_MONTH, DATA_VERSION, INGESTION_DATE, INPUT_FILE, TRAVEL_MONTH
+from tourlake.names import (
+    BOOKING_MONTH,
+    CHANNEL_SLICE,
+    DATA_VERSION,
+    FIGURE_KEY,
+    INGESTION_DATE,
+    INPUT_FILE,
+    TRAVEL_MONTH,
+)
 from tourlake.operators.figures import delivery_days
+from tourlake.operators.joins import join_lookup
 from tourlake.operators.momentum import FACT_COLUMNS, booking_momentum
 from tourlake.operators.quality import fact_metrics
+from tourlake.operators.windows import group_window
 from tourlake.plans.feeds import SALES_CHANNELS
 from tourlake.plans.silver import empty_days, read_silver, write_silver
 from tourlake.sources import files
@@ -76,7 +86,9 @@ def read_fact(spark: SparkSession, lake: Lake, months: Months | None = None) ->
 
 
 def _latest_delivery(spark: SparkSession, lake: Lake) -> str:
-    return str(max(stored_days(spark, lake.silver, SALES_CHANNELS.dataset), default=""))
+    """The latest ingestion date that has rows. A withdrawn one still has its folder."""
+    days = reversed(stored_days(spark, lake.silver, SALES_CHANNELS.dataset))
+    return str(next((day for day in days if not _stored_rows(spark, lake, [day]).isEmpty()), ""))
 
 
 def build_gold(spark: SparkSession, lake: Lake, run_id: str | None = None) -> DataFrame:
@@ -108,16 +120,31 @@ def _travel_months_in(rows: DataFrame) -> Months | None:
     return [row[0] for row in found] if len(found) <= _MAX_LISTED_MONTHS else None
 
 
+def _series_rows(rows: DataFrame, series: DataFrame, travel_months: Months | None) -> DataFrame:
+    """The rows of some series. The filter on their travel months reaches the scan."""
+    scanned = rows if travel_months is None else rows.where(_is_one_of(TRAVEL_MONTH, travel_months))
+    return join_lookup(scanned, series, CHANNEL_SLICE, "left_semi")
+
+
+def _reached_months(moved: DataFrame, fresh: DataFrame) -> Months:
+    """The month folders of the moved figures, and of the figure that follows each in its series."""
+    present = fresh.withColumn(BOOKING_MONTH, F.coalesce(_UNFIT_MONTH, BOOKING_MONTH)).select(*FIGURE_KEY)
+    gone_or_new = moved.withColumns({BOOKING_MONTH: F.nullif(BOOKING_MONTH, F.lit("")), "moved": F.lit(True)})
+    figures = gone_or_new.unionByName(present, allowMissingColumns=True).groupBy(*FIGURE_KEY)
+    follows_moved = F.lag("moved").over(group_window(*CHANNEL_SLICE).orderBy(BOOKING_MONTH))
+    reached = figures.agg(F.max("moved").alias("moved")).withColumn("reached", F.col("moved") | follows_moved)
+    return [row[0] for row in _as_stored(reached.where("reached")).select(BOOKING_MONTH).distinct().collect()]
+
+
 def refresh_gold(
-    spark: SparkSession, lake: Lake, run_id: str | None = None, travel_months: Months | None = None
+    spark: SparkSession, lake: Lake, run_id: str | None = None, moved: DataFrame | None = None
 ) -> None:
     """Make the fact equal to a full rebuild, rewriting only booking months in which a row changes.
 
-    No series spans two travel months, so naming those in which silver changed confines the work
-    to them by a filter on the scan. Without them everything is compared, which also mends whatever
-    an interrupted run left behind.
+    ``moved`` has the figure keys of the rows that have entered or left silver. Only their series are then
+    computed, and only the months that they can change are read. Without it everything is compared,
+    which also mends whatever an interrupted run left behind.
     """
-    in_scope = F.lit(True) if travel_months is None else _is_one_of(TRAVEL_MONTH, travel_months)
     run_id = run_id or _latest_delivery(spark, lake)
     silver = read_silver(spark, lake, SALES_CHANNELS)
     if not files.exists(spark, fact_path(lake)):
@@ -125,9 +152,18 @@ def refresh_gold(
         return
     stored = _read_stored(spark, lake)
     with temporary_folder(spark, "refresh") as work:
-        fresh = materialize(_as_stored(booking_momentum(silver.where(in_scope), run_id)), work)
-        wanted = stored.where(~in_scope).unionByName(fresh)
-        changed = _changed_months(stored.where(in_scope), fresh)
+        if moved is None:
+            wanted = fresh = materialize(_as_stored(booking_momentum(silver, run_id)), work)
+            changed = _changed_months(stored, fresh)
+        else:
+            series = materialize(moved.select(*CHANNEL_SLICE).distinct(), work)
+            travel_months = _travel_months_in(series)
+            touched = materialize(_series_rows(silver, series, travel_months), work)
+            fresh = materialize(_as_stored(booking_momentum(touched, run_id)), work)
+            is_reached = _is_one_of(BOOKING_MONTH, _reached_months(moved, fresh))
+            reached = stored.where(is_reached)
+            wanted = join_lookup(reached, series, CHANNEL_SLICE, "left_anti").unionByName(fresh)
+            changed = _changed_months(_series_rows(reached, series, travel_months), fresh.where(is_reached))
         if not changed:
             return
         rewritten = wanted.where(_is_one_of(BOOKING_MONTH, changed))
@@ -162,13 +198,14 @@ def changing_silver(moving: DataFrame, lake: Lake, run_id: str | None = None) ->
     no longer knows which rows moved then, and so compares everything.
     """
     spark, behind = moving.sparkSession, f"{lake.gold}/_refreshes/due"
-    if files.exists(spark, behind):
-        travel_months = None
-    else:
-        travel_months = _travel_months_in(moving)
-        files.write_file(spark, behind)
-    yield
-    refresh_gold(spark, lake, run_id, travel_months)
+    with temporary_folder(spark, "moved") as work:
+        if files.exists(spark, behind):
+            moved = None
+        else:
+            moved = materialize(moving.select(*FIGURE_KEY).distinct(), work)
+            files.write_file(spark, behind)
+        yield
+        refresh_gold(spark, lake, run_id, moved)
     files.rename(spark, behind, new_folder(spark, "done", f"{lake.gold}/_refreshes"))
 
 

@@ -16,6 +16,7 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Spark's readers skip names that start with an underscore.
 _INCOMING = "_incoming"
 _REPLACED = "_replaced"
+_BATCHES = "_batches"
 _READY = "_ready"
 _SCHEMA = "_schema.json"
 
@@ -79,19 +80,19 @@ def arrange(df: DataFrame, by: str, cluster: bool = False) -> DataFrame:
     return df.hint("rebalance", by) if cluster else df
 
 
-def _overwrite_folders(df: DataFrame, path: str, *levels: str) -> None:
+def _overwrite_folders(df: DataFrame, path: str, by: str) -> None:
     finish_swap(df.sparkSession, path)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*levels).parquet(path)
+    writer.partitionBy(by).parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, by: str, *inner: str) -> None:
+def replace_partitions(df: DataFrame, path: str, by: str) -> None:
     """Replace the partitions that occur in ``df``, and leave the files of all others untouched.
 
     Meant for rows that already arrive grouped by partition, as deliveries do: there is no shuffle
-    at scale. ``inner`` names further partition columns below ``by``.
+    at scale.
     """
-    _overwrite_folders(arrange(df, by), path, by, *inner)
+    _overwrite_folders(arrange(df, by), path, by)
 
 
 def write_clustered(df: DataFrame, path: str, by: str) -> None:
@@ -105,6 +106,27 @@ def append_partitions(df: DataFrame, path: str, by: str) -> None:
     arrange(df, by).write.mode("append").partitionBy(by).parquet(path)
 
 
+def append_once(df: DataFrame, path: str, by: str, batch: str, *sort_by: str) -> None:
+    """``append_partitions`` that adds a ``batch`` only once, however often it is called or stopped.
+
+    The files are written in full under the batch's name and then moved into their partitions. The mark
+    that they were written stays, so a repeat adds nothing even after a compaction.
+    """
+    spark, staged = df.sparkSession, f"{path}/{_BATCHES}/{batch}"
+    finish_swap(spark, path)
+    if not files.exists(spark, f"{staged}/{_READY}"):
+        in_order = arrange(df, by).sortWithinPartitions(by, *sort_by)
+        writer = in_order.write.option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").partitionBy(by).parquet(staged)
+        files.write_file(spark, f"{staged}/{_READY}")
+
+    def publish(folder: files.Entry) -> None:
+        for file in files.list_folder(spark, folder.path):
+            files.rename(spark, file.path, f"{path}/{folder.name}/{file.name}")
+
+    run_each(spark, publish, (entry for entry in files.list_folder(spark, staged) if entry.is_folder))
+
+
 def swap_partitions(df: DataFrame, path: str, by: str, rows_per_file: int) -> None:
     """``replace_partitions`` for rows that exist nowhere but in the partitions that they replace.
 

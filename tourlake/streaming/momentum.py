@@ -1,28 +1,27 @@
 """Keeping silver and the month-over-month fact current from a stream of bronze rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tourlake.names import INGESTION_DATE
+from tourlake.names import INGESTION_DATE, TRAVEL_MONTH
 from tourlake.plans.feeds import SALES_CHANNELS
 from tourlake.plans.gold import changing_silver
 from tourlake.plans.silver import silver_path
 from tourlake.sources.lake import Lake
-from tourlake.sources.tables import replace_partitions
-from tourlake.streaming.runs import run_available
+from tourlake.sources.tables import append_once
+from tourlake.streaming.runs import run_available, stream_id
 
 
 def maintain_momentum(bronze: DataFrame, lake: Lake, checkpoint: str) -> None:
     """Add each batch of sales-channel rows to silver exactly once, and refresh the fact after it.
 
-    A batch has its own folder under each ingestion date, which a repeat replaces. The stream must
-    therefore be the only writer of the lake's sales-channel silver. No row is too late: it
-    changes its successor in whichever month that lies.
+    Silver keeps its usual layout, so batch loads and compactions can run while the stream is stopped. Its
+    files are sorted by travel month, by which later refreshes filter. No row is too late: it changes its
+    successor in whichever month that lies.
     """
 
     def add_batch(silver: DataFrame, batch_id: int) -> None:
-        batch = silver.withColumn("batch", F.lit(batch_id))
+        batch = f"{stream_id(silver.sparkSession, checkpoint)}-{batch_id}"
         with changing_silver(silver, lake, f"batch-{batch_id}"):
-            replace_partitions(batch, silver_path(lake, SALES_CHANNELS), INGESTION_DATE, "batch")
+            append_once(silver, silver_path(lake, SALES_CHANNELS), INGESTION_DATE, batch, TRAVEL_MONTH)
 
     run_available(SALES_CHANNELS.clean(bronze), checkpoint, add_batch)

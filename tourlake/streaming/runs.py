@@ -1,11 +1,13 @@
 """Running a stream over whatever has arrived since its last run."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tourlake.session import settings
+from tourlake.sources import files
 
 # Spark's file source ignores files that are a week older than the newest. Late files count here.
 ANY_FILE_AGE = "36500d"
@@ -27,6 +29,12 @@ def read_inbox(spark: SparkSession, folder: str, schema: StructType, batch_bytes
     return reader.parquet(folder)
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a started stream keeps across restarts. A new checkpoint has a new one."""
+    metadata = files.describe(spark, f"{checkpoint}/metadata")
+    return json.loads(files.read_start(spark, metadata.path, metadata.size))["id"]
+
+
 def run_available(
     stream: DataFrame,
     checkpoint: str,
