@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import FEB, JAN, MAR, figure, silver_rows
 from tests.compare import assert_matches_sql, assert_rows, connect
 from tourlake.names import AGENCY, BOOKING_MONTH, CHANNEL, FIGURE_KEY, INGESTION_DATE, REVENUE
-from tourlake.operators.dimensions import broken_keys, star_schema
+from tourlake.operators.dimensions import broken_keys, dimension_tables, keyed_fact
 from tourlake.plans.agencies import agency_periods, merge_agency_entries
 from tourlake.plans.cardinality import estimate_cardinality, summarize_deliveries
 from tourlake.plans.figures import merge_figures, store_figures
@@ -99,7 +99,8 @@ def test_a_key_that_was_issued_in_another_way_is_kept(spark, table_keyed_by):
 
 
 def test_keys_without_exactly_one_dimension_row_are_found(spark):
-    fact, tables = star_schema(silver_rows(spark, figure(None, 1, channel="")), CHANNEL_DIMENSIONS)
+    silver = silver_rows(spark, figure(None, 1, channel=""))
+    fact, tables = keyed_fact(silver, CHANNEL_DIMENSIONS), dimension_tables(silver, CHANNEL_DIMENSIONS)
     assert not set(FIGURE_KEY) & set(fact.columns)
     assert broken_keys(fact, tables, CHANNEL_DIMENSIONS).isEmpty()
 

@@ -1,6 +1,6 @@
 """Splitting a wide table into a fact and its dimensions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tourlake.functions.keys import surrogate_key
 from tourlake.operators.columns import merge_by_name
 from tourlake.operators.joins import join_lookup
+from tourlake.sources.scratch import materialize
 
 MEMBER = "member"
 MEMBER_KEY = "member_key"
@@ -16,36 +17,43 @@ MEMBER_KEY = "member_key"
 Dimensions = Mapping[str, Mapping[str, str]]
 
 
-def _values_of(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    return df.select(F.explode(F.array(*columns)).alias(name))
+def _distinct_values(df: DataFrame, columns: Mapping[str, Iterable[str]], name: str) -> DataFrame:
+    """Each ``dimension`` with the different values of its columns, from one scan for all of them."""
+    pairs = (
+        F.struct(F.lit(dimension).alias("dimension"), F.col(source).alias(name))
+        for dimension, sources in columns.items()
+        for source in sources
+    )
+    return df.select(F.inline(F.array(*pairs))).distinct()
 
 
-def star_schema(df: DataFrame, dimensions: Dimensions) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The fact, with keys in place of members, and each dimension with one row per member.
+def keyed_fact(df: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The fact, with keys in place of members.
 
     Keys are hashes of the members, null included, so the fact needs neither a join nor a shuffle
     and every rebuild gives the same keys.
     """
     sources = {key: source for roles in dimensions.values() for key, source in roles.items()}
     others = [name for name in df.columns if name not in sources.values()]
-    fact = df.select(*(surrogate_key(source).alias(key) for key, source in sources.items()), *others)
-    tables = {
-        name: _values_of(df, list(roles.values()), MEMBER)
-        .distinct()
-        .select(surrogate_key(MEMBER).alias(MEMBER_KEY), MEMBER)
-        for name, roles in dimensions.items()
-    }
-    return fact, tables
+    return df.select(*(surrogate_key(source).alias(key) for key, source in sources.items()), *others)
+
+
+def dimension_tables(df: DataFrame, dimensions: Dimensions, work: str | None = None) -> dict[str, DataFrame]:
+    """Each dimension with one row per member."""
+    sources = {name: roles.values() for name, roles in dimensions.items()}
+    members = materialize(_distinct_values(df, sources, MEMBER), work)
+    keyed = members.withColumn(MEMBER_KEY, surrogate_key(MEMBER))
+    return {name: keyed.where(F.col("dimension") == name).select(MEMBER_KEY, MEMBER) for name in dimensions}
 
 
 def broken_keys(fact: DataFrame, tables: Mapping[str, DataFrame], dimensions: Dimensions) -> DataFrame:
     """The keys that do not have exactly one row in their dimension."""
-    sides = []
-    for name, roles in dimensions.items():
-        used = _values_of(fact, list(roles), MEMBER_KEY)
-        issued = tables[name].select(MEMBER_KEY, F.lit(1).alias("issued"))
-        sides.append(merge_by_name([used, issued]).withColumn("dimension", F.lit(name)))
-    counted = merge_by_name(sides).groupBy("dimension", MEMBER_KEY).agg(F.count("issued").alias("rows"))
+    issued = (
+        tables[name].select(F.lit(name).alias("dimension"), MEMBER_KEY, F.lit(1).alias("issued"))
+        for name in dimensions
+    )
+    both = merge_by_name([_distinct_values(fact, dimensions, MEMBER_KEY), *issued])
+    counted = both.groupBy("dimension", MEMBER_KEY).agg(F.count("issued").alias("rows"))
     return counted.where(F.col("rows") != 1)
 
 

@@ -1,4 +1,4 @@
-"""Realigning records that have one field too many or too few."""
+"""Realigning records that have lost or gained fields at one place."""
 
 import math
 
@@ -21,11 +21,12 @@ def realign_records(malformed: DataFrame, good: DataFrame, min_odds: float = 5.0
     """Find where each distinct malformed record went wrong, from the good rows of its file.
 
     Both frames have ``input_file`` and ``field_values`` of the header's length, and ``malformed``
-    has ``raw_record``. Every place at which a field can have been lost or split is scored by how
+    has ``raw_record``. Every place at which fields can have been lost or split is scored by how
     usual the other fields then are in their columns. The best reading is taken only if it is
     ``min_odds`` times as likely as any other, because a wrong figure is worse than a missing one.
 
     ``outcome`` names the repair, or is ``ambiguous`` or ``unrecoverable`` with null ``field_values``.
+    What has lost half of its fields, or has twice too many, is a footer or the like and no damaged row.
     """
     records = materialize(
         malformed.select(*RECORD, F.size("field_values").alias("width"))
@@ -33,7 +34,7 @@ def realign_records(malformed: DataFrame, good: DataFrame, min_odds: float = 5.0
         .withColumn("fields", split_fields("raw_record"))
         .withColumn("lacking", F.col("width") - F.size("fields"))
     )
-    near_miss = F.abs("lacking") == 1
+    near_miss = F.abs("lacking") < F.least("width", F.size("fields"))
     fits = (
         _score_fields(records.where(near_miss), good)
         .groupBy(*RECORD, "fields", "lacking")
@@ -90,7 +91,7 @@ def _score_fields(records: DataFrame, good: DataFrame) -> DataFrame:
 
 def _readings() -> Column:
     """All admissible readings of a record, as an array of ``(score, repair, values)``."""
-    fields, count = F.col("fields"), F.size("fields")
+    fields, count, lacking = F.col("fields"), F.size("fields"), F.col("lacking")
 
     def reading(repair: str, kept: Column, moved_from: Column, values: Column) -> Column:
         used = F.filter(
@@ -101,22 +102,23 @@ def _readings() -> Column:
         return F.struct(score.alias("score"), F.lit(repair).alias("repair"), values.alias("values"))
 
     def splice(kept: Column, middle: Column, resume: Column) -> Column:
-        return F.concat(F.slice(fields, 1, kept), F.array(middle), F.slice(fields, resume + 1, count))
+        return F.concat(F.slice(fields, 1, kept), middle, F.slice(fields, resume + 1, count))
 
     def lost_at(place: Column) -> Column:
-        return reading("inserted_missing_field", place, place, splice(place, F.lit(""), place))
+        gap = F.array_repeat(F.lit(""), lacking)
+        return reading("inserted_missing_field", place, place, splice(place, gap, place))
 
     def surplus_at(place: Column) -> Column:
-        left, right = F.get(fields, place - 1), F.get(fields, place)
-        joined = splice(place - 1, F.concat_ws(SEPARATOR, left, right), place + 1)
+        pieces, resume = F.slice(fields, place, 1 - lacking), place - lacking
+        joined = splice(place - 1, F.array(F.array_join(pieces, SEPARATOR)), resume)
         return F.when(
-            (place == count - 1) & (right == ""),
+            (resume == count) & F.forall(F.slice(fields, place + 1, -lacking), lambda piece: piece == ""),
             reading("dropped_trailing_separator", place, count, F.slice(fields, 1, place)),
         ).when(
-            left.rlike(r"\p{L}") & right.rlike(r"\p{L}"),
-            reading("joined_split_field", place, place + 1, joined),
+            F.forall(pieces, lambda piece: piece.rlike(r"\p{L}")),
+            reading("joined_split_field", place, resume, joined),
         )
 
     too_short = F.transform(F.sequence(F.lit(0), count), lost_at)
-    too_long = F.array_compact(F.transform(F.sequence(F.lit(1), count - 1), surplus_at))
-    return F.when(F.col("lacking") > 0, too_short).otherwise(too_long)
+    too_long = F.array_compact(F.transform(F.sequence(F.lit(1), count + lacking), surplus_at))
+    return F.when(lacking > 0, too_short).otherwise(too_long)

@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from tourlake.functions.keys import surrogate_key
 from tourlake.names import AIRLINE, BOOKING_MONTH, CHANNEL, INGESTION_DATE, PRODUCT, TRAVEL_MONTH
-from tourlake.operators.dimensions import MEMBER, MEMBER_KEY, Dimensions, broken_keys, star_schema
+from tourlake.operators.dimensions import (
+    MEMBER,
+    MEMBER_KEY,
+    Dimensions,
+    broken_keys,
+    dimension_tables,
+    keyed_fact,
+)
 from tourlake.operators.joins import null_safe_join
 from tourlake.session import run_each, run_together
+from tourlake.sources.scratch import temporary_folder
 from tourlake.sources.tables import read_history, replace_partitions, write_table
 from tourlake.sources.versions import VersionedTable
 
@@ -27,14 +35,16 @@ def publish_star(
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Write ``fact`` and one ``dim_<name>`` per dimension, check their keys, and return them."""
     spark = silver.sparkSession
-    fact, tables = star_schema(silver, dimensions)
+    fact = keyed_fact(silver, dimensions)
 
     def store_fact() -> DataFrame:
         replace_partitions(fact, f"{folder}/fact", INGESTION_DATE)
         return read_history(spark, f"{folder}/fact", fact.schema)
 
     def store_dimensions() -> dict[str, DataFrame]:
-        stored = run_each(spark, lambda name: write_table(tables[name], f"{folder}/dim_{name}"), tables)
+        with temporary_folder(spark, "members") as work:
+            tables = dimension_tables(silver, dimensions, work)
+            stored = run_each(spark, lambda name: write_table(tables[name], f"{folder}/dim_{name}"), tables)
         return dict(zip(tables, stored))
 
     stored_fact, stored_tables = run_together(spark, store_fact, store_dimensions)

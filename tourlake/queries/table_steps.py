@@ -22,6 +22,7 @@ from tourlake.operators import cleaning, columns, joins, momentum, quality
 from tourlake.operators.figures import delivery_days
 from tourlake.operators.momentum import SERIES_ORDER
 from tourlake.plans.feeds import AIRPORT_ROUTES, SALES_CHANNELS, TOUR_OPERATORS
+from tourlake.plans.gold import build_gold
 from tourlake.plans.silver import read_silver
 from tourlake.queries import sql
 from tourlake.queries.momentum import MANUAL_RUN
@@ -191,8 +192,8 @@ STAMPED_HISTORY_SQL = "SELECT *, 'manual-run' AS data_version FROM channel_histo
 
 
 def fact_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows in the month-over-month fact."""
-    return quality.fact_metrics(momentum.booking_momentum(_history(spark, data_dir), MANUAL_RUN))
+    """The number of rows that the month-over-month fact has once it is stored."""
+    return quality.fact_metrics(build_gold(spark, lake_with_history(spark, data_dir)))
 
 
 FACT_SIZE_SQL = f"SELECT count(*) AS row_count FROM {sql.with_changes('channel_history')}"
