@@ -28,20 +28,23 @@ def _repaired(text: Column) -> Column:
     return repair_all(text)
 
 
+def cleaned_label(text: Column) -> Column:
+    """The repaired text's letters and digits with single spaces between them, or null if it has none."""
+    return F.nullif(F.trim(F.regexp_replace(_repaired(text), r"[^\p{L}\p{Nd}]+", " ")), F.lit(""))
+
+
 def label_spellings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct ``raw_value`` of the columns with its ``cleaned`` and ``standard`` form.
 
-    Cleaning keeps letters and digits with single spaces between them. Of the cleaned forms that
-    differ only in case, the most frequent is the standard. Python sees each spelling once, not
-    each row.
+    Of the cleaned forms that differ only in case, the most frequent is the standard. Python sees each
+    spelling once, not each row.
     """
-    words = F.trim(F.regexp_replace(_repaired(F.col("raw_value")), r"[^\p{L}\p{Nd}]+", " "))
     spellings = materialize(
         df.unpivot([], list(columns), "column_name", "raw_value")
         .dropna()
         .groupBy("column_name", "raw_value")
         .agg(F.count("*").alias("row_count"))
-        .withColumn("cleaned", F.nullif(words, F.lit("")))
+        .withColumn("cleaned", cleaned_label(F.col("raw_value")))
         .withColumn("folded", F.lower("cleaned"))
     )
     standards = (

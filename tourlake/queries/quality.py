@@ -1,30 +1,40 @@
 """Jobs that measure, gate and improve data quality."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourlake.names import (
+    AGENCY,
     AIRLINE,
     BRAND,
     CHANNEL_LABELS,
+    DESTINATION,
     FIGURE_KEY,
     GROUP,
+    HEAD_OFFICE,
     INGESTION_DATE,
+    ORIGIN,
     PASSENGERS,
     PRODUCT,
     RAW_BRAND,
     RAW_GROUP,
     REVENUE,
+    ROUTE_OPERATOR,
 )
 from tourlake.operators import anomalies, cleaning, figures, labels, quality
 from tourlake.operators.drift import distribution_drift
+from tourlake.operators.references import Reference, unknown_values
 from tourlake.operators.rules import apply_rules, suggest_rules
 from tourlake.plans.feeds import AIRPORT_ROUTES, SALES_CHANNELS
 from tourlake.plans.gates import gated_load, release_held
+from tourlake.plans.linking import link_routes, linked_totals
 from tourlake.plans.silver import read_silver
 from tourlake.queries import sql
 from tourlake.queries.staging import new_lake
 from tourlake.reports.channels import MAX_LABEL_LENGTH, lead_months, normal_yield_ranges, silver_rules
+from tourlake.session import local_table
 from tourlake.sources.inputs import read_input
 from tourlake.sources.scratch import new_folder
 from tourlake.sources.tables import write_clustered, write_table
@@ -152,28 +162,92 @@ def standardize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spellings
 
 
-LABEL_SPELLINGS_SQL = r"""
+LABEL_SPELLINGS_SQL = f"""
 WITH spellings AS (
     SELECT column_name, raw_value, count(*) AS row_count
     FROM (UNPIVOT channel_feed ON vertriebskanal, produkttyp, fluggesellschaft
           INTO NAME column_name VALUE raw_value)
     GROUP BY ALL
-), repaired AS (
-    SELECT *, coalesce(if(regexp_full_match(raw_value, '[\x00-\xff]+'), try(decode(unhex(array_to_string(
-                  [printf('%02x', unicode(c)) FOR c IN regexp_extract_all(raw_value, '(?s).')], '')))), NULL),
-                  raw_value) AS text
-    FROM spellings
-), cleaned AS (
-    SELECT * EXCLUDE (text),
-           nullif(trim(regexp_replace(nfc_normalize(text), '[^\p{L}\p{Nd}]+', ' ', 'g'), ' '), '') AS cleaned
-    FROM repaired
-)
+), cleaned AS (SELECT *, {sql.cleaned('raw_value')} AS cleaned FROM spellings)
 SELECT * EXCLUDE (total), first_value(cleaned) OVER (
            PARTITION BY column_name, lower(cleaned) ORDER BY total DESC, cleaned) AS standard
 FROM (SELECT *, sum(row_count) OVER (PARTITION BY column_name, cleaned) AS total FROM cleaned)
 """
 
 
+def link_route_operators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every route row with the brand and group of its operator, and total the rows by operator."""
+    routes, operators = (read_input(spark, data_dir, name) for name in ("route_feed", "operator_feed"))
+    return linked_totals(link_routes(routes, operators, new_folder(spark, "linked-routes")))
+
+
+LINKED_OPERATORS_SQL = f"""
+WITH spellings AS (
+    SELECT lower({sql.cleaned('name')}) AS brand, rv_konzern, sum(n) AS n
+    FROM (SELECT reiseveranstalter_marken_ebene AS name,
+                 nullif(trim(reiseveranstalter_konzern_ebene, ' '), '') AS rv_konzern, count(*) AS n
+          FROM operator_feed GROUP BY ALL)
+    GROUP BY ALL
+), brands AS (
+    SELECT brand, sum(n) AS total,
+           first(rv_konzern ORDER BY rv_konzern IS NULL, n DESC, rv_konzern) AS rv_konzern
+    FROM spellings GROUP BY brand
+), operators AS (
+    SELECT *, lower({sql.cleaned('operator')}) AS form
+    FROM (SELECT reiseveranstalter_x_trad_ AS operator, count(*) AS row_count,
+                 sum({sql.REVENUE})::DECIMAL(28,3) AS revenue
+          FROM route_feed GROUP BY ALL)
+)
+SELECT operator, brand, rv_konzern, row_count, revenue
+FROM operators LEFT JOIN brands ON starts_with(form || ' ', brand || ' ')
+QUALIFY row_number() OVER (PARTITION BY operator ORDER BY total DESC, length(brand) DESC) = 1
+"""
+
+
+def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the airports, operators, agencies and currencies that the data names and no master table has."""
+    table = partial(read_input, spark, data_dir)
+    routes, operators, events = table("route_feed"), table("operator_feed"), table("booking_events")
+    agencies, airports, rates = table("agency_feed"), table("airports"), table("fx_rates")
+    currencies = rates.select("waehrung").union(local_table(spark, [("EUR",)], "waehrung string"))
+    return unknown_values(
+        [
+            Reference(routes, ORIGIN, airports, "flughafen"),
+            Reference(routes, DESTINATION, airports, "flughafen"),
+            Reference(routes, ROUTE_OPERATOR, operators, RAW_BRAND),
+            Reference(events, AGENCY, agencies, AGENCY),
+            Reference(agencies, HEAD_OFFICE, agencies, AGENCY),
+            Reference(airports, "waehrung", currencies, "waehrung"),
+        ]
+    )
+
+
+def _unknown_values_sql(table: str, name: str, known: str) -> str:
+    return f"""
+SELECT '{name}' AS column_name, trim({name}::VARCHAR, ' ') AS missing_value, count(*) AS orphan_rows,
+       (SELECT count(*) FROM {table} WHERE trim({name}::VARCHAR, ' ') <> '') AS checked_rows
+FROM {table} ANTI JOIN ({known}) known(value) ON trim(value::VARCHAR, ' ') = trim({name}::VARCHAR, ' ')
+WHERE missing_value <> '' GROUP BY missing_value
+"""
+
+
+UNKNOWN_VALUES_SQL = "UNION ALL".join(
+    _unknown_values_sql(*reference)
+    for reference in [
+        ("route_feed", "abflughafen", "SELECT flughafen FROM airports"),
+        ("route_feed", "zielflughafen", "SELECT flughafen FROM airports"),
+        (
+            "route_feed",
+            "reiseveranstalter_x_trad_",
+            "SELECT reiseveranstalter_marken_ebene FROM operator_feed",
+        ),
+        ("booking_events", "agenturnummer", "SELECT agenturnummer FROM agency_feed"),
+        ("agency_feed", "zentrale", "SELECT agenturnummer FROM agency_feed"),
+        ("airports", "waehrung", "SELECT waehrung FROM fx_rates UNION SELECT 'EUR'"),
+    ]
+)
+
+
 def check_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many rows of each stored delivery fail each standing rule."""
     history = read_input(spark, data_dir, "channel_history")

@@ -15,6 +15,14 @@ def blank(text: str) -> str:
     return f"(coalesce(trim({text}, ' '), '') = '')"
 
 
+def cleaned(text: str) -> str:
+    """The letters and digits of a text that may once have been read in the wrong charset."""
+    digits = f"array_to_string([printf('%02x', unicode(c)) FOR c IN regexp_extract_all({text}, '(?s).')], '')"
+    reread = rf"if(regexp_full_match({text}, '[\x00-\xff]+'), try(decode(unhex({digits}))), NULL)"
+    words = rf"regexp_replace(nfc_normalize(coalesce({reread}, {text})), '[^\p{{L}}\p{{Nd}}]+', ' ', 'g')"
+    return f"nullif(trim({words}, ' '), '')"
+
+
 def valid_month(text: str) -> str:
     """The text is a valid month."""
     return f"coalesce(regexp_full_match({text}, '(19|20)[0-9][0-9](0[1-9]|1[0-2])'), false)"
@@ -157,8 +165,10 @@ GARBLED_REVENUE = (
 )
 NORMALIZED_REVENUE = ("contains(h, 'tsd_eur')", "contains(h, 'erloeswert')")
 
-# The archive as the tables ``files`` and ``records``, the latter without empty records.
-ARCHIVE = rf"""
+
+def archive(deliveries: str = "deliveries") -> str:
+    """The archive as the tables ``files`` and ``records``, the latter without empty records."""
+    return rf"""
 WITH lines AS (
     SELECT delivery_id, record_id, record_bytes AS bytes FROM delivery_records
     UNION ALL SELECT delivery_id, NULL, header_bytes FROM deliveries WHERE header_bytes IS NOT NULL
@@ -171,7 +181,7 @@ WITH lines AS (
                     [coalesce(try(decode(unhex(b))), chr(65533)) FOR b IN regexp_extract_all(hex(bytes),
                      '(?:C[2-9A-F]|D.)[89AB].|E.(?:[89AB].){{1,2}}|F[0-4](?:[89AB].){{1,3}}|..')], ''))
            END AS text
-    FROM lines JOIN deliveries USING (delivery_id)
+    FROM lines JOIN {deliveries} USING (delivery_id)
 ), split AS (
     SELECT *, [if(f LIKE '"%"', replace(f[2:-2], '\"', '"'), f) FOR f IN regexp_extract_all(
                    if(record_id IS NULL AND starts_with(text, chr(65279)), text[2:], text) || ';',
@@ -182,7 +192,7 @@ WITH lines AS (
            try_strptime(regexp_extract(file_name, '^[A-Za-z]+_((19|20)[0-9]{{6}})\.csv$', 1),
                         '%Y%m%d')::DATE AS ingestion_date,
            {with_revenue_name('fields', *MARKED_REVENUE)} AS bronze_headers
-    FROM deliveries LEFT JOIN (FROM split WHERE record_id IS NULL) USING (delivery_id)
+    FROM {deliveries} LEFT JOIN (FROM split WHERE record_id IS NULL) USING (delivery_id)
 ), files AS MATERIALIZED (
     SELECT *, headers IS NOT NULL AND ingestion_date IS NOT NULL AS loadable,
            loadable AND delivery_id = max(delivery_id) FILTER (loadable) OVER (PARTITION BY file_name)
@@ -200,3 +210,6 @@ WITH lines AS (
            delivery_id IN (SELECT delivery_id FROM decoded WHERE undecodable) AS undecodable
     FROM files
 )"""
+
+
+ARCHIVE = archive()
