@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.builders import CHANNEL_HEADER, OPERATOR_HEADER, ROUTE_HEADER
-from tourlake.functions.records import BYTE_ORDER_MARK
+from tourlake.functions.charsets import BYTE_ORDER_MARK
 from tourlake.sources.inputs import SCHEMAS
 
 ODD_LABELS = [

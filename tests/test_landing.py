@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import CHANNEL_HEADER, JAN, land
+from tests.builders import CHANNEL_HEADER, JAN, land, largest_task_share
 from tests.compare import assert_rows
 from tests.hostile_tables import Generator
-from tourlake.functions.records import BYTE_ORDER_MARK, LATIN_1
+from tourlake.functions.charsets import BYTE_ORDER_MARK, LATIN_1
 from tourlake.plans.audit import audit_deliveries
+from tourlake.plans.bronze import ingest_deliveries, read_quarantines
 from tourlake.session import settings
 from tourlake.sources import landing
 
@@ -17,6 +18,12 @@ NAME = "Orte_20250109.csv"
 SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": 20_000}
 
 
+@pytest.fixture(params=["128MB", "20KB"], ids=["one task", "many tasks"])
+def any_tasks(spark, request):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield
+
+
 def read(spark, lake, encoding=None):
     return landing.read_delivery(spark, lake.landing, "Orte", JAN, encoding)
 
@@ -38,6 +45,7 @@ def test_records_are_text_and_malformed_ones_keep_their_raw_form(spark, lake, li
     )
 
 
+@pytest.mark.usefixtures("any_tasks")
 def test_random_fields_make_the_round_trip(spark, lake):
     draw, quote = random.Random(1), Generator(seed=1).field
     characters = "a1 #'\\\t\r\0\x1a\x85ä;;\n\"\"\N{LINE SEPARATOR}\N{PALM TREE}" + BYTE_ORDER_MARK
@@ -51,10 +59,39 @@ def test_random_fields_make_the_round_trip(spark, lake):
     assert_rows(read(spark, lake), [(*row, None) for row in rows])
 
 
-def test_a_long_malformed_record_is_kept_whole(spark, lake):
-    record = f' {"x;" * 50_000}"{"y" * 1_500_000}\n"; '
-    land(lake, NAME, "k;v", "", record)
-    assert read(spark, lake).first()["_corrupt_record"] == record
+@pytest.mark.parametrize("block_bytes", [41, 1 << 27])
+def test_stray_quotes_cost_no_other_record_wherever_blocks_end(spark, lake, block_bytes):
+    expected = {
+        '1;5" disk;"a\nb"': ("1", '5" disk', "a\nb", None),
+        "plain;1;2": ("plain", "1", "2", None),
+        '2;"never closed': ("2", '"never closed', None, '2;"never closed'),
+        "plain;3;4": ("plain", "3", "4", None),
+        '3;"c;d";e': ("3", "c;d", "e", None),
+        '4;"f\nplain;1;2\n\nplain;5;6\ng";"h\ni"': ("4", "f\nplain;1;2\n\nplain;5;6\ng", "h\ni", None),
+        "k;v;w": ("k", "v", "w", None),
+        f'5;"{"j\n" * 50}";k': ("5", "j\n" * 50, "k", None),
+        '6;"open to the end': ("6", '"open to the end', None, '6;"open to the end'),
+        "plain;7;8": ("plain", "7", "8", None),
+    }
+    land(lake, NAME, "k;v;w", *expected)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        [delivery] = landing.examine(spark, landing.list_deliveries(spark, lake.landing))
+    assert delivery.contents[:2] == (8, 2)
+    assert_rows(landing.read_records(spark, delivery), list(expected.values()))
+
+
+def test_long_wide_and_oddly_ended_records_reach_the_quarantine_intact(spark, lake):
+    records = [f' {"x;" * 50_000}"{"y" * 1_500_000}\n"; ', ";" * 600_000, "1;2\r"]
+    land(lake, NAME, "k;v;w", "", *records, "a;b;c")
+    assert ingest_deliveries(spark, lake, landing.list_deliveries(spark, lake.landing)) == [(1, 3)]
+    assert_rows(read_quarantines(spark, lake).select("raw_record"), [(record,) for record in records])
+
+
+def test_a_header_is_read_to_its_end(spark, lake):
+    long_name = "n\n" * 1_000_000
+    land(lake, NAME, f'k;"{long_name}"', "a;1")
+    assert ingest_deliveries(spark, lake, landing.list_deliveries(spark, lake.landing)) == [(1, 0)]
+    assert landing.find_delivery(spark, lake.landing, "Orte", JAN).headers == ("k", long_name)
 
 
 @pytest.mark.parametrize(
@@ -65,6 +102,9 @@ def test_a_long_malformed_record_is_kept_whole(spark, lake):
         ("latin-1", None, "K\N{REPLACEMENT CHARACTER}ln"),
         ("utf-8", LATIN_1, "KÃ¶ln"),
         ("utf-16-le", "UTF-16LE", "Köln"),
+        ("utf-16", "UTF-16", "Köln"),
+        ("utf-32-be", "utf_32_be", "Köln"),
+        ("cp850", "IBM850", "Köln"),
     ],
 )
 def test_header_and_records_are_read_in_the_declared_charset(spark, lake, written, declared, expected):
@@ -72,6 +112,13 @@ def test_header_and_records_are_read_in_the_declared_charset(spark, lake, writte
     assert read(spark, lake, declared).first()[expected] == expected
 
 
+@pytest.mark.parametrize(("charset", "bad_bytes"), [("windows-1252", b"\x81"), ("UTF-16BE", b"\xd8\x00")])
+def test_bytes_that_a_charset_does_not_allow_are_replaced_and_reported(spark, lake, charset, bad_bytes):
+    Path(lake.landing, NAME).write_bytes("k;v\n5 €;".encode(charset) + bad_bytes + "x\n".encode(charset))
+    assert_rows(read(spark, lake, charset), [("5 €", "\N{REPLACEMENT CHARACTER}x", None)])
+    assert audit_deliveries(spark, lake.landing, charset).first().verdict == "bad_encoding"
+
+
 def test_a_byte_order_mark_is_not_part_of_the_first_header(spark, lake):
     land(lake, NAME, f"{BYTE_ORDER_MARK}k;v", "a;1")
     assert read(spark, lake).columns[:2] == ["k", "v"]
@@ -90,22 +137,35 @@ def test_a_folder_of_parts_reads_like_one_file(spark, lake):
     assert_rows(read(spark, lake), [("a", "1", None), ("b", "2", None), ("k", "v", None)])
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
-def test_a_large_file_is_read_by_many_tasks_with_the_same_records(spark, lake, line_end):
+@pytest.mark.parametrize(("line_end", "charset"), [("\n", "UTF-8"), ("\r\n", "UTF-8"), ("\n", "UTF-16LE")])
+def test_a_large_file_is_read_by_many_tasks_with_the_same_records(spark, lake, line_end, charset):
     generator = Generator(seed=7)
-    land(lake, NAME, CHANNEL_HEADER, *(generator.record(7) for _ in range(1_500)), line_end=line_end)
-    by_one_task = read(spark, lake).collect()
+    records = [generator.record(7) for _ in range(1_500)]
+    land(lake, NAME, CHANNEL_HEADER, *records, line_end=line_end, charset=charset)
+    by_one_task = read(spark, lake, charset).collect()
+    assert len(by_one_task) == sum(map(bool, records))
     with settings(spark, SMALL_TASKS):
-        in_parts = read(spark, lake)
-        assert len(in_parts.inputFiles()) > 3
-        assert_rows(in_parts, by_one_task)
+        in_blocks = read(spark, lake, charset)
+        assert largest_task_share(in_blocks) < 1 / 3
+        assert_rows(in_blocks, by_one_task)
+
+
+def test_plain_lines_are_not_copied_to_scratch_space(spark, lake, tmp_path):
+    draw = random.Random(2)
+    source = land(lake, NAME, "k;v", '"a\nb";1', *(f"{draw.random()};{draw.random()}" for _ in range(50_000)))
+    landing.examine(spark, landing.list_deliveries(spark, lake.landing), str(tmp_path / "work"))
+    assert sum(path.stat().st_size for path in tmp_path.glob("work/*/part-*")) < source.stat().st_size / 50
 
 
-def test_a_large_file_is_copied_with_all_its_records(spark, lake, tmp_path):
+def test_a_large_file_is_copied_byte_for_byte_and_can_be_loaded(spark, lake, tmp_path):
     generator = Generator(seed=8)
-    land(lake, NAME, CHANNEL_HEADER, *(generator.record(7) for _ in range(1_500)))
+    marks = ["", BYTE_ORDER_MARK + "x;"]
+    source = land(lake, NAME, CHANNEL_HEADER, *(marks[n % 2] + generator.record(7) for n in range(1_500)))
+    source.write_bytes(BYTE_ORDER_MARK.encode() + source.read_bytes() + b"no line end \xff")
     with settings(spark, SMALL_TASKS):
         landing.copy_delivery(spark, landing.find_delivery(spark, lake.landing, "Orte", JAN), str(tmp_path))
+    parts = sorted(Path(tmp_path, NAME).iterdir())
+    assert len(parts) > 3 and b"".join(part.read_bytes() for part in parts) == source.read_bytes()
     assert_rows(landing.read_delivery(spark, str(tmp_path), "Orte", JAN), read(spark, lake))
 
 
@@ -118,7 +178,9 @@ def test_the_audit_gives_every_file_a_verdict_and_logs_those_to_skip(spark, lake
         (land(lake, "A_20250230.csv", "k;v", "a;1"), 1, "bad_name"),
         (land(lake, "Nachtrag [1] 100%.csv", "k;v", "a;1"), 1, "bad_name"),
         (land(lake, "A_20250105.txt", "k;v", "a;1"), 1, "wrong_type"),
-        (land(lake, "A_20250106.csv.gz", "k;v", "not compressed at all"), 0, "wrong_type"),
+        (land(lake, "A_20250106.csv.gz", "k;v", "not compressed at all"), 1, "wrong_type"),
+        (land(lake, "_Entwurf ä+1.csv", "k;v", "a;1"), 1, "bad_name"),
+        (land(lake, "A_20250107.csv", '"k;v', *["a;1"] * 400_000), 0, "unreadable"),
     ]
     assert_rows(
         audit_deliveries(spark, lake.landing),

@@ -34,6 +34,7 @@ JOBS = {
     loads.load_airport_routes: loads.LOADED_ROUTES_SQL,
     loads.load_sales_channels: loads.LOADED_FACT_SQL,
     loads.run_deliveries: loads.RUN_REPORT_SQL,
+    loads.run_configured_deliveries: loads.GATED_RUNS_SQL,
     loads.rerun_corrected_deliveries: loads.FIRST_AND_FINAL_COUNTS_SQL,
     loads.validated_load: loads.VALIDATION_OUTCOMES_SQL,
     loads.require_critical: loads.CRITICAL_FIELDS_SQL,
@@ -57,6 +58,8 @@ JOBS = {
     quality.fill_and_flag: quality.FILLED_ROWS_SQL,
     quality.limit_text_length: quality.SHORTENED_NAMES_SQL,
     quality.standardize_labels: quality.LABEL_SPELLINGS_SQL,
+    quality.link_route_operators: quality.LINKED_OPERATORS_SQL,
+    quality.check_references: quality.UNKNOWN_VALUES_SQL,
     quality.check_rules: quality.RULE_FAILURES_SQL,
     quality.profile_columns: quality.COLUMN_PROFILES_SQL,
     quality.duplicate_keys: quality.DUPLICATE_KEYS_SQL,
@@ -139,12 +142,14 @@ NOT_IN_SQL = {
 SIZE_DEPENDENT = [
     momentum.booking_momentum,
     momentum.gold_build,
+    momentum.refresh_gold,
     momentum.momentum_latest_only,
     momentum.operator_momentum,
     momentum.preview_fact_changes,
     ingestion.ingest_metrics,
     ingestion.diff_corrected_deliveries,
     quality.standardize_labels,
+    quality.link_route_operators,
     quality.duplicate_keys,
     quality.flag_anomalies,
     quality.clip_anomalies,
@@ -163,6 +168,7 @@ SIZE_DEPENDENT = [
 # Jobs that decide something on a value that they first compute from the rows.
 ROW_DEPENDENT = [
     loads.run_deliveries,
+    loads.run_configured_deliveries,
     ingestion.audit_deliveries,
     ingestion.repair_quarantine,
     silver.resume_backfill,

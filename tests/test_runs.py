@@ -15,9 +15,11 @@ from tourlake.names import BOOKING_MONTH, DATA_VERSION, MOM_ABS, RAW_REVENUE
 from tourlake.plans.bronze import merge_deliveries, read_bronze, stored_counts
 from tourlake.plans.feeds import SALES_CHANNELS, TOUR_OPERATORS
 from tourlake.plans.gold import read_fact
-from tourlake.plans.runner import run_delivery, run_landing
+from tourlake.plans.runner import run_deliveries, run_delivery, run_landing
 from tourlake.plans.silver import read_silver
+from tourlake.sources import files
 from tourlake.sources.lake import quarantine_folder, snapshot_folder
+from tourlake.sources.landing import list_deliveries
 
 
 @pytest.fixture
@@ -155,6 +157,50 @@ def test_commands_fail_on_a_missing_or_unusable_delivery(command, lake):
     assert (status, line["status"]) == (1, "failed")
 
 
+def test_a_file_that_cannot_be_read_fails_and_stops_no_other(command, lake, monkeypatch):
+    land(lake, "Offen_20250109.csv", '"Ort', "Köln")
+    for dataset in ("Defekt", "Fremd", "Orte"):
+        land(lake, f"{dataset}_20250109.csv", "Ort", "Köln")
+    read_start = files.read_start
+
+    def failing_disk(spark, path, size):
+        if "Defekt" in path:
+            raise OSError("made up for the test")
+        return read_start(spark, path, size)
+
+    monkeypatch.setattr(files, "read_start", failing_disk)
+    status, lines = command("run-all", "--feed-encoding", "Fremd=no-such-charset")
+    outcomes = {line["dataset"]: line["status"] for line in lines}
+    assert status == 1
+    assert outcomes == {"Defekt": "failed", "Fremd": "failed", "Offen": "failed", "Orte": "warned"}
+
+
+def test_a_file_that_vanishes_after_the_listing_fails_alone(spark, two_months):
+    deliveries = list_deliveries(spark, two_months.landing)
+    Path(two_months.landing, deliveries[0].name).unlink()
+    runs = run_deliveries(spark, two_months, deliveries, gold=False)
+    assert [run.status for run in runs] == ["failed", "ok"]
+
+
+def test_each_feed_is_read_in_its_own_charset_unless_one_is_given(spark, command, lake):
+    record = "Süd;Sonne;202412;202507;1;2"
+    land(lake, "Reiseveranstalter_20250109.csv", OPERATOR_HEADER, record, charset="latin-1")
+    land(lake, "Orte_20250109.csv", "Ort", "Süd")
+    for arguments, operator in [((), "Süd"), (("--encoding", "UTF-8"), "S\N{REPLACEMENT CHARACTER}d")]:
+        assert command("run-all", *arguments)[0] == 0
+        first_fields = read_bronze(spark, lake).selectExpr("dataset", "field_values[0]")
+        assert_rows(first_fields, [("Reiseveranstalter", operator), ("Orte", "Süd")])
+
+
+def test_thresholds_and_critical_fields_can_be_switched_on(command, lake, tmp_path):
+    land(lake, "Agenturen_20250109.csv", "Nummer;Name", "1; ")
+    land(lake, "Orte_20250109.csv", "Ort;Land", "Köln;DE", "Bonn;DE", "footer")
+    gate = "--critical", "Agenturen=Nummer,Name", "--hold-above", "0.4", "--reject-above", "0.5"
+    status, lines = command("run-all", *gate, "--errors", str(tmp_path / "errors"))
+    assert (status, [line["outcome"] for line in lines]) == (1, ["critical", "pass"])
+    assert data_files(tmp_path / "errors") and not data_files(Path(lake.bronze, "Agenturen"))
+
+
 def test_new_files_are_picked_up_once_and_can_be_withdrawn(command, two_months, tmp_path):
     pick_up = ("pick-up", "--progress", str(tmp_path / "progress"))
     status, lines = command(*pick_up)

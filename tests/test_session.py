@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tourlake.session import run_each, scan_task_bytes, settings
-from tourlake.sources.scratch import materialize, shared_folder, temporary_folder
+from tourlake.sources.scratch import materialize, scratch_scope, shared_folder, temporary_folder
 
 
 @pytest.mark.parametrize(("text", "size"), [("512", 512), ("512b", 512), ("3k", 3 << 10), ("1GB", 1 << 30)])
@@ -32,6 +32,14 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert Path(shared).exists() and not Path(work).exists()
 
 
+def test_a_scope_removes_the_working_tables_made_within_it(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier, before = materialize(spark.range(2)), set(shared.iterdir())
+    with scratch_scope(spark):
+        assert materialize(spark.range(3)).count() == 3
+    assert set(shared.iterdir()) == before and earlier.count() == 2
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -4,44 +4,58 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, fields, replace
+from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tourlake.functions.records import UTF_8
+from tourlake.operators.quality import Thresholds
+from tourlake.plans.admission import Gate
 from tourlake.plans.audit import audit_deliveries
 from tourlake.plans.compaction import compact_silver
 from tourlake.plans.feeds import FEEDS
 from tourlake.plans.gold import build_gold, read_fact, refresh_gold, withdraw_deliveries
 from tourlake.plans.runner import run_delivery, run_landing
 from tourlake.sources.lake import Lake
+from tourlake.sources.landing import Encodings
+from tourlake.sources.scratch import scratch_scope
 from tourlake.streaming.landing import run_new_deliveries
 
-_LAYERS = [field.name for field in fields(Lake)]
+_LAYERS = ("landing", "bronze", "silver", "gold")
+
+
+def _encodings(options: argparse.Namespace) -> Encodings:
+    return options.encoding or dict(options.feed_encoding)
+
+
+def _gate(options: argparse.Namespace) -> Gate | None:
+    """The gate that the options ask for. Naming any of its settings switches it on."""
+    shares = {"hold": options.hold_above, "reject": options.reject_above}
+    given = {name: share for name, share in shares.items() if share is not None}
+    critical = {dataset: names.split(",") for dataset, names in options.critical}
+    return Gate(Thresholds(**given), critical) if options.validate or given or critical else None
 
 
 def _run(spark: SparkSession, lake: Lake, options: argparse.Namespace) -> Iterable[dict]:
     """Take one delivery through bronze, its silver job and gold."""
-    run = run_delivery(
-        spark, lake, options.dataset, options.ingestion_date, options.encoding, overwrite=not options.append
-    )
+    delivery = options.dataset, options.ingestion_date, _encodings(options)
+    run = run_delivery(spark, lake, *delivery, overwrite=not options.append, gate=_gate(options))
     return [asdict(run)] if run else []
 
 
 def _run_all(spark: SparkSession, lake: Lake, options: argparse.Namespace) -> Iterable[dict]:
     """Run every delivery in the landing folder."""
-    return map(asdict, run_landing(spark, lake, options.encoding))
+    return map(asdict, run_landing(spark, lake, _encodings(options), gate=_gate(options)))
 
 
 def _audit(spark: SparkSession, lake: Lake, options: argparse.Namespace) -> Iterable[dict]:
     """Check the type, name, content and encoding of every landed file, and load nothing."""
-    return (row.asDict() for row in audit_deliveries(spark, lake.landing, options.encoding).collect())
+    return (row.asDict() for row in audit_deliveries(spark, lake.landing, _encodings(options)).collect())
 
 
 def _pick_up(spark: SparkSession, lake: Lake, options: argparse.Namespace) -> Iterable[dict]:
     """Run the deliveries that have landed since the last pick-up."""
-    return map(asdict, run_new_deliveries(spark, lake, options.progress, options.encoding))
+    return map(asdict, run_new_deliveries(spark, lake, options.progress, _encodings(options), _gate(options)))
 
 
 def _gold(spark: SparkSession, lake: Lake, options: argparse.Namespace) -> Iterable[dict]:
@@ -62,28 +76,62 @@ def _compact(spark: SparkSession, lake: Lake, options: argparse.Namespace) -> It
     return (row.asDict() for row in compact_silver(spark, lake, FEEDS[options.dataset]).collect())
 
 
+def _per_dataset(setting: str) -> tuple[str, str]:
+    dataset, value = setting.split("=", 1)
+    return dataset, value
+
+
+def _gate_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--validate", action="store_true", help="load only files that pass all checks")
+    for outcome, share in Thresholds()._asdict().items():
+        meaning = f"{outcome} a file with a greater share of malformed records (default: {share})"
+        options.add_argument(f"--{outcome}-above", type=float, metavar="SHARE", help=meaning)
+    options.add_argument(
+        "--critical",
+        action="append",
+        default=[],
+        type=_per_dataset,
+        metavar="DATASET=FIELD,FIELD",
+        help="stop a file that lacks one of these fields or leaves it blank",
+    )
+    return options
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--root", help="the folder that holds landing, bronze, silver and gold")
     for layer in _LAYERS:
         common.add_argument(f"--{layer}", help=f"the {layer} folder, if it is not under --root")
-    common.add_argument("--encoding", default=UTF_8, help="the charset of the files (default: %(default)s)")
+    common.add_argument("--errors", help="the folder for malformed records, if they are not kept in bronze")
+    common.add_argument("--holding", help="the folder for held files, if it is not under --root")
+    common.add_argument("--encoding", help="the charset of all files (default: their feed's, else UTF-8)")
+    common.add_argument(
+        "--feed-encoding",
+        action="append",
+        default=[],
+        type=_per_dataset,
+        metavar="DATASET=CHARSET",
+        help="the charset of one dataset's files",
+    )
+    gate = _gate_options()
 
     parser = argparse.ArgumentParser(prog="tourlake", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, job: Callable) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, parents=[common], help=job.__doc__, description=job.__doc__)
+    def command(name: str, job: Callable, *more: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        purpose = job.__doc__
+        subparser = commands.add_parser(name, parents=[common, *more], help=purpose, description=purpose)
         subparser.set_defaults(job=job)
         return subparser
 
-    run = command("run", _run)
+    run = command("run", _run, gate)
     run.add_argument("--dataset", required=True)
     run.add_argument("--ingestion-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     run.add_argument("--append", action="store_true", help="keep the rows that silver has for this date")
-    command("run-all", _run_all)
+    command("run-all", _run_all, gate)
     command("audit", _audit)
-    pick_up = command("pick-up", _pick_up)
+    pick_up = command("pick-up", _pick_up, gate)
     pick_up.add_argument("--progress", required=True, help="the folder that remembers what is loaded")
     gold = command("gold", _gold)
     gold.add_argument("--changed-only", action="store_true", help="rewrite only the months that change")
@@ -95,11 +143,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a delivery failed or has not landed."""
+    """Run one command. The exit status is 1 if a delivery failed, was stopped or has not landed."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    folders = {layer: folder for layer in _LAYERS if (folder := getattr(options, layer))}
-    if not options.root and len(folders) < len(_LAYERS):
+    folders = {name: folder for name in (*_LAYERS, "errors", "holding") if (folder := getattr(options, name))}
+    if not options.root and not folders.keys() >= set(_LAYERS):
         parser.error("give --root, or all of --landing, --bronze, --silver and --gold")
     lake = replace(Lake.under(options.root), **folders) if options.root else Lake(**folders)
 
@@ -108,10 +156,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     spark = SparkSession.builder.appName("tourlake").config("spark.ui.enabled", "false").getOrCreate()
     try:
-        report = list(options.job(spark, lake, options))
+        with scratch_scope(spark):
+            report = list(options.job(spark, lake, options))
     except FileNotFoundError as missing:
         log.error("not found: %s", missing)
         return 1
     for line in report:
         print(json.dumps(line, default=str, ensure_ascii=False))
-    return int(any(line.get("status") == "failed" for line in report))
+    return int(any(line.get("status") in ("failed", "stopped") for line in report))

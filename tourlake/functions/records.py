@@ -1,7 +1,8 @@
 """The delivery format: file names, charsets and how a record divides into fields.
 
-Spark's CSV reader loads the files. These rules serve what it cannot: headers, which must be known
-before a read, and records that are stored in a table.
+A quote opens a field only at the field's start. The field is quoted if the next quote that no backslash
+precedes stands at the end of a field; it may then hold separators and line feeds. Any other quote is
+an ordinary character, so a stray one never costs more than its own line.
 """
 
 import re
@@ -10,20 +11,22 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tourlake.functions.charsets import LATIN_1, UTF_8, decode_as
 from tourlake.functions.months import VALID_MONTH
 from tourlake.functions.text import column
 
-UTF_8 = "UTF-8"
-LATIN_1 = "ISO-8859-1"
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 SEPARATOR = ";"
 
 FILE_NAME = rf"([A-Za-z]+)_({VALID_MONTH}[0-9]{{2}})\.csv"
 # The inside of a quoted field runs to the first quote that no backslash precedes.
-QUOTED_TEXT = r'(?:[^"]|(?<=\\)")*+'
-_FIELD = rf'("{QUOTED_TEXT}"|[^;]*+);'
+_QUOTED_TEXT = r'(?:[^"]|(?<=\\)")*+'
+_FIELD = rf'("{_QUOTED_TEXT}"|[^;]*+);'
 _WRAPPED = r'(?s)\A"(.*)"(?!.)'
-_FIRST_RECORD = re.compile(rf'(?:(?<![^;])"{QUOTED_TEXT}"?|[^\n])*+')
+_CLOSING_QUOTE = rf'{_QUOTED_TEXT}"(?=;|\r?\n|\r?\Z)'
+_FIRST_RECORD = re.compile(rf'(?:(?<![^;])"{_CLOSING_QUOTE}|(?<=[^;])"|[^"\n])*+')
+_LAST_FIELD = rf'"{_QUOTED_TEXT}(?:"\r?)?\z'
+_UP_TO_OPEN_FIELD = rf'(?:(?!{_LAST_FIELD}){_FIELD})*+"{_QUOTED_TEXT}\z'
+_TIDY_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^;"]*+)'
 
 
 def parse_file_name(name: str) -> tuple[str, date] | None:
@@ -40,9 +43,10 @@ def file_name_of(dataset: str, day: date) -> str:
     return f"{dataset}_{day:%Y%m%d}.csv"
 
 
-def first_record(text: str) -> str:
-    """The text up to the first line feed outside quotes."""
-    return _FIRST_RECORD.match(text)[0]
+def first_record(text: str) -> str | None:
+    """The text up to the first line feed outside quotes, or None if it opens a field and never closes it."""
+    record = _FIRST_RECORD.match(text)[0]
+    return None if text.startswith('"', len(record)) else record
 
 
 def split_header(record: str) -> tuple[str, ...]:
@@ -66,8 +70,8 @@ def date_in(name: Column | str) -> Column:
 
 def decode(raw: Column | str, charset: Column | str) -> Column:
     """Bytes as ISO-8859-1 where ``charset`` says so, else as UTF-8 with bad bytes as U+FFFD."""
-    as_utf8 = F.make_valid_utf8(column(raw).cast("string"))
-    return F.when(column(charset) == LATIN_1, F.decode(raw, LATIN_1)).otherwise(as_utf8)
+    raw = column(raw)
+    return F.when(column(charset) == LATIN_1, decode_as(raw, LATIN_1)).otherwise(decode_as(raw, UTF_8))
 
 
 def field_count(record: Column | str) -> Column:
@@ -86,3 +90,27 @@ def split_fields(record: Column | str) -> Column:
 
     fields = F.regexp_extract_all(F.concat(record, F.lit(SEPARATOR)), F.lit(_FIELD))
     return F.transform(fields, unquote)
+
+
+def leading_fields(record: Column, count: int) -> Column:
+    """An array that starts with the first ``count`` unquoted fields, however many the record has."""
+    return F.when(record.contains('"'), split_fields(record)).otherwise(F.split(record, SEPARATOR, count + 1))
+
+
+def is_tidy(line: Column) -> Column:
+    """True if the line has quotes only around whole fields and escaped within them."""
+    return ~line.contains('"') | line.rlike(rf"\A(?:{_TIDY_FIELD};)*+{_TIDY_FIELD}\z")
+
+
+def quoting(line: Column) -> dict[str, Column]:
+    """What a line does to a quoted field, as three flags.
+
+    ``opens``: read as the start of a record, it ends within a field. ``voids``: read from within a field,
+    it has a quote in the wrong place, so there was no such field and it starts a record after all.
+    ``stays``: read from within a field, it ends within one.
+    """
+    has_quote = line.contains('"')
+    opens = has_quote & line.rlike(rf"\A{_UP_TO_OPEN_FIELD}")
+    voids = has_quote & line.rlike(rf'\A{_QUOTED_TEXT}"(?!;|\r?\z)')
+    stays = ~has_quote | line.rlike(rf'\A{_QUOTED_TEXT}(?:\z|";{_UP_TO_OPEN_FIELD})') | voids & opens
+    return {"opens": opens, "voids": voids, "stays": stays}

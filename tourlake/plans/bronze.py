@@ -2,9 +2,10 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,12 +22,13 @@ from tourlake.sources.lake import (
     quarantine_folder,
     read_layouts,
     read_quarantine,
+    snapshot_folder,
     write_quarantine,
     write_snapshot,
 )
-from tourlake.sources.landing import Delivery, delivered_headers, read_records
+from tourlake.sources.landing import Delivery, delivered_headers, examine, read_records
 from tourlake.sources.scratch import temporary_folder
-from tourlake.sources.tables import read_history, stack
+from tourlake.sources.tables import empty_table, read_history, read_schema, stack
 
 log = logging.getLogger(__name__)
 
@@ -44,18 +46,17 @@ class RecordCounts(NamedTuple):
 def ingest_delivery(spark: SparkSession, lake: Lake, delivery: Delivery) -> RecordCounts:
     """Replace one day's bronze rows and quarantine with those of ``delivery``, even with none.
 
-    The counts are taken while the good rows are written, so a clean file is read only once.
+    Each record is parsed once. The malformed ones come from what ``examine`` has set aside.
     """
-    place = (lake.bronze, delivery.dataset, delivery.day)
     with temporary_folder(spark, "ingest") as work:
-        records = add_lineage(read_records(spark, delivery, work), delivery.day, delivery.name)
-        observation = Observation()
-        good, _ = split_corrupt(records.observe(observation, *record_counts()))
-        write_snapshot(rename_by_marker(good), *place)
-        counts = RecordCounts(**observation.get)
+        [delivery] = examine(spark, [delivery], work)
+        counts = RecordCounts(delivery.contents.ok_rows, delivery.contents.err_rows)
+        records = add_lineage(read_records(spark, delivery), delivery.day, delivery.name)
+        good, malformed = split_corrupt(records)
+        write_snapshot(rename_by_marker(good), lake.bronze, delivery.dataset, delivery.day)
+        place = lake.quarantine, delivery.dataset, delivery.day
         if counts.err_rows or files.exists(spark, quarantine_folder(*place)):
-            _, malformed = split_corrupt(records)
-            write_quarantine(malformed if counts.err_rows else malformed.limit(0), *place)
+            write_quarantine(malformed, *place)
     log.info("bronze %s: ok_rows=%d err_rows=%d", delivery.name, *counts)
     return counts
 
@@ -64,7 +65,18 @@ def ingest_deliveries(
     spark: SparkSession, lake: Lake, deliveries: Sequence[Delivery]
 ) -> list[RecordCounts]:
     """Ingest several deliveries side by side. Each has its own columns, and so its own write."""
-    return run_each(spark, lambda delivery: ingest_delivery(spark, lake, delivery), deliveries)
+    with temporary_folder(spark, "ingest") as work:
+        examined = examine(spark, deliveries, work)
+        return run_each(spark, lambda delivery: ingest_delivery(spark, lake, delivery), examined)
+
+
+def empty_bronze(spark: SparkSession, lake: Lake, dataset: str, day: date) -> None:
+    """Replace one day's bronze rows and quarantine, where there are any, with none."""
+    if files.exists(spark, folder := snapshot_folder(lake.bronze, dataset, day)):
+        nothing = empty_table(spark, read_schema(spark, folder))
+        if files.exists(spark, quarantine_folder(lake.quarantine, dataset, day)):
+            write_quarantine(nothing, lake.quarantine, dataset, day)
+        write_snapshot(nothing, lake.bronze, dataset, day)
 
 
 def stored_datasets(spark: SparkSession, lake: Lake) -> list[str]:
@@ -98,7 +110,7 @@ def _as_arrays(rows: DataFrame, dataset: str) -> DataFrame:
 def read_quarantines(spark: SparkSession, lake: Lake) -> DataFrame:
     """The quarantined records of all datasets."""
     frames = (
-        read_quarantine(spark, lake.bronze, dataset).withColumn("dataset", F.lit(dataset))
+        read_quarantine(spark, lake.quarantine, dataset).withColumn("dataset", F.lit(dataset))
         for dataset in stored_datasets(spark, lake)
     )
     return stack(spark, frames, f"dataset string, {_LINEAGE}, raw_record string, {_FIELDS}")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from tourlake import names
+from tourlake.functions.charsets import LATIN_1
 from tourlake.functions.headers import (
     GARBLED_REVENUE,
     NORMALIZED_REVENUE,
@@ -24,7 +25,7 @@ from tourlake.names import INGESTION_DATE, INPUT_FILE, RAW_PASSENGERS, RAW_REVEN
 from tourlake.operators.cleaning import blank_to_null, parse_decimals, parse_doubles, trim_strings
 from tourlake.operators.columns import conform_columns, resolve_garbled_column
 from tourlake.operators.quality import any_null, count_defects
-from tourlake.sources.landing import delivered_headers
+from tourlake.sources.landing import Encodings, delivered_headers
 
 _DECIMAL_MEASURES = {RAW_PASSENGERS: names.PASSENGERS_TYPE, RAW_REVENUE: names.REVENUE_TYPE}
 
@@ -42,6 +43,7 @@ class Feed:
         floating: Whether the measures are doubles rather than decimals.
         keys: The columns without which a row is counted as defective.
         strict: Whether blank keys become null, and measures must be plain numbers to count as good.
+        encoding: The charset of its files, unless a run is given another. Without one it is UTF-8.
     """
 
     dataset: str
@@ -52,6 +54,7 @@ class Feed:
     floating: bool = False
     keys: tuple[str, ...] = ()
     strict: bool = False
+    encoding: str | None = None
 
     @property
     def bronze_columns(self) -> tuple[str, ...]:
@@ -167,6 +170,7 @@ TOUR_OPERATORS = Feed(
         **_unchanged(INGESTION_DATE),
     },
     trim=False,
+    encoding=LATIN_1,
 )
 
 AIRPORT_ROUTES = Feed(
@@ -198,3 +202,11 @@ SALES_CHANNELS = Feed(
 )
 
 FEEDS = {feed.dataset: feed for feed in (TOUR_OPERATORS, AIRPORT_ROUTES, SALES_CHANNELS)}
+
+
+def with_feed_encodings(encodings: Encodings) -> Encodings:
+    """The given charsets, and for all other files that of their feed."""
+    if isinstance(encodings, str) and encodings.strip(" "):
+        return encodings
+    own = {dataset: feed.encoding for dataset, feed in FEEDS.items()}
+    return own | dict(encodings) if isinstance(encodings, Mapping) else own

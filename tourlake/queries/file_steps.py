@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourlake.functions.headers import HeaderError
-from tourlake.functions.records import FILE_NAME
 from tourlake.functions.text import column
 from tourlake.names import CORRUPT_RECORD, INGESTION_DATE, INPUT_FILE
 from tourlake.operators import columns, quality
@@ -21,7 +20,7 @@ from tourlake.session import run_each
 from tourlake.sources import lake as layers
 from tourlake.sources import landing
 from tourlake.sources.archive import decoded_records, loadable_files
-from tourlake.sources.landing import Delivery, delivered_headers, read_records
+from tourlake.sources.landing import Delivery, delivered_headers, examine, read_records
 from tourlake.sources.tables import stack
 
 log = logging.getLogger(__name__)
@@ -92,14 +91,13 @@ FROM records WHERE live GROUP BY ALL
 
 
 def add_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record with its ingestion date and the delivery that the scan reports as its source."""
-    _, deliveries = land_live_files(spark, data_dir)
+    """Every record with its ingestion date and the name of its file."""
+    deliveries = examine(spark, land_live_files(spark, data_dir)[1])
 
     def read(delivery: Delivery) -> DataFrame:
-        rows = columns.add_lineage(read_records(spark, delivery), delivery.day)
+        rows = columns.add_lineage(read_records(spark, delivery), delivery.day, delivery.name)
         values = F.array(*map(column, delivered_headers(rows))).alias("field_values")
-        file_name = F.regexp_extract(INPUT_FILE, f".*/({FILE_NAME})", 1).alias(INPUT_FILE)
-        return rows.select(values, INGESTION_DATE, file_name)
+        return rows.select(values, INGESTION_DATE, INPUT_FILE)
 
     schema = "field_values array<string>, ingestion_date date, input_file string"
     return stack(spark, run_each(spark, read, deliveries), schema)
@@ -132,9 +130,9 @@ def write_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     def set_aside(delivery: Delivery) -> None:
         records = columns.add_lineage(read_records(spark, delivery), delivery.day, delivery.name)
         _, malformed = quality.split_corrupt(records)
-        layers.write_quarantine(malformed, lake.bronze, delivery.dataset, delivery.day)
+        layers.write_quarantine(malformed, lake.quarantine, delivery.dataset, delivery.day)
 
-    run_each(spark, set_aside, deliveries)
+    run_each(spark, set_aside, examine(spark, deliveries))
     return read_quarantines(spark, lake).drop("field_names")
 
 
@@ -149,7 +147,7 @@ def _renamed_rows(spark: SparkSession, data_dir: str, step: Callable[[DataFrame]
             log.error("%s: %s", delivery.name, error)
             return None
 
-    renamed = run_each(spark, rename, land_live_files(spark, data_dir)[1])
+    renamed = run_each(spark, rename, examine(spark, land_live_files(spark, data_dir)[1]))
     return stack(spark, (rows for rows in renamed if rows is not None), _FIELDS)
 
 

@@ -74,10 +74,8 @@ def audit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries, records = archive(spark, data_dir)
     landed = restore(deliveries, records, new_lake(spark).landing)
     opened = run_each(spark, lambda file: open_restored(spark, file), landed)
-    findings = (
-        {"delivery_id": file.delivery_id, **finding.as_row()}
-        for file, finding in zip(landed, audit.inspect_deliveries(spark, opened))
-    )
+    inspected = audit.inspect_deliveries(spark, opened)
+    findings = ((file.delivery_id, *finding) for file, finding in zip(landed, inspected))
     days_late = F.datediff(utc_date("arrived_at"), date_in("file_name")).alias("days_late")
     report = local_table(spark, findings, f"delivery_id bigint, {audit.AUDIT_SCHEMA}")
     return report.join(deliveries.select("delivery_id", days_late), "delivery_id")

@@ -11,15 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tourlake.functions.records import (
-    BYTE_ORDER_MARK,
-    LATIN_1,
-    UTF_8,
-    dataset_in,
-    date_in,
-    decode,
-    field_count,
-)
+from tourlake.functions.charsets import BYTE_ORDER_MARK, LATIN_1, UTF_8
+from tourlake.functions.records import dataset_in, date_in, decode, field_count
 from tourlake.names import CORRUPT_RECORD, INGESTION_DATE
 from tourlake.operators.joins import join_lookup
 from tourlake.session import run_each
@@ -34,10 +27,15 @@ class RestoredFile(NamedTuple):
 
     delivery_id: int
     name: str
-    encoding: str
+    declared_encoding: str | None
     has_header: bool
     path: str
 
+    @property
+    def encoding(self) -> str:
+        """The charset of the archived bytes: ISO-8859-1 if exactly that was declared, else UTF-8."""
+        return LATIN_1 if self.declared_encoding == LATIN_1 else UTF_8
+
 
 def loadable_files(deliveries: DataFrame) -> DataFrame:
     """The well-named files with a header.
@@ -85,8 +83,7 @@ def restore(archived: DataFrame, records: DataFrame, folder: str) -> list[Restor
     Only the list of files is collected.
     """
     has_header = F.coalesce(F.length("header_bytes") > 0, F.lit(False))
-    encoding = F.when(F.col("file_encoding") == LATIN_1, LATIN_1).otherwise(UTF_8)
-    listed = archived.select("delivery_id", "file_name", encoding, has_header).collect()
+    listed = archived.select("delivery_id", "file_name", "file_encoding", has_header).collect()
     headers = archived.where(F.col("header_bytes").isNotNull()).select(
         "delivery_id", F.col("header_bytes").alias("record_bytes")
     )

@@ -37,6 +37,12 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, the form in which a scan reports its files."""
+    file_system, location = locate(spark, path)
+    return _java_class(spark, "Path")(file_system.makeQualified(location).toString()).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True if there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)
@@ -85,13 +91,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a small file byte for byte. It is an error if the target is taken."""
-    _java_class(spark, "FileUtil").copy(
-        *locate(spark, source), *locate(spark, target), False, False, spark._jsc.hadoopConfiguration()
-    )
-
-
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new path. It is an error if the target is taken."""
     file_system, old = locate(spark, source)

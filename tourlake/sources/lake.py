@@ -16,26 +16,37 @@ from tourlake.sources.tables import empty_table, partition_folders, read_schema,
 
 @dataclass(frozen=True)
 class Lake:
-    """The four folders of an installation."""
+    """The folders of an installation.
+
+    Malformed records go to ``errors``, or without it beside their rows in bronze. ``holding`` is needed
+    only by runs that hold doubtful files.
+    """
 
     landing: str
     bronze: str
     silver: str
     gold: str
+    errors: str | None = None
+    holding: str | None = None
 
     @classmethod
     def under(cls, root: str) -> "Lake":
-        """The usual layout, with all four side by side."""
-        return cls(f"{root}/landing", f"{root}/bronze", f"{root}/silver", f"{root}/gold")
+        """The usual layout, with all folders side by side."""
+        layers = (f"{root}/{layer}" for layer in ("landing", "bronze", "silver", "gold"))
+        return cls(*layers, holding=f"{root}/holding")
+
+    @property
+    def quarantine(self) -> str:
+        return self.errors or self.bronze
 
 
 def snapshot_folder(root: str, dataset: str, day: date) -> str:
-    """Where bronze keeps the good rows of one delivery."""
+    """Where bronze keeps the good rows of one delivery, and the holding folder its file."""
     return f"{root}/{dataset}/{INGESTION_DATE}={day}"
 
 
 def quarantine_folder(root: str, dataset: str, day: date) -> str:
-    """Where bronze keeps the malformed records of one delivery."""
+    """Where the malformed records of one delivery are kept."""
     return f"{root}/{dataset}/_errors/{INGESTION_DATE}={day}"
 
 

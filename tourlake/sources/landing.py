@@ -1,60 +1,68 @@
 """Finding and reading the CSV deliveries in a landing folder.
 
-A delivery is a file ``<dataset>_<yyyyMMdd>.csv``. A large one may instead be a folder of that name
-whose parts hold whole records and, in name order, make up the file.
+A delivery is a file ``<dataset>_<yyyyMMdd>.csv``. It may instead be a folder of that name whose parts
+hold whole lines and, in name order, make up the file. Each part may start with a byte order mark.
 """
 
+import codecs
 import logging
 import re
+import zlib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from tourlake.functions.charsets import BYTE_ORDER_MARK, UTF_8, resolve_charset
 from tourlake.functions.headers import storable_names
 from tourlake.functions.records import (
-    BYTE_ORDER_MARK,
-    LATIN_1,
-    SEPARATOR,
-    UTF_8,
     file_name_of,
     first_record,
+    leading_fields,
     parse_file_name,
     split_header,
 )
 from tourlake.names import CORRUPT_RECORD, INGESTION_DATE, INPUT_FILE
-from tourlake.session import run_each, scan_task_bytes
+from tourlake.session import run_each
 from tourlake.sources import files
+from tourlake.sources.copying import copy_parts
 from tourlake.sources.files import Entry
-from tourlake.sources.large_files import write_record_parts
+from tourlake.sources.lines import Contents, Layout, find_contents, record_texts
 from tourlake.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
 
-# One charset for all files, or the charset of each file name. UTF-8 applies where none is given.
-Encodings = str | Mapping[str, str] | None
+# One charset for all files, or charsets by file name and by dataset. UTF-8 applies where none is given.
+Encodings = str | Mapping[str, str | None] | None
+
+# What can go wrong with one file without saying anything about the others.
+FILE_ERRORS = (LookupError, OSError, ValueError, Py4JJavaError, PySparkException)
 
 _HEADER_METADATA = "delivered_header"
-_HEADER_READ_SIZES = (4_096, 1_048_576)
-# A record with more fields than this fails its whole file instead of counting as malformed.
-_MAX_FIELDS = 500_000
+# A first record beyond the last of these could never be a schema, and fails its file.
+_HEADER_READ_SIZES = (1 << 12, 1 << 17, 1 << 22, 1 << 27)
+# Spark would skip a file of such a name, or take it for compressed whatever it holds.
+_MISLEADING_NAME = re.compile(r"[._].*|.*\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd|_COPYING_)", re.I | re.S)
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """A landed file: where its bytes are and what its first record says."""
+    """A landed file: where its bytes are and what its first record says.
+
+    ``error`` is set if it cannot be read, and ``contents`` once ``examine`` has gone through it.
+    """
 
     name: str
     parts: tuple[Entry, ...]
     encoding: str = UTF_8
     headers: tuple[str, ...] = ()
-    crlf: bool = False
+    layout: Layout = Layout()
+    error: Exception | None = field(default=None, compare=False)
+    contents: Contents | None = field(default=None, compare=False)
 
     @property
     def dataset(self) -> str:
@@ -70,17 +78,20 @@ class Delivery:
 
     @property
     def obstacle(self) -> str | None:
-        """Why the file cannot be loaded at all, or None if it can."""
+        """Why the file is no delivery to load. One that cannot be read is not skipped: it has to fail."""
         if not self.name.endswith(".csv"):
             return "wrong_type"
         if parse_file_name(self.name) is None:
             return "bad_name"
-        return None if self.headers else "empty"
+        return None if self.headers or self.error else "empty"
 
 
 def encoding_of(name: str, encodings: Encodings) -> str:
-    """The charset in which the file of this name is read."""
-    return (encodings.get(name) if isinstance(encodings, Mapping) else encodings) or UTF_8
+    """The charset in which the file of this name is read. A blank one counts as not given."""
+    given = [encodings]
+    if isinstance(encodings, Mapping):
+        given = [encodings.get(name), encodings.get(name.partition("_")[0])]
+    return next(filter(None, ((charset or "").strip(" ") for charset in given)), UTF_8)
 
 
 def _natural_order(entry: Entry) -> list[int | str]:
@@ -97,44 +108,65 @@ def list_parts(spark: SparkSession, path: str) -> tuple[Entry, ...]:
     return tuple(sorted(parts, key=_natural_order))
 
 
-def _read_header(spark: SparkSession, part: Entry, encoding: str) -> str:
-    """The first record of a file, with its byte order mark and carriage return if it has them."""
+def _first_line(start: bytes, charset: str) -> bytes:
+    """The first line's bytes as a scan delivers them."""
+    return start.partition("\n".encode(charset))[0].removeprefix(codecs.BOM_UTF8)
+
+
+def _read_header(
+    spark: SparkSession, parts: Sequence[Entry], encoding: str
+) -> tuple[tuple[str, ...], Layout]:
+    """The fields and the layout of a file's first record, read as far as that goes."""
     for size in _HEADER_READ_SIZES:
-        text = files.read_start(spark, part.path, size).decode(encoding, errors="replace")
-        mark = BYTE_ORDER_MARK if text.startswith(BYTE_ORDER_MARK) else ""
-        header = mark + first_record(text.removeprefix(mark))
-        if len(header) < len(text) or size >= part.size:
-            return header
-    raise ValueError(f"the first record of {part.path} does not end within {size} bytes")
+        start = b""
+        for part in parts:
+            if len(start) < size:
+                start += files.read_start(spark, part.path, size - len(start))
+        charset, is_all = resolve_charset(encoding, start), len(start) < size
+        marked = start.decode(charset, errors="replace")
+        text = marked.removeprefix(BYTE_ORDER_MARK)
+        header = first_record(text)
+        if header is not None and (len(header) < len(text) or is_all):
+            record = header.removesuffix("\r")
+            headers = split_header(record) if record or text != marked else ()
+            first_line_crc = zlib.crc32(_first_line(start, charset))
+            return headers, Layout(charset, len(headers), record != header, first_line_crc)
+        if is_all:
+            break
+    raise ValueError(f"the header of {parts[0].path} does not end within {len(start)} bytes")
 
 
 def open_delivery(spark: SparkSession, path: str, encodings: Encodings = None) -> Delivery:
     """Describe the delivery at ``path``, of which only the header is read. It must exist."""
     name = path.rsplit("/", 1)[-1]
-    encoding = encoding_of(name, encodings)
-    parts = list_parts(spark, path)
-    header = _read_header(spark, parts[0], encoding) if parts else ""
-    record = header.removesuffix("\r")
-    headers = split_header(record.removeprefix(BYTE_ORDER_MARK)) if record else ()
-    return Delivery(name, parts, encoding, headers, crlf=record != header)
+    delivery = Delivery(name, list_parts(spark, path), encoding_of(name, encodings))
+    try:
+        headers, layout = _read_header(spark, delivery.parts, delivery.encoding)
+    except FILE_ERRORS as error:
+        return _unreadable(delivery, error)
+    return replace(delivery, headers=headers, layout=layout)
+
+
+def _unreadable(delivery: Delivery, error: Exception) -> Delivery:
+    log.error("%s cannot be read: %s", delivery.name, error)
+    return replace(delivery, error=error, contents=Contents())
 
 
 def find_delivery(
-    spark: SparkSession, landing: str, dataset: str, day: date, encoding: str | None = None
+    spark: SparkSession, landing: str, dataset: str, day: date, encoding: Encodings = None
 ) -> Delivery:
     """The delivery of one dataset and day. Raises ``FileNotFoundError`` if it has not landed."""
     return open_delivery(spark, f"{landing}/{file_name_of(dataset, day)}", encoding)
 
 
 def open_deliveries(spark: SparkSession, paths: Sequence[str], encodings: Encodings = None) -> list[Delivery]:
-    """``open_delivery`` for many paths. One whose header cannot be read counts as having none."""
+    """``open_delivery`` for many paths. One that has vanished or cannot be listed gets its ``error``."""
 
     def attempt(path: str) -> Delivery:
         try:
             return open_delivery(spark, path, encodings)
-        except (ValueError, Py4JJavaError, PySparkException):
-            log.exception("no header can be read from %s", path)
-            return Delivery(path.rsplit("/", 1)[-1], list_parts(spark, path))
+        except FILE_ERRORS as error:
+            return _unreadable(Delivery(path.rsplit("/", 1)[-1], ()), error)
 
     return run_each(spark, attempt, paths)
 
@@ -152,117 +184,65 @@ def loadable(deliveries: Sequence[Delivery]) -> list[Delivery]:
     return [delivery for delivery in deliveries if not delivery.obstacle]
 
 
-def _can_be_cut(delivery: Delivery) -> bool:
-    """True if quotes, separators and line feeds can be found without decoding."""
-    return '";\n'.encode(delivery.encoding) == b'";\n'
-
+def _under_neutral_name(spark: SparkSession, delivery: Delivery, work: str | None) -> Delivery:
+    if not any(_MISLEADING_NAME.fullmatch(part.name) for part in delivery.parts):
+        return delivery
+    copy = new_folder(spark, "renamed", work)
+    copy_parts(spark, delivery.parts, copy, "\n".encode(delivery.layout.charset))
+    return replace(delivery, parts=list_parts(spark, copy))
 
-def _task_bytes(spark: SparkSession) -> int:
-    return 2 * scan_task_bytes(spark)
 
+def examine(spark: SparkSession, deliveries: Sequence[Delivery], work: str | None = None) -> list[Delivery]:
+    """The deliveries with their ``contents``, found in one pass over all that still lack them.
 
-def _cut_part(spark: SparkSession, part: Entry, has_header: bool, target: str) -> tuple[Entry, ...]:
-    write_record_parts(spark, files.literal(part.path), target, skip_header=has_header)
-    if has_header:
-        header = _read_header(spark, part, LATIN_1) + "\n"
-        files.write_file(spark, f"{target}/header", header.encode(LATIN_1))
-    return list_parts(spark, target)
+    If that pass fails, each file is tried alone, and those that fail again get their ``error``.
+    """
 
+    def together(pending: Sequence[Delivery]) -> list[Delivery]:
+        try:
+            ready = run_each(spark, lambda delivery: _under_neutral_name(spark, delivery, work), pending)
+            found = find_contents(spark, [(delivery.parts, delivery.layout) for delivery in ready], work)
+        except FILE_ERRORS as error:
+            if len(pending) == 1:
+                return [_unreadable(pending[0], error)]
+            return run_each(spark, lambda delivery: together([delivery])[0], pending)
+        return [replace(delivery, contents=contents) for delivery, contents in zip(ready, found)]
 
-def in_small_parts(spark: SparkSession, delivery: Delivery, work: str | None = None) -> Delivery:
-    """The same delivery, with every part that is too large for one task cut up under ``work``."""
-    limit = _task_bytes(spark)
-    parts: list[Entry] = []
-    for place, part in enumerate(delivery.parts):
-        if part.size > limit and _can_be_cut(delivery):
-            has_header = place == 0 and bool(delivery.headers)
-            target = f"{new_folder(spark, 'parts', work)}/{delivery.name}"
-            parts += _cut_part(spark, part, has_header, target)
-        else:
-            parts.append(part)
-    return replace(delivery, parts=tuple(parts))
+    lacking = list(dict.fromkeys(delivery for delivery in deliveries if delivery.contents is None))
+    examined = dict(zip(lacking, together(lacking)))
+    return [examined.get(delivery, delivery) for delivery in deliveries]
 
 
 def copy_delivery(spark: SparkSession, delivery: Delivery, folder: str) -> None:
-    """Keep a delivery whole, under its own name in ``folder``, from where it can be loaded later.
-
-    A small file is copied as it is. Anything larger is copied by the executors, a part to a task.
-    """
-    target = f"{folder}/{delivery.name}"
-    if len(delivery.parts) == 1 and delivery.size <= _task_bytes(spark):
-        files.copy_file(spark, delivery.parts[0].path, target)
-        return
-    first, *others = in_small_parts(spark, delivery).parts
-    if others:
-        whole_parts = spark.read.text([files.literal(part.path) for part in others], wholetext=True)
-        content = F.col("value").cast("binary")
-        # The writer ends each value with a line feed of its own.
-        length = F.length(content) - F.col("value").endswith("\n").cast("int")
-        copies = whole_parts.select(content.substr(F.lit(1), length).cast("string"))
-        copies.write.option("maxRecordsPerFile", 1).text(target)
-    files.copy_file(spark, first.path, f"{target}/header")
-
-
-def scan_csv(
-    spark: SparkSession,
-    parts: Sequence[Entry],
-    schema: StructType,
-    header: bool,
-    encoding: str,
-    crlf: bool,
-    **options: bool | str,
-) -> DataFrame:
-    """Spark's CSV reader, set to the delivery format."""
-    reader = spark.read.options(
-        sep=SEPARATOR,
-        header=header,
-        encoding=encoding,
-        multiLine=True,
-        lineSep="\r\n" if crlf else "\n",
-        mode="PERMISSIVE",
-        maxColumns=_MAX_FIELDS,
-        columnNameOfCorruptRecord=CORRUPT_RECORD,
-        # A backslash escapes a quote but not itself, so this names a Unicode non-character.
-        charToEscapeQuoteEscaping=chr(0xFFFF),
-        **options,
-    )
-    return reader.csv([files.literal(part.path) for part in parts], schema=schema)
-
-
-def record_schema(headers: Sequence[str]) -> StructType:
-    """A text column per header, which remembers how it was delivered, and the raw-text marker."""
-    names = storable_names(headers, reserved=(INGESTION_DATE, INPUT_FILE, CORRUPT_RECORD))
-    fields = [
-        StructField(name, StringType(), metadata={_HEADER_METADATA: header})
-        for name, header in zip(names, headers)
-    ]
-    return StructType([*fields, StructField(CORRUPT_RECORD, StringType())])
+    """Keep a delivery byte for byte, under its own name in ``folder``, from where it can be loaded later."""
+    copy_parts(spark, delivery.parts, f"{folder}/{delivery.name}", "\n".encode(delivery.layout.charset))
 
 
 def delivered_headers(df: DataFrame) -> dict[str, str]:
     """The header under which each source column of ``df`` was delivered, by column name."""
     return {
-        field.name: field.metadata.get(_HEADER_METADATA, field.name)
-        for field in df.schema
-        if field.name not in (INGESTION_DATE, INPUT_FILE, CORRUPT_RECORD)
+        column.name: column.metadata.get(_HEADER_METADATA, column.name)
+        for column in df.schema
+        if column.name not in (INGESTION_DATE, INPUT_FILE, CORRUPT_RECORD)
     }
 
 
 def read_records(spark: SparkSession, delivery: Delivery, work: str | None = None) -> DataFrame:
-    """All records of a delivery as text under its headers.
+    """All records of a delivery as text, a column for each header. Raises if the file cannot be read.
 
     A record with too few or too many fields also carries its raw text in ``_corrupt_record``.
     """
-    if not delivery.headers:
-        raise ValueError(f"{delivery.name} has no header")
-    first, *others = in_small_parts(spark, delivery, work).parts
-    schema = record_schema(delivery.headers)
-    scans = [
-        scan_csv(spark, parts, schema, header, delivery.encoding, delivery.crlf)
-        for parts, header in (([first], True), (others, False))
-        if parts
-    ]
-    return reduce(DataFrame.union, scans)
+    [delivery] = examine(spark, [delivery], work)
+    if delivery.error or not delivery.headers:
+        raise delivery.error or ValueError(f"{delivery.name} has no header")
+    names = storable_names(delivery.headers, reserved=(INGESTION_DATE, INPUT_FILE, CORRUPT_RECORD))
+    values = (
+        F.expr(f"nullif(get(fields, {place}), '')").alias(name, metadata={_HEADER_METADATA: header})
+        for place, (name, header) in enumerate(zip(names, delivery.headers))
+    )
+    records = record_texts(spark, delivery.parts, delivery.layout, delivery.contents)
+    split = records.withColumn("fields", leading_fields(F.col("text"), len(names)))
+    return split.select(*values, F.when(~F.col("sound"), F.col("text")).alias(CORRUPT_RECORD))
 
 
 def read_encoded(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:

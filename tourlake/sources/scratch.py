@@ -10,8 +10,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tourlake.session import settings
 from tourlake.sources import files
 
+_SCOPE = "spark.tourlake.scratchScope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may leave it unset."""
@@ -28,8 +31,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
-    """A path that nothing has used yet, under ``parent`` or else under the shared folder."""
-    return f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet, under ``parent``, the ``scratch_scope`` or the shared folder."""
+    parent = parent or spark.conf.get(_SCOPE, None) or shared_folder(spark)
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -43,6 +47,16 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all working tables that the session makes within the block when it ends.
+
+    A returned DataFrame may read from such tables, so it has to be written out within the block.
+    """
+    with temporary_folder(spark, "run") as folder, settings(spark, {_SCOPE: folder}):
+        yield
+
+
 def materialize(df: DataFrame, parent: str | None = None) -> DataFrame:
     """Cut the lineage by writing ``df`` to shared storage and reading it back.
 

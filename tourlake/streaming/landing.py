@@ -5,7 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tourlake.plans.admission import Gate
 from tourlake.plans.bronze import ingest_deliveries
+from tourlake.plans.feeds import with_feed_encodings
 from tourlake.plans.runner import Run, run_deliveries
 from tourlake.sources import files
 from tourlake.sources.lake import Lake
@@ -30,14 +32,18 @@ def ingest_new_deliveries(
 
 
 def run_new_deliveries(
-    spark: SparkSession, lake: Lake, checkpoint: str, encodings: Encodings = None
+    spark: SparkSession, lake: Lake, checkpoint: str, encodings: Encodings = None, gate: Gate | None = None
 ) -> list[Run]:
     """Take the deliveries that have landed since the last run through all their layers.
 
     One that fails is reported and not tried again, so that it cannot hold up those after it.
     """
     runs: list[Run] = []
-    _watch(spark, lake, checkpoint, encodings, lambda new: runs.extend(run_deliveries(spark, lake, new)))
+
+    def run(deliveries: Sequence[Delivery]) -> None:
+        runs.extend(run_deliveries(spark, lake, deliveries, gate=gate))
+
+    _watch(spark, lake, checkpoint, encodings, run)
     return runs
 
 
@@ -58,7 +64,7 @@ def _watch(
 
     def load_batch(names: DataFrame, _batch_id: int) -> None:
         paths = sorted(f"{landing}/{row.name}" for row in names.distinct().collect())
-        load(loadable(open_deliveries(spark, paths, encodings)))
+        load(loadable(open_deliveries(spark, paths, with_feed_encodings(encodings))))
 
     new_files = (
         spark.readStream.format("binaryFile")
