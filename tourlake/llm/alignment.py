@@ -76,7 +76,8 @@ def _bridged(words: Sequence, source: Sequence, chain: Sequence[Match]) -> Itera
             continue
         if piece:
             bound = min(_MAX_GAP_EDITS, (match.end - piece.start) // WORDS_PER_EDIT - piece.edits)
-            edits = edit_distance(words[piece.end : match.at], source[piece.source_end : match.source_at], bound)
+            gaps = words[piece.end : match.at], source[piece.source_end : match.source_at]
+            edits = edit_distance(*gaps, bound)
             if edits <= bound:
                 piece = piece._replace(end=match.end, source_end=match.source_end, edits=piece.edits + edits)
                 continue

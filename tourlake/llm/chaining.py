@@ -67,7 +67,8 @@ def chain_scores(matches: list[Match], gap_cost: float) -> tuple[list[float], li
         while matches[waiting[-1]].end <= match.at:
             number = waiting.pop()
             done = matches[number]
-            finished.enter(done.source_end, (scores[number] + gap_cost * (done.end + done.source_end), number))
+            credit = scores[number] + gap_cost * (done.end + done.source_end)
+            finished.enter(done.source_end, (credit, number))
         credit, number = finished.best(match.source_at)
         gain = credit - gap_cost * (match.at + match.source_at)
         scores.append(match.length + max(gain, 0))

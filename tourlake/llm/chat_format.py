@@ -76,7 +76,8 @@ def format_turns(conversations: DataFrame, template: Template = Template()) -> D
 
     safe = conversations.withColumn("turns", F.transform("turns", escaped))
     formatted = F.array_join(F.transform("turns", written), "")
-    return safe.withColumns({"formatted": formatted, "loss_spans": _loss_spans(F.col("turns"), template)}).drop("turns")
+    loss_spans = _loss_spans(F.col("turns"), template)
+    return safe.withColumns({"formatted": formatted, "loss_spans": loss_spans}).drop("turns")
 
 
 def format_conversations(

@@ -69,7 +69,8 @@ class TurnList:
             role = _field(message, self.role)
             if self.renames_roles:
                 role = F.coalesce(F.try_element_at(F.create_map(*names), F.lower(role)), role)
-            parts = F.transform(_field(message, self.text, "array<variant>"), lambda part: _field(part, "text"))
+            listed = _field(message, self.text, "array<variant>")
+            parts = F.transform(listed, lambda part: _field(part, "text"))
             return _turn(role, F.coalesce(F.array_join(parts, ""), _field(message, self.text)))
 
         return F.transform(_field(record, self.path, "array<variant>"), turn)
@@ -86,6 +87,9 @@ class Layout:
     def needs(self) -> list[str]:
         return [path for part in self.parts for path in part.needs]
 
+    def turns(self, record: Column) -> Column:
+        return F.concat(*(part.turns(record) for part in self.parts))
+
 
 _SYSTEM = Turn("system", "system", optional=True)
 
@@ -95,9 +99,9 @@ LAYOUTS = (
     Layout("messages", (_SYSTEM, TurnList("messages", "role", "content"))),
     Layout("contents", (_SYSTEM, TurnList("contents", "role", "parts"))),
     Layout("conversations", (_SYSTEM, TurnList("conversations", "from", "value"))),
-    Layout("prompt_messages", (TurnList("prompt", "role", "content"), TurnList("completion", "role", "content"))),
-    Layout("instruction_output", (_SYSTEM, Turn("user", "instruction", "input"), Turn("assistant", "output"))),
-    Layout("instruction_response", (_SYSTEM, Turn("user", "instruction", "context"), Turn("assistant", "response"))),
+    Layout("prompt_messages", tuple(TurnList(path, "role", "content") for path in ("prompt", "completion"))),
+    Layout("instruction", (_SYSTEM, Turn("user", "instruction", "input"), Turn("assistant", "output"))),
+    Layout("context", (_SYSTEM, Turn("user", "instruction", "context"), Turn("assistant", "response"))),
     Layout("prompt_completion", (_SYSTEM, Turn("user", "prompt"), Turn("assistant", "completion"))),
     Layout("prompt_response", (_SYSTEM, Turn("user", "prompt"), Turn("assistant", "response"))),
     Layout("question_answer", (_SYSTEM, Turn("user", "question"), Turn("assistant", "answer"))),
@@ -122,14 +126,14 @@ def _children(node: Column) -> Column:
     fields = F.map_entries(_field(node["value"], "", "map<string,variant>"))
     elements = _field(node["value"], "", "array<variant>")
     return F.coalesce(
-        F.transform(fields, lambda field: child(F.concat_ws(".", node["path"], field["key"]), field["value"])),
+        F.transform(fields, lambda pair: child(F.concat_ws(".", node["path"], pair["key"]), pair["value"])),
         F.transform(elements, lambda element: child(F.concat_ws("", node["path"], F.lit("[]")), element)),
         F.array(),
     )
 
 
 def fingerprint_schemas(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """``conv_id``, the ``parsed`` record, its sorted ``paths`` as deep as any layout looks, and their hash."""
+    """``conv_id``, the ``parsed`` record, its sorted ``paths`` as deep as layouts look, and their hash."""
     depth = max(path.count(".") + path.count("[]") + 1 for layout in layouts for path in layout.needs)
     parsed = records.select("conv_id", F.try_parse_json("record").alias("parsed"))
     root = F.struct(F.lit(None).cast("string").alias("path"), F.col("parsed").alias("value"))
@@ -138,14 +142,15 @@ def fingerprint_schemas(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS)
         walked = walked.withColumn("level", F.flatten(F.transform("level", _children)))
         walked = walked.withColumn("paths", F.array_union("paths", "level.path"))
     paths = F.sort_array("paths")
-    return walked.select("conv_id", "parsed", paths.alias("paths")).withColumn("fingerprint", F.xxhash64("paths"))
+    return walked.select("conv_id", "parsed", paths.alias("paths"), F.xxhash64(paths).alias("fingerprint"))
 
 
 def schema_catalog(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """Each ``fingerprint`` with its ``paths``, its number of ``records`` and its ``layout``, null if none fits."""
+    """Each ``fingerprint`` with its ``paths``, its number of ``records`` and its ``layout``, if one fits."""
     schemas = fingerprint_schemas(records, layouts).groupBy("fingerprint")
     counted = schemas.agg(F.min("paths").alias("paths"), F.count("*").alias("records"))
-    fitting = (F.when(F.size(F.array_except(F.lit(layout.needs), "paths")) == 0, layout.name) for layout in layouts)
+    lacking = {layout.name: F.array_except(F.lit(layout.needs), "paths") for layout in layouts}
+    fitting = (F.when(F.size(paths) == 0, name) for name, paths in lacking.items())
     return counted.withColumn("layout", F.coalesce(*fitting))
 
 
@@ -156,10 +161,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     roles and texts become empty, and long texts stay whole. Null ids and repeated rows pass through as
     they are. Other fields and columns are ignored, and an empty table gives no rows.
     """
-    catalog = schema_catalog(records, layouts).where(F.col("layout").isNotNull()).select("fingerprint", "layout")
-    matched = look_up_few(fingerprint_schemas(records, layouts).drop("paths"), stored(catalog), "fingerprint", "left")
-    mapped = (
-        F.when(F.col("layout") == layout.name, F.concat(*(part.turns(F.col("parsed")) for part in layout.parts)))
-        for layout in layouts
-    )
+    catalog = stored(schema_catalog(records, layouts).select("fingerprint", "layout").dropna())
+    matched = look_up_few(fingerprint_schemas(records, layouts), catalog, "fingerprint", "left")
+    mapped = (F.when(F.col("layout") == layout.name, layout.turns(F.col("parsed"))) for layout in layouts)
     return matched.select("conv_id", "fingerprint", "layout", F.coalesce(*mapped).alias("turns"))

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourlake.llm.steps import look_up
+from tourlake.llm.steps import Store, look_up
 from tourlake.llm.tasks import Batches, map_batches, whole_groups
 
 FOREST = "node long, root long"
@@ -23,7 +23,7 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]
     return {"node": nodes[children], "root": nodes[parent[children]]}
 
 
-def connected_components(links: DataFrame, store) -> DataFrame:
+def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """For each linked ``node`` but the least of its component, that least one as ``root``.
 
     ``links`` has the columns of ``FOREST``, with ``root`` below ``node``. Each pass contracts the links

@@ -25,6 +25,7 @@ from tourlake.llm.arrays import DIGIT, LETTER, Words, bounds_of, ranges
 from tourlake.llm.hamming_index import BITS, HammingIndex
 from tourlake.llm.steps import (
     DOCUMENT,
+    Store,
     document_key,
     keyed_texts,
     look_up,
@@ -35,6 +36,9 @@ from tourlake.llm.steps import (
 )
 from tourlake.llm.tasks import Batches, map_batches, sliced, text_or_empty
 
+# The id and the text of a benchmark item.
+Item = tuple[int | None, str]
+
 LEAK = "struct<item_id long, first_word long, n_words long, distance int, similarity double>"
 
 # An item takes as much room in the index as this much of its text does.
@@ -94,7 +98,7 @@ class Shingles(NamedTuple):
 class ItemIndex:
     """Benchmark items whose shingles have the same number of words."""
 
-    def __init__(self, items: Sequence[tuple[int | None, str]], shingle_words: int, matching: Matching):
+    def __init__(self, items: Sequence[Item], shingle_words: int, matching: Matching):
         self._shingle_words, self._min_similarity = shingle_words, matching.min_similarity
         self._ids, texts = zip(*items)
         self._items = Shingles.of(plain_words(pa.array(texts)), shingle_words)
@@ -114,7 +118,8 @@ class ItemIndex:
             members, index = self._by_length[length]
             for window, member, distance in index.search(shingles.fingerprints(starts, ends)):
                 start, end, item = int(starts[window]), int(ends[window]), members[member]
-                found, wanted = shingles.bag(start, end), self._items.bag(*self._items.bounds[item : item + 2])
+                found = shingles.bag(start, end)
+                wanted = self._items.bag(*self._items.bounds[item : item + 2])
                 similarity = (found & wanted).total() / (found | wanted).total()
                 if similarity >= self._min_similarity:
                     text = int(np.searchsorted(shingles.bounds, start, "right")) - 1
@@ -146,7 +151,7 @@ class ItemIndex:
                     yield length, starts[kept], ends[kept]
 
 
-def _indexes(items: Sequence[tuple[int | None, str]], matching: Matching) -> list[ItemIndex]:
+def _indexes(items: Sequence[Item], matching: Matching) -> list[ItemIndex]:
     """An item with fewer words than a shingle is one shingle, and goes to an index for that size."""
     by_size = defaultdict(list)
     for item, count in zip(items, plain_words(pa.array([text for _, text in items], pa.string())).counts):
@@ -154,7 +159,7 @@ def _indexes(items: Sequence[tuple[int | None, str]], matching: Matching) -> lis
     return [ItemIndex(members, size, matching) for size, members in by_size.items() if size]
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[int | None, str]]]:
+def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[Item]]:
     """The items in blocks, each measured to hold at most ``block_bytes`` besides its largest item."""
     size = F.octet_length("text") + _ITEM_BYTES
     count = 1
@@ -169,7 +174,7 @@ def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[int | Non
         yield list(map(tuple, items.where(block == number).collect()))
 
 
-def _search(texts: DataFrame, items: list[tuple[int | None, str]], matching: Matching, store) -> DataFrame:
+def _search(texts: DataFrame, items: list[Item], matching: Matching, store: Store) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(items)
 
     def scan(batches: Batches):
@@ -189,7 +194,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, block_byte
     if matching.min_similarity <= 0:
         raise ValueError("min_similarity must be positive")
     with workspace(docs.sparkSession, "decontamination") as store:
-        items = store(benchmark.select(F.col("item_id").cast("long"), text_or_empty("text").alias("text")).distinct())
+        columns = F.col("item_id").cast("long"), text_or_empty("text").alias("text")
+        items = store(benchmark.select(*columns).distinct())
         found = [_search(keyed_texts(docs), block, matching, store) for block in _blocks(items, block_bytes)]
         together = reduce(lambda left, right: left.union(right), found)
         return stored(together.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("leak")).alias("leaks")))
@@ -209,10 +215,14 @@ def find_leaks(
     returned as often as they came, and repeated items count once. Other columns are ignored. An empty
     benchmark leaves all documents clean, and an empty table of documents gives no rows.
     """
-    found = look_up(docs.select("doc_id", *document_key()), _leaks(docs, benchmark, matching, block_bytes), list(DOCUMENT), "left")
+    leaking = _leaks(docs, benchmark, matching, block_bytes)
+    found = look_up(docs.select("doc_id", *document_key()), leaking, list(DOCUMENT), "left")
     leaks = F.coalesce("leaks", F.array().cast(f"array<{LEAK}>"))
     return found.select(
-        "doc_id", (F.size(leaks) > 0).alias("contaminated"), leaks["item_id"].alias("item_ids"), leaks.alias("leaks")
+        "doc_id",
+        (F.size(leaks) > 0).alias("contaminated"),
+        leaks["item_id"].alias("item_ids"),
+        leaks.alias("leaks"),
     )
 
 

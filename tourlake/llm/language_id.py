@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourlake.llm.arrays import LETTER, flat_bytes, reduce_runs
-from tourlake.llm.steps import look_up, look_up_few, stored, workspace
+from tourlake.llm.steps import Store, look_up, look_up_few, stored, workspace
 from tourlake.llm.tasks import Batches, map_batches, map_texts, sliced, text_or_empty
 from tourlake.llm.web_pages import declared_language, domain_of, host_of, suffix_of, visible_text
 
@@ -86,7 +86,7 @@ class TextModel:
 
 def train_text_model(docs: DataFrame) -> TextModel:
     """Count the trigrams of every whole ``text`` under its ``lang``. Rows without one are ignored."""
-    labelled = docs.where(F.col("lang") != "").select(F.lower("lang").alias("lang"), text_or_empty("text").alias("text"))
+    labelled = docs.select(F.lower("lang"), text_or_empty("text")).toDF("lang", "text").where("lang != ''")
     found = labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"the documents name more than {MAX_LANGUAGES} languages")
@@ -110,19 +110,20 @@ def train_text_model(docs: DataFrame) -> TextModel:
 
 def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
     """The address parts, declared code and ``likelihoods`` of each page, and the ``votes`` that it casts."""
-    text = visible_text(F.col("html"))
-    likelihoods = map_texts(pages.sparkSession, text, lambda texts: list(model.likelihoods(texts)), "array<double>")
-    host, found = F.col("host"), F.col("likelihoods")
+
+    def score(texts: pa.Array) -> list[np.ndarray]:
+        return list(model.likelihoods(texts))
+
+    host, html, likelihoods = F.col("host"), F.col("html"), F.col("likelihoods")
     # A text that tells no language from another casts no vote.
-    tells = (F.array_max(found) > F.array_min(found)).cast("double")
+    tells = (F.array_max(likelihoods) > F.array_min(likelihoods)).cast("double")
+    votes = F.transform(likelihoods, lambda share: share * tells)
     return pages.select(
         "page_id",
         host_of(F.col("url")).alias("host"),
-        declared_language(F.col("html")).alias("declared"),
-        likelihoods.alias("likelihoods"),
-    ).withColumns(
-        {"domain": domain_of(host), "suffix": suffix_of(host), "votes": F.transform(found, lambda share: share * tells)}
-    )
+        declared_language(html).alias("declared"),
+        map_texts(pages.sparkSession, visible_text(html), score, "array<double>").alias("likelihoods"),
+    ).withColumns({"domain": domain_of(host), "suffix": suffix_of(host), "votes": votes})
 
 
 def _tally(languages: int) -> Column:
@@ -133,7 +134,8 @@ def _tally(languages: int) -> Column:
 
 def _others(level: str) -> Column:
     """The votes of the other pages that share this page's ``level``. Pages without one share nothing."""
-    return F.zip_with(F.coalesce(f"{level}_votes", "votes"), "votes", lambda total, own: F.greatest(total - own, F.lit(0.0)))
+    totals = F.coalesce(f"{level}_votes", "votes")
+    return F.zip_with(totals, "votes", lambda total, own: F.greatest(total - own, F.lit(0.0)))
 
 
 def _normalized(weights: Column) -> Column:
@@ -146,11 +148,13 @@ def _normalized(weights: Column) -> Column:
 
 def _host_prior(codes: Column, strength: float) -> Column:
     """Each level's votes, plus ``strength`` pages' worth of the prior of the level above."""
-    usual = F.create_map(*(F.lit(part) for code, own in SUFFIXES.items() for suffix in own for part in (suffix, code)))
+    pairs = ((suffix, code) for code, suffixes in SUFFIXES.items() for suffix in suffixes)
+    usual = F.create_map(*(F.lit(part) for pair in pairs for part in pair))
     expected = F.try_element_at(usual, F.substring_index("suffix", ".", -1))
     overall = _normalized(F.transform(_others("all"), lambda votes: votes + 1))
     odds = _SUFFIX_TRUST / (1 - _SUFFIX_TRUST)
-    prior = _normalized(F.zip_with(overall, codes, lambda share, code: share + code.eqNullSafe(expected).cast("int") * odds))
+    bonuses = F.transform(codes, lambda code: F.when(code == expected, odds).otherwise(0.0))
+    prior = _normalized(F.zip_with(overall, bonuses, lambda share, bonus: share + bonus))
     for level in ("suffix", "domain", "host"):
         prior = _normalized(F.zip_with(_others(level), prior, lambda votes, share: votes + strength * share))
     return prior
@@ -163,8 +167,22 @@ def _declaration_likelihoods(codes: Column, strength: float) -> Column:
     def smoothed(votes: Column, code: Column) -> Column:
         return votes + strength * (astray + (code == declared).cast("int") * _DECLARATION_TRUST)
 
-    agreeing = F.zip_with(_others("declared"), codes, smoothed)
-    return F.zip_with(agreeing, _others("declaring"), lambda some, total: F.coalesce(some / (total + strength), F.lit(1.0)))
+    def share(some: Column, total: Column) -> Column:
+        return F.when(declared.isNull(), 1.0).otherwise(some / (total + strength))
+
+    return F.zip_with(F.zip_with(_others("declared"), codes, smoothed), _others("declaring"), share)
+
+
+def _with_votes(evidence: DataFrame, languages: int, store: Store) -> DataFrame:
+    """Each page beside the summed votes of every group that it is in."""
+    rows, tally = evidence, _tally(languages)
+    joins = {"host": look_up, "domain": look_up, "suffix": look_up_few, "declared": look_up_few}
+    for level, join in joins.items():
+        totals = evidence.dropna(subset=[level]).groupBy(level).agg(tally.alias(f"{level}_votes"))
+        rows = join(rows, store(totals), level, "left")
+    overall = dict(evidence.groupBy(F.col("declared").isNotNull()).agg(tally).collect())
+    declaring, silent = (np.array(overall.get(key, [0.0] * languages)) for key in (True, False))
+    return rows.withColumns({"all_votes": F.lit(declaring + silent), "declaring_votes": F.lit(declaring)})
 
 
 def identify_languages(pages: DataFrame, model: TextModel, strength: float = 5.0) -> DataFrame:
@@ -182,19 +200,13 @@ def identify_languages(pages: DataFrame, model: TextModel, strength: float = 5.0
     every page is ``und``.
     """
     model = model if model.languages else TextModel(("und",), np.zeros((1, _BUCKETS), np.float32))
-    codes, tally = F.lit(list(model.languages)), _tally(len(model.languages))
+    codes = F.lit(list(model.languages))
 
     def best(name: str) -> Column:
         return F.get(codes, (F.array_position(name, F.array_max(name)) - 1).cast("int"))
 
     with workspace(pages.sparkSession, "language-id") as store:
-        rows = evidence = store(_evidence(pages, model))
-        for level, join in dict(host=look_up, domain=look_up, suffix=look_up_few, declared=look_up_few).items():
-            totals = evidence.where(F.col(level).isNotNull()).groupBy(level).agg(tally.alias(f"{level}_votes"))
-            rows = join(rows, store(totals), level, "left")
-        overall = dict(evidence.groupBy(F.col("declared").isNotNull()).agg(tally).collect())
-        declaring, silent = (np.array(overall.get(key, [0.0] * len(model.languages))) for key in (True, False))
-        rows = rows.withColumns({"all_votes": F.lit((declaring + silent).tolist()), "declaring_votes": F.lit(declaring.tolist())})
+        rows = _with_votes(store(_evidence(pages, model)), len(model.languages), store)
         rows = rows.withColumn("prior", _host_prior(codes, strength))
         fused = F.col("prior")
         for factor in (F.col("likelihoods"), _declaration_likelihoods(codes, strength)):

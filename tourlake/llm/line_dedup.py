@@ -19,6 +19,7 @@ from tourlake.llm.alignment import edit_distance
 from tourlake.llm.arrays import BASE, Words, mix, powers, prefix_hashes, run_hashes
 from tourlake.llm.steps import (
     DOCUMENT,
+    Store,
     keyed_texts,
     look_up,
     on_shared_keys,
@@ -63,7 +64,7 @@ def _lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
                 "doc": batch["doc"].take(rows[filled]),
                 "edition": batch["edition"].take(rows[filled]),
                 "line": filled - split.offsets.to_numpy()[rows[filled]],
-                "digest": [xxh3_128_digest(line) for line in lines.take(filled).to_numpy(zero_copy_only=False)],
+                "digest": list(map(xxh3_128_digest, lines.take(filled).to_numpy(zero_copy_only=False))),
                 "segments": segment_keys(words, max_edits, min_words).take(filled),
             }
 
@@ -94,11 +95,12 @@ def segment_keys(words: Words, max_edits: int, min_words: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, keys.ravel())
 
 
-def _suspects(texts: DataFrame, originals: DataFrame, store) -> DataFrame:
+def _suspects(texts: DataFrame, originals: DataFrame, store: Store) -> DataFrame:
     """The place and text of each line that shares a segment with another. No other has a near line."""
     segments = originals.select(*PLACE, F.explode(F.array_distinct("segments")).alias("key"))
-    wanted = store(on_shared_keys(segments, store).groupBy(*DOCUMENT).agg(F.collect_set("line").alias("wanted")))
-    split = look_up(texts, wanted, list(DOCUMENT)).select(*DOCUMENT, "wanted", F.split("text", "\n").alias("all"))
+    by_document = on_shared_keys(segments, store).groupBy(*DOCUMENT)
+    wanted = store(by_document.agg(F.collect_set("line").alias("wanted")))
+    split = look_up(texts, wanted, list(DOCUMENT)).withColumn("all", F.split("text", "\n"))
     numbered = split.select(*DOCUMENT, "all", F.explode("wanted").alias("line"))
     return store(numbered.select(*PLACE, F.get("all", "line").alias("text")))
 
@@ -126,7 +128,7 @@ def _variants(suspects: DataFrame, max_edits: int) -> DataFrame:
     return map_batches(suspects, emit, f"{_PLACE_TYPES}, key long")
 
 
-def _near_repeats(suspects: DataFrame, max_edits: int, store) -> DataFrame:
+def _near_repeats(suspects: DataFrame, max_edits: int, store: Store) -> DataFrame:
     """The places of the lines that are within ``max_edits`` of an earlier one."""
     variants = store(on_shared_keys(store(_variants(suspects, max_edits)), store))
     paired = with_earliest(variants, "key", PLACE, store).where(F.struct(*PLACE) != F.col("earliest"))
@@ -137,7 +139,7 @@ def _near_repeats(suspects: DataFrame, max_edits: int, store) -> DataFrame:
     def verify(batches: Batches):
         for batch in batches:
             texts = zip(batch["text"].to_pylist(), batch["other"].to_pylist())
-            near = [edit_distance(text.split(), other.split(), max_edits) <= max_edits for text, other in texts]
+            near = [edit_distance(one.split(), other.split(), max_edits) <= max_edits for one, other in texts]
             yield {name: batch[name].filter(near) for name in PLACE}
 
     return map_batches(with_texts.select(*PLACE, F.col("text").cast("binary"), "other"), verify, _PLACE_TYPES)
@@ -155,7 +157,8 @@ def repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 6) -> D
         spans = lines.groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("count"))
         copied = store(spans.where(F.col("count") > 1).drop("count"))
         is_copy = F.coalesce(place != F.col("earliest"), F.lit(False))
-        marked = store(look_up(lines, copied, "digest", "left").select(*PLACE, "segments", is_copy.alias("is_copy")))
+        joined = look_up(lines, copied, "digest", "left")
+        marked = store(joined.select(*PLACE, "segments", is_copy.alias("is_copy")))
         repeats = marked.where("is_copy").select(*PLACE)
         if max_edits:
             suspects = _suspects(texts, marked.where(~F.col("is_copy")), store)

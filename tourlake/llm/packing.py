@@ -152,13 +152,14 @@ def pack_documents(
         yield rows
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
-    pooled = texts.withColumn("order", F.xxhash64("doc_id", "text")).withColumn("pool", F.pmod("order", pools))
+    order = F.xxhash64("doc_id", "text")
+    pooled = texts.withColumns({"order": order, "pool": F.pmod(order, pools)})
     dealt = pooled.repartition("pool").sortWithinPartitions("pool", "doc_id", "order")
     return map_batches(dealt, pack, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its padded ``ids``, its ``n_tokens`` and the ``offsets`` at which pieces start."""
+    """One row per sequence: its padded ``ids``, its ``n_tokens`` and the ``offsets`` of its pieces."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
     joined = F.aggregate(parts["ids"], F.lit(b""), lambda front, ids: F.concat(front, ids))
     padded = F.rpad(joined, capacity * ID.itemsize, F.lit(pad_id.to_bytes(ID.itemsize, "little")))

@@ -49,7 +49,11 @@ def train_quality_model(
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
     labelled = docs.select("doc_id", *document_key()).join(known.distinct(), "doc_id").distinct()
     order = F.xxhash64(*DOCUMENT, F.lit(seed)), *DOCUMENT, "quality"
-    features = map_texts(spark, F.col("text"), lambda texts: list(pool(vectors.value, texts)), "array<double>")
+
+    def pooled_vectors(texts: pa.Array) -> list[np.ndarray]:
+        return list(pool(vectors.value, texts))
+
+    features = map_texts(spark, F.col("text"), pooled_vectors, "array<double>")
     with workspace(spark, "quality-sample") as store:
         sample = store(labelled.drop("doc_id").orderBy(*order).limit(max_training_rows))
         pooled = keyed_texts(docs).join(F.broadcast(sample), list(DOCUMENT)).withColumn("features", features)

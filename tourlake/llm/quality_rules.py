@@ -83,8 +83,10 @@ def evaluate(ledger: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Enter the bits of ``rules`` from the stored measurements, and leave all other bits as they are."""
     mask = mask_of(rules)
     failures = [F.when(F.expr(rule.fails_if), rule.mask).otherwise(0) for rule in rules]
-    failure_bits = reduce(lambda bits, bit: bits.bitwiseOR(bit), failures, F.col("failure_bits").bitwiseAND(~mask))
-    return ledger.withColumns({"failure_bits": failure_bits, "evaluated_bits": F.col("evaluated_bits").bitwiseOR(mask)})
+    others = F.col("failure_bits").bitwiseAND(~mask)
+    failure_bits = reduce(lambda bits, bit: bits.bitwiseOR(bit), failures, others)
+    evaluated_bits = F.col("evaluated_bits").bitwiseOR(mask)
+    return ledger.withColumns({"failure_bits": failure_bits, "evaluated_bits": evaluated_bits})
 
 
 def build_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -97,7 +99,8 @@ def build_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     fields = ", ".join(f"{name} long" for name in MEASURES)
     measures = map_texts(docs.sparkSession, F.col("text"), measure, fields).alias("measures")
     no_bits = dict.fromkeys(["failure_bits", "evaluated_bits"], F.lit(0).cast("long"))
-    return evaluate(docs.select("doc_id", measures).select("doc_id", "measures.*").withColumns(no_bits), rules)
+    measured = docs.select("doc_id", measures).select("doc_id", "measures.*")
+    return evaluate(measured.withColumns(no_bits), rules)
 
 
 def write_ledger(ledger: DataFrame, path: str) -> None:
@@ -132,7 +135,10 @@ def ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     ``always_with`` and ``ever_with`` name the other rules that all, or any, of these documents break.
     An empty ledger gives no rows.
     """
-    rules = [F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.mask).cast("long").alias("mask")) for rule in policy.rules]
+    rules = [
+        F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.mask).cast("long").alias("mask"))
+        for rule in policy.rules
+    ]
     bits, mask = F.col("failure_bits"), F.col("mask")
     fails, others = bits.bitwiseAND(mask) != 0, bits.bitwiseAND(F.bitwise_not(mask))
     regained = (policy.keeps(others) & ~policy.keeps(bits)).cast("long")
@@ -154,4 +160,5 @@ def compare_policies(ledger: DataFrame, old: Policy, new: Policy) -> DataFrame:
     """Documents and words by their verdicts ``kept_before`` and ``kept_after`` a change of policy."""
     bits = F.col("failure_bits")
     verdicts = old.keeps(bits).alias("kept_before"), new.keeps(bits).alias("kept_after")
-    return _patterns(ledger).groupBy(*verdicts).agg(*(F.sum(name).alias(name) for name in ("documents", "words")))
+    totals = (F.sum(name).alias(name) for name in ("documents", "words"))
+    return _patterns(ledger).groupBy(*verdicts).agg(*totals)

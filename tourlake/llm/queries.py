@@ -8,7 +8,14 @@ from tourlake.llm.language_id import identify_languages, train_text_model
 from tourlake.llm.line_dedup import drop_repeated_lines
 from tourlake.llm.packing import pack_documents
 from tourlake.llm.quality_classifier import score_documents, train_quality_model
-from tourlake.llm.quality_rules import POLICIES, ablations, apply_policy, build_ledger, read_ledger, write_ledger
+from tourlake.llm.quality_rules import (
+    POLICIES,
+    ablations,
+    apply_policy,
+    build_ledger,
+    read_ledger,
+    write_ledger,
+)
 from tourlake.llm.simhash import simhash_components
 from tourlake.llm.substring_dedup import drop_repeated_passages
 from tourlake.llm.token_files import read_token_store, write_token_store
@@ -43,7 +50,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements, and its verdicts under the first and under the current policy."""
     verdicts = apply_policy(_stored_ledger(spark, data_dir))
     verdicts = verdicts.withColumn("base_failed", ~POLICIES[1].keeps(F.col("failure_bits")))
-    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    first = "doc_id", *measures, "base_failed", "kept"
     return verdicts.select(*first, *(name for name in verdicts.columns if name not in first))
 
 
@@ -97,4 +105,5 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "tokens")
     documents = read_table(spark, data_dir, "documents")
     write_token_store(documents, path, default_tokenizer(STORE_TOKENIZER), end_id=1)
-    return read_token_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return read_token_store(spark, path).select("doc_id", "start", "n_tokens", checksum)

@@ -22,7 +22,17 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tourlake.llm.components import FOREST, connected_components, spanning_stars
-from tourlake.llm.steps import DOCUMENT, document_key, look_up, look_up_few, stored, unpacked, with_findings, workspace
+from tourlake.llm.steps import (
+    DOCUMENT,
+    Store,
+    document_key,
+    look_up,
+    look_up_few,
+    stored,
+    unpacked,
+    with_findings,
+    workspace,
+)
 from tourlake.llm.tasks import Batches, map_batches, map_texts, whole_groups
 
 BITS = 64
@@ -81,7 +91,7 @@ def grid_masks(points: int, radius: int, segment_bits: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _tiles(cells: DataFrame, tile_rows: int, store) -> DataFrame:
+def _tiles(cells: DataFrame, tile_rows: int, store: Store) -> DataFrame:
     """Deal the rows of each cell into tiles, such that any two meet in one and no tile is large.
 
     Most cells are one tile. A crowded cell is hashed into blocks, and has a tile for each two blocks.
@@ -114,7 +124,11 @@ def _near_pairs(batch: pa.RecordBatch, radius: int) -> Iterator[np.ndarray]:
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, store, max_distance: int = 4, segment_bits: int = 2, tile_rows: int = 1_000
+    fingerprints: DataFrame,
+    store: Store,
+    max_distance: int = 4,
+    segment_bits: int = 2,
+    tile_rows: int = 1_000,
 ) -> DataFrame:
     """Links that connect stored, distinct fingerprints just as all pairs within ``max_distance`` would.
 
@@ -142,7 +156,7 @@ def link_fingerprints(
     return map_batches(tiles.select("*", point), link, FOREST)
 
 
-def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, store) -> DataFrame:
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, store: Store) -> DataFrame:
     """Each row's key, id and fingerprint, beside the key and id of the ``first`` row of its group."""
 
     def fingerprints_of(texts: pa.Array) -> list[int]:
@@ -153,8 +167,8 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, store) -> D
     alike = store(rows.groupBy("fingerprint").agg(F.min(F.struct(*DOCUMENT, "doc_id")).alias("first")))
     links = link_fingerprints(alike.select("fingerprint"), store, max_distance)
     roots = connected_components(links, store).withColumnRenamed("node", "fingerprint")
-    rooted = look_up(alike, roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    rooted = store(rooted)
+    linked = look_up(alike, roots, "fingerprint", "left")
+    rooted = store(linked.withColumn("root", F.coalesce("root", "fingerprint")))
     firsts = store(rooted.groupBy("root").agg(F.min("first").alias("first")))
     groups = store(look_up(rooted.drop("first"), firsts, "root").drop("root"))
     return look_up(rows, groups, "fingerprint")
@@ -192,5 +206,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     if affected.where("stays").isEmpty():
         return single
     # Spark applies this rank limit before the shuffle too, so a flood of copies is never sent.
-    rank = F.row_number().over(Window.partitionBy("row.doc_id", "edition").orderBy(F.xxhash64(F.to_json("row"))))
+    copies = Window.partitionBy("row.doc_id", "edition").orderBy(F.xxhash64(F.to_json("row")))
+    rank = F.row_number().over(copies)
     return single.union(unpacked(marked.where("stays").withColumn("rank", rank).where("rank = 1")))

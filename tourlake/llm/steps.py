@@ -1,6 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,9 @@ from tourlake.sources.scratch import new_folder, temporary_folder
 # repeat both id and text are one document, and all get its result.
 DOCUMENT = ("doc", "edition")
 
+# Stores a table for as long as its workspace lasts.
+Store = Callable[[DataFrame], DataFrame]
+
 _LAST_ID = 2**63 - 1
 _STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
@@ -31,7 +34,7 @@ def stored(df: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession, label: str) -> Iterator:
+def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
     """A function like ``stored``, whose tables are removed when the block ends."""
     with temporary_folder(spark, label) as folder:
         yield lambda df: stored(df, folder)
@@ -84,13 +87,13 @@ def unpacked(df: DataFrame, **added: Column) -> DataFrame:
     return df.select(*(column.alias(name) for name, column in (kept | added).items()))
 
 
-def on_shared_keys(rows: DataFrame, store) -> DataFrame:
+def on_shared_keys(rows: DataFrame, store: Store) -> DataFrame:
     """The stored ``rows`` whose ``key`` occurs more than once. Most keys do not, and leave here."""
     shared = store(rows.groupBy("key").count().where(F.col("count") > 1).select("key"))
     return look_up(rows, shared, "key", "left_semi")
 
 
-def with_earliest(rows: DataFrame, key: str, place: Sequence[str], store) -> DataFrame:
+def with_earliest(rows: DataFrame, key: str, place: Sequence[str], store: Store) -> DataFrame:
     """Each of the stored ``rows`` beside the struct ``earliest``, the least ``place`` of its key.
 
     A group of n rows thus gives n pairs, not n squared.

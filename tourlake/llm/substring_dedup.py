@@ -22,6 +22,7 @@ from tourlake.llm.arrays import STARTS_CHARACTER, Words, bounds_of
 from tourlake.llm.chaining import Match, chains, merge_seeds
 from tourlake.llm.steps import (
     DOCUMENT,
+    Store,
     doc_id_of,
     keyed_texts,
     look_up,
@@ -76,7 +77,7 @@ def minimizers(words: Words, seeding: Seeding) -> tuple[np.ndarray, np.ndarray]:
     return firsts[chosen], hashes[chosen]
 
 
-def _anchors(texts: DataFrame, seeding: Seeding, store) -> DataFrame:
+def _anchors(texts: DataFrame, seeding: Seeding, store: Store) -> DataFrame:
     """Each seed that an earlier document has too, beside its ``earliest`` place."""
 
     def emit(batches: Batches):
@@ -108,8 +109,9 @@ def _chains(anchors: DataFrame, seeding: Seeding) -> DataFrame:
             for pair, seeds in groupby(rows, key=lambda row: row[:4]):
                 matches = merge_seeds((seed[4:] for seed in seeds), seeding.seed_words)
                 for chain in chains(matches, seeding.gap_cost):
-                    own, source = span(chain[0].at, chain[-1].end), span(chain[0].source_at, chain[-1].source_end)
-                    shifted = [[at - own[0], source_at - source[0], length] for at, source_at, length in chain]
+                    own = span(chain[0].at, chain[-1].end)
+                    source = span(chain[0].source_at, chain[-1].source_end)
+                    shifted = [[here - own[0], there - source[0], length] for here, there, length in chain]
                     found.append(((*pair[:2], *own), (*pair[2:], *source), shifted))
             yield found
 
@@ -119,7 +121,7 @@ def _chains(anchors: DataFrame, seeding: Seeding) -> DataFrame:
     return map_batches(dealt, link, f"span {_SPAN}, source_span {_SPAN}, matches array<array<int>>")
 
 
-def _excerpts(texts: DataFrame, found: DataFrame, store) -> DataFrame:
+def _excerpts(texts: DataFrame, found: DataFrame, store: Store) -> DataFrame:
     """The text of each span that a chain needs, and the number of characters before it."""
     spans = found.select(F.inline(F.array("span", "source_span")))
     wanted = store(spans.groupBy(*DOCUMENT).agg(F.collect_set(F.array("first", "last")).alias("wanted")))
@@ -154,8 +156,10 @@ def _alignments(found: DataFrame, excerpts: DataFrame) -> DataFrame:
                 source_doc, _, source_first, _ = chain["source_span"].values()
                 for piece in align_chain(words, source, [Match(*match) for match in chain["matches"]]):
                     start, end = places[piece.start].start(), places[piece.end - 1].end()
-                    place = first + piece.start, first + piece.end, chain["before"] + start, chain["before"] + end
-                    rows.append((doc, edition, *place, source_doc, source_first + piece.source_start, piece.edits))
+                    in_words = first + piece.start, first + piece.end
+                    in_characters = chain["before"] + start, chain["before"] + end
+                    origin = source_doc, source_first + piece.source_start
+                    rows.append((doc, edition, *in_words, *in_characters, *origin, piece.edits))
             yield rows
 
     columns = "first_word int, end_word int, start int, end int, source_doc long, source_word int, edits int"
@@ -200,7 +204,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, seeding: Seeding = S
 
 def _without(text: Column, passages: Column) -> Column:
     starts, ends = F.array_prepend(passages["end"], 0), F.array_append(passages["start"], F.length(text))
-    return F.array_join(F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start)), "")
+    between = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
+    return F.array_join(between, "")
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 50, seeding: Seeding = Seeding()) -> DataFrame:
@@ -221,6 +226,6 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50, seeding: Seedin
     return unpacked(
         found,
         text=F.when(F.col("passages").isNull(), text).otherwise(_without(text_or_empty(text), passages)),
-        removed_words=F.aggregate(passages["n_words"], F.lit(0).cast("long"), lambda total, more: total + more),
+        removed_words=F.aggregate(passages["n_words"], F.lit(0).cast("long"), lambda total, n: total + n),
         passages=passages,
     )

@@ -3,8 +3,9 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from importlib.util import find_spec
 from pathlib import Path
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -16,34 +17,43 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from tourlake.sources import files
-from tourlake.sources.scratch import new_folder
+from tourlake.sources.scratch import new_folder, shared_folder
 
 Batches = Iterator[pa.RecordBatch]
 
 # Arrays derived from this much text still fit the processor's cache.
 SLICE_BYTES = 1 << 19
 
+_EQUIPPED: WeakSet[SparkContext] = WeakSet()
 
-@cache
-def _ship_package(context: SparkContext) -> None:
-    """Send this package to the executors, so that it need not be installed there."""
+
+def _equip_executors(spark: SparkSession) -> None:
+    """Send this package to the executors, once, unless it is installed there."""
     package = Path(__file__).parents[1]
-    if not package.is_dir():
-        # It was imported from an archive given to spark-submit, which the executors have too.
-        return
+    name = package.name
+
+    def can_import(rows: pa.Array) -> pa.Array:
+        return pa.repeat(find_spec(name) is not None, len(rows))
+
+    if spark.sparkContext not in _EQUIPPED:
+        if not spark.range(1, numPartitions=1).select(F.arrow_udf(can_import, "boolean")("id")).first()[0]:
+            _ship(spark, package)
+        _EQUIPPED.add(spark.sparkContext)
+
+
+def _ship(spark: SparkSession, package: Path) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark = SparkSession.active()
-    path = f"{new_folder(spark, package.name)}.zip"
+    path = f"{new_folder(spark, package.name, shared_folder(spark))}.zip"
     files.write_file(spark, path, content.getvalue())
-    context.addPyFile(path)
+    spark.sparkContext.addPyFile(path)
 
 
 def map_batches(df: DataFrame, work: Callable[[Batches], Iterable[dict | list]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields either columns by name or lists of row tuples."""
-    _ship_package(df.sparkSession.sparkContext)
+    _equip_executors(df.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -58,7 +68,7 @@ def map_batches(df: DataFrame, work: Callable[[Batches], Iterable[dict | list]],
 
 def map_texts(spark: SparkSession, text: Column, work: Callable[[pa.Array], object], returns: str) -> Column:
     """A column with one value for each text. ``work`` gets slices of whole texts, none of them null."""
-    _ship_package(spark.sparkContext)
+    _equip_executors(spark)
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 

@@ -23,10 +23,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tourlake.llm.steps import look_up, look_up_few, workspace
+from tourlake.llm.steps import Store, look_up, look_up_few, workspace
 from tourlake.llm.tasks import Batches, map_batches, sliced, text_or_empty
 from tourlake.llm.tokenizing import ENCODE_BYTES, ID, encoder_for, share_tokenizer
 from tourlake.sources import files
+from tourlake.sources.copying import arrow_uri
 
 _BLOCK = "file string, position long, frame_sizes array<int>, n_ids int"
 CHUNKS = f"shard int, chunk long, {_BLOCK}"
@@ -55,12 +56,6 @@ def from_planes(planes: np.ndarray, n_ids: int) -> np.ndarray:
     return ids
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    """The path as a full URI, which means the same to Arrow in a task as to Spark."""
-    file_system, location = files.locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
-
-
 def _blocks(encoded: Iterator[tuple[list, np.ndarray, np.ndarray]], size: int) -> Iterator[tuple]:
     """Cut a stream of encoded batches into blocks, each with the documents that start in it."""
     rest, documents, done = np.zeros(0, ID), [], 0
@@ -100,7 +95,7 @@ def write_token_store(
     if files.exists(spark, path):
         raise FileExistsError(path)
     files.make_folder(spark, f"{path}/shards")
-    shards, tokenizer = _qualified(spark, f"{path}/shards"), share_tokenizer(spark, tokenizer_path)
+    shards, tokenizer = arrow_uri(spark, f"{path}/shards"), share_tokenizer(spark, tokenizer_path)
 
     def write_shard(batches: Batches) -> Iterator[list[tuple]]:
         encoded = (
@@ -129,7 +124,7 @@ def write_token_store(
         _document_index(written, block_ids, store).write.parquet(f"{path}/documents")
 
 
-def _document_index(written: DataFrame, block_ids: int, store) -> DataFrame:
+def _document_index(written: DataFrame, block_ids: int, store: Store) -> DataFrame:
     """Turn positions within shards into positions in the whole stream. The window has a row per shard."""
     totals = written.groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
     before = F.sum("n_ids").over(Window.orderBy("shard")) - F.col("n_ids")
@@ -157,7 +152,7 @@ def read_token_store(spark: SparkSession, path: str, documents: DataFrame | None
     ``documents`` picks rows of ``read_document_index``; only the blocks that they touch are read.
     A damaged frame fails its checksum and thereby the read.
     """
-    shards = _qualified(spark, f"{path}/shards")
+    shards = arrow_uri(spark, f"{path}/shards")
     documents = read_document_index(spark, path) if documents is None else documents
     chunks = spark.read.schema(CHUNKS).parquet(files.literal(f"{path}/chunks"))
     touched = documents.withColumn("chunk", F.explode(F.sequence("first_chunk", "last_chunk")))

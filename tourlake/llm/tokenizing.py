@@ -121,7 +121,8 @@ class Encoder:
     def _forget_rare(self) -> None:
         while self._pieces.nbytes + self._ids.nbytes > self._remembered_bytes:
             kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) * 3 // 4]
-            self._pieces, self._ids, self._uses = self._pieces.take(kept), self._ids.take(kept), self._uses[kept]
+            self._pieces, self._ids = self._pieces.take(kept), self._ids.take(kept)
+            self._uses = self._uses[kept]
 
 
 @lru_cache(maxsize=1)

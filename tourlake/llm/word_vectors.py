@@ -43,7 +43,8 @@ def add_contexts(sums: np.ndarray, words: Words) -> None:
     """Add to each word's row the index vectors of its two neighbours, the right one rotated by a place."""
     cells, lefts = table_rows(words) * DIMENSIONS, words.shingle_starts(2)
     places = words.hashes.view(np.uint8).reshape(-1, 8)
-    for own, neighbours, rotation in ((cells[lefts + 1], places[lefts], 0), (cells[lefts], places[lefts + 1], 1)):
+    sides = (cells[lefts + 1], places[lefts]), (cells[lefts], places[lefts + 1])
+    for rotation, (own, neighbours) in enumerate(sides):
         for entry, sign in enumerate(_INDEX_ENTRIES):
             np.add.at(sums.reshape(-1), own + (neighbours[:, entry] + rotation) % DIMENSIONS, sign)
 
@@ -55,7 +56,7 @@ def unit_vectors(sums: np.ndarray) -> np.ndarray:
 
 
 def learn_word_vectors(docs: DataFrame) -> np.ndarray:
-    """The table of ``ROWS`` vectors from all texts. The sums are integers, so partitioning cannot alter it."""
+    """The table of ``ROWS`` vectors from all texts. Integer sums make it the same for any partitioning."""
     names = [f"d{dimension}" for dimension in range(DIMENSIONS)]
 
     def count(batches: Batches):
