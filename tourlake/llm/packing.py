@@ -10,13 +10,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourlake.llm.tasks import Batches, map_batches, sliced, text_or_empty
+from tourlake.llm.tasks import Batches, bounded, map_batches, sliced, text_or_empty
 from tourlake.llm.tokenizing import ENCODE_BYTES, ID, encoder_for, share_tokenizer
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
-_ROWS_PER_BATCH = 2_000
-
 
 class Piece(NamedTuple):
     """Consecutive ids of one document."""
@@ -135,8 +133,7 @@ def pack_documents(
             for pool, doc_id, own in zip(*columns):
                 yield pool, Piece(doc_id, 0, len(own), len(own), own.tobytes())
 
-    def pack(batches: Batches) -> Iterator[list[tuple]]:
-        rows = []
+    def pack(batches: Batches) -> Iterator[tuple]:
         for pool, members in groupby(tokenized(batches), key=lambda member: member[0]):
             sequence_ids, arrivals = count(pool << 32), count()
             # A flood of identical rows overfills its pool, which is then packed in several turns.
@@ -144,18 +141,14 @@ def pack_documents(
                 for window in _sequences((document for _, document in turn), capacity, max_slack):
                     sequence_id, offset = next(sequence_ids), 0
                     for piece in window:
-                        rows.append((*piece[:-1], sequence_id, offset, piece.ids))
+                        yield *piece[:-1], sequence_id, offset, piece.ids
                         offset += piece.length
-                    if len(rows) >= _ROWS_PER_BATCH:
-                        yield rows
-                        rows = []
-        yield rows
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     order = F.xxhash64("doc_id", "text")
     pooled = texts.withColumns({"order": order, "pool": F.pmod(order, pools)})
     dealt = pooled.repartition("pool").sortWithinPartitions("pool", "doc_id", "order")
-    return map_batches(dealt, pack, PIECES)
+    return map_batches(dealt, lambda batches: bounded(pack(batches)), PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:

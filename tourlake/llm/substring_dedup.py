@@ -33,7 +33,7 @@ from tourlake.llm.steps import (
     with_findings,
     workspace,
 )
-from tourlake.llm.tasks import Batches, map_batches, sliced, text_or_empty, whole_groups
+from tourlake.llm.tasks import Batches, bounded, map_batches, sliced, text_or_empty, whole_groups
 
 # An excerpt reaches at least this many words beyond its chain. Its bounds are multiples of the number,
 # so that the many chains that lead to a much-copied passage ask for the same excerpt.
@@ -130,16 +130,16 @@ def _excerpts(texts: DataFrame, found: DataFrame, store: Store) -> DataFrame:
         for batch in sliced(batches):
             words = Words.of(batch["text"])
             characters = bounds_of(STARTS_CHARACTER.take(words.data))
-            columns = (batch[name].to_pylist() for name in (*DOCUMENT, "wanted"))
-            rows = []
-            for doc, edition, own, base, count in zip(*columns, words.bounds.tolist(), words.counts.tolist()):
+            keys = zip(*(batch[name].to_pylist() for name in DOCUMENT))
+            for text, (key, own) in enumerate(zip(keys, batch["wanted"].to_pylist())):
+                base, count, origin = words.bounds[text], words.counts[text], words.byte_bounds[text]
                 for first, last in own:
                     start, end = words.starts[base + first], words.ends[base + min(last, count) - 1]
-                    before = int(characters[start] - characters[words.byte_bounds[words.text_of[base]]])
-                    rows.append(((doc, edition, first, last), before, words.data[start:end].tobytes()))
-            yield rows
+                    before = int(characters[start] - characters[origin])
+                    yield (*key, first, last), before, words.data[start:end].tobytes()
 
-    return map_batches(look_up(texts, wanted, list(DOCUMENT)), cut, f"span {_SPAN}, before int, text string")
+    columns = f"span {_SPAN}, before int, text string"
+    return map_batches(look_up(texts, wanted, list(DOCUMENT)), lambda batches: bounded(cut(batches)), columns)
 
 
 def _alignments(found: DataFrame, excerpts: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ Batches = Iterator[pa.RecordBatch]
 # Arrays derived from this much text still fit the processor's cache.
 SLICE_BYTES = 1 << 19
 
+# What a tuple of a few numbers takes in Python.
+_ROW_BYTES = 256
 _EQUIPPED: WeakSet[SparkContext] = WeakSet()
 
 
@@ -102,6 +104,17 @@ def sliced(batches: Batches, limit: int = SLICE_BYTES) -> Batches:
             yield batch[rows]
 
 
+def bounded(rows: Iterable[tuple], limit: int = 8 << 20) -> Iterator[list[tuple]]:
+    """Rows whose last field is bytes, in lists that end once they hold ``limit`` of those."""
+    some, size = [], 0
+    for row in rows:
+        some.append(row)
+        if (size := size + len(row[-1]) + _ROW_BYTES) >= limit:
+            yield some
+            some, size = [], 0
+    yield some
+
+
 def whole_groups(batches: Batches, key: str) -> Batches:
     """Batches that are sorted by ``key``, cut anew so that no key spans two. Groups must be bounded."""
     rest = None

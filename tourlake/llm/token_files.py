@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tourlake.llm.steps import Store, look_up, look_up_few, workspace
-from tourlake.llm.tasks import Batches, map_batches, sliced, text_or_empty
+from tourlake.llm.tasks import Batches, bounded, map_batches, sliced, text_or_empty
 from tourlake.llm.tokenizing import ENCODE_BYTES, ID, encoder_for, share_tokenizer
 from tourlake.sources import files
 from tourlake.sources.copying import arrow_uri
@@ -35,7 +35,6 @@ DOCUMENTS = "doc_id long, start long, n_tokens long, shard int, first_chunk long
 
 _WRITTEN = f"{CHUNKS}, documents array<struct<doc_id long, start long, n_tokens long>>"
 _CHUNKS_READ_TOGETHER = 16
-_RETURNED_BYTES = 8 << 20
 
 
 def to_planes(ids: np.ndarray, plane_bits: int) -> np.ndarray:
@@ -166,7 +165,7 @@ def read_token_store(spark: SparkSession, path: str, documents: DataFrame | None
         .sortWithinPartitions("start")
     )
 
-    def read(batches: Batches) -> Iterator[list[tuple]]:
+    def read(batches: Batches) -> Iterator[tuple]:
         file_system, folder = pyarrow.fs.FileSystem.from_uri(shards)
         decompressor = zstandard.ZstdDecompressor()
 
@@ -182,7 +181,6 @@ def read_token_store(spark: SparkSession, path: str, documents: DataFrame | None
             planes = [np.frombuffer(decompressor.decompress(frame), np.uint8) for frame in frames]
             return from_planes(np.stack(planes), n_ids)
 
-        rows, size = [], 0
         with ExitStack() as open_file:
             for request in chain.from_iterable(batch.to_pylist() for batch in batches):
                 parts = [
@@ -191,10 +189,7 @@ def read_token_store(spark: SparkSession, path: str, documents: DataFrame | None
                 ]
                 stream = parts[0] if len(parts) == 1 else np.concatenate(parts)
                 ids = stream[request["skip"] :][: request["n_tokens"]]
-                rows.append((request["doc_id"], request["start"], len(ids), ids.tobytes()))
-                if (size := size + ids.nbytes) >= _RETURNED_BYTES:
-                    yield rows
-                    rows, size = [], 0
-        yield rows
+                yield request["doc_id"], request["start"], len(ids), ids.tobytes()
 
-    return map_batches(requests, read, "doc_id long, start long, n_tokens long, ids binary")
+    columns = "doc_id long, start long, n_tokens long, ids binary"
+    return map_batches(requests, lambda batches: bounded(read(batches)), columns)
