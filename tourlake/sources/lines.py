@@ -11,6 +11,7 @@ therefore works out both cases, and one row per block then settles which holds.
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -20,7 +21,7 @@ from tourlake.functions.charsets import UTF_8, decode_as, is_decodable, line_fee
 from tourlake.functions.numbers import or_zero
 from tourlake.functions.records import field_count, is_tidy, quoting
 from tourlake.operators.columns import merge_by_name
-from tourlake.session import local_table
+from tourlake.session import fits_one_task, local_table
 from tourlake.sources import files
 from tourlake.sources.files import Entry
 from tourlake.sources.scratch import materialize
@@ -40,15 +41,16 @@ class Layout(NamedTuple):
 class Contents(NamedTuple):
     """What one pass has found in a file.
 
-    ``odd`` has the ``text`` of each record that is no plain line, and whether it is ``sound``.
-    ``doubtful`` has the texts, if any, that occur as plain lines but also within a quoted field. Where
-    such a line is a record, it is among the odd ones.
+    The three tables have a column ``text``, and are None if they would be empty. ``sound`` and
+    ``malformed`` are the odd records. ``doubtful`` has the texts that look like plain lines but occur within
+    a quoted field. Where such a line is a record after all, it is among the odd ones.
     """
 
     ok_rows: int = 0
     err_rows: int = 0
     decodable: bool = True
-    odd: DataFrame | None = None
+    sound: DataFrame | None = None
+    malformed: DataFrame | None = None
     doubtful: DataFrame | None = None
 
 
@@ -156,7 +158,7 @@ def _line_number() -> Column:
 
 
 def _gather(notable: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The ``first`` and ``last`` line of each odd record, and those of its lines that are not plain.
+    """The ``first`` and ``last`` line of each odd record, and as ``pieces`` its lines that are not plain.
 
     Lines come together only if one of them closes their field. Otherwise each is a record of its own.
     """
@@ -179,10 +181,25 @@ def _gather(notable: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def _store_records(gathered: DataFrame, work: str | None) -> DataFrame:
+    """Add each record's ``text``, and whether it is ``sound``, which is null for headers and empty lines.
+
+    The pieces are kept only where some are ``absent``. In file order, a scan for one file skips the rest.
+    """
+    text, absent = F.col("text"), F.col("last") - F.col("first") + 1 - F.size("pieces")
+    joined = _without_line_end(F.array_join(F.sort_array("pieces")["text"], "\n"), F.col("crlf"))
+    is_header = (F.col("first") == 0) & (F.col("width") > 0)
+    sound = F.when(~is_header & (text != ""), field_count(text) == F.col("width"))
+    details = {"sound": sound, "absent": absent, "pieces": F.when(absent > 0, F.col("pieces"))}
+    records = gathered.withColumn("text", joined).withColumns(details)
+    return materialize(records.sortWithinPartitions("file"), work)
+
+
 def _fetch_plain_pieces(
-    gathered: DataFrame, lines: DataFrame, blocks: DataFrame, work: str | None
+    odd: DataFrame, lines: DataFrame, blocks: DataFrame, work: str | None
 ) -> tuple[DataFrame, DataFrame]:
     """Complete the records that span plain lines. Also returns those lines."""
+    gathered = odd.where("absent > 0").drop("text", "sound", "absent")
     as_before = (F.col("id") - F.col("first_id")).between(0, F.col("lines") - 1)
     checked = F.when(as_before, F.col("plain")).otherwise(F.raise_error("the files changed while being read"))
     numbered = lines.join(blocks, _BLOCK, "left").where(checked)
@@ -196,26 +213,18 @@ def _fetch_plain_pieces(
     completed = gathered.join(found, ["file", "first"], "left").withColumn("pieces", pieces).drop("found")
     twins = plain.join(inner, ["file", "text"], "left_semi").join(inner, ["file", "line"], "left_anti")
     records = twins.withColumns({"first": F.col("line"), "last": F.col("line"), "pieces": F.array(piece)})
-    return materialize(completed.unionByName(records.drop("line", "text")), work), inner
+    added = _store_records(completed.unionByName(records.drop("line", "text")), work)
+    return odd.where("absent = 0").unionByName(added), inner
 
 
-def _odd_records(gathered: DataFrame) -> DataFrame:
-    text = _without_line_end(F.array_join(F.sort_array("pieces")["text"], "\n"), F.col("crlf"))
-    is_header = (F.col("first") == 0) & (F.col("width") > 0)
-    records = gathered.where(~is_header).withColumn("text", text).where(F.col("text") != "")
-    return records.select("file", "text", (field_count("text") == F.col("width")).alias("sound"))
-
-
-def _tally(notable: DataFrame, gathered: DataFrame) -> dict[int, dict]:
-    """Each file's counts. Every line that belongs to no gathered record is a sound record."""
-    spanned, sound = F.col("last") - F.col("first") + 1, F.col("sound").cast("long")
-    garbled = (~F.col("decodable")).cast("long").alias("garbled")
+def _tally(notable: DataFrame, odd: DataFrame) -> dict[int, dict]:
+    """Each file's counts. Every line that belongs to no odd record is a sound record."""
+    verdicts = "bigint(sound) AS sound", "bigint(NOT sound) AS bad"
     shares = (
-        notable.select("file", F.col("lines").alias("ok_rows"), garbled),
-        gathered.select("file", (-spanned).alias("ok_rows"), (spanned - F.size("pieces")).alias("absent")),
-        _odd_records(gathered).select("file", sound.alias("ok_rows"), (1 - sound).alias("err_rows")),
+        notable.selectExpr("file", "lines AS plain", "bigint(NOT decodable) AS garbled"),
+        odd.selectExpr("file", "first - last - 1 AS plain", "absent", *verdicts),
     )
-    sums = (or_zero(F.sum(name)).alias(name) for name in ("ok_rows", "err_rows", "garbled", "absent"))
+    sums = (or_zero(F.sum(name)).alias(name) for name in ("plain", "sound", "bad", "garbled", "absent"))
     return {row.file: row.asDict() for row in merge_by_name(shares).groupBy("file").agg(*sums).collect()}
 
 
@@ -230,31 +239,46 @@ def find_contents(
         return [Contents()] * len(sources)
     lines = _lines(spark, sources)
     notable = materialize(_notable_lines(lines), work)
-    gathered, inner = materialize(_gather(notable, _blocks(notable)), work), None
-    tally = _tally(notable, gathered)
+    if fits_one_task(notable):
+        # In one partition, the steps that follow need no shuffle.
+        notable = notable.coalesce(1)
+    odd, inner = _store_records(_gather(notable, _blocks(notable)), work), None
+    tally = _tally(notable, odd)
     incomplete = {file for file, counts in tally.items() if counts["absent"]}
     if incomplete:
-        gathered, inner = _fetch_plain_pieces(gathered, lines, materialize(_blocks(notable), work), work)
-        tally = _tally(notable, gathered)
-    odd = _odd_records(gathered)
+        odd, inner = _fetch_plain_pieces(odd, lines, materialize(_blocks(notable), work), work)
+        tally = _tally(notable, odd)
 
     def contents(file: int) -> Contents:
-        counts, own = tally[file], F.col("file") == file
-        doubtful = inner.where(own).select("text") if file in incomplete else None
-        decodable = not counts["garbled"]
-        return Contents(counts["ok_rows"], counts["err_rows"], decodable, odd.where(own), doubtful)
+        counts, own = tally[file], f"file = {file}"
+        return Contents(
+            ok_rows=counts["plain"] + counts["sound"],
+            err_rows=counts["bad"],
+            decodable=not counts["garbled"],
+            sound=odd.where(f"{own} AND sound") if counts["sound"] else None,
+            malformed=odd.where(f"{own} AND NOT sound") if counts["bad"] else None,
+            doubtful=inner.where(own) if file in incomplete else None,
+        )
 
     return [contents(file) if file in tally else Contents() for file in range(len(sources))]
 
 
+@lru_cache
+def _plain_line_rules(layout: Layout) -> tuple[Column, Column]:
+    """Whether a scanned line is plain, and its text. Most files of a dataset share these expressions."""
+    text, (width, crlf, first_line_crc) = decode_as(F.col("value"), layout.charset), map(F.lit, layout[1:])
+    return _is_plain(text, width, crlf, first_line_crc), _without_line_end(text, crlf).alias("text")
+
+
 def record_texts(
     spark: SparkSession, parts: Sequence[Entry], layout: Layout, contents: Contents
 ) -> DataFrame:
     """The ``text`` of every non-empty record after the header, and whether it is ``sound``."""
-    text, (width, crlf, first_line_crc) = F.col("text"), map(F.lit, layout[1:])
-    lines = _scan(spark, parts, layout.charset).withColumn("text", decode_as(F.col("value"), layout.charset))
-    plain = lines.where(_is_plain(text, width, crlf, first_line_crc))
+    is_plain, text = _plain_line_rules(layout)
+    plain = _scan(spark, parts, layout.charset).where(is_plain)
     if contents.doubtful is not None:
-        plain = plain.join(contents.doubtful, "text", "left_anti")
-    records = plain.select(_without_line_end(text, crlf).alias("text"), F.lit(True).alias("sound"))
-    return records if contents.odd is None else records.union(contents.odd.select("text", "sound"))
+        lines = plain.withColumn("text", decode_as(F.col("value"), layout.charset))
+        plain = lines.join(contents.doubtful, "text", "left_anti")
+    kinds = (plain.select(text), True), (contents.sound, True), (contents.malformed, False)
+    found = (rows.selectExpr("text", f"{sound} AS sound") for rows, sound in kinds if rows is not None)
+    return merge_by_name(found)
