@@ -8,7 +8,7 @@ any name come through. Each passes an empty table on as an empty table, and read
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourlake.llm.decontamination import drop_contaminated
+from tourlake.llm.decontamination import drop_contaminated, with_remnants
 from tourlake.llm.line_dedup import drop_repeated_lines
 from tourlake.llm.packing import pack_documents
 from tourlake.llm.quality_classifier import drop_low_quality, train_quality_model
@@ -40,8 +40,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds a benchmark item. Null and empty texts hold none."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop every row that holds a benchmark item, or what the removal of lines has left of one.
+
+    Null and empty texts hold none, and repeated rows share a fate.
+    """
+    return drop_contaminated(docs, with_remnants(read_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

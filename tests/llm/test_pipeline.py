@@ -14,12 +14,13 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     writer = Writer(1)
     good = [(doc_id, "\n".join(writer.text(40) for _ in range(3))) for doc_id in range(60)]
     junk = [(doc_id, "$$ ".join(writer.words(120))) for doc_id in range(100, 160)]
-    own_line, long_line, item = writer.text(80), writer.text(3_000), writer.text(30)
+    own_line, long_line = writer.text(80), writer.text(3_000)
+    item = "\n".join(writer.text(count) for count in (5, 20, 5))
     planted = [
         (200, f"{good[0][1].partition('\n')[0]}\n{own_line}"),
         (201, long_line),
         (202, f"ka {long_line} lo"),
-        (203, f"{writer.text(50)} {item} {writer.text(50)}"),
+        *((doc_id, f"{writer.text(50)} {item} {writer.text(50)}") for doc_id in (203, 204)),
     ]
     labels = [(doc_id, int(doc_id < 100)) for doc_id, _ in good + junk]
     n_chars = F.length("text").cast("long")
@@ -32,7 +33,8 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
         table.write.parquet(str(tmp_path / f"{name}.parquet"))
 
     shortened = [*good, (200, own_line), planted[1]]
-    expected = [good + planted, shortened + planted[2:], shortened + planted[3:], shortened]
+    leaking = [planted[3], (204, "\n".join(planted[4][1].split("\n")[::2]))]
+    expected = [good + planted, [*shortened, planted[2], *leaking], shortened + leaking, shortened]
     docs = read_table(spark, str(tmp_path), "documents")
     for (_, stage), rows in zip(corpus_pipeline.STAGES, expected):
         docs = stored(stage(spark, docs, str(tmp_path)))

@@ -201,6 +201,18 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, block_byte
         return stored(together.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_set("leak")).alias("leaks")))
 
 
+def with_remnants(benchmark: DataFrame, min_words: int = 8) -> DataFrame:
+    """The items, and what can be left of one in a text that has lost its repeated lines.
+
+    That is each of its lines alone, or its first and last together, if they have ``min_words`` words.
+    """
+    lines = F.split("text", "\n")
+    remnants = F.array_append(lines, F.concat_ws(" ", lines[0], F.element_at(lines, -1)))
+    items = benchmark.select("item_id", "text")
+    parts = items.where(F.size(lines) > 1).select("item_id", F.explode(remnants).alias("text"))
+    return items.union(parts.where(F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+")) >= min_words))
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_bytes: int = 4 << 20
 ) -> DataFrame:
