@@ -6,7 +6,8 @@
 4. Alignments that overlap form a passage, which is removed if it is long enough.
 
 Any ``seed_words + window - 1`` words that two texts share hold a seed, and neighbouring seeds overlap. A
-repeated passage is therefore covered even if its parts first appeared in different documents.
+repeated passage is therefore covered even if its parts first appeared in different documents. Only then can
+up to ``window - 1`` words at either end be left out.
 """
 
 import re
