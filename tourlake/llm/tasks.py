@@ -64,6 +64,8 @@ def map_batches(df: DataFrame, work: Callable[[Batches], Iterable[dict | list]],
             if result:
                 columns = result if isinstance(result, dict) else dict(zip(fields.names, zip(*result)))
                 yield pa.RecordBatch.from_pydict(columns, fields)
+        # A worker outlives its task, and would otherwise keep its peak while the JVM needs the room.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, struct)
 
