@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.builders import plan_of
 from tests.compare import assert_rows
-from tourlake.llm.chat_format import Template, format_conversations, read_back, round_trip_digests
+from tourlake.llm.chat_format import (
+    Template,
+    format_conversations,
+    format_turns,
+    read_back,
+    round_trip_digests,
+)
 from tourlake.llm.chat_layouts import Layout, Turn, canonical_turns, records_from_rows, schema_catalog
 from tourlake.llm.queries import read_table
 from tourlake.session import local_table
@@ -65,15 +71,27 @@ def test_the_template_marks_turns_and_masks_the_answers(spark):
     assert [row.formatted[start : start + length] for start, length in row.loss_spans] == ["[\\\\ok"]
 
 
+def test_every_number_of_turns_gets_its_spans(spark):
+    chats = [[{"role": "assistant", "text": "ß" * turn} for turn in range(count)] for count in range(35)]
+    rows = [(chat,) for chat in [*chats, None]]
+    table = local_table(spark, rows, "turns array<struct<role string, text string>>")
+    *written, absent = read_back(format_turns(table)).collect()
+    assert set(absent) == {None}
+    for chat, row in zip(chats, written, strict=True):
+        texts = [turn["text"] for turn in chat]
+        assert [row.formatted[start : start + length] for start, length in row.loss_spans] == texts
+        assert row.loss_text == "".join(texts)
+
+
 def test_hostile_turns_make_the_round_trip_and_leave_no_control_string(spark):
     draw, template = random.Random(1), Template()
-    fragments = [*template.control_strings, "|im_end|>", "/s>", "<|", "$1", *'<[\\"\n\0\N{PALM TREE}']
+    fragments = [*template.control_strings, "|im_end|>", "/s>", "<|", "$1", *'<[\\"\n\0\ufeff\N{PALM TREE}']
 
     def hostile() -> str:
         return "".join(draw.choices(fragments, k=draw.randrange(8)))
 
     chats = [[(draw.choice(["assistant", hostile()]), hostile()) for _ in range(4)] for _ in range(400)]
-    chats += [[("assistant", "long " * 400_000)], [("assistant", "many")] * 3_000]
+    chats += [[("assistant", "long " * 400_000)], [("user", "ä"), ("assistant", "many")] * 50_000]
     rows = ((conv_id, turn, *said) for conv_id, chat in enumerate(chats) for turn, said in enumerate(chat))
     result = read_back(format_conversations(records_from_rows(local_table(spark, rows, ROWS)))).collect()
     assert len(result) == len(chats)

@@ -3,6 +3,7 @@
 Everything here is made of built-in functions and runs in the JVM.
 """
 
+import codecs
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -48,20 +49,41 @@ class Template:
         return F.regexp_replace(text, rf"{self._first_character}\\", "$1")
 
 
+def _running_totals(numbers: Column) -> Column:
+    """The sum up to each element. Every pass doubles the reach, so n elements take log n passes."""
+
+    def widened(totals: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(totals, lambda total, at: total + F.coalesce(F.get(totals, at - reach), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.log2(F.array_size(numbers) + 1).cast("int")), numbers, widened)
+
+
 def _loss_spans(turns: Column, template: Template) -> Column:
     """The ``start`` and ``length`` of each trained text, in code points from 0."""
 
-    def state(done: Column, spans: Column) -> Column:
-        return F.struct(done.alias("done"), spans.alias("spans"))
+    def span(turn: Column, end: Column) -> Column:
+        length = F.length(turn["text"])
+        place = F.struct((end - len(template.closing) - length).alias("start"), length.alias("length"))
+        return F.when(turn["role"].isin(*template.trained_roles), place)
+
+    markers = len(template.opening + template.separator + template.closing)
+    sizes = F.transform(turns, lambda turn: markers + F.length(turn["role"]) + F.length(turn["text"]))
+    return F.filter(F.zip_with(turns, _running_totals(sizes), span), lambda place: place.isNotNull())
 
-    def add(before: Column, turn: Column) -> Column:
-        start = before["done"] + F.length(turn["role"]) + len(template.opening + template.separator)
-        span = F.struct(start.alias("start"), F.length(turn["text"]).alias("length"))
-        spans = F.when(turn["role"].isin(*template.trained_roles), F.array_append(before["spans"], span))
-        return state(start + F.length(turn["text"]) + len(template.closing), spans.otherwise(before["spans"]))
 
-    nothing = state(F.lit(0), F.array().cast("array<struct<start int, length int>>"))
-    return F.aggregate(turns, nothing, add, lambda last: last["spans"])
+def _masked_text(formatted: Column, spans: Column, template: Template) -> Column:
+    """The unescaped text under all spans. In UTF-32, a span is found without walking the text before it."""
+
+    def from_wide(wide: Column) -> Column:
+        def cut(span: Column) -> Column:
+            units = F.substring(wide, 4 * span["start"] + 1, 4 * span["length"])
+            return template.unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), units), "UTF-32"))
+
+        return F.array_join(F.transform(spans, cut), "")
+
+    # As the one element of an array, the text is encoded once and not once for each span.
+    return F.transform(F.array(F.encode(formatted, "UTF-32")), from_wide)[0]
 
 
 def format_turns(conversations: DataFrame, template: Template = Template()) -> DataFrame:
@@ -98,11 +120,8 @@ def read_back(formatted: DataFrame, template: Template = Template()) -> DataFram
         parts = F.split(F.substr(written, F.lit(len(template.opening) + 1)), re.escape(template.separator))
         return F.struct(template.unescape(parts[0]).alias("role"), template.unescape(parts[1]).alias("text"))
 
-    def masked(span: Column) -> Column:
-        return template.unescape(F.substring("formatted", span["start"] + 1, span["length"]))
-
     written = F.array_remove(F.split("formatted", re.escape(template.closing)), "")
-    loss_text = F.array_join(F.transform("loss_spans", masked), "")
+    loss_text = _masked_text(F.col("formatted"), F.col("loss_spans"), template)
     return formatted.withColumns({"turns": F.transform(written, turn), "loss_text": loss_text})
 
 
