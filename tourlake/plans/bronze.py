@@ -13,7 +13,7 @@ from tourlake.functions.headers import bronze_headers
 from tourlake.functions.text import column
 from tourlake.names import INGESTION_DATE, INPUT_FILE
 from tourlake.operators.columns import add_lineage, conform_columns, merge_by_name, rename_by_marker
-from tourlake.operators.quality import record_counts, split_corrupt
+from tourlake.operators.quality import record_counts
 from tourlake.plans.feeds import normalized_bronze_headers
 from tourlake.session import run_each
 from tourlake.sources import files
@@ -26,7 +26,7 @@ from tourlake.sources.lake import (
     write_quarantine,
     write_snapshot,
 )
-from tourlake.sources.landing import Delivery, delivered_headers, examine, read_records
+from tourlake.sources.landing import Delivery, delivered_headers, examine, read_good_and_malformed
 from tourlake.sources.scratch import temporary_folder
 from tourlake.sources.tables import empty_table, read_history, read_schema, stack
 
@@ -51,8 +51,8 @@ def ingest_delivery(spark: SparkSession, lake: Lake, delivery: Delivery) -> Reco
     with temporary_folder(spark, "ingest") as work:
         [delivery] = examine(spark, [delivery], work)
         counts = RecordCounts(delivery.contents.ok_rows, delivery.contents.err_rows)
-        records = add_lineage(read_records(spark, delivery), delivery.day, delivery.name)
-        good, malformed = split_corrupt(records)
+        sides = read_good_and_malformed(spark, delivery)
+        good, malformed = (add_lineage(side, delivery.day, delivery.name) for side in sides)
         write_snapshot(rename_by_marker(good), lake.bronze, delivery.dataset, delivery.day)
         place = lake.quarantine, delivery.dataset, delivery.day
         if counts.err_rows or files.exists(spark, quarantine_folder(*place)):

@@ -1,8 +1,10 @@
 """File metadata through Hadoop's file system API, so that every path Spark can read works here."""
 
 import re
+from functools import cache
 from typing import NamedTuple
 
+from py4j.java_gateway import JVMView
 from pyspark.sql import SparkSession
 
 
@@ -18,13 +20,14 @@ class Entry(NamedTuple):
         return self.path.rsplit("/", 1)[-1]
 
 
-def _java_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+@cache
+def _path_class(jvm: JVMView):
+    return getattr(jvm, "org.apache.hadoop.fs.Path")
 
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = _java_class(spark, "Path")(path)
+    location = _path_class(spark._jvm)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -40,7 +43,7 @@ def literal(path: str) -> str:
 def uri(spark: SparkSession, path: str) -> str:
     """The path as a full URI, the form in which a scan reports its files."""
     file_system, location = locate(spark, path)
-    return _java_class(spark, "Path")(file_system.makeQualified(location).toString()).toUri().toString()
+    return _path_class(spark._jvm)(file_system.makeQualified(location).toString()).toUri().toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

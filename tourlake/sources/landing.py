@@ -11,10 +11,11 @@ import zlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import lru_cache
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourlake.functions.charsets import BYTE_ORDER_MARK, UTF_8, resolve_charset
@@ -31,7 +32,7 @@ from tourlake.session import run_each
 from tourlake.sources import files
 from tourlake.sources.copying import copy_parts
 from tourlake.sources.files import Entry
-from tourlake.sources.lines import Contents, Layout, find_contents, record_texts
+from tourlake.sources.lines import Contents, Layout, find_contents, malformed_texts, sound_texts
 from tourlake.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -227,22 +228,47 @@ def delivered_headers(df: DataFrame) -> dict[str, str]:
     }
 
 
+@lru_cache
+def _field_rules(headers: tuple[str, ...]) -> tuple[Column, tuple[Column, ...]]:
+    """The ``fields`` of a ``text``, and each header's value. Most files of a dataset share these."""
+    names = storable_names(headers, reserved=(INGESTION_DATE, INPUT_FILE, CORRUPT_RECORD))
+    values = tuple(
+        F.expr(f"nullif(get(fields, {place}), '')").alias(name, metadata={_HEADER_METADATA: header})
+        for place, (name, header) in enumerate(zip(names, headers))
+    )
+    return leading_fields(F.col("text"), len(names)), values
+
+
+def _parsed(texts: DataFrame, headers: tuple[str, ...], *further: Column) -> DataFrame:
+    fields, values = _field_rules(headers)
+    return texts.withColumn("fields", fields).select(*values, *further)
+
+
+def _record_texts(spark: SparkSession, delivery: Delivery, work: str | None) -> tuple[DataFrame, DataFrame]:
+    [delivery] = examine(spark, [delivery], work)
+    if delivery.error or not delivery.headers:
+        raise delivery.error or ValueError(f"{delivery.name} has no header")
+    contents = delivery.contents
+    return sound_texts(spark, delivery.parts, delivery.layout, contents), malformed_texts(spark, contents)
+
+
 def read_records(spark: SparkSession, delivery: Delivery, work: str | None = None) -> DataFrame:
     """All records of a delivery as text, a column for each header. Raises if the file cannot be read.
 
     A record with too few or too many fields also carries its raw text in ``_corrupt_record``.
     """
-    [delivery] = examine(spark, [delivery], work)
-    if delivery.error or not delivery.headers:
-        raise delivery.error or ValueError(f"{delivery.name} has no header")
-    names = storable_names(delivery.headers, reserved=(INGESTION_DATE, INPUT_FILE, CORRUPT_RECORD))
-    values = (
-        F.expr(f"nullif(get(fields, {place}), '')").alias(name, metadata={_HEADER_METADATA: header})
-        for place, (name, header) in enumerate(zip(names, delivery.headers))
-    )
-    records = record_texts(spark, delivery.parts, delivery.layout, delivery.contents)
-    split = records.withColumn("fields", leading_fields(F.col("text"), len(names)))
-    return split.select(*values, F.when(~F.col("sound"), F.col("text")).alias(CORRUPT_RECORD))
+    sound, malformed = _record_texts(spark, delivery, work)
+    texts = sound.unionByName(malformed.withColumn(CORRUPT_RECORD, F.col("text")), allowMissingColumns=True)
+    return _parsed(texts, delivery.headers, F.col(CORRUPT_RECORD))
+
+
+def read_good_and_malformed(
+    spark: SparkSession, delivery: Delivery, work: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """``read_records`` as two tables that share no scan. Only the second has ``_corrupt_record``."""
+    sound, malformed = _record_texts(spark, delivery, work)
+    raw_text = F.col("text").alias(CORRUPT_RECORD)
+    return _parsed(sound, delivery.headers), _parsed(malformed, delivery.headers, raw_text)
 
 
 def read_encoded(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:

@@ -248,6 +248,7 @@ def find_contents(
     if incomplete:
         odd, inner = _fetch_plain_pieces(odd, lines, materialize(_blocks(notable), work), work)
         tally = _tally(notable, odd)
+    text = F.col("text")
 
     def contents(file: int) -> Contents:
         counts, own = tally[file], f"file = {file}"
@@ -255,8 +256,8 @@ def find_contents(
             ok_rows=counts["plain"] + counts["sound"],
             err_rows=counts["bad"],
             decodable=not counts["garbled"],
-            sound=odd.where(f"{own} AND sound") if counts["sound"] else None,
-            malformed=odd.where(f"{own} AND NOT sound") if counts["bad"] else None,
+            sound=odd.where(f"{own} AND sound").select(text) if counts["sound"] else None,
+            malformed=odd.where(f"{own} AND NOT sound").select(text) if counts["bad"] else None,
             doubtful=inner.where(own) if file in incomplete else None,
         )
 
@@ -270,15 +271,17 @@ def _plain_line_rules(layout: Layout) -> tuple[Column, Column]:
     return _is_plain(text, width, crlf, first_line_crc), _without_line_end(text, crlf).alias("text")
 
 
-def record_texts(
-    spark: SparkSession, parts: Sequence[Entry], layout: Layout, contents: Contents
-) -> DataFrame:
-    """The ``text`` of every non-empty record after the header, and whether it is ``sound``."""
+def sound_texts(spark: SparkSession, parts: Sequence[Entry], layout: Layout, contents: Contents) -> DataFrame:
+    """The ``text`` of every record after the header that has as many fields as the header."""
     is_plain, text = _plain_line_rules(layout)
     plain = _scan(spark, parts, layout.charset).where(is_plain)
     if contents.doubtful is not None:
         lines = plain.withColumn("text", decode_as(F.col("value"), layout.charset))
         plain = lines.join(contents.doubtful, "text", "left_anti")
-    kinds = (plain.select(text), True), (contents.sound, True), (contents.malformed, False)
-    found = (rows.selectExpr("text", f"{sound} AS sound") for rows, sound in kinds if rows is not None)
-    return merge_by_name(found)
+    texts = plain.select(text)
+    return texts if contents.sound is None else texts.union(contents.sound)
+
+
+def malformed_texts(spark: SparkSession, contents: Contents) -> DataFrame:
+    """The ``text`` of every other non-empty record. The file is not read again."""
+    return local_table(spark, [], "text string") if contents.malformed is None else contents.malformed
