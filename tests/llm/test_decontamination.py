@@ -54,9 +54,9 @@ def test_copies_and_near_copies_are_found_with_their_exact_similarity(spark):
         rows = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), matching)
         return {(row.doc_id, leak.item_id): leak.similarity for row in rows.collect() for leak in row.leaks}
 
-    assert search(Matching(radius=29)) == pytest.approx(expected)
-    usual = search(Matching())
-    assert usual.keys() <= expected.keys() and len(usual) >= 0.95 * len(expected) > 70
+    assert search(Matching(radius=29)) == search(Matching()) == pytest.approx(expected)
+    narrow = search(Matching(radius=14))
+    assert narrow.keys() <= expected.keys() and len(narrow) >= 0.95 * len(expected) > 70
 
 
 @pytest.mark.parametrize("block_bytes", [600, 1 << 20], ids=["several blocks", "one block"])

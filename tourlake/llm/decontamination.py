@@ -52,12 +52,13 @@ class Matching:
     """What counts as a leak.
 
     A copy of an item differs from it in no bit. A window of similarity 0.8 differs in ten on average,
-    and in at most 14 in about 19 cases of 20.
+    in over 14 about once in twenty times, and in over 20 less than once in a thousand. So wide a radius
+    costs little, as only windows that are mostly benchmark text reach the index.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 14
+    radius: int = 20
 
 
 def plain_words(texts: pa.Array) -> Words:
