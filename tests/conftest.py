@@ -5,8 +5,9 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
+from tests.builders import plan_of
 from tests.hostile_tables import Generator, write_tables
 from tourlake.operators.skew import HOT_GROUP_ROWS
 from tourlake.session import local_session, settings
@@ -60,3 +61,17 @@ def as_if_large(spark) -> Iterator[None]:
     }
     with settings(spark, limits):
         yield
+
+
+@pytest.fixture
+def written_plans(tmp_path, monkeypatch) -> list[str]:
+    """The plans of what the test goes on to write from the tables in its own folder."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        if any(str(tmp_path) in path for path in writer._df.inputFiles()):
+            plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

@@ -4,13 +4,16 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import APR, FEB, JAN, MAR, bronze_rows, data_files, figure, plan_of, silver_rows
 from tests.compare import assert_rows
-from tourlake.names import BOOKING_MONTH, DATA_VERSION, MOM_ABS
+from tourlake.names import BOOKING_MONTH, CHANNEL, DATA_VERSION, MOM_ABS
+from tourlake.operators import joins
+from tourlake.operators.momentum import booking_momentum
 from tourlake.plans import gold
 from tourlake.plans.feeds import SALES_CHANNELS
-from tourlake.plans.silver import write_silver
+from tourlake.plans.silver import read_silver, write_silver
 
 
 def changes(spark, lake):
@@ -123,3 +126,34 @@ def test_a_refresh_reads_no_older_month_and_computes_no_other_series(spark, buil
     gold.apply_deliveries(bronze_rows(spark, figure("202405", 75, date(2025, 5, 9))), built)
     assert computed == [4]
     assert_rows(gold.read_fact(spark, built, ["202404", "202405"]).select(MOM_ABS), [(None,), (40,), (5,)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_refresh_shuffles_no_table_to_find_its_series(spark, built, written_plans):
+    gold.apply_deliveries(bronze_rows(spark, figure("202402", 25, APR)), built, "late")
+    assert written_plans
+    assert not [plan for plan in written_plans if "SortMergeJoin" in plan or "ShuffledHashJoin" in plan]
+    assert_rows(gold.read_fact(spark, built).select(MOM_ABS), [(None,), (15,), (5,), (40,)])
+
+
+def test_a_sieve_that_catches_untouched_series_still_gives_a_rebuild(spark, lake, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_ROWS", 1)
+    channels = [None, *map(str, range(60))]
+    rows = (figure(month, 10, channel=channel) for month in ("202401", "202403") for channel in channels)
+    write_silver(silver_rows(spark, *rows), lake, SALES_CHANNELS)
+    gold.build_gold(spark, lake)
+    untouched = files_of(lake, "202401")
+    late = (figure("202402", 25, FEB, channel) for channel in channels[:30])
+    gold.apply_deliveries(bronze_rows(spark, *late), lake)
+    rebuilt = booking_momentum(read_silver(spark, lake, SALES_CHANNELS), "rebuilt")
+    assert_rows(gold.read_fact(spark, lake).drop(DATA_VERSION), rebuilt.drop(DATA_VERSION))
+    assert files_of(lake, "202401") == untouched
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_series_of_equal_labels_share_a_task_unless_the_labels_are_hot(spark):
+    sizes = {"Laden": 15, "Web": 60}
+    rows = (figure("202401", 1, JAN, name, str(month)) for name in sizes for month in range(sizes[name]))
+    fact = booking_momentum(silver_rows(spark, *rows), "first").withColumn("task", F.spark_partition_id())
+    places = {(row[CHANNEL], row.task) for row in fact.collect()}
+    assert sorted(name for name, _ in places) == ["Laden", *["Web"] * 4]
