@@ -14,6 +14,8 @@ from tourlake.operators.momentum import booking_momentum
 from tourlake.plans import gold
 from tourlake.plans.feeds import SALES_CHANNELS
 from tourlake.plans.silver import read_silver, write_silver
+from tourlake.session import settings
+from tourlake.sources import tables
 
 
 def changes(spark, lake):
@@ -157,3 +159,25 @@ def test_series_of_equal_labels_share_a_task_unless_the_labels_are_hot(spark):
     fact = booking_momentum(silver_rows(spark, *rows), "first").withColumn("task", F.spark_partition_id())
     places = {(row[CHANNEL], row.task) for row in fact.collect()}
     assert sorted(name for name, _ in places) == ["Laden", *["Web"] * 4]
+
+
+@pytest.mark.parametrize(("small_file", "gathered_rows", "files"), [("1", 1, 2), ("4m", 11, 1)])
+def test_a_withdrawal_shuffles_untouched_rows_only_out_of_small_files(
+    spark, lake, monkeypatch, small_file, gathered_rows, files
+):
+    untouched = (figure("202402", 1, FEB, str(channel)) for channel in range(10))
+    rows = silver_rows(spark, figure("202401", 10, JAN), figure("202402", 30, FEB), *untouched)
+    write_silver(rows, lake, SALES_CHANNELS)
+    gold.build_gold(spark, lake, "first")
+    gathered, arrange = [], tables.arrange
+
+    def counting(df, by, cluster):
+        gathered.append(df.count())
+        return arrange(df, by, cluster)
+
+    monkeypatch.setattr(tables, "arrange", counting)
+    with settings(spark, {"spark.sql.files.openCostInBytes": small_file}):
+        gold.withdraw_deliveries(spark, lake, [JAN], "withdrawn")
+    assert gathered == [gathered_rows]
+    assert len(files_of(lake, "202402")) == files
+    assert_rows(changes(spark, lake), [("202402", None, "withdrawn"), *[("202402", None, "first")] * 10])

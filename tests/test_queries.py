@@ -143,6 +143,7 @@ SIZE_DEPENDENT = [
     momentum.booking_momentum,
     momentum.gold_build,
     momentum.refresh_gold,
+    momentum.withdraw_deliveries,
     momentum.momentum_latest_only,
     momentum.operator_momentum,
     momentum.preview_fact_changes,
