@@ -7,17 +7,19 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import FEB, JAN, MAR, figure, silver_rows
+from tests.builders import FEB, JAN, MAR, figure, plan_of, silver_rows
 from tests.compare import assert_matches_sql, assert_rows, connect
 from tourlake.names import AGENCY, BOOKING_MONTH, CHANNEL, FIGURE_KEY, INGESTION_DATE, REVENUE
 from tourlake.operators.dimensions import broken_keys, dimension_tables, keyed_fact
+from tourlake.operators.figures import current_figures
+from tourlake.plans import figures
 from tourlake.plans.agencies import agency_periods, merge_agency_entries
 from tourlake.plans.cardinality import estimate_cardinality, summarize_deliveries
 from tourlake.plans.figures import merge_figures, store_figures
 from tourlake.plans.star import CHANNEL_DIMENSIONS, MEMBER_IDENTITY, merge_members
 from tourlake.queries import warehouse
-from tourlake.session import local_table
-from tourlake.sources import files
+from tourlake.session import local_table, settings
+from tourlake.sources import files, versions
 from tourlake.sources.inputs import read_input
 from tourlake.sources.versions import VersionedTable
 
@@ -77,6 +79,42 @@ def test_the_latest_report_wins_and_merging_again_changes_no_figure(spark, table
     assert_rows(table.read().drop("outcome"), merged.drop("outcome"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_current_figures_take_one_shuffle_and_sum_hot_keys_before_it(spark):
+    rows = [figure("202401", 1, JAN), figure("202401", 2, FEB), figure("202401", 3, FEB), figure(None, None)]
+    expected = [("202401", 5, FEB), (None, None, JAN)]
+    current = current_figures(silver_rows(spark, *rows)).select(BOOKING_MONTH, REVENUE, INGESTION_DATE)
+    assert plan_of(current).count("Exchange") == 1
+    assert_rows(current, expected)
+
+    flood = [figure("202402", 1, JAN), figure("202402", 2, MAR)] * 50
+    current = current_figures(silver_rows(spark, *rows, *flood)).select(*current.columns)
+    assert "partial_sum" in plan_of(current)
+    assert_rows(current, [*expected, ("202402", 100, MAR)])
+
+
+def test_a_merge_joins_no_stored_figure_outside_its_months(spark, table_keyed_by, monkeypatch):
+    joined, join = set(), versions.null_safe_join
+
+    def recording(left, right, *how):
+        joined.update(row[BOOKING_MONTH] for side in (left, right) for row in side.collect())
+        return join(left, right, *how)
+
+    for module in (figures, versions):
+        monkeypatch.setattr(module, "null_safe_join", recording)
+    table = table_keyed_by(*FIGURE_KEY, scope=[BOOKING_MONTH])
+    store_figures(table, silver_rows(spark, figure("202301", 1), figure("202401", 2), figure(None, 3)))
+    merge_figures(table, silver_rows(spark, figure("202401", 4, FEB, "Laden"), figure(None, 5, FEB)))
+    assert_rows(
+        table.read().select(BOOKING_MONTH, REVENUE, "outcome"),
+        [("202301", 1, "kept"), ("202401", 2, "kept"), ("202401", 4, "inserted"), (None, 5, "updated")],
+    )
+    assert joined == {"202401", None}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(table.read())
+    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin"), "rows must be sifted first"
+
+
 def test_agency_periods_do_not_depend_on_how_entries_are_batched(spark, hostile_dir, table_keyed_by):
     table = table_keyed_by(AGENCY)
     batches = read_input(spark, hostile_dir, "agency_feed").randomSplit([1.0] * 3, seed=1)

@@ -1,6 +1,6 @@
 """Figures over time: the sender restates them, so one key can have a report in many deliveries.
 
-Everything starts from one summed row per key and delivery. However often a key repeats, a window
+A key that may be hot is first summed to one row per delivery. However often it repeats, a window
 over it then holds at most one row per ingestion date.
 """
 
@@ -14,14 +14,17 @@ from tourlake.functions.keys import fingerprint
 from tourlake.functions.numbers import or_zero, total_passengers, total_revenue
 from tourlake.names import (
     BOOKING_MONTH,
+    CHANNEL_LABELS,
     FIGURE_KEY,
     INGESTION_DATE,
     PASSENGERS,
+    PASSENGERS_TOTAL_TYPE,
     REVENUE,
     REVENUE_TOTAL_TYPE,
 )
 from tourlake.operators.joins import join_lookup
-from tourlake.operators.windows import group_window
+from tourlake.operators.skew import hot_keys, is_hot
+from tourlake.operators.windows import bundled_window, group_window
 from tourlake.sources.scratch import materialize
 
 
@@ -37,11 +40,29 @@ def figure_reports(silver: DataFrame) -> DataFrame:
     )
 
 
+def _latest_reports(silver: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+    """Sum each key's latest delivery. The frame of a key's first row holds just the rows of that date."""
+    rows, figure = bundled_window(silver, FIGURE_KEY, labels)
+    newest_first, is_dated = figure.orderBy(F.desc(INGESTION_DATE)), F.col(INGESTION_DATE).isNotNull()
+    totals = [
+        F.when(is_dated, F.sum(name).over(newest_first)).cast(total_type).alias(name)
+        for name, total_type in ((PASSENGERS, PASSENGERS_TOTAL_TYPE), (REVENUE, REVENUE_TOTAL_TYPE))
+    ]
+    is_first = (F.row_number().over(newest_first) == 1).alias("_first")
+    return rows.select(*FIGURE_KEY, *totals, INGESTION_DATE, is_first).where("_first").drop("_first")
+
+
 def current_figures(silver: DataFrame) -> DataFrame:
-    """Each figure key's latest report."""
-    latest = [F.max_by(name, INGESTION_DATE).alias(name) for name in (PASSENGERS, REVENUE)]
-    reports = figure_reports(silver).groupBy(*FIGURE_KEY)
-    return reports.agg(*latest, F.max(INGESTION_DATE).alias(INGESTION_DATE))
+    """Each figure key's latest report.
+
+    Most keys have a single row, which summing beforehand would only shuffle twice. Hot keys do get summed.
+    """
+    hot = hot_keys(silver, FIGURE_KEY)
+    if not hot:
+        return _latest_reports(silver, CHANNEL_LABELS)
+    repeated = is_hot(FIGURE_KEY, hot)
+    summed = _latest_reports(figure_reports(silver.where(repeated)))
+    return _latest_reports(silver.where(~repeated), CHANNEL_LABELS).unionByName(summed)
 
 
 def figure_versions(silver: DataFrame) -> DataFrame:

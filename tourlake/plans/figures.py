@@ -20,7 +20,8 @@ def merge_figures(table: VersionedTable, silver: DataFrame) -> None:
     ``outcome`` records which of the two last happened to a figure. Only those figures are written,
     and they appear together or not at all. Both sides of the join have one row per key.
     """
-    stored = table.read().select(*FIGURE_KEY, F.col(INGESTION_DATE).alias("_stored"))
+    in_scope = table.divide(table.read(), silver).caught
+    stored = in_scope.select(*FIGURE_KEY, F.col(INGESTION_DATE).alias("_stored"))
     is_new = F.col("_stored").isNull()
     table.upsert(
         null_safe_join(current_figures(silver), stored, FIGURE_KEY, "left")

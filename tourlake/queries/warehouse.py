@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tourlake.names import AGENCY, CHANNEL_LABELS, ENTRY_ID, FIGURE_KEY, INGESTION_DATE
+from tourlake.names import AGENCY, BOOKING_MONTH, CHANNEL_LABELS, ENTRY_ID, FIGURE_KEY, INGESTION_DATE
 from tourlake.operators import figures
 from tourlake.operators.dimensions import MEMBER_KEY, with_members
 from tourlake.operators.joins import null_safe_join
@@ -27,7 +27,7 @@ def _reports(silver: str) -> str:
 
 def upsert_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's current figures, merge the channel feed into them, and return the table."""
-    table = new_table(spark, "current_figures", FIGURE_KEY)
+    table = new_table(spark, "current_figures", FIGURE_KEY, scope=[BOOKING_MONTH])
     store_figures(table, read_input(spark, data_dir, "channel_history"))
     merge_figures(table, SALES_CHANNELS.clean(read_input(spark, data_dir, "channel_feed")))
     return table.read()

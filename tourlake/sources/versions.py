@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tourlake.operators.columns import merge_by_name
-from tourlake.operators.joins import null_safe_join
+from tourlake.operators.joins import Sifted, key_sieve, null_safe_join, sift
 from tourlake.sources import files
 from tourlake.sources.tables import read_schema, write_schema
 
@@ -41,16 +41,22 @@ class VersionedTable:
 
     A job that stops midway leaves a folder that no reader sees. Nothing is ever overwritten or
     removed, so readers need no lock. There may be one writer at a time.
+
+    ``scope`` names some of the keys, such as a period, of which an upsert tends to touch few values.
+    Stored rows with other values are never shuffled to be matched with it.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
     fold_after: int = 8
+    scope: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if self.fold_after < 2:
             raise ValueError("it takes at least two upserts to fold")
+        if not set(self.scope) <= set(self.keys):
+            raise ValueError("the scope must be among the keys")
 
     def exists(self) -> bool:
         """True once a first version has been published."""
@@ -79,6 +85,13 @@ class VersionedTable:
             self._write(self._combine(newest), since=newest[0].since)
             newest = self._current()[-self.fold_after :]
 
+    def divide(self, stored: DataFrame, changes: DataFrame) -> Sifted:
+        """The stored rows that, by their ``scope``, may share a key with ``changes``, and all others."""
+        if not self.scope:
+            return Sifted(stored, stored.limit(0))
+        as_stored = [F.col(name).try_cast(stored.schema[name].dataType).alias(name) for name in self.scope]
+        return sift(stored, key_sieve(changes.select(*as_stored), self.scope), self.scope)
+
     def _current(self) -> list[_Version]:
         """The published versions for which no later one stands, oldest first."""
         current: list[_Version] = []
@@ -94,7 +107,8 @@ class VersionedTable:
         if not upserts:
             return base
         changes = merge_by_name(df.withColumn("_turn", F.lit(turn)) for turn, df in enumerate(upserts))
-        untouched = null_safe_join(base, changes.select(*self.keys), self.keys, "left_anti")
+        near, far = self.divide(base, changes)
+        untouched = null_safe_join(near, changes.select(*self.keys), self.keys, "left_anti").unionByName(far)
         if len(upserts) > 1:
             last_turn = F.max("_turn").over(Window.partitionBy(*self.keys))
             changes = changes.withColumn("_last", last_turn).where(F.col("_turn") == F.col("_last"))
