@@ -12,6 +12,7 @@ from tests.hostile_tables import Generator, write_tables
 from tourlake.operators.skew import HOT_GROUP_ROWS
 from tourlake.session import local_session, settings
 from tourlake.sources.lake import Lake
+from tourlake.sources.tables import OPEN_FILES
 
 
 @pytest.fixture(scope="session")
@@ -75,3 +76,16 @@ def written_plans(tmp_path, monkeypatch) -> list[str]:
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     return plans
+
+
+@pytest.fixture
+def open_files(monkeypatch) -> list[int]:
+    """How many files a task may keep open in each partitioned write. With 0 it sorts all its rows."""
+    allowed, partition = [], DataFrameWriter.partitionBy
+
+    def recording(writer, *columns):
+        allowed.append(int(writer._df.sparkSession.conf.get(OPEN_FILES)))
+        return partition(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", recording)
+    return allowed

@@ -1,10 +1,11 @@
 """Settings, jobs that run side by side, and working space."""
 
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from tourlake.session import run_each, scan_task_bytes, settings
+from tourlake.session import default_setting, run_each, scan_task_bytes, settings
 from tourlake.sources.scratch import materialize, scratch_scope, shared_folder, temporary_folder
 
 
@@ -16,6 +17,20 @@ def test_sizes_are_read_in_any_unit_and_settings_are_restored(spark, text, size)
     assert scan_task_bytes(spark) == before
 
 
+def test_a_default_lasts_until_its_last_user_ends_and_yields_to_the_session(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as second:
+        with default_setting(spark, key, 8):
+            second.enter_context(default_setting(spark, key, 8))
+        assert spark.conf.get(key) == "8"
+    assert spark.conf.get(key, None) is None
+
+    with settings(spark, {key: 3}):
+        with default_setting(spark, key, 8):
+            assert spark.conf.get(key) == "3"
+        assert spark.conf.get(key) == "3"
+
+
 def test_an_item_that_fails_stops_no_other(spark):
     done = []
     with pytest.raises(ZeroDivisionError):

@@ -4,14 +4,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import APR, FEB, JAN, MAR, bronze_rows, data_files, figure, silver_rows
+from tests.builders import APR, FEB, JAN, MAR, bronze_rows, data_files, figure, plan_of, silver_rows
 from tests.compare import assert_rows
 from tourlake.functions.headers import HeaderError
-from tourlake.names import INGESTION_DATE, RAW_REVENUE, REVENUE
+from tourlake.names import CHANNEL, INGESTION_DATE, RAW_REVENUE, REVENUE
 from tourlake.plans import backfill
 from tourlake.plans.compaction import compact_silver
 from tourlake.plans.feeds import SALES_CHANNELS
 from tourlake.plans.silver import build_silver, read_silver, silver_path, write_silver
+from tourlake.queries import silver as silver_queries
 from tourlake.sources import files
 
 
@@ -128,3 +129,13 @@ def test_a_stop_during_compaction_loses_and_doubles_no_row(spark, fragmented, mo
     write_silver(later, fragmented, SALES_CHANNELS, overwrite=False)
     compact_silver(spark, fragmented, SALES_CHANNELS)
     assert_rows(stored(spark, fragmented), [*rows, (MAR, 9), (APR, 9)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_compaction_holds_no_scanned_rows_to_write_or_count_them(spark, tmp_path, open_files):
+    rows = [figure("202412", 1)] * 100 + [figure(None, None)] * 2 + [figure(None, 1), figure(None, 1, FEB)]
+    silver_rows(spark, *rows).write.parquet(str(tmp_path / "channel_history.parquet"))
+    report = silver_queries.compact_silver(spark, str(tmp_path))
+    assert open_files == [64] * 5
+    assert not [step for step in plan_of(report).splitlines() if "Aggregate" in step and CHANNEL in step]
+    assert_rows(report.select(INGESTION_DATE, "row_count", "distinct_rows"), [(JAN, 103, 3), (FEB, 1, 1)])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tourlake.functions.numbers import total_passengers, total_revenue
 from tourlake.names import INGESTION_DATE
 from tourlake.operators.columns import merge_by_name
+from tourlake.operators.windows import with_repeat_flag
 from tourlake.plans import compaction
 from tourlake.plans.backfill import backfill, reconcile_backfill
 from tourlake.plans.feeds import AIRPORT_ROUTES, FEEDS, SALES_CHANNELS, TOUR_OPERATORS, Feed
@@ -127,11 +128,11 @@ def compact_silver(spark: SparkSession, data_dir: str) -> DataFrame:
         write_silver(history.where(load == number), lake, SALES_CHANNELS, overwrite=False)
     file_counts = compaction.compact_silver(spark, lake, SALES_CHANNELS)
     contents = (
-        read_silver(spark, lake, SALES_CHANNELS)
+        with_repeat_flag(read_silver(spark, lake, SALES_CHANNELS), "is_repeat")
         .groupBy(INGESTION_DATE)
         .agg(
             F.count("*").alias("row_count"),
-            F.count_distinct(F.struct(*history.columns)).alias("distinct_rows"),
+            F.count_if(~F.col("is_repeat")).alias("distinct_rows"),
             total_passengers().alias("passengers"),
             total_revenue().alias("revenue"),
         )
