@@ -53,6 +53,15 @@ def test_appending_keeps_every_stored_file(spark, loaded, arriving):
     assert before < data_files(loaded.silver)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_append_sorts_no_rows_and_leaves_the_session_as_it_was(spark, loaded, arriving, open_files):
+    before = spark.conf.getAll
+    build_silver(arriving.coalesce(1), loaded, SALES_CHANNELS, overwrite=False)
+    assert open_files == [64]
+    assert spark.conf.getAll == before
+    assert_rows(stored(spark, loaded), [(JAN, 1), (FEB, 2), (FEB, 20), (MAR, 30)])
+
+
 def test_chosen_dates_run_alone_and_one_without_rows_is_emptied(spark, loaded, arriving):
     build_silver(arriving, loaded, SALES_CHANNELS, days=[JAN, MAR])
     assert_rows(stored(spark, loaded), [(FEB, 2), (MAR, 30)])
