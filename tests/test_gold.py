@@ -14,6 +14,7 @@ from tourlake.operators.momentum import booking_momentum
 from tourlake.plans import gold
 from tourlake.plans.feeds import SALES_CHANNELS
 from tourlake.plans.silver import read_silver, write_silver
+from tourlake.queries import table_steps
 from tourlake.session import settings
 from tourlake.sources import tables
 
@@ -181,3 +182,10 @@ def test_a_withdrawal_shuffles_untouched_rows_only_out_of_small_files(
     assert gathered == [gathered_rows]
     assert len(files_of(lake, "202402")) == files
     assert_rows(changes(spark, lake), [("202402", None, "withdrawn"), *[("202402", None, "first")] * 10])
+
+
+def test_the_fact_is_stored_and_counted_without_a_sort_by_folder(spark, tmp_path, open_files):
+    history = silver_rows(spark, figure("202401", 1), figure("202401", 1), figure(None, None, FEB))
+    history.write.parquet(str(tmp_path / "channel_history.parquet"))
+    assert_rows(table_steps.fact_metrics(spark, str(tmp_path)), [(3,)])
+    assert open_files == [64, 64]
