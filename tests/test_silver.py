@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import APR, FEB, JAN, MAR, bronze_rows, data_files, figure, plan_of, silver_rows
 from tests.compare import assert_rows
@@ -13,7 +14,7 @@ from tourlake.plans.compaction import compact_silver
 from tourlake.plans.feeds import SALES_CHANNELS
 from tourlake.plans.silver import build_silver, read_silver, silver_path, write_silver
 from tourlake.queries import silver as silver_queries
-from tourlake.sources import files
+from tourlake.sources import files, tables
 
 
 def stored(spark, lake):
@@ -62,6 +63,19 @@ def test_a_large_append_sorts_no_rows_and_leaves_the_session_as_it_was(spark, lo
     assert_rows(stored(spark, loaded), [(JAN, 1), (FEB, 2), (FEB, 20), (MAR, 30)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_of_mixed_dates_reach_their_files_while_the_task_still_reads(spark, lake):
+    folder = Path(lake.silver)
+    # Unpadded, all answers would wait in the Python worker's buffer until the last row.
+    has_begun = F.udf(lambda _: str(any(folder.rglob("part-*"))).ljust(20_000), "string", useArrow=False)
+    day = F.date_add(F.lit(JAN), (F.col("id") % 3).cast("int")).alias(INGESTION_DATE)
+    rows = spark.range(3_000, numPartitions=1).select(day, has_begun("id").startswith("True").alias("begun"))
+    tables.replace_partitions(rows, lake.silver, INGESTION_DATE)
+    history = tables.read_history(spark, lake.silver, rows.schema)
+    assert_rows(history.agg(F.count("*"), F.bool_or("begun")), [(3_000, True)])
+    assert len(data_files(lake.silver)) == 3
+
+
 def test_chosen_dates_run_alone_and_one_without_rows_is_emptied(spark, loaded, arriving):
     build_silver(arriving, loaded, SALES_CHANNELS, days=[JAN, MAR])
     assert_rows(stored(spark, loaded), [(FEB, 2), (MAR, 30)])
