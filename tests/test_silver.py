@@ -1,5 +1,6 @@
 """Writing, backfilling and compacting silver."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -47,6 +48,15 @@ def test_a_load_replaces_its_own_dates_and_touches_no_other(spark, loaded, arriv
     assert files_of(loaded, JAN) == january
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_more_dates_than_open_files_are_gathered_before_they_replace_theirs(spark, loaded):
+    january, days = files_of(loaded, JAN), [FEB + timedelta(number) for number in range(70)]
+    write_silver(silver_rows(spark, *(figure("202501", 7, day) for day in days * 4)), loaded, SALES_CHANNELS)
+    assert [len(files_of(loaded, day)) for day in days] == [1] * 70
+    assert files_of(loaded, JAN) == january
+    assert_rows(stored(spark, loaded), [(JAN, 1), *((day, 7) for day in days * 4)])
+
+
 def test_appending_keeps_every_stored_file(spark, loaded, arriving):
     before = data_files(loaded.silver)
     build_silver(arriving, loaded, SALES_CHANNELS, overwrite=False)
