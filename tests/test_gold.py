@@ -52,6 +52,15 @@ def test_rows_from_many_tasks_make_one_file_per_month(spark, lake):
     assert len(data_files(lake.gold)) == 2
 
 
+def test_more_months_than_open_files_still_make_one_file_each(spark, lake, open_files):
+    rows = (figure(str(month), 1, channel=str(channel)) for month in range(70) for channel in range(3))
+    with settings(spark, {"spark.sql.files.openCostInBytes": 1}):
+        write_silver(silver_rows(spark, *rows), lake, SALES_CHANNELS)
+        assert gold.build_gold(spark, lake).count() == 210
+    assert open_files == [64, 64]
+    assert len(data_files(lake.gold)) == 70
+
+
 def test_reading_some_months_opens_only_their_folders(spark, built):
     fact = gold.read_fact(spark, built, ["202403", "März"])
     assert_rows(fact.select(BOOKING_MONTH, MOM_ABS), [("202403", 20)])
