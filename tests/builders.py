@@ -6,7 +6,9 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tourlake.names import BOOKING_MONTH, CHANNEL, REVENUE, REVENUE_TYPE
 from tourlake.session import local_table
 from tourlake.sources.inputs import SCHEMAS
 from tourlake.sources.lake import Lake
@@ -43,6 +45,19 @@ def silver_rows(spark: SparkSession, *figures: tuple) -> DataFrame:
     return local_table(spark, _with_measures(figures, Decimal), SCHEMAS["channel_history"])
 
 
+def many_series(spark: SparkSession, count: int, hot_rows: int = 0) -> DataFrame:
+    """``count`` typed sales-channel rows in series of ten, after one of ``hot_rows``. Revenue rises by 1."""
+    number = F.col("id")
+    varied = {
+        CHANNEL: F.when(number >= hot_rows, F.floor(number / 10).cast("string")),
+        BOOKING_MONTH: F.when(number >= hot_rows, (202401 + number % 10).cast("string")),
+        REVENUE: number.cast(REVENUE_TYPE),
+    }
+    fields = zip(StructType.fromDDL(SCHEMAS["channel_history"]), figure(None, None))
+    fixed = {field.name: F.lit(value).cast(field.dataType) for field, value in fields}
+    return spark.range(count).withColumns(fixed | varied).drop("id")
+
+
 def bronze_rows(spark: SparkSession, *figures: tuple) -> DataFrame:
     """Figures as sales-channel rows of text."""
     return local_table(spark, _with_measures(figures, str), SCHEMAS["channel_feed"])
@@ -58,6 +73,11 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task_rows(df: DataFrame) -> int:
+    """The number of rows that the busiest task of the last stage produces."""
+    return round(largest_task_share(df) * df.count())
+
+
 def largest_task_share(df: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
     tasks = df.withColumn("_task", F.spark_partition_id()).toArrow()["_task"].to_pandas()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.builders import plan_of
 from tests.hostile_tables import Generator, write_tables
-from tourlake.operators.skew import HOT_GROUP_ROWS
+from tourlake.operators.skew import HOT_GROUP_ROWS, SORT_TASK_ROWS
 from tourlake.session import local_session, settings
 from tourlake.sources.lake import Lake
 from tourlake.sources.tables import OPEN_FILES
@@ -64,6 +64,13 @@ def as_if_large(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def task_rows(spark) -> Iterator[int]:
+    """A low number of rows for one task to sort, in a session that still merges small shuffle partitions."""
+    with settings(spark, {SORT_TASK_ROWS: 500, HOT_GROUP_ROWS: 400, "spark.sql.files.openCostInBytes": 1}):
+        yield 500
+
+
 @pytest.fixture
 def written_plans(tmp_path, monkeypatch) -> list[str]:
     """The plans of what the test goes on to write from the tables in its own folder."""

@@ -5,9 +5,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import FEB, JAN, MAR, figure, plan_of, silver_rows
+from tests.builders import FEB, JAN, MAR, figure, largest_task_rows, many_series, plan_of, silver_rows
 from tests.compare import assert_rows
-from tourlake.names import BOOKING_MONTH, INGESTION_DATE, MOM_ABS, MOM_PCT, REVENUE, TRAVEL_MONTH
+from tourlake.names import BOOKING_MONTH, CHANNEL, INGESTION_DATE, MOM_ABS, MOM_PCT, REVENUE, TRAVEL_MONTH
 from tourlake.operators import momentum
 from tourlake.sources.inputs import read_input
 
@@ -108,3 +108,17 @@ def test_the_fact_takes_one_shuffle_and_filters_reach_the_scan(spark, hostile_di
     assert plan.count("Exchange") == 1
     assert "EqualTo(reisemonat,202401)" in plan
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize(("count", "hot_rows", "series"), [(4_000, 0, 400), (12_000, 3_000, 901)])
+def test_a_longer_history_makes_more_tasks_and_not_larger_ones(spark, task_rows, count, hot_rows, series):
+    fact = momentum.booking_momentum(many_series(spark, count, hot_rows), "run-1")
+    assert largest_task_rows(fact) < 2 * task_rows
+    assert_rows(fact.groupBy(MOM_ABS).count(), [(None, series), (1, count - series)])
+
+
+def test_series_without_labels_get_small_tasks_from_their_one_shuffle(spark, task_rows):
+    followed = momentum.previous_value(many_series(spark, 6_000), [CHANNEL], [BOOKING_MONTH], REVENUE)
+    assert plan_of(followed).count("Exchange") == 1
+    assert largest_task_rows(followed) < 2 * task_rows
+    assert_rows(followed.groupBy(F.col(REVENUE) - F.col("previous_value")).count(), [(None, 600), (1, 5_400)])
