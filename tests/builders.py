@@ -12,6 +12,7 @@ from tourlake.names import BOOKING_MONTH, CHANNEL, REVENUE, REVENUE_TYPE
 from tourlake.session import local_table
 from tourlake.sources.inputs import SCHEMAS
 from tourlake.sources.lake import Lake
+from tourlake.sources.scratch import materialize
 
 JAN, FEB, MAR, APR = (date(2025, month, 9) for month in (1, 2, 3, 4))
 
@@ -46,7 +47,7 @@ def silver_rows(spark: SparkSession, *figures: tuple) -> DataFrame:
 
 
 def many_series(spark: SparkSession, count: int, hot_rows: int = 0) -> DataFrame:
-    """``count`` typed sales-channel rows in series of ten, after one of ``hot_rows``. Revenue rises by 1."""
+    """``count`` stored sales-channel rows in series of ten, after one of ``hot_rows``. Revenue rises by 1."""
     number = F.col("id")
     varied = {
         CHANNEL: F.when(number >= hot_rows, F.floor(number / 10).cast("string")),
@@ -55,7 +56,7 @@ def many_series(spark: SparkSession, count: int, hot_rows: int = 0) -> DataFrame
     }
     fields = zip(StructType.fromDDL(SCHEMAS["channel_history"]), figure(None, None))
     fixed = {field.name: F.lit(value).cast(field.dataType) for field, value in fields}
-    return spark.range(count).withColumns(fixed | varied).drop("id")
+    return materialize(spark.range(count).withColumns(fixed | varied).drop("id"))
 
 
 def bronze_rows(spark: SparkSession, *figures: tuple) -> DataFrame:

@@ -6,7 +6,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import APR, FEB, JAN, MAR, bronze_rows, data_files, figure, plan_of, silver_rows
+from tests.builders import (
+    APR,
+    FEB,
+    JAN,
+    MAR,
+    bronze_rows,
+    data_files,
+    figure,
+    largest_task_rows,
+    many_series,
+    plan_of,
+    silver_rows,
+)
 from tests.compare import assert_rows
 from tourlake.names import BOOKING_MONTH, CHANNEL, DATA_VERSION, MOM_ABS
 from tourlake.operators import joins
@@ -198,3 +210,16 @@ def test_the_fact_is_stored_and_counted_without_a_sort_by_folder(spark, tmp_path
     history.write.parquet(str(tmp_path / "channel_history.parquet"))
     assert_rows(table_steps.fact_metrics(spark, str(tmp_path)), [(3,)])
     assert open_files == [64, 64]
+
+
+def test_the_counted_fact_of_a_long_history_is_built_in_small_tasks(spark, tmp_path, monkeypatch, task_rows):
+    many_series(spark, 8_000).write.parquet(str(tmp_path / "channel_history.parquet"))
+    largest, write = [], gold.write_clustered
+
+    def measuring(fact, *place):
+        largest.append(largest_task_rows(fact))
+        write(fact, *place)
+
+    monkeypatch.setattr(gold, "write_clustered", measuring)
+    assert_rows(table_steps.fact_metrics(spark, str(tmp_path)), [(8_000,)])
+    assert max(largest) < 2 * task_rows

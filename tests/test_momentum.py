@@ -122,3 +122,10 @@ def test_series_without_labels_get_small_tasks_from_their_one_shuffle(spark, tas
     assert plan_of(followed).count("Exchange") == 1
     assert largest_task_rows(followed) < 2 * task_rows
     assert_rows(followed.groupBy(F.col(REVENUE) - F.col("previous_value")).count(), [(None, 600), (1, 5_400)])
+
+
+def test_latest_reports_get_small_tasks_from_their_one_shuffle(spark, task_rows):
+    fact = momentum.latest_momentum(many_series(spark, 6_000), "run-1")
+    assert plan_of(fact).count("Exchange") == 1
+    assert largest_task_rows(fact) < 2 * task_rows
+    assert_rows(fact.groupBy(MOM_ABS).count(), [(None, 600), (1, 5_400)])

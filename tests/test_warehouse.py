@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import FEB, JAN, MAR, figure, plan_of, silver_rows
+from tests.builders import FEB, JAN, MAR, figure, largest_task_rows, many_series, plan_of, silver_rows
 from tests.compare import assert_matches_sql, assert_rows, connect
 from tourlake.names import AGENCY, BOOKING_MONTH, CHANNEL, FIGURE_KEY, INGESTION_DATE, REVENUE
 from tourlake.operators.dimensions import broken_keys, dimension_tables, keyed_fact
@@ -164,3 +164,10 @@ def test_repeating_rows_changes_no_estimate(spark, samples, table_keyed_by):
     once = estimate_cardinality(table)
     summarize_deliveries(table, history.union(history).repartition(3))
     assert_rows(estimate_cardinality(table).drop("row_count"), once.drop("row_count"))
+
+
+@pytest.mark.parametrize(("hot_rows", "keys"), [(0, 6_000), (1_000, 5_001)])
+def test_current_figures_of_a_long_history_come_from_small_tasks(spark, task_rows, hot_rows, keys):
+    current = current_figures(many_series(spark, 6_000, hot_rows))
+    assert largest_task_rows(current) < 2 * task_rows
+    assert_rows(current.agg(F.count("*"), F.sum(REVENUE)), [(keys, sum(range(6_000)))])

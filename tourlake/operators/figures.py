@@ -23,7 +23,7 @@ from tourlake.names import (
     REVENUE_TOTAL_TYPE,
 )
 from tourlake.operators.joins import join_lookup
-from tourlake.operators.skew import hot_keys, is_hot
+from tourlake.operators.skew import hot_keys, is_hot, table_sort_tasks
 from tourlake.operators.windows import bundled_window, group_window
 from tourlake.sources.scratch import materialize
 
@@ -40,9 +40,9 @@ def figure_reports(silver: DataFrame) -> DataFrame:
     )
 
 
-def _latest_reports(silver: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+def _latest_reports(silver: DataFrame, labels: Sequence[str] = (), tasks: int | None = None) -> DataFrame:
     """Sum each key's latest delivery. The frame of a key's first row holds just the rows of that date."""
-    rows, figure = bundled_window(silver, FIGURE_KEY, labels)
+    rows, figure = bundled_window(silver, FIGURE_KEY, labels, tasks)
     newest_first, is_dated = figure.orderBy(F.desc(INGESTION_DATE)), F.col(INGESTION_DATE).isNotNull()
     totals = [
         F.when(is_dated, F.sum(name).over(newest_first)).cast(total_type).alias(name)
@@ -57,12 +57,12 @@ def current_figures(silver: DataFrame) -> DataFrame:
 
     Most keys have a single row, which summing beforehand would only shuffle twice. Hot keys do get summed.
     """
-    hot = hot_keys(silver, FIGURE_KEY)
+    hot, tasks = hot_keys(silver, FIGURE_KEY), table_sort_tasks(silver)
     if not hot:
-        return _latest_reports(silver, CHANNEL_LABELS)
+        return _latest_reports(silver, CHANNEL_LABELS, tasks)
     repeated = is_hot(FIGURE_KEY, hot)
     summed = _latest_reports(figure_reports(silver.where(repeated)))
-    return _latest_reports(silver.where(~repeated), CHANNEL_LABELS).unionByName(summed)
+    return _latest_reports(silver.where(~repeated), CHANNEL_LABELS, tasks).unionByName(summed)
 
 
 def figure_versions(silver: DataFrame) -> DataFrame:
