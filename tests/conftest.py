@@ -85,6 +85,24 @@ def written_plans(tmp_path, monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def reads(spark, monkeypatch) -> list[str]:
+    """For each action that the test goes on to run, the files behind it as one text."""
+    found, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def record(target, *arguments, **options):
+            df = target._df if isinstance(target, DataFrameWriter) else target
+            found.append(" ".join(df.inputFiles()))
+            return action(target, *arguments, **options)
+
+        return record
+
+    for owner, name in ((frame, "collect"), (frame, "count"), (DataFrameWriter, "parquet")):
+        monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
+    return found
+
+
 @pytest.fixture
 def open_files(monkeypatch) -> list[int]:
     """How many files a task may keep open in each partitioned write. With 0 it sorts all its rows."""

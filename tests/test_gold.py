@@ -1,6 +1,8 @@
 """Building and refreshing the stored fact."""
 
-from datetime import date
+import re
+from collections import Counter
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -29,6 +31,7 @@ from tourlake.plans.silver import read_silver, write_silver
 from tourlake.queries import table_steps
 from tourlake.session import settings
 from tourlake.sources import tables
+from tourlake.sources.scratch import materialize
 
 
 def changes(spark, lake):
@@ -160,6 +163,61 @@ def test_a_large_refresh_shuffles_no_table_to_find_its_series(spark, built, writ
     assert_rows(gold.read_fact(spark, built).select(MOM_ABS), [(None,), (15,), (5,), (40,)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("hot_rows", [0, 100])
+def test_a_large_build_reads_silver_for_one_sample_and_for_the_fact(spark, lake, reads, hot_rows):
+    silver = many_series(spark, 500, hot_rows)
+    write_silver(silver, lake, SALES_CHANNELS)
+    fact = gold.build_gold(spark, lake, "first")
+    assert sum(lake.silver in files for files in reads) == 2
+    assert_rows(fact, booking_momentum(silver, "first", hot={}))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_refresh_reads_no_working_table_more_than_twice(spark, built, tmp_path, reads):
+    feed = materialize(bronze_rows(spark, figure("202402", 25, APR)), str(tmp_path / "feed"))
+    gold.apply_deliveries(feed, built, "late")
+    # The sieve is the only working table that is read together with silver.
+    sieve = next(files for files in reads if built.silver in files and "/refresh-" in files)
+    working = (set(re.findall(r"/(?:moved|refresh)-\w+/table-\w+", files)) for files in reads)
+    scans = Counter(table for read in working for table in read if table not in sieve)
+    assert list(scans.values()) == [2, 2, 2]
+    assert sum("/feed/" in files for files in reads) == 3
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_refresh_with_odd_months_and_repeated_rows_gives_a_rebuild(spark, built):
+    # The malformed months are made up for the test.
+    odd = [figure(month, None, APR, None, None) for month in (None, "", "other", "a/b")]
+    for rows in (odd * 2 + [figure("202403/", 5, APR)], odd, [figure("202404", 70, APR)]):
+        gold.apply_deliveries(bronze_rows(spark, *rows), built)
+        rebuilt = booking_momentum(read_silver(spark, built, SALES_CHANNELS), "rebuilt", hot={})
+        expected = rebuilt.replace("", None, BOOKING_MONTH).drop(DATA_VERSION)
+        assert_rows(gold.read_fact(spark, built).drop(DATA_VERSION), expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_feed_without_rows_rewrites_nothing(spark, built):
+    before = data_files(built.gold)
+    gold.apply_deliveries(materialize(bronze_rows(spark)), built)
+    assert data_files(built.gold) == before
+
+
+def test_too_many_travel_months_to_list_hide_no_booking_month(spark, built, monkeypatch):
+    monkeypatch.setattr(gold, "_MAX_LISTED_MONTHS", 1)
+    late = (figure(str(202301 + number), 1, APR, travel=str(number)) for number in range(8))
+    gold.apply_deliveries(bronze_rows(spark, *late), built)
+    assert gold.read_fact(spark, built).count() == 11
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_feed_with_more_dates_than_open_files_makes_one_file_each(spark, lake):
+    days = [JAN + timedelta(number) for number in range(3)]
+    with settings(spark, {tables.OPEN_FILES: 2}):
+        gold.apply_deliveries(bronze_rows(spark, *(figure("202401", 1, day) for day in days * 4)), lake)
+    assert len(data_files(lake.silver)) == 3
+
+
 def test_a_sieve_that_catches_untouched_series_still_gives_a_rebuild(spark, lake, monkeypatch):
     monkeypatch.setattr(joins, "SIEVE_ROWS", 1)
     channels = [None, *map(str, range(60))]
