@@ -13,7 +13,7 @@ from tourlake.names import CHANNEL, INGESTION_DATE, RAW_REVENUE, REVENUE
 from tourlake.plans import backfill
 from tourlake.plans.compaction import compact_silver
 from tourlake.plans.feeds import SALES_CHANNELS
-from tourlake.plans.silver import build_silver, read_silver, silver_path, write_silver
+from tourlake.plans.silver import build_silver, empty_days, read_silver, silver_path, write_silver
 from tourlake.queries import silver as silver_queries
 from tourlake.sources import files, tables
 
@@ -141,6 +141,21 @@ def test_compaction_rewrites_only_fragmented_dates(spark, fragmented, rows_per_f
     assert files_of(fragmented, JAN) == january
 
 
+def test_the_compacted_table_is_not_scanned_to_count_its_files(spark, fragmented):
+    report = compact_silver(spark, fragmented, SALES_CHANNELS)
+    assert "FileScan" not in plan_of(report)
+    assert_rows(report, [(JAN, 1, 1), (FEB, 4, 1), (MAR, 3, 1)])
+
+
+def test_compaction_reports_only_dated_files_that_hold_rows(spark, loaded):
+    empty_days(spark, loaded, SALES_CHANNELS, [JAN, FEB])
+    repeated = [figure(None, None, MAR, None), figure(None, 1, None)]
+    for rows in (repeated, [*repeated, figure("", 2, FEB)]):
+        write_silver(silver_rows(spark, *rows), loaded, SALES_CHANNELS, overwrite=False)
+    assert_rows(compact_silver(spark, loaded, SALES_CHANNELS), [(FEB, 1, 1), (MAR, 2, 1)])
+    assert_rows(stored(spark, loaded), [(FEB, 2), *[(MAR, None), (None, 1)] * 2])
+
+
 @pytest.mark.parametrize(("step", "completed"), [("write_file", 0), *(("rename", done) for done in range(5))])
 def test_a_stop_during_compaction_loses_and_doubles_no_row(spark, fragmented, monkeypatch, step, completed):
     rows = stored(spark, fragmented).collect()

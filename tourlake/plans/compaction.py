@@ -1,5 +1,7 @@
 """Rewriting a silver table that many small loads have fragmented."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def compact_silver(spark: SparkSession, lake: Lake, feed: Feed, rows_per_file: i
 
     Dates that would gain nothing are neither read nor written, and a hot date is written by as many
     tasks as it gets files. A stop at any point loses and doubles no row. Returns ``files_before``
-    and ``files_after`` for every date.
+    and ``files_after`` for every date, counting the files that hold rows.
     """
     finish_swap(spark, silver_path(lake, feed))
     table = read_silver(spark, lake, feed)
@@ -48,6 +50,8 @@ def compact_silver(spark: SparkSession, lake: Lake, feed: Feed, rows_per_file: i
             packed = _gather_packs(join_lookup(rows, packs, [INGESTION_DATE, "file"]))
             swap_partitions(packed, silver_path(lake, feed), INGESTION_DATE, 2 * rows_per_file)
 
-    before = local_table(spark, (row[:2] for row in dates), "ingestion_date date, files_before bigint")
-    after = _with_file(read_silver(spark, lake, feed)).groupBy(INGESTION_DATE)
-    return before.join(after.agg(F.count_distinct("file").alias("files_after")), INGESTION_DATE)
+    # A rewritten date has no file without rows, so its listing tells as much as a scan would.
+    listed = Counter(path.split("/")[-2] for path in read_silver(spark, lake, feed).inputFiles())
+    written = {day: listed[f"{INGESTION_DATE}={day}"] for day in fragmented}
+    counts = ((day, files, written.get(day, files)) for day, files, _ in dates if day is not None)
+    return local_table(spark, counts, "ingestion_date date, files_before bigint, files_after bigint")
