@@ -11,7 +11,7 @@ from tests.builders import FEB, JAN, MAR, figure, largest_task_rows, many_series
 from tests.compare import assert_matches_sql, assert_rows, connect
 from tourlake.names import AGENCY, BOOKING_MONTH, CHANNEL, FIGURE_KEY, INGESTION_DATE, REVENUE
 from tourlake.operators.dimensions import broken_keys, dimension_tables, keyed_fact
-from tourlake.operators.figures import current_figures
+from tourlake.operators.figures import current_figures, figure_versions
 from tourlake.plans import figures
 from tourlake.plans.agencies import agency_periods, merge_agency_entries
 from tourlake.plans.cardinality import estimate_cardinality, summarize_deliveries
@@ -21,6 +21,7 @@ from tourlake.queries import warehouse
 from tourlake.session import local_table, settings
 from tourlake.sources import files, versions
 from tourlake.sources.inputs import read_input
+from tourlake.sources.scratch import materialize
 from tourlake.sources.versions import VersionedTable
 
 
@@ -64,6 +65,44 @@ def test_a_write_that_stops_midway_is_never_seen(spark, table_keyed_by, monkeypa
     assert_rows(table.read(), [("a", 2), ("b", 2)])
 
 
+@pytest.mark.parametrize("small_file", ["1", "4m"], ids=["large", "small"])
+def test_versions_take_one_shuffle_and_one_sort(spark, small_file):
+    with settings(spark, {"spark.sql.files.openCostInBytes": small_file}):
+        plan = plan_of(figure_versions(many_series(spark, 100)))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
+def test_versions_of_a_long_history_are_numbered_in_small_tasks(spark, task_rows):
+    assert largest_task_rows(figure_versions(many_series(spark, 8_000))) < task_rows
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("copies", "listed", "shuffles"), [(2, 9, 1), (50, 9, 3), (50, 1, 2)])
+def test_versions_of_null_and_repeated_rows_are_the_same_when_hot(
+    spark, monkeypatch, copies, listed, shuffles
+):
+    monkeypatch.setattr("tourlake.operators.figures.MAX_HOT_GROUPS", listed)
+    nameless = [figure(None, revenue, day, None) for revenue, day in ((None, JAN), (None, FEB), (1, MAR))]
+    restated = ((4, JAN), (2, FEB), (2, FEB), (None, MAR))
+    blank = [figure("", revenue, day, "", passengers=None) for revenue, day in restated]
+    found = figure_versions(materialize(silver_rows(spark, *nameless * copies, *blank)))
+    assert plan_of(found).count("Exchange") == shuffles
+    assert_rows(
+        found.select(CHANNEL, "version", REVENUE, "valid_from", "valid_to"),
+        [
+            (None, 1, None, JAN, MAR),
+            (None, 2, copies, MAR, None),
+            ("", 1, 4, JAN, MAR),
+            ("", 2, None, MAR, None),
+        ],
+    )
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_history_without_rows_has_no_versions(spark):
+    assert_rows(figure_versions(materialize(silver_rows(spark))), [])
+
+
 def test_the_latest_report_wins_and_merging_again_changes_no_figure(spark, table_keyed_by):
     table = table_keyed_by(*FIGURE_KEY)
     store_figures(table, silver_rows(spark, figure("202401", 1, FEB), figure("202402", 2, FEB)))

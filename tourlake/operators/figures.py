figure_versions: shuffle the history once instead of three times

Symptom: figure_versions shuffled 865 MB for a history of 31 MB and 4 million rows.
Evidence: Nearly every row crossed three exchanges: one for the sums (227 MB), which merged only 6% of the rows, and one for each window (337 and 301 MB), as Spark did not see that both have the same hashed key.
Fix: Partition the rows once by their labels, in a number of tasks that follows the row count, and let the sums and both windows use that shuffle and one sort. Hot labels, found in a sample, are still summed before they are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 780 -> 643 s, shuffle 8.86 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.95 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 839 -> 638 MB; at 6 GB of input CPU 4328 -> 3115 s, shuffle 50.60 -> 7.73 GB, spill 6.96 -> 7.57 GB, read 6.90 -> 7.59 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 1376 -> 906 MB; with hot keys, at 1 GB of input CPU 711 -> 659 s, shuffle 7.67 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.23 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 772 -> 604 MB.

@@ -23,9 +23,22 @@ from tourlake.names import (
     REVENUE_TOTAL_TYPE,
 )
 from tourlake.operators.joins import join_lookup
-from tourlake.operators.skew import hot_keys, is_hot, table_sort_tasks
+from tourlake.operators.skew import (
+    MAX_HOT_GROUPS,
+    deal_out,
+    draw_sample,
+    hot_keys,
+    is_hot,
+    probe_fraction,
+    sort_tasks,
+    table_sort_tasks,
+)
 from tourlake.operators.windows import bundled_window, group_window
-from tourlake.sources.scratch import materialize
+from tourlake.session import fits_one_task
+from tourlake.sources.scratch import materialize, temporary_folder
+
+# A task that sums reports and then orders them holds each in a partial sum, a final sum and a sort.
+_TIMES_HELD = 3
 
 
 def delivery_days(df: DataFrame) -> list[date]:
@@ -65,12 +78,14 @@ def current_figures(silver: DataFrame) -> DataFrame:
     return _latest_reports(silver.where(~repeated), CHANNEL_LABELS, tasks).unionByName(summed)
 
 
-def figure_versions(silver: DataFrame) -> DataFrame:
-    """Each different state of a figure, numbered, with the dates between which it held."""
+def _versions(reports: DataFrame) -> DataFrame:
+    """Number the reports that differ from the one before. They come partitioned by some of their key."""
     by_date = group_window(*FIGURE_KEY).orderBy(INGESTION_DATE)
     state = F.struct(PASSENGERS, REVENUE)
-    reports = figure_reports(silver).withColumn("_same", state.eqNullSafe(F.lag(state).over(by_date)))
-    return reports.where(~F.col("_same")).select(
+    # Given the order of ``by_date`` once, the windows before and after the filter need no sort each.
+    in_order = reports.sortWithinPartitions(F.xxhash64(*FIGURE_KEY), *FIGURE_KEY, INGESTION_DATE)
+    compared = in_order.withColumn("_same", state.eqNullSafe(F.lag(state).over(by_date)))
+    return compared.where(~F.col("_same")).select(
         *FIGURE_KEY,
         F.row_number().over(by_date).alias("version"),
         PASSENGERS,
@@ -80,6 +95,28 @@ def figure_versions(silver: DataFrame) -> DataFrame:
     )
 
 
+def figure_versions(silver: DataFrame) -> DataFrame:
+    """Each different state of a figure, numbered, with the dates between which it held.
+
+    Most reports are a single row, which summing beforehand would only shuffle twice. One shuffle by labels
+    serves both the sums and the windows. The rows of hot labels do get summed first, and spread by figure.
+    """
+    if fits_one_task(silver):
+        return _versions(figure_reports(silver.repartition(*CHANNEL_LABELS)))
+    spark = silver.sparkSession
+    with temporary_folder(spark, "sample") as work:
+        sample = draw_sample(silver.select(*CHANNEL_LABELS), probe_fraction(spark), work)
+        hot = hot_keys(silver, CHANNEL_LABELS, sample)
+    if len(hot) == MAX_HOT_GROUPS:
+        return _versions(figure_reports(silver).repartition(*FIGURE_KEY))
+    crowded = is_hot(CHANNEL_LABELS, hot)
+    tasks = sort_tasks(spark, _TIMES_HELD * (sample.frame_rows - sum(hot.values())))
+    versions = _versions(figure_reports(deal_out(silver.where(~crowded), CHANNEL_LABELS, tasks)))
+    if not hot:
+        return versions
+    return versions.unionByName(_versions(figure_reports(silver.where(crowded)).repartition(*FIGURE_KEY)))
+
+
 def figures_as_of(silver: DataFrame) -> DataFrame:
     """Each booking month's keys and revenue as they were known after every delivery.
 
